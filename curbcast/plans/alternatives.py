@@ -59,7 +59,7 @@ def analog_forecast(points: DataFrame, city_hours: DataFrame, reports: DataFrame
     analogs in place, and no pairs of points and hours are ever shuffled.
     """
     past = (
-        with_weather(city_hours, reports, ["day", "hour", "tdry", "precip"])
+        with_weather(city_hours, reports.where("tdry IS NOT NULL"), ["day", "hour", "tdry", "precip"])
         .selectExpr(
             "day",
             "hour",

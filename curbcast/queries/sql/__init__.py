@@ -1,7 +1,11 @@
 """What each query returns, stated in plain DuckDB SQL over the input tables.
 
 These statements take the slow, obvious route, and the tests compare the Spark queries with them. A file
-`<name>.sql` may start with `-- uses: a, b` to read the results of other files as tables.
+`<name>.sql` may start with a line like
+
+    -- uses: trip_csv_ingest as trips, area_history
+
+to read other files' results as tables. With `as`, a result stands in for that name in all that follows.
 """
 
 from __future__ import annotations
@@ -21,9 +25,13 @@ def _gather(name: str, found: dict[str, str]) -> None:
     text = files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
     if text.startswith(_USES):
         first_line, _, text = text.partition("\n")
-        for used in first_line.removeprefix(_USES).split(","):
-            _gather(used.strip(), found)
-    found.setdefault(name, text)
+        for entry in first_line.removeprefix(_USES).split(","):
+            used, _, alias = entry.strip().partition(" as ")
+            if alias:
+                found[alias] = statement(used)
+            elif used not in found:
+                _gather(used, found)
+    found[name] = text
 
 
 def statement(name: str) -> str:
@@ -31,4 +39,4 @@ def statement(name: str) -> str:
     parts: dict[str, str] = {}
     _gather(name, parts)
     tables = ",\n".join(f"{part} AS (\n{text})" for part, text in parts.items())
-    return f"WITH {tables}\nSELECT * FROM {name}"
+    return f"WITH {tables}\nSELECT * FROM {name}\n"
