@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_SHORT_DECIMAL = r"\A-?\d{1,30}+\.?+\d{0,8}+\z"
 _DECIMAL = r"\A *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *\z"
 _ISO_TIME = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\z"
 _US_TIME = r"\A\d\d/\d\d/(?!0000)\d{4} (0[1-9]|1[0-2]):[0-5]\d:[0-5]\d [AaPp][Mm]\z"
@@ -22,29 +23,35 @@ def evaluated_once(value: Column) -> Column:
 
 def parse_number(column: str, number_type: str = "double") -> Column:
     """A finite decimal number. Unlike a cast, this refuses `NaN`, `Infinity` and `12f`."""
-    text = F.col(column)
-    number = F.when(text.rlike(_DECIMAL), text.try_cast(number_type))
-    return F.when(F.abs(number) < float("inf"), number)
+    number = f"try_cast({column} AS {number_type})"
+    return F.expr(
+        f"""CASE WHEN {column} RLIKE r'{_SHORT_DECIMAL}' THEN {number}
+                 WHEN {column} RLIKE r'{_DECIMAL}' AND abs({number}) < double('Infinity') THEN {number} END"""
+    )
 
 
 def parse_iso_time(column: str) -> Column:
     """A wall-clock time written like `2020-01-06T08:53:00`."""
-    text = F.col(column)
-    return F.when(text.rlike(_ISO_TIME), text.try_cast("timestamp_ntz"))
+    return F.expr(f"if({column} RLIKE r'{_ISO_TIME}', try_cast({column} AS timestamp_ntz), NULL)")
 
 
-def parse_us_time(column: str) -> Column:
-    """A wall-clock time written like `01/06/2020 08:45:00 AM`, zero-padded, on a date that exists."""
+def _digits(column: str, start: int, length: int = 2) -> str:
+    return f"int(substr(`{column}`, {start}, {length}))"
 
-    def digits(start: int, length: int = 2) -> str:
-        return f"int(substr(`{column}`, {start}, {length}))"
 
-    hour = f"{digits(12)} % 12 + if(substr(`{column}`, 21, 1) IN ('P', 'p'), 12, 0)"
-    fields = [digits(7, 4), digits(1), digits(4), hour, digits(15), digits(18)]
-    return F.when(F.col(column).rlike(_US_TIME), F.expr(f"try_make_timestamp_ntz({', '.join(fields)})"))
+def parse_us_hour(column: str) -> Column:
+    """The hour of a wall-clock time written like `01/06/2020 08:45:00 AM`, zero-padded, on a real date."""
+    hour = f"{_digits(column, 12)} % 12 + if(substr(`{column}`, 21, 1) IN ('P', 'p'), 12, 0)"
+    date = f"{_digits(column, 7, 4)}, {_digits(column, 1)}, {_digits(column, 4)}"
+    return F.expr(f"if(`{column}` RLIKE r'{_US_TIME}', try_make_timestamp_ntz({date}, {hour}, 0, 0), NULL)")
+
+
+def parse_us_time(column: str, hour: str) -> Column:
+    """The full time of a text whose `parse_us_hour` is in the column `hour`. Most jobs need only that."""
+    seconds = f"{_digits(column, 15)} * 60 + {_digits(column, 18)}"
+    return F.expr(f"if(`{hour}` IS NULL, NULL, `{hour}` + cast({seconds} AS INTERVAL SECOND))")
 
 
 def parse_area_id(column: str) -> Column:
     """One to four digits as an integer, so `08` is area 8 and there are at most 10,000 areas."""
-    text = F.col(column)
-    return F.when(text.rlike(_AREA_ID), text.try_cast("int"))
+    return F.expr(f"if({column} RLIKE r'{_AREA_ID}', try_cast({column} AS int), NULL)")

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbcast.sources.scratch import materialize
@@ -30,10 +30,13 @@ def replace_years(downloads: Mapping[str, DataFrame], store: TableSet) -> None:
 
 
 def one_row_per_id(trips: DataFrame) -> DataFrame:
-    """The winning row of each trip id. Remaining ties go by the other columns, so reruns agree."""
+    """The winning row of each trip id. Remaining ties go by the other columns, so reruns agree.
+
+    Spark keeps only each task's winner before the shuffle, so an id with very many rows stays cheap.
+    """
     others = [column for column in trips.columns if column not in ("id", *_PRECEDENCE)]
-    winners = trips.groupBy("id").agg(F.max(F.struct(*_PRECEDENCE, *others)).alias("winner"))
-    return winners.select("id", "winner.*").select(*trips.columns)
+    ranking = Window.partitionBy("id").orderBy(*[F.desc(column) for column in (*_PRECEDENCE, *others)])
+    return trips.withColumn("_place", F.row_number().over(ranking)).where("_place = 1").drop("_place")
 
 
 def merge_trips(download: DataFrame, store: TableSet) -> DataFrame:

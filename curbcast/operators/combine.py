@@ -28,3 +28,13 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 def repeat_rows(rows: DataFrame, count: str) -> DataFrame:
     """Each row as often as its positive column `count` says, without that column."""
     return rows.selectExpr("*", f"explode(sequence(1, `{count}`)) AS _copy").drop("_copy", count)
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Share rows among all cores by key, ahead of a step that does much work for each.
+
+    Adaptive execution sizes tasks by the bytes that they read, and would leave such a step to a few.
+    """
+    spark = rows.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(tasks, *keys)

@@ -9,7 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbcast.sources.scratch import materialize
+from curbcast.operators.combine import spread
+from curbcast.sources.scratch import broadcast_if_small, lookup_table, materialize
 
 # The vector of shares is collected in every pass; the links only if they are few.
 MAX_STATES = 1_000_000
@@ -79,26 +80,32 @@ def expected_rewards(rewards: DataFrame, links: DataFrame, horizon: int) -> Data
 
     `rewards` has a `reward` for every state at every step from 0 on, and should be stored. A walk lasts
     `horizon` steps or until the last one. Links to other states are ignored, and a walker without links
-    stays where it is. Each step of the horizon is one join, working backwards from the end of the walk.
+    stays where it is.
+
+    The walks are valued backwards from their ends, one join with the links per step. They stay keyed by
+    their starting step throughout, so while the links are few enough to broadcast, one shuffle serves all.
     """
-    states = rewards.select("state").distinct()
+    states = rewards.where("step = 0").select("state")
     inside = links.join(states.toDF("source"), "source", "semi").join(states.toDF("target"), "target", "semi")
-    chances = materialize(
+    chances = lookup_table(
         states.toDF("source")
         .join(transition_chances(inside), "source", "left")
         .selectExpr("source", "coalesce(target, source) AS state", "coalesce(chance, 1) AS chance"),
         "chances",
     )
-    walks = first_step = rewards.selectExpr("step", "state", "1 AS steps", "reward AS expected")
-    for _ in range(horizon - 1):
-        later_steps = (
-            walks.where("step > 0")
-            .join(chances, "state")
-            .selectExpr("step - 1 AS step", "source AS state", "steps + 1 AS steps", "chance * expected AS expected")
-        )
+    earnings = broadcast_if_small(rewards.selectExpr("step AS reached", "state", "reward"))
+
+    walks = spread(rewards, "step").selectExpr("step", "state", "0 AS steps", "0D AS expected")
+    for elapsed in reversed(range(horizon)):
         walks = (
-            first_step.unionByName(later_steps)
-            .groupBy("step", "state")
-            .agg(F.max("steps").alias("steps"), F.sum("expected").alias("expected"))
+            walks.withColumn("reached", F.col("step") + elapsed)
+            .join(earnings, ["reached", "state"], "left")
+            .selectExpr("step", "state", "steps + int(reward IS NOT NULL) AS steps", "expected + nvl(reward, 0) AS expected")
         )
+        if elapsed > 0:
+            walks = (
+                walks.join(chances, "state")
+                .groupBy("step", F.col("source").alias("state"))
+                .agg(F.expr("max(steps) AS steps"), F.expr("sum(chance * expected) AS expected"))
+            )
     return walks

@@ -108,6 +108,7 @@ def nearest_per_group(
     by: Sequence[str],
     per: Sequence[str] = (),
     prefer: Sequence[Column | str] = (),
+    empty_groups: DataFrame | None = None,
     how: str = "inner",
 ) -> DataFrame:
     """Join each left row to the nearest right row of every `per` group that has its `by` values.
@@ -117,20 +118,23 @@ def nearest_per_group(
     that it is nearest to; it is filed under the grid cells between them. The left side meets these in a
     single equi-join on its cell, and is neither sorted nor multiplied beforehand.
 
-    A group whose only row has a null key matches every left row, which keeps empty groups in the result.
+    `empty_groups` lists `by` and `per` values without right rows. Left rows are joined to these with nulls.
     """
     series = Window.partitionBy(*by, *per).orderBy(right_on, *prefer)
     first_cell = f"if(_below IS NULL, {grid.first}, {grid.cell('_below')})"
     last_cell = f"if(_above IS NULL, {grid.last}, {grid.cell('_above')})"
-    filed = (
-        right.withColumn("_below", F.lag(right_on).over(series))
+    linked = (
+        right.dropna(subset=[right_on])
+        .withColumn("_below", F.lag(right_on).over(series))
         .where(f"_below IS NULL OR _below < `{right_on}`")
         .withColumn("_above", F.lead(right_on).over(series))
-        .withColumn("_cell", F.expr(f"explode(sequence({first_cell}, {last_cell}))"))
-        .withColumnsRenamed({key: f"_right_{key}" for key in by})
     )
+    if empty_groups is not None:
+        linked = linked.unionByName(empty_groups, allowMissingColumns=True)
+    cells = F.expr(f"explode(sequence({first_cell}, {last_cell}))")
+    filed = linked.withColumn("_cell", cells).withColumnsRenamed({key: f"_right_{key}" for key in by})
     conditions = [
-        *[f"`{key}` <=> `_right_{key}`" for key in by],
+        *[f"`{key}` = `_right_{key}`" for key in by],
         f"{grid.cell(left_on)} = _cell",
         f"`{left_on}` IS NOT NULL",
         f"(_below IS NULL OR `{right_on}` - `{left_on}` < `{left_on}` - _below)",

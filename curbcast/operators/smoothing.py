@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from curbcast.operators.combine import spread
+
 # This module travels with its tasks, so executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -83,31 +85,23 @@ class Axis(NamedTuple):
 def _kernel_means(cells: pd.DataFrame, asked: np.ndarray, axes: Sequence[Axis], weights: Sequence) -> np.ndarray:
     """Kernel means at the `asked` rows: one row per combination of the `weights` offered for each axis.
 
-    The kernel is a product over the axes, so the grid is smoothed along one axis at a time and no two
-    cells are ever compared.
+    The kernel is a product over the axes, so the grid of cells is summed up one axis at a time, and
+    combinations that start with the same weights share that work.
     """
     levels, positions = zip(*[np.unique(cells[axis.column], return_inverse=True) for axis in axes])
-    kernels = []
-    for axis, level, offered in zip(axes, levels, weights):
-        distance = np.abs(level[:, None] - level[None, :])
+    grid = np.zeros((*map(len, levels), 2))
+    np.add.at(grid, positions, cells[["total", "count"]].to_numpy(float))
+
+    # Indexed by asked row, by combination of the weights so far, and by what is left of the grid.
+    sums = grid.reshape(1, 1, -1)
+    for axis, level, position, offered in zip(axes, levels, positions, weights):
+        distance = np.abs(level[position[asked], None] - level)
         if axis.period:
             distance = np.minimum(distance, axis.period - distance)
-        kernels.append([np.exp(-np.minimum(weight * distance, _MAX_EXPONENT)) for weight in offered])
-    wanted = tuple(position[asked] for position in positions)
-
-    def smooth(grid: np.ndarray, depth: int):
-        if depth == len(axes):
-            total, count = grid[0][wanted], grid[1][wanted]
-            yield np.divide(total, count, out=np.full(len(total), np.nan), where=count > 0)
-            return
-        # Each contraction consumes the first axis and appends it, so the axes end up in their order again.
-        for kernel in kernels[depth]:
-            yield from smooth(np.tensordot(grid, kernel, axes=(1, 0)), depth + 1)
-
-    sums = np.zeros((2, *map(len, levels)))
-    np.add.at(sums[0], positions, cells["total"].to_numpy(float))
-    np.add.at(sums[1], positions, cells["count"].to_numpy(float))
-    return np.array(list(smooth(sums, 0)))
+        exponent = distance[:, None, None, :] * np.reshape(offered, (-1, 1))
+        sums = np.exp(-np.minimum(exponent, _MAX_EXPONENT)) @ sums.reshape(*sums.shape[:2], len(level), -1)
+        sums = sums.reshape(len(sums), -1, sums.shape[-1])
+    return (sums[..., 0] / sums[..., 1]).T
 
 
 def kernel_errors(cells: DataFrame, by: Sequence[str], axes: Sequence[Axis], offered: Sequence[float]) -> DataFrame:
@@ -130,7 +124,7 @@ def kernel_errors(cells: DataFrame, by: Sequence[str], axes: Sequence[Axis], off
         keys = {key: group[key].iloc[0] for key in by}
         return pd.DataFrame({**keys, "weights": combinations, "test_count": count.sum(), "squared_error": errors})
 
-    return cells.groupBy(*by).applyInPandas(judge, schema)
+    return spread(cells, *by).groupBy(*by).applyInPandas(judge, schema)
 
 
 def kernel_predictions(cells: DataFrame, by: Sequence[str], axes: Sequence[Axis]) -> DataFrame:
@@ -141,6 +135,8 @@ def kernel_predictions(cells: DataFrame, by: Sequence[str], axes: Sequence[Axis]
 
     def predict(group: pd.DataFrame) -> pd.DataFrame:
         asked = group["count"].to_numpy() == 0
+        if asked.all() or not asked.any():
+            return pd.DataFrame()
         weights = [[weight] for weight in group["weights"].iloc[0]]
         return group[asked].assign(predicted=_kernel_means(group, asked, axes, weights)[0])
 

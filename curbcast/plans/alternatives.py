@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from curbcast.functions.aggregates import weighted_mean
 from curbcast.functions.parsing import evaluated_once
-from curbcast.operators.combine import join_null_safe
+from curbcast.operators.combine import join_null_safe, spread
 from curbcast.operators.polygons import adjacent_shapes
 from curbcast.operators.smoothing import smooth_over_graph
 from curbcast.plans.hourly import with_weather
@@ -17,6 +17,8 @@ _BACKOFF_KEYS = ("hour", "day", "prnd", "trnd")
 
 # In the distance between two hours' weather, an inch of rain counts as this many degrees.
 DEGREES_PER_INCH = 50
+_POSITIONS = 2**24
+_FARTHEST = 2**38
 
 
 def backoff_forecast(points: DataFrame, facts: DataFrame) -> DataFrame:
@@ -68,25 +70,29 @@ def analog_forecast(points: DataFrame, city_hours: DataFrame, reports: DataFrame
         .groupBy("day", "hour")
         .agg(F.sort_array(F.flatten(F.collect_list("copies")), asc=False).alias("past"))
     )
-    hundredths = f"floor((abs(p.tdry - tdry) + {DEGREES_PER_INCH} * abs(p.precip - precip)) * 100 + 0.5D)"
-    ranked = f"""
-        sort_array(array_compact(transform(
-            past, (p, age) -> if(p.startrnd < issued_hour, struct({hundredths} AS hundredths, age), NULL))))
-    """
+
+    def hundredths(hour: str) -> str:
+        distance = f"abs({hour}.tdry - tdry) + {DEGREES_PER_INCH} * abs({hour}.precip - precip)"
+        return f"floor(({distance}) * 100 + 0.5D)"
 
     def mean(measure: str) -> str:
-        values = f"array_compact(transform(nearest, analog -> past[analog.age].{measure}))"
+        values = f"array_compact(nearest.{measure})"
         return f"try_divide(aggregate({values}, 0D, (sum, value) -> sum + value), size({values})) AS {measure}"
 
+    # Distance and position in the list are packed into one integer, which sorts far faster than a struct.
+    rank = f"least({hundredths('h')}, {_FARTHEST}) * {_POSITIONS} + position"
+    ranks = f"array_compact(transform(past, (h, position) -> if(h.startrnd < issued_hour, {rank}, NULL)))"
+    nearest = f"transform(slice(sort_array({ranks}), 1, {analogs}), rank -> past[int(rank % {_POSITIONS})])"
     return (
-        points.join(past, ["day", "hour"], "left")
-        .withColumn("nearest", evaluated_once(F.expr(f"slice({ranked}, 1, {analogs})")))
+        spread(points, "payload_id", "step")
+        .join(past, ["day", "hour"], "left")
+        .withColumn("nearest", evaluated_once(F.expr(nearest)))
         .selectExpr(
             "payload_id",
             "step",
             "time",
             "coalesce(array_size(nearest), 0) AS analogs",
-            "array_max(nearest.hundredths) / 100 AS max_distance",
+            f"{hundredths('try_element_at(nearest, -1)')} / 100 AS max_distance",
             mean("rides"),
             mean("d_hr_cab"),
         )

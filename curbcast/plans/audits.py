@@ -138,10 +138,10 @@ def reload_differences(trips: DataFrame, download: DataFrame) -> DataFrame:
 
 def download_completeness(trips: DataFrame, download: DataFrame) -> DataFrame:
     """Per month and company of a later download: the share of its trip ids that `trips` already had."""
-    final = with_start_time(download).where("start_time IS NOT NULL")
+    final = with_start_time(download).where("startrnd IS NOT NULL")
     known = trips.select("id", F.lit(True).alias("known")).distinct()
     return (
-        final.select("id", month_start("start_time").alias("month"), "company")
+        final.select("id", month_start("startrnd").alias("month"), "company")
         .distinct()
         .join(known, "id", "left")
         .groupBy("month", "company")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from curbcast.functions.aggregates import weighted_mean
 from curbcast.functions.clock import HOURS_PER_WEEK, each_hour, each_weekday
 from curbcast.model import BUCKET, HOURLY_SOURCE
+from curbcast.operators.combine import spread
 from curbcast.operators.factors import fit_factors
 from curbcast.plans.forecast import with_area_ids
 from curbcast.plans.history import AREA_BUCKET
@@ -25,36 +26,42 @@ _PRIOR_HOURS = 10
 
 _PATTERNS = 3
 _SWEEPS = 5
+_BLOCKS = 4
 _REGULARISATION = 0.1
 
 
 def _known_cells(area_history: DataFrame) -> DataFrame:
-    """One row per area id and bucket. Refunds can make a mean negative; it is learned from as 0."""
-    means = [weighted_mean(f"if({name} < 0, 0, {name})", "avged_over").alias(name) for name in _MEASURES]
-    usable = with_area_ids(area_history).where("trnd IS NOT NULL")
-    return materialize(usable.groupBy(*AREA_BUCKET).agg(*means, F.sum("avged_over").alias("avged_over")), "cells")
-
+    """One row per area id and bucket. Refunds can make a mean negative; it is learned from as 0.
 
-def _numbered_buckets(cells: DataFrame) -> DataFrame:
-    """Each bucket with a distinct small integer, found by ranking within its hour of the week."""
-    rank = F.row_number().over(Window.partitionBy("day", "hour").orderBy("trnd", "prnd"))
-    number = rank * HOURS_PER_WEEK + F.expr("(day - 1) * 24 + hour")
-    return cells.select(*BUCKET).distinct().withColumn("bucket", number)
+    Each `bucket` gets a small integer of its own, by ranking within its hour of the week.
+    """
+    means = [weighted_mean(f"if({name} < 0, 0, {name})", "avged_over").alias(name) for name in _MEASURES]
+    rank = F.dense_rank().over(Window.partitionBy("day", "hour").orderBy("trnd", "prnd"))
+    cells = (
+        with_area_ids(area_history)
+        .where("trnd IS NOT NULL")
+        .repartition("day", "hour")
+        .groupBy(*AREA_BUCKET)
+        .agg(*means, F.sum("avged_over").alias("avged_over"))
+        .withColumn("bucket", rank * HOURS_PER_WEEK + F.expr("(day - 1) * 24 + hour"))
+    )
+    return materialize(cells, "cells")
 
 
 def _learn_patterns(fitted: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Factorise the log ratios of known to fitted values.
 
-    Returns each area's `traits`, and each bucket's `patterns`: a map from a measure's position to a vector.
+    Returns each area's vector `traits`, and each bucket's vectors `pattern_<measure>`.
     """
+    measures = len(_MEASURES)
     ratios = ", ".join(f"log1p({name}) - log1p(fitted_{name})" for name in _MEASURES)
     entries = fitted.selectExpr("comm_pick", "bucket", f"posexplode(array({ratios})) AS (measure, rating)")
-    ratings = entries.dropna().selectExpr("comm_pick AS user", f"bucket * {len(_MEASURES)} + measure AS item", "rating")
-    model = ALS(rank=_PATTERNS, maxIter=_SWEEPS, regParam=_REGULARISATION, seed=1).fit(materialize(ratings, "ratings"))
-    patterns = model.itemFactors.groupBy(F.expr(f"int(id div {len(_MEASURES)}) AS bucket")).agg(
-        F.expr(f"map_from_entries(collect_list(struct(id % {len(_MEASURES)}, features))) AS patterns")
+    ratings = entries.dropna().selectExpr("comm_pick AS user", f"bucket * {measures} + measure AS item", "rating")
+    model = ALS(rank=_PATTERNS, maxIter=_SWEEPS, regParam=_REGULARISATION, seed=1).setNumBlocks(_BLOCKS).fit(ratings)
+    patterns = model.itemFactors.groupBy(F.expr(f"int(id div {measures}) AS bucket")).agg(
+        *[F.expr(f"max(if(id % {measures} = {i}, features, NULL)) AS pattern_{name}") for i, name in enumerate(_MEASURES)]
     )
-    return materialize(model.userFactors.toDF("comm_pick", "traits"), "traits"), materialize(patterns, "patterns")
+    return model.userFactors.toDF("comm_pick", "traits"), patterns
 
 
 def complete_history(area_history: DataFrame) -> DataFrame:
@@ -64,21 +71,16 @@ def complete_history(area_history: DataFrame) -> DataFrame:
     """
     cells = _known_cells(area_history)
     if cells.isEmpty():
-        return cells.drop("avged_over")
-    buckets = _numbered_buckets(cells)
+        return cells.drop("bucket", "avged_over")
     shape = fit_factors(cells, _MEASURES, "avged_over", _TERMS, _PRIOR_HOURS)
-    traits, patterns = _learn_patterns(shape.predict(cells).join(buckets, list(BUCKET)))
+    traits, patterns = _learn_patterns(shape.predict(cells))
 
-    holes = (
-        traits.withColumn("day", each_weekday())
-        .withColumn("hour", each_hour())
-        .join(buckets.join(patterns, "bucket"), ["day", "hour"])
-        .join(cells, list(AREA_BUCKET), "anti")
-    )
+    buckets = cells.select("bucket", *BUCKET).distinct().join(patterns, "bucket")
+    weeks = traits.withColumn("day", each_weekday()).withColumn("hour", each_hour())
+    holes = spread(buckets, "day", "hour").join(weeks, ["day", "hour"]).join(cells, ["bucket", "comm_pick"], "anti")
     predictions = []
-    for position, name in enumerate(_MEASURES):
-        pattern = " + ".join(f"traits[{k}] * patterns[{position}][{k}]" for k in range(_PATTERNS))
-        value = f"expm1(log1p(fitted_{name}) + coalesce({pattern}, 0))"
-        least = 1 if name == "rides" else 0
-        predictions.append(f"if({value} < {least}, {least}, {value}) AS {name}")
+    for name in _MEASURES:
+        pattern = " + ".join(f"traits[{k}] * pattern_{name}[{k}]" for k in range(_PATTERNS))
+        value = f"greatest((1 + fitted_{name}) * exp(coalesce({pattern}, 0)) - 1, {int(name == 'rides')})"
+        predictions.append(f"if(fitted_{name} IS NULL, NULL, {value}) AS {name}")
     return shape.predict(holes).selectExpr(*AREA_BUCKET, *predictions)

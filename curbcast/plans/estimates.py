@@ -32,8 +32,8 @@ def trailing_active_cabs(rides: DataFrame, days: int = 30) -> DataFrame:
     Each day is sketched once; a window over an area's days then merges the sketches.
     """
     daily = (
-        rides.where("start_time IS NOT NULL")
-        .groupBy("comm_pick", F.to_date("start_time").alias("ride_date"))
+        rides.where("startrnd IS NOT NULL")
+        .groupBy("comm_pick", F.to_date("startrnd").alias("ride_date"))
         .agg(F.count("*").alias("rides"), _cab_sketch().alias("cabs"))
     )
     period = Window.partitionBy("comm_pick").orderBy(F.unix_date("ride_date")).rangeBetween(1 - days, 0)
@@ -50,8 +50,8 @@ def ride_pay_quantiles(rides: DataFrame) -> DataFrame:
     metrics = ["total", "permile", "permin"]
     sketches = [F.expr(f"percentile_approx({m}, array(0.05, 0.5, 0.95), {_RANK_ACCURACY}) AS {m}") for m in metrics]
     return (
-        rides.where("start_time IS NOT NULL")
-        .groupBy("comm_pick", F.hour("start_time").alias("hour"))
+        rides.where("startrnd IS NOT NULL")
+        .groupBy("comm_pick", F.hour("startrnd").alias("hour"))
         .agg(F.count("*").alias("n"), *sketches)
         .unpivot(["comm_pick", "hour", "n"], metrics, "metric", "q")
         .selectExpr("comm_pick", "hour", "metric", "n", "q[0] AS q05", "q[1] AS q50", "q[2] AS q95")

@@ -58,7 +58,7 @@ def match_quality(points: DataFrame, area_history: DataFrame) -> DataFrame:
 
     Points with equal limits and bins take the same buckets, so they are counted before they are matched.
     """
-    alike = points.groupBy(*LIMITS, *BUCKET, "crit").agg(F.count("*").alias("points"))
+    alike = materialize(points.groupBy(*LIMITS, *BUCKET, "crit").agg(F.count("*").alias("points")), "points")
     kind = """CASE WHEN matched_crit IS NULL THEN 'none'
                    WHEN (prnd = 0) != (matched_prnd = 0) THEN 'wetness'
                    WHEN hour != matched_hour THEN 'hour'

@@ -4,6 +4,8 @@ A point's candidates are the buckets within its response's weekday and temperatu
 the one with the nearest similarity key, however far that is. Responses share few distinct limits, so
 candidates are prepared once per distinct limits. That work is bounded by the size of the history and does
 not grow with the archive; the points then need one equi-join.
+
+Points and history are each read more than once, so both should be stored.
 """
 
 from __future__ import annotations
@@ -14,8 +16,10 @@ from pyspark.sql import functions as F
 from curbcast.functions.bins import KEY_PER_HOUR, similarity_key
 from curbcast.functions.parsing import parse_area_id
 from curbcast.model import AREA, BUCKET, MEASURES, Grain
+from curbcast.operators.combine import spread
 from curbcast.operators.nearest import KeyGrid, nearest_per_group
 from curbcast.plans.points import LIMITS
+from curbcast.sources.scratch import broadcast_if_small
 
 POINT_COLUMNS = ("payload_id", "step", "time", "tdry", "precip", "crit")
 
@@ -74,18 +78,24 @@ def match_city(points: DataFrame, city_history: DataFrame) -> DataFrame:
 
 
 def match_areas(points: DataFrame, area_history: DataFrame) -> DataFrame:
-    """Each point beside each area's own nearest bucket. The history is read twice.
+    """Each point beside each area's own nearest bucket.
 
     Every id from the least to the greatest among the candidates gets a row, with nulls if it has none.
-    Where two spellings of an id share a bucket, the shorter one counts.
+    Where two spellings of an id share a bucket, the shorter one counts. The history is partitioned by area
+    before it is repeated for each of the limits, so the repeats are sorted where they arise.
     """
     limits = distinct_limits(points)
     history = with_area_ids(area_history)
-    blanks = area_coverage(limits, history).selectExpr(*LIMITS, "explode(blank) AS comm_pick")
-    offers = _keyed(candidates(limits, history)).unionByName(blanks, allowMissingColumns=True)
-    prefer = [F.length("spelling"), "matched_trnd"]
     return nearest_per_group(
-        points, offers, "crit", "matched_crit", KEY_GRID, by=LIMITS, per=AREA.keys, prefer=prefer
+        broadcast_if_small(points),
+        _keyed(candidates(limits, spread(history, "comm_pick"))),
+        "crit",
+        "matched_crit",
+        KEY_GRID,
+        by=LIMITS,
+        per=AREA.keys,
+        prefer=[F.length("spelling"), "matched_trnd"],
+        empty_groups=area_coverage(limits, history).selectExpr(*LIMITS, "explode(blank) AS comm_pick"),
     ).drop("spelling")
 
 

@@ -105,8 +105,8 @@ def area_clusters(rides: DataFrame, clusters: int = 4) -> DataFrame:
     """
     shares = f"transform(sequence(0, {HOURS_PER_WEEK - 1}), slot -> coalesce(counts[slot], 0) / rides)"
     profiles = materialize(
-        rides.where("start_time IS NOT NULL AND comm_pick IS NOT NULL")
-        .groupBy("comm_pick", F.expr("weekday(start_time) * 24 + hour(start_time) AS slot"))
+        rides.where("startrnd IS NOT NULL AND comm_pick IS NOT NULL")
+        .groupBy("comm_pick", F.expr("weekday(startrnd) * 24 + hour(startrnd) AS slot"))
         .count()
         .groupBy("comm_pick")
         .agg(F.sum("count").alias("rides"), F.expr("map_from_entries(collect_list(struct(slot, count))) AS counts"))

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbcast.functions.clock import floor_hour
-from curbcast.functions.parsing import evaluated_once, parse_us_time
+from curbcast.functions.parsing import evaluated_once, parse_us_hour, parse_us_time
 from curbcast.model import DEFAULT_RULES, RateRule, Rules
 
 RIDE_COLUMNS = ("id", "taxi", "comm_pick", "startrnd", "total", "permile", "permin")
@@ -19,8 +18,8 @@ def within_limit(trips: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 def with_start_time(trips: DataFrame) -> DataFrame:
     """Add `start_time` and its hour `startrnd`. Both are null if `start_str` is unreadable."""
-    timed = trips.withColumn("start_time", evaluated_once(parse_us_time("start_str")))
-    return timed.withColumn("startrnd", floor_hour("start_time"))
+    timed = trips.withColumn("startrnd", evaluated_once(parse_us_hour("start_str")))
+    return timed.withColumn("start_time", parse_us_time("start_str", hour="startrnd"))
 
 
 def _limited(rate: str, rule: RateRule) -> Column:

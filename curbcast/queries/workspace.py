@@ -16,7 +16,7 @@ from curbcast.plans.weather import binned_reports
 from curbcast.sources.csv_files import CsvFolder, CsvSchema
 from curbcast.sources.inputs import Inputs
 from curbcast.sources.line_archive import restore_csv_folder
-from curbcast.sources.scratch import scratch_folder
+from curbcast.sources.scratch import materialize, scratch_folder
 from curbcast.sources.table_set import TableSet
 
 # The top folders of the delivered files, and the table that archives the lines of each.
@@ -64,6 +64,10 @@ class Workspace(Inputs):
         """The points of all usable weather responses."""
         return forecast_points(self.read("forecast_payloads"))
 
+    def stored_points(self) -> DataFrame:
+        """The same in scratch space, for plans that read them more than once."""
+        return materialize(self.points(), "points")
+
     def newest_points(self, binning: Binning = FORECAST_BINS) -> DataFrame:
         """The points of the newest usable weather response."""
         return newest_points(self.read("forecast_payloads"), binning)

@@ -6,11 +6,15 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+DEFAULT_SETTINGS = {
+    # Recording the Python line behind every column expression costs more than planning the query.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The jobs share many stages, and streams repeat theirs. These two let compiled stages be reused.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+}
+
 
 def create_session(name: str = "curbcast", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or join the running one. Master, memory and partitions come from `spark-submit`."""
-    defaults = {
-        # Recording the Python line behind every column expression costs more than planning the query.
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-    }
-    return SparkSession.builder.appName(name).config(map=defaults | dict(settings or {})).getOrCreate()
+    return SparkSession.builder.appName(name).config(map=DEFAULT_SETTINGS | dict(settings or {})).getOrCreate()

@@ -1,4 +1,4 @@
-"""A folder of input tables, each a Parquet file or folder called `<table>.parquet`."""
+"""The input tables, as Parquet with declared schemas."""
 
 from __future__ import annotations
 
@@ -6,33 +6,50 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+_TRIPS = """
+    id string, taxi string, start_str string, end_str string, dur float, dist float,
+    tract_pick string, tract_drop string, comm_pick string, comm_drop string,
+    fare float, tip float, toll float, extra float, trip_tot float, payment_type string, company string,
+    pick_lat string, pick_lon string, pick_location string,
+    drop_lat string, drop_lon string, drop_location string, file_year int
+"""
+_WEATHER = """
+    station string, date timestamp_ntz, report string, source1 string,
+    daily_max_temp string, daily_min_temp string, daily_precip string, tdry float, precip float,
+    dew_point string, weather_type string, humidity string, visibility string, wind_speed string,
+    rem string, file_year int
+"""
+_LINES = "file_path string, line_no bigint, line_text string"
+
+SCHEMAS = {
+    "trips": _TRIPS,
+    "trip_reload": _TRIPS,
+    "weather_obs": _WEATHER,
+    "weather_reload": _WEATHER,
+    "forecast_payloads": "payload_id bigint, landed_at timestamp_ntz, body string",
+    "trip_csv_lines": _LINES,
+    "weather_csv_lines": _LINES,
+    "csv_schemas": "folder string, schema_text string",
+    "area_boundaries": "area_numbe string, community string, geometry string",
+}
+
 # A micro-batch takes at most this much new input, so a backlog is worked off in bounded steps.
 MAX_BATCH_BYTES = 16 * 1024**3
 
 
-def stream_parquet(spark: SparkSession, path: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
-    """Read a Parquet file or folder as a stream, with the schema of what lies there now."""
-    parent, slash, name = path.rstrip("/").rpartition("/")
-    reader = spark.readStream.schema(spark.read.parquet(path).schema)
-    # The file source refuses a plain path to a single file, but takes a pattern that matches it.
-    return reader.option("maxBytesPerTrigger", max_batch_bytes).parquet(f"{parent}{slash}{{{name}}}")
-
-
 @dataclass(frozen=True)
 class Inputs:
-    """The input tables under `folder`. The README lists their columns."""
+    """The input tables under `folder`, each a Parquet file or folder called `<table>.parquet`."""
 
     spark: SparkSession
     folder: str
 
-    def path(self, table: str) -> str:
-        """Where the table lies."""
-        return f"{self.folder}/{table}.parquet"
-
     def read(self, table: str) -> DataFrame:
         """The whole table."""
-        return self.spark.read.parquet(self.path(table))
+        return self.spark.read.schema(SCHEMAS[table]).parquet(f"{self.folder}/{table}.parquet")
 
-    def stream(self, table: str) -> DataFrame:
+    def stream(self, table: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
         """The table as a stream of its present and future files."""
-        return stream_parquet(self.spark, self.path(table))
+        reader = self.spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", max_batch_bytes)
+        # The file source refuses a plain path to a single file, but takes a pattern that matches it.
+        return reader.parquet(f"{self.folder}/{{{table}.parquet}}")

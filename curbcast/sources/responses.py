@@ -19,9 +19,13 @@ from curbcast.sources.inputs import MAX_BATCH_BYTES
 
 OK = "ok"
 
-# Values stay variants at first, which remember whether they were written as 12, 12.0 or "12".
-_POINT = "struct<dt: variant, temp: variant, rain: struct<`1h`: variant>>"
-RESPONSE_SCHEMA = f"struct<timezone_offset: variant, current: {_POINT}, hourly: array<{_POINT}>>"
+
+def _response_fields(integer: str, number: str) -> str:
+    point = f"struct<dt: {integer}, temp: {number}, rain: struct<`1h`: {number}>>"
+    return f"timezone_offset: {integer}, current: {point}, hourly: array<{point}>"
+
+
+RESPONSE_FIELDS = _response_fields("bigint", "double")
 
 # The years 1 to 9999 in epoch seconds.
 _IN_CALENDAR = "BETWEEN -62135596800 AND 253402300799"
@@ -51,55 +55,79 @@ def _integer(variant: str) -> str:
 
 
 def _number(variant: str) -> str:
-    value = f"try_cast({variant} AS double)"
-    numeric = f"schema_of_variant({variant}) NOT IN ('STRING', 'BOOLEAN')"
-    return f"if({numeric} AND abs({value}) < double('Infinity'), {value}, NULL)"
+    return f"if(schema_of_variant({variant}) IN ('STRING', 'BOOLEAN'), NULL, try_cast({variant} AS double))"
 
 
-# Spark's parser stops after the first JSON value and ignores what follows. Putting the body in a list,
-# followed by its own hash, shows whether it was exactly one value.
-_WRAPPED_BODY = "try_parse_json(concat('[', body, ',', xxhash64(body), ']'))"
-_DOCUMENT = f"""
-    if(try_variant_get(wrapped, '$[1]', 'bigint') = xxhash64(body),
-       try_variant_get(wrapped, '$[0]', '{RESPONSE_SCHEMA}'), NULL)
-"""
-_POINTS = f"""
+def _typed_point(point: str) -> str:
+    rain = f"struct({_number(f'{point}.rain.`1h`')} AS `1h`)"
+    fields = f"{_integer(f'{point}.dt')} AS dt, {_number(f'{point}.temp')} AS temp, {rain} AS rain"
+    return f"if({point} IS NULL, NULL, struct({fields}))"
+
+
+def _with_document(responses: DataFrame) -> DataFrame:
+    """Add `document`: the body by its schema, with null for any part of another type.
+
+    It is null unless the body is exactly one JSON object. Spark's parsers ignore whatever follows the
+    first value, so the body is read as the first item of a list whose second must be the body's own hash.
+
+    A body that fits the schema takes one pass of the typed parser. That parser loses its place at a value
+    of the wrong type, so the few other bodies are read again as variants, and typed value by value.
+    """
+    sealed = """concat('{"items": [', body, ', {"seal": ', xxhash64(body), '}]}')"""
+    options = {"columnNameOfCorruptRecord": "misfit", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    typed = F.from_json(F.expr(sealed), f"items array<struct<{RESPONSE_FIELDS}, seal: bigint>>, misfit string", options)
+    loose_schema = f"array<struct<{_response_fields('variant', 'variant')}, seal: bigint>>"
+    items = f"""
+        if(typed.misfit IS NULL, typed.items, transform(
+            try_variant_get(try_parse_json({sealed}), '$.items', '{loose_schema}'),
+            item -> if(item IS NULL, NULL, struct(
+                {_integer("item.timezone_offset")} AS timezone_offset,
+                {_typed_point("item.current")} AS current,
+                transform(item.hourly, entry -> {_typed_point("entry")}) AS hourly,
+                item.seal AS seal))))
+    """
+    return (
+        responses.withColumn("typed", evaluated_once(typed))
+        .withColumn("items", evaluated_once(F.expr(items)))
+        .selectExpr(*responses.columns, "if(get(items, 1).seal = xxhash64(body), get(items, 0), NULL) AS document")
+    )
+
+
+_POINTS = """
     transform(
-        concat(array(document.current), filter(document.hourly, (entry, position) -> position > 0)),
-        (entry, position) -> named_struct(
-            'dt', {_integer("entry.dt")},
-            'position', position,
-            'tdry', {_number("entry.temp")},
-            'precip', coalesce({_number("entry.rain.`1h`")}, 0D)))
+        concat(array(document.current), slice(document.hourly, 2, array_size(document.hourly))),
+        (entry, position) -> struct(
+            entry.dt AS dt, position AS position, entry.temp AS tdry,
+            if(abs(entry.rain.`1h`) < double('Infinity'), entry.rain.`1h`, 0D) AS precip))
 """
-_USABLE_POINT = f"p.tdry IS NOT NULL AND p.dt {_IN_CALENDAR} AND try_add(p.dt, utc_offset) {_IN_CALENDAR}"
 _STATUS = f"""
     CASE WHEN document IS NULL THEN 'unreadable'
-         WHEN utc_offset IS NULL OR document.current IS NULL OR document.hourly IS NULL THEN 'incomplete'
-         WHEN forall(points, p -> {_USABLE_POINT}) THEN '{OK}'
+         WHEN document.timezone_offset IS NULL OR document.current IS NULL OR document.hourly IS NULL
+         THEN 'incomplete'
+         WHEN forall(points, point -> abs(point.tdry) < double('Infinity') AND point.dt {_IN_CALENDAR}
+                                      AND double(point.dt) + document.timezone_offset {_IN_CALENDAR})
+         THEN '{OK}'
          ELSE 'bad_point' END
 """
 
 
 def decode_responses(responses: DataFrame) -> DataFrame:
-    """Add `status` to every response, and for usable ones `issued` (epoch seconds), `utc_offset` and `points`.
+    """Add `status` to every response, and to usable ones `issued` (epoch seconds), `utc_offset` and `points`.
 
     The status is `unreadable` unless the body is one complete JSON object, `incomplete` if one of its
     three parts is missing or of the wrong type, `bad_point` if a point lacks an integer time within the
     calendar or a numeric temperature, and otherwise `ok`. Each point has `dt`, `position`, `tdry` and
-    `precip`; `current` is at position 0. Every body is parsed once.
+    `precip`; `current` is at position 0.
     """
     return (
-        responses.withColumn("wrapped", evaluated_once(F.expr(_WRAPPED_BODY)))
-        .withColumn("document", evaluated_once(F.expr(_DOCUMENT)))
+        _with_document(responses)
         .withColumn("points", evaluated_once(F.expr(_POINTS)))
-        .withColumn("utc_offset", F.expr(_integer("document.timezone_offset")))
         .withColumn("status", evaluated_once(F.expr(_STATUS)))
         .selectExpr(
             *responses.columns,
             "status",
             f"if(status = '{OK}', points[0].dt, NULL) AS issued",
-            "utc_offset",
+            "document.timezone_offset AS utc_offset",
             f"if(status = '{OK}', points, NULL) AS points",
         )
     )

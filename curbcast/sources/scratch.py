@@ -15,8 +15,8 @@ from curbcast.sources.folders import Folder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-# Two million rows of keys and numbers make a hash table of a few hundred megabytes.
-MAX_BROADCAST_ROWS = 2_000_000
+# Rows times columns. This many keys and numbers make a hash table of one or two hundred megabytes.
+MAX_BROADCAST_VALUES = 8_000_000
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:
@@ -42,11 +42,17 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def lookup_table(rows: DataFrame, label: str, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Prepare a narrow table for a join with a much larger one.
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Count a stored table of keys and numbers, and mark it for the join that its size allows.
 
-    It is computed first and counted. Within `max_rows` it is broadcast, so the large side is never
-    shuffled. Beyond that the join shuffles, and adaptive execution splits its hot keys.
+    A small one is broadcast, so the other side is never shuffled. A large one is merged, however well its
+    files compress, and adaptive execution splits the hot keys.
     """
-    stored = materialize(rows, label)
-    return F.broadcast(stored) if stored.count() <= max_rows else stored
+    if stored.isLocal() or stored.count() * len(stored.columns) <= MAX_BROADCAST_VALUES:
+        return F.broadcast(stored)
+    return stored.hint("merge")
+
+
+def lookup_table(rows: DataFrame, label: str) -> DataFrame:
+    """Compute the usually small side of a join first, so that the join is planned on its true size."""
+    return broadcast_if_small(materialize(rows, label))

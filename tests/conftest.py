@@ -9,6 +9,8 @@ import pytest
 
 from curbcast.session import create_session
 from curbcast.sources.table_set import TableSet
+from tests import awkward
+from tests.samples import land
 
 
 @pytest.fixture(scope="session")
@@ -38,3 +40,20 @@ def data_root() -> Path:
 def new_store(spark, tmp_path_factory):
     """Makes empty table sets."""
     return lambda: TableSet(spark, str(tmp_path_factory.mktemp("store")))
+
+
+@pytest.fixture(scope="session")
+def awkward_folder(tmp_path_factory) -> Path:
+    """The tables of `tests.awkward` as Parquet."""
+    folder = tmp_path_factory.mktemp("awkward")
+    for table, rows in awkward.tables().items():
+        land(folder, table, rows)
+    return folder
+
+
+@pytest.fixture(scope="session", params=["sample", "awkward"])
+def folder(request) -> Path:
+    """A complete folder of input tables: first the sample data, then the awkward rows."""
+    if request.param == "sample":
+        return request.getfixturevalue("data_root") / "sf0.01"
+    return request.getfixturevalue("awkward_folder")
