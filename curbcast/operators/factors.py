@@ -5,12 +5,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbcast.functions.aggregates import weighted_mean
 from curbcast.sources.scratch import materialize
 
+# A term counts only if its keys differ by this many standard deviations more than noise would make them.
+_EVIDENCE = 2
+
 
 @dataclass
 class FactorModel:
@@ -22,28 +25,49 @@ class FactorModel:
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add `fitted_<target>` for each target. A key that was never seen has the factor 1."""
         rows = rows.withColumns({f"fitted_{name}": F.lit(mean).cast("double") for name, mean in self.means.items()})
-        scaled = {f"fitted_{name}": F.expr(f"fitted_{name} * coalesce(factor_{name}, 1)") for name in self.means}
         for keys, factors in self.terms:
-            rows = rows.join(factors, keys, "left").withColumns(scaled).drop(*[f"factor_{n}" for n in self.means])
+            names = [name for name in self.means if f"factor_{name}" in factors.columns]
+            scaled = {f"fitted_{name}": F.expr(f"fitted_{name} * coalesce(factor_{name}, 1)") for name in names}
+            rows = rows.join(factors, keys, "left").withColumns(scaled).select(*rows.columns)
         return rows
 
 
-def fit_factors(
-    rows: DataFrame, targets: Sequence[str], weight: str, terms: Sequence[Sequence[str]], prior: float
-) -> FactorModel:
+def _key_sums(target: str, weight: str) -> list[Column]:
+    """A key's observed and fitted totals, and the sums of squares that tell how noisy its rows are."""
+    observed, fitted = f"({target} * {weight})", f"if({target} IS NULL, NULL, fitted_{target} * {weight})"
+    terms = {"o": observed, "f": fitted, "oo": f"pow({observed}, 2)", "of": f"{observed} * {fitted}", "ff": f"pow({fitted}, 2)"}
+    return [F.expr(f"sum({term}) AS {name}_{target}") for name, term in terms.items()]
+
+
+def _cushion(target: str) -> str:
+    """The noise within keys over the true variance between them; null if the keys differ by noise alone."""
+    o, f, oo, of, ff = (f"{name}_{target}" for name in ("o", "f", "oo", "of", "ff"))
+    ratio = f"try_divide({o}, {f})"
+    within = f"try_divide(sum({oo} - 2 * {ratio} * {of} + pow({ratio}, 2) * {ff}), sum({f} - try_divide({ff}, {f})))"
+    excess = f"(sum(try_divide(pow({o} - {f}, 2), {f})) - count({ratio}) * {within})"
+    by_chance = f"{_EVIDENCE} * sqrt(2 * count({ratio})) * abs({within})"
+    return f"if({excess} > {by_chance}, greatest({within}, 0) * sum({f}) / {excess}, NULL)"
+
+
+def fit_factors(rows: DataFrame, targets: Sequence[str], weight: str, terms: Sequence[Sequence[str]]) -> FactorModel:
     """Fit the terms one after another, each to what the earlier ones leave unexplained.
 
-    A factor is a key's observed total over its fitted total, after adding `prior` average rows to both.
-    That keeps thinly observed keys near 1. Each term costs one partial aggregation of `rows`, which should
+    A factor is a key's observed total over its fitted total, with a cushion added to both that keeps thinly
+    observed keys near 1. The cushion is estimated from the data, as in Bühlmann-Straub credibility, and a
+    term that explains nothing is left out. Each term costs one partial aggregation of `rows`, which should
     be stored.
     """
     overall = rows.agg(*[weighted_mean(name, weight).alias(name) for name in targets]).first()
     model = FactorModel(overall.asDict())
     for keys in terms:
-        ratios = []
-        for name, mean in model.means.items():
-            cushion = f"{prior * (mean or 0)}D"
-            fitted = f"sum(if({name} IS NULL, 0, fitted_{name} * {weight}))"
-            ratios.append(F.expr(f"try_divide(sum({name} * {weight}) + {cushion}, {fitted} + {cushion}) AS factor_{name}"))
-        model.terms.append((list(keys), materialize(model.predict(rows).groupBy(*keys).agg(*ratios), "factors")))
+        aggregates = [column for name in targets for column in _key_sums(name, weight)]
+        sums = materialize(model.predict(rows).groupBy(*keys).agg(*aggregates), "factors")
+        cushions = dict(zip(targets, sums.selectExpr(*map(_cushion, targets)).first()))
+        factors = [
+            f"try_divide(o_{name} + {cushion}D, f_{name} + {cushion}D) AS factor_{name}"
+            for name, cushion in cushions.items()
+            if cushion is not None
+        ]
+        if factors:
+            model.terms.append((list(keys), sums.selectExpr(*keys, *factors)))
     return model

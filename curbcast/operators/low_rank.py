@@ -1,0 +1,33 @@
+"""Matrix factorisation that sets its own regularisation."""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.ml.recommendation import ALS, ALSModel
+from pyspark.sql import DataFrame
+
+_SWEEPS = 5
+_MAX_FITS = 4
+_ENTRIES_PER_BLOCK = 250_000
+
+
+def factorise(ratings: DataFrame, rank: int) -> ALSModel:
+    """Fit MLlib's alternating least squares to a non-empty table of `user`, `item` and `rating` around 0.
+
+    Regularisation wipes out patterns that are weaker than itself. It is set to the strength of the
+    strongest pattern that pure noise shows in a matrix of this size and fill. At first all variation counts
+    as noise; while a fit explains much of it, the fit is repeated with what is left.
+    """
+    entries, users, items, noise = ratings.selectExpr(
+        "count(*)", "approx_count_distinct(user)", "approx_count_distinct(item)", "sqrt(avg(rating * rating))"
+    ).first()
+    strength = (math.sqrt(users) + math.sqrt(items)) / math.sqrt(entries)
+    learner = ALS(rank=rank, maxIter=_SWEEPS, seed=1).setNumBlocks(math.ceil(entries / _ENTRIES_PER_BLOCK))
+    for _ in range(_MAX_FITS):
+        model = learner.setRegParam(max(noise * strength, 1e-6)).fit(ratings)
+        (left,) = model.transform(ratings).selectExpr("sqrt(avg(pow(rating - prediction, 2)))").first()
+        if left >= 0.8 * noise:
+            break
+        noise = left
+    return model

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbcast.operators.combine import join_null_safe
+from curbcast.sources.scratch import materialize
 
 # The logarithm of the smallest positive 64-bit float is just above -745.
 _LOG_OFFSET = 745
@@ -29,11 +30,12 @@ def exact_quantiles(
     in narrow stretches of the number line instead, finds from the running counts which stretches hold the
     wanted positions, and sorts only those. Groups can be of any size, and the input is read once.
     """
-    counts = (
+    counts = materialize(
         rows.where(F.col(value).isNotNull())
         .groupBy(*by, F.col(value).cast("double").alias("_value"))
         .agg(F.count("*").alias("_copies"))
-        .withColumn("_cell", magnitude_cell(F.col("_value"), _CELLS_PER_E_FOLD))
+        .withColumn("_cell", magnitude_cell(F.col("_value"), _CELLS_PER_E_FOLD)),
+        "value-counts",
     )
     positions = {name: f"({share}D * (n - 1))" for name, share in quantiles.items()}
 

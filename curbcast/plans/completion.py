@@ -2,12 +2,11 @@
 
 The history is a sparse matrix of areas by buckets for each measure. A factor model explains its broad
 shape: how busy or well paid an area is, and what the time and weather do everywhere. Alternating least
-squares then finds patterns in what is left, such as a group of areas that comes alive at night.
+squares then finds patterns in what is left, such as a group of areas that comes alive in the rain.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,18 +15,14 @@ from curbcast.functions.clock import HOURS_PER_WEEK, each_hour, each_weekday
 from curbcast.model import BUCKET, HOURLY_SOURCE
 from curbcast.operators.combine import spread
 from curbcast.operators.factors import fit_factors
+from curbcast.operators.low_rank import factorise
 from curbcast.plans.forecast import with_area_ids
 from curbcast.plans.history import AREA_BUCKET
 from curbcast.sources.scratch import materialize
 
 _MEASURES = list(HOURLY_SOURCE)
-_TERMS = (["comm_pick"], ["day", "hour"], ["trnd", "prnd"])
-_PRIOR_HOURS = 10
-
+_TERMS = (["comm_pick"], ["day", "hour"], ["trnd", "prnd"], ["comm_pick", "hour"])
 _PATTERNS = 3
-_SWEEPS = 5
-_BLOCKS = 4
-_REGULARISATION = 0.1
 
 
 def _known_cells(area_history: DataFrame) -> DataFrame:
@@ -42,7 +37,7 @@ def _known_cells(area_history: DataFrame) -> DataFrame:
         .where("trnd IS NOT NULL")
         .repartition("day", "hour")
         .groupBy(*AREA_BUCKET)
-        .agg(*means, F.sum("avged_over").alias("avged_over"))
+        .agg(*means)
         .withColumn("bucket", rank * HOURS_PER_WEEK + F.expr("(day - 1) * 24 + hour"))
     )
     return materialize(cells, "cells")
@@ -57,7 +52,7 @@ def _learn_patterns(fitted: DataFrame) -> tuple[DataFrame, DataFrame]:
     ratios = ", ".join(f"log1p({name}) - log1p(fitted_{name})" for name in _MEASURES)
     entries = fitted.selectExpr("comm_pick", "bucket", f"posexplode(array({ratios})) AS (measure, rating)")
     ratings = entries.dropna().selectExpr("comm_pick AS user", f"bucket * {measures} + measure AS item", "rating")
-    model = ALS(rank=_PATTERNS, maxIter=_SWEEPS, regParam=_REGULARISATION, seed=1).setNumBlocks(_BLOCKS).fit(ratings)
+    model = factorise(ratings, _PATTERNS)
     patterns = model.itemFactors.groupBy(F.expr(f"int(id div {measures}) AS bucket")).agg(
         *[F.expr(f"max(if(id % {measures} = {i}, features, NULL)) AS pattern_{name}") for i, name in enumerate(_MEASURES)]
     )
@@ -71,8 +66,9 @@ def complete_history(area_history: DataFrame) -> DataFrame:
     """
     cells = _known_cells(area_history)
     if cells.isEmpty():
-        return cells.drop("bucket", "avged_over")
-    shape = fit_factors(cells, _MEASURES, "avged_over", _TERMS, _PRIOR_HOURS)
+        return cells.drop("bucket")
+    # Holes are rare buckets, so the rare known ones weigh as much here as the common ones.
+    shape = fit_factors(cells, _MEASURES, "1", _TERMS)
     traits, patterns = _learn_patterns(shape.predict(cells))
 
     buckets = cells.select("bucket", *BUCKET).distinct().join(patterns, "bucket")

@@ -19,7 +19,6 @@ from curbcast.plans.hourly import with_weather
 from curbcast.sources.scratch import materialize
 
 _DEMAND_TERMS = (["comm_pick"], ["day", "hour"], ["trnd", "prnd"], ["comm_pick", "hour"])
-_DEMAND_PRIOR_HOURS = 30
 
 _INCOME_FEATURES = (
     "tdry / 10D",
@@ -37,19 +36,25 @@ def demand_predictions(area_hours: DataFrame, reports: DataFrame, cutoff: dateti
     """Each area hour from `cutoff` on, with its rides, the area's earlier mean, and a model's prediction.
 
     Only hours with a ride are on record, so the model predicts the rides beyond the first: a product of
-    factors for the area, the hour of the week, the weather, and the area's own course of the day.
+    factors for the area, the hour of the week, the weather, and the area's own course of the day. It
+    learns from each area hour once, since a repeated report is no new evidence.
     """
     facts = with_weather(area_hours, reports, [*BUCKET, "tdry", "precip"]).dropna(subset=["comm_pick", "tdry"])
     shown = ["startrnd", "comm_pick", "tdry", "precip", "rides"]
     facts = materialize(facts.selectExpr(*shown, *BUCKET, "reports", "rides - 1 AS further"), "area-facts")
     is_past = F.col("startrnd") < wall_clock(cutoff)
 
-    model = fit_factors(facts.where(is_past), ["further"], "reports", _DEMAND_TERMS, _DEMAND_PRIOR_HOURS)
-    area_means = facts.where(is_past).groupBy("comm_pick").agg(weighted_mean("rides", "reports").alias("mean"))
-    predictions = model.predict(facts.where(~is_past)).join(area_means, "comm_pick", "left")
+    past = facts.where(is_past)
+    past_hours = past.groupBy("startrnd", "comm_pick", "day", "hour", "further").agg(
+        F.max("trnd").alias("trnd"), F.max("prnd").alias("prnd")
+    )
+    model = fit_factors(materialize(past_hours, "past-hours"), ["further"], "1", _DEMAND_TERMS)
+
+    mean_rides = weighted_mean("rides", "reports").alias("mean")
+    predictions = model.predict(facts.where(~is_past)).join(past.groupBy("comm_pick").agg(mean_rides), "comm_pick", "left")
     return repeat_rows(predictions, "reports").select(
         *shown,
-        F.coalesce("mean", F.lit(model.means["further"]).cast("double") + 1).alias("baseline"),
+        F.coalesce("mean", past.agg(mean_rides).scalar()).alias("baseline"),
         (F.col("fitted_further") + 1).alias("predicted"),
     )
 

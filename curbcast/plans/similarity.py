@@ -24,7 +24,7 @@ from curbcast.plans.history import AREA_BUCKET
 from curbcast.sources.scratch import materialize
 
 TUNING_START = datetime(2019, 1, 1)
-OFFERED_WEIGHTS = (0.0, 0.1, 0.3, 1.0, 3.0)
+OFFERED_WEIGHTS = (0.0, 0.15, 0.5, 1.5, 10.0)
 LEARNED_MEASURES = ("rides", "d_hr_cab")
 
 _AXES = (Axis("hour", period=24), Axis("day", period=7), Axis("temperature"), Axis("rain"))

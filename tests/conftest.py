@@ -57,3 +57,20 @@ def folder(request) -> Path:
     if request.param == "sample":
         return request.getfixturevalue("data_root") / "sf0.01"
     return request.getfixturevalue("awkward_folder")
+
+
+@pytest.fixture
+def with_setting(spark):
+    """Changes Spark settings until the end of the test."""
+    before: dict[str, str | None] = {}
+
+    def change(key: str, value: str) -> None:
+        before.setdefault(key, spark.conf.get(key, None))
+        spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)

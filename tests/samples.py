@@ -38,14 +38,16 @@ def arrow_table(columns: str, rows: Iterable[Mapping | Sequence]) -> pa.Table:
 
 def frame(spark: SparkSession, columns: str, rows: Iterable[Mapping | Sequence]) -> DataFrame:
     """`arrow_table` as a DataFrame."""
-    return spark.createDataFrame(arrow_table(columns, rows))
+    return spark.createDataFrame(arrow_table(columns, rows), SCHEMAS.get(columns, columns))
 
 
 def land(folder: Path, table: str, rows: Iterable[Mapping | Sequence]) -> None:
-    """Add one Parquet file to an input table."""
+    """Add one Parquet file to an input table. It appears whole, as a running stream needs."""
     target = folder / f"{table}.parquet"
     target.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(table, rows), target / f"{len(list(target.iterdir())):04d}.parquet")
+    name = f"{len(list(target.iterdir())):04d}.parquet"
+    pq.write_table(arrow_table(table, rows), folder / "landing")
+    (folder / "landing").rename(target / name)
 
 
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
