@@ -7,9 +7,11 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from curbcast.functions.bins import FORECAST_BINS, HISTORY_BINS
 from curbcast.jobs import forecast, history, incremental, ingest, reloads
 from curbcast.model import CITY, DEFAULT_RULES, Rules
 from curbcast.plans.audits import check_lines
+from curbcast.plans.points import PointRules
 from curbcast.queries.catalog import QUERIES
 from curbcast.queries.workspace import DELIVERIES, Workspace
 from curbcast.session import create_session
@@ -35,7 +37,10 @@ _OPTIONS = {
     "once": {"action": "store_true", "help": "work off what has landed, then stop"},
     "station": {"default": DEFAULT_RULES.station, "help": "the city's weather station (%(default)s)"},
     "max-total": {"type": float, "default": DEFAULT_RULES.max_total, "help": "outlier limit (%(default)s)"},
+    "history-bins": {"action": "store_true", "help": "bin forecast weather by the rules of the history"},
+    "precip-scale": {"type": float, "default": 1.0, "help": "turns the responses' rain into inches (%(default)s)"},
 }
+_POINT_RULES = ("history-bins", "precip-scale")
 _RULES = ("station", "max-total")
 _TRIGGER = ("interval", "once")
 
@@ -55,10 +60,21 @@ class Run:
     def rules(self) -> Rules:
         return Rules(max_total=self.options.max_total, station=self.options.station)
 
+    @property
+    def point_rules(self) -> PointRules:
+        return PointRules(HISTORY_BINS if self.options.history_bins else FORECAST_BINS, self.options.precip_scale)
+
     @property
     def interval(self) -> str | None:
         return None if self.options.once else self.options.interval
 
+    @property
+    def database(self) -> Database:
+        database = Database.from_settings(self.spark)
+        if database is None:
+            raise SystemExit(f"set {SETTINGS_PREFIX}url to the database's JDBC address")
+        return database
+
     def store(self, option: str) -> TableSet:
         return TableSet(self.spark, getattr(self.options, option))
 
@@ -69,6 +85,9 @@ class Run:
     def responses(self) -> DataFrame:
         return read_response_files(self.spark, self.options.responses)
 
+    def response_stream(self) -> DataFrame:
+        return stream_response_files(self.spark, self.options.responses)
+
 
 _COMMANDS: list[tuple[Callable[[Run], None], Sequence[str]]] = []
 
@@ -88,11 +107,11 @@ def _require_publication(published: bool) -> None:
         raise SystemExit("no usable weather response; the previous forecast stays")
 
 
-@_command("files", "schemas", "responses", "history", "published", *_RULES)
+@_command("files", "schemas", "responses", "history", "published", *_RULES, *_POINT_RULES)
 def install(run: Run) -> None:
     """Build the history from CSV files, then publish a first forecast."""
     files, stores = (run.files("taxi"), run.files("weather")), (run.store("history"), run.store("published"))
-    _require_publication(forecast.install(*files, run.responses(), *stores, run.rules))
+    _require_publication(forecast.install(*files, run.responses(), *stores, run.rules, run.point_rules))
 
 
 @_command("files", "schemas", "history", *_RULES)
@@ -101,10 +120,11 @@ def build_history(run: Run) -> None:
     history.build_history_from_files(run.files("taxi"), run.files("weather"), run.store("history"), run.rules)
 
 
-@_command("responses", "history", "published")
+@_command("responses", "history", "published", *_POINT_RULES)
 def publish_forecast(run: Run) -> None:
     """Publish the forecast for the newest usable weather response."""
-    _require_publication(forecast.publish_forecast(run.responses(), run.store("history"), run.store("published")))
+    stores = run.store("history"), run.store("published")
+    _require_publication(forecast.publish_forecast(run.responses(), *stores, run.point_rules))
 
 
 @_command("tables", "inputs")
@@ -147,10 +167,13 @@ def merge_trips(run: Run) -> None:
 @_command("history")
 def export_history(run: Run) -> None:
     """Load the history into the database that the Spark settings name."""
-    database = Database.from_settings(run.spark)
-    if database is None:
-        raise SystemExit(f"set {SETTINGS_PREFIX}url to the database's JDBC address")
-    history.export_history(history.read_history(run.store("history")), database)
+    history.export_history(history.read_history(run.store("history")), run.database)
+
+
+@_command("published")
+def export_forecast(run: Run) -> None:
+    """Load the published forecast into the database that the Spark settings name."""
+    forecast.export_forecasts(run.store("published"), run.database)
 
 
 @_command("files", "schemas", "out")
@@ -174,27 +197,30 @@ def validate_responses(run: Run) -> None:
     ingest.validate_responses(run.responses(), run.store("out"))
 
 
-@_command("responses", "history", "published", *_TRIGGER)
+@_command("responses", "history", "published", *_TRIGGER, *_POINT_RULES)
 def stream_forecasts(run: Run) -> None:
     """Keep the published forecast current as weather responses land."""
-    responses = stream_response_files(run.spark, run.options.responses)
-    stores = run.store("history"), run.store("published")
-    forecast_streams.refresh_forecasts(responses, *stores, run.interval).awaitTermination()
+    forecast_streams.refresh_forecasts(
+        run.response_stream(), run.store("history"), run.store("published"), run.interval, run.point_rules
+    ).awaitTermination()
 
 
-@_command("responses", "history", "out", *_TRIGGER)
+@_command("responses", "history", "out", *_TRIGGER, *_POINT_RULES)
 def stream_latest_predictions(run: Run) -> None:
     """Keep the most recent city prediction for every hour."""
-    responses = stream_response_files(run.spark, run.options.responses)
-    buckets = run.store("history").read(CITY.history_table)
-    forecast_streams.maintain_latest_predictions(responses, buckets, run.store("out"), run.interval).awaitTermination()
+    city_history = run.store("history").read(CITY.history_table)
+    forecast_streams.maintain_latest_predictions(
+        run.response_stream(), city_history, run.store("out"), run.interval, run.point_rules
+    ).awaitTermination()
 
 
-@_command("responses", "tables", "out", *_TRIGGER, *_RULES)
+@_command("responses", "tables", "out", *_TRIGGER, *_RULES, *_POINT_RULES)
 def stream_forecast_errors(run: Run) -> None:
     """Pair forecast points with the reports in weather_obs as both land."""
-    sides = stream_response_files(run.spark, run.options.responses), run.tables.stream("weather_obs")
-    forecast_streams.pair_with_observations(*sides, run.options.out, run.interval, run.rules).awaitTermination()
+    observations = run.tables.stream("weather_obs")
+    forecast_streams.pair_with_observations(
+        run.response_stream(), observations, run.options.out, run.interval, run.rules, run.point_rules
+    ).awaitTermination()
 
 
 @_command("files", "schemas", "out", *_TRIGGER, *_RULES)
@@ -249,7 +275,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="curbcast", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for action, options in _COMMANDS:
-        command = commands.add_parser(action.__name__.replace("_", "-"), help=action.__doc__, description=action.__doc__)
+        name = action.__name__.replace("_", "-")
+        command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         command.set_defaults(action=action)
         for option in options:
             command.add_argument(f"--{option}", **_OPTIONS[option])

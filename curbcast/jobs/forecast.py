@@ -7,26 +7,29 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from curbcast.jobs.history import ensure_history
-from curbcast.model import DEFAULT_RULES, GRAINS, HOURLY_SOURCE, Grain, Rules
-from curbcast.plans.forecast import score, within_range
-from curbcast.plans.points import LIMITS, newest_points
+from curbcast.model import DEFAULT_RULES, GRAINS, MEASURES, Grain, Rules
+from curbcast.plans.forecast import POINT_COLUMNS, score, within_range
+from curbcast.plans.points import DEFAULT_POINTS, LIMITS, PointRules, newest_points
 from curbcast.sources.csv_files import CsvFolder
+from curbcast.sources.database import Database
 from curbcast.sources.table_set import TableSet
 
+# The columns of a forecast table that aren't doubles.
+_TYPES = {"payload_id": "bigint", "step": "int", "time": "timestamp_ntz", "comm_pick": "int", "avged_over": "bigint"}
 
-def publish_forecast(
-    responses: DataFrame,
+
+def publish_points(
+    points: DataFrame,
     history: TableSet,
     published: TableSet,
     grains: Sequence[Grain] = GRAINS,
     only_if_newer: bool = False,
 ) -> bool:
-    """Score the newest usable response against the stored history, and replace the forecast tables together.
+    """Score one response's points against the stored history, and replace the forecast tables together.
 
-    Returns whether anything was published. Without a usable response the previous forecast stays; with
+    Returns whether anything was published. Without points the previous forecast stays; with
     `only_if_newer` it also stays unless the response was issued after the published one.
     """
-    points = newest_points(responses)
     response = points.first()
     if response is None:
         return False
@@ -46,6 +49,13 @@ def publish_forecast(
     return True
 
 
+def publish_forecast(
+    responses: DataFrame, history: TableSet, published: TableSet, rules: PointRules = DEFAULT_POINTS
+) -> bool:
+    """One forecast update: publish the newest usable response, and return whether there was one."""
+    return publish_points(newest_points(responses, rules), history, published)
+
+
 def install(
     trip_files: CsvFolder,
     weather_files: CsvFolder,
@@ -53,30 +63,31 @@ def install(
     history: TableSet,
     published: TableSet,
     rules: Rules = DEFAULT_RULES,
+    point_rules: PointRules = DEFAULT_POINTS,
 ) -> bool:
     """Set up from nothing: store the history, then publish a forecast from it.
 
     A run that stopped between the two stages resumes at the second.
     """
     ensure_history(trip_files, weather_files, history, rules)
-    return publish_forecast(responses, history, published)
-
-
-def _columns(grain: Grain) -> dict[str, str]:
-    point = {"payload_id": "bigint", "step": "int", "time": "timestamp_ntz"}
-    weather = dict.fromkeys(["tdry", "precip", "crit"], "double")
-    return point | weather | dict.fromkeys(grain.keys, "int") | dict.fromkeys(HOURLY_SOURCE, "double") | {"avged_over": "bigint"}
+    return publish_forecast(responses, history, published, point_rules)
 
 
 def read_forecasts(published: TableSet, grains: Sequence[Grain] = GRAINS) -> dict[Grain, DataFrame]:
     """The forecast tables of one publication. They are empty before the first."""
     stored = published.snapshot()
 
-    def empty(grain: Grain) -> DataFrame:
-        nulls = [f"cast(NULL AS {kind}) AS {name}" for name, kind in _columns(grain).items()]
+    def read(grain: Grain) -> DataFrame:
+        if grain.forecast_table in stored:
+            return stored.read(grain.forecast_table)
+        columns = (*POINT_COLUMNS, *grain.keys, *MEASURES)
+        nulls = [f"cast(NULL AS {_TYPES.get(name, 'double')}) AS {name}" for name in columns]
         return published.spark.range(0).selectExpr(*nulls)
 
-    return {
-        grain: stored.read(grain.forecast_table) if grain.forecast_table in stored else empty(grain)
-        for grain in grains
-    }
+    return {grain: read(grain) for grain in grains}
+
+
+def export_forecasts(published: TableSet, database: Database) -> None:
+    """Replace the rows of the database's forecast tables with one publication, one table after the other."""
+    for grain, rows in read_forecasts(published).items():
+        database.replace_rows(grain.forecast_table, rows)

@@ -7,10 +7,12 @@ partitioned by `file_year`. A download either replaces its years whole, or is me
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from curbcast.session import side_by_side
 from curbcast.sources.scratch import materialize
 from curbcast.sources.table_set import TableSet, partition_names
 
@@ -25,8 +27,8 @@ _PRECEDENCE = ("trip_tot", "fare", "tip", "start_str", "comm_pick")
 def replace_years(downloads: Mapping[str, DataFrame], store: TableSet) -> None:
     """In each named table, replace the years that its download has. Other years keep their files."""
     with store.update() as update:
-        for table, rows in downloads.items():
-            update.replace_partitions(table, rows, F.col("file_year"))
+        writes = [partial(update.replace_partitions, *download, F.col("file_year")) for download in downloads.items()]
+        side_by_side(store.spark, *writes)
 
 
 def one_row_per_id(trips: DataFrame) -> DataFrame:

@@ -35,8 +35,9 @@ class FactorModel:
 def _key_sums(target: str, weight: str) -> list[Column]:
     """A key's observed and fitted totals, and the sums of squares that tell how noisy its rows are."""
     observed, fitted = f"({target} * {weight})", f"if({target} IS NULL, NULL, fitted_{target} * {weight})"
-    terms = {"o": observed, "f": fitted, "oo": f"pow({observed}, 2)", "of": f"{observed} * {fitted}", "ff": f"pow({fitted}, 2)"}
-    return [F.expr(f"sum({term}) AS {name}_{target}") for name, term in terms.items()]
+    totals = {"o": observed, "f": fitted}
+    products = {"oo": f"pow({observed}, 2)", "of": f"{observed} * {fitted}", "ff": f"pow({fitted}, 2)"}
+    return [F.expr(f"sum({term}) AS {name}_{target}") for name, term in (totals | products).items()]
 
 
 def _cushion(target: str) -> str:

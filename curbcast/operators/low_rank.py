@@ -17,7 +17,8 @@ def factorise(ratings: DataFrame, rank: int) -> ALSModel:
 
     Regularisation wipes out patterns that are weaker than itself. It is set to the strength of the
     strongest pattern that pure noise shows in a matrix of this size and fill. At first all variation counts
-    as noise; while a fit explains much of it, the fit is repeated with what is left.
+    as noise; while a fit explains much of it, the fit is repeated with what is left. `ratings` should be
+    stored.
     """
     entries, users, items, noise = ratings.selectExpr(
         "count(*)", "approx_count_distinct(user)", "approx_count_distinct(item)", "sqrt(avg(rating * rating))"

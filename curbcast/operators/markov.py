@@ -100,7 +100,9 @@ def expected_rewards(rewards: DataFrame, links: DataFrame, horizon: int) -> Data
         walks = (
             walks.withColumn("reached", F.col("step") + elapsed)
             .join(earnings, ["reached", "state"], "left")
-            .selectExpr("step", "state", "steps + int(reward IS NOT NULL) AS steps", "expected + nvl(reward, 0) AS expected")
+            .selectExpr(
+                "step", "state", "steps + nvl2(reward, 1, 0) AS steps", "expected + nvl(reward, 0) AS expected"
+            )
         )
         if elapsed > 0:
             walks = (

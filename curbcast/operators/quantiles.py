@@ -21,6 +21,16 @@ def magnitude_cell(value: Column, cells_per_e_fold: int) -> Column:
     return F.floor(F.signum(value) * magnitude * cells_per_e_fold)
 
 
+def _interpolated(lower: str, upper: str, at: str) -> str:
+    return f"({lower} + ({upper} - {lower}) * ({at} - floor({at})))"
+
+
+def sorted_list_quantile(values: str, share: float) -> str:
+    """The SQL for a quantile of a column of sorted lists; null for an empty list."""
+    at = f"({share}D * (size({values}) - 1))"
+    return _interpolated(f"get({values}, int(floor({at})))", f"get({values}, int(ceil({at})))", at)
+
+
 def exact_quantiles(
     rows: DataFrame, by: Sequence[str], value: str, quantiles: Mapping[str, float]
 ) -> DataFrame:
@@ -57,6 +67,6 @@ def exact_quantiles(
     def value_at(at: str) -> Column:
         lower = f"min(if(_end > floor({at}), _value, NULL))"
         upper = f"min(if(_end > ceil({at}), _value, NULL))"
-        return F.expr(f"{lower} + ({upper} - {lower}) * ({at} - floor({at}))")
+        return F.expr(_interpolated(lower, upper, at))
 
     return ranked.groupBy(*by, "n").agg(*[value_at(at).alias(name) for name, at in positions.items()])

@@ -52,10 +52,12 @@ def _learn_patterns(fitted: DataFrame) -> tuple[DataFrame, DataFrame]:
     ratios = ", ".join(f"log1p({name}) - log1p(fitted_{name})" for name in _MEASURES)
     entries = fitted.selectExpr("comm_pick", "bucket", f"posexplode(array({ratios})) AS (measure, rating)")
     ratings = entries.dropna().selectExpr("comm_pick AS user", f"bucket * {measures} + measure AS item", "rating")
-    model = factorise(ratings, _PATTERNS)
-    patterns = model.itemFactors.groupBy(F.expr(f"int(id div {measures}) AS bucket")).agg(
-        *[F.expr(f"max(if(id % {measures} = {i}, features, NULL)) AS pattern_{name}") for i, name in enumerate(_MEASURES)]
-    )
+    model = factorise(materialize(ratings, "ratings"), _PATTERNS)
+    vectors = [
+        F.expr(f"max(if(id % {measures} = {position}, features, NULL)) AS pattern_{name}")
+        for position, name in enumerate(_MEASURES)
+    ]
+    patterns = model.itemFactors.groupBy(F.expr(f"int(id div {measures}) AS bucket")).agg(*vectors)
     return model.userFactors.toDF("comm_pick", "traits"), patterns
 
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbcast.functions.labels import (
@@ -13,6 +15,7 @@ from curbcast.functions.labels import (
     map_caption,
     short_time_label,
 )
+from curbcast.operators.quantiles import sorted_list_quantile
 
 # The quantiles at which each metric's colour scale ends. The scale for rides has a fixed lower end.
 COLOUR_QUANTILES = {"d_mile": (0.05, 0.95), "d_min": (0.05, 0.95), "d_ride": (0.05, 0.95), "rides": (None, 0.99)}
@@ -44,38 +47,47 @@ def time_options(points: DataFrame) -> DataFrame:
     )
 
 
-def _colour_quantiles(area_forecast: DataFrame, by: list[str], aggregate: str) -> DataFrame:
-    """`n`, `q_low` and `q_high` per metric. `aggregate` is SQL with the holes `{metric}` and `{shares}`."""
-    summaries, rows = [], []
-    for metric, (low, high) in COLOUR_QUANTILES.items():
-        shares = f"array({high})" if low is None else f"array({high}, {low})"
-        summaries.append(F.expr(f"count({metric}) AS n_{metric}"))
-        summaries.append(F.expr(f"{aggregate.format(metric=metric, shares=shares)} AS q_{metric}"))
-        rows.append(f"'{metric}', n_{metric}, get(q_{metric}, 1), get(q_{metric}, 0)")
-    stacked = f"stack({len(rows)}, {', '.join(rows)}) AS (metric, n, q_low, q_high)"
-    return area_forecast.groupBy(*by).agg(*summaries).selectExpr(*by, stacked)
-
+def _colour_ranges(summaries: DataFrame, quantile: Callable[[str, float], str], decimals: int | None) -> DataFrame:
+    """One row per metric, from a row with the columns `<metric>` and `n_<metric>` for each.
 
-def _with_scale(quantiles: DataFrame, low: str, high: str) -> DataFrame:
-    return quantiles.selectExpr(
+    `quantile` gives the SQL for a share of a metric. With `decimals`, quantiles are cut to that many before
+    they become whole numbers.
+    """
+    rows = [
+        f"'{metric}', n_{metric}, {'NULL' if low is None else quantile(metric, low)}, {quantile(metric, high)}"
+        for metric, (low, high) in COLOUR_QUANTILES.items()
+    ]
+    keys = [column for column in summaries.columns if column.removeprefix("n_") not in COLOUR_QUANTILES]
+    low, high = (end if decimals is None else f"round({end}, {decimals})" for end in ("q_low", "q_high"))
+    stacked = f"stack({len(rows)}, {', '.join(rows)}) AS (metric, n, q_low, q_high)"
+    return summaries.selectExpr(*keys, stacked).selectExpr(
         "*", f"if(metric = 'rides', {RIDES_SCALE_START}, floor({low})) AS c_min", f"ceil({high}) AS c_max"
     )
 
 
+def _counts() -> list[Column]:
+    return [F.count(metric).alias(f"n_{metric}") for metric in COLOUR_QUANTILES]
+
+
 def value_ranges(area_forecast: DataFrame) -> DataFrame:
     """Each forecast's colour range per metric, from exact quantiles over all its areas and times.
 
-    A group is one forecast, so its size doesn't depend on the archive's. Quantiles are cut to four
-    decimals before they become whole numbers, so that float noise can't move the scale.
+    A group is one forecast, a few thousand values whatever the size of the archive, so it is sorted as a
+    list. Quantiles are cut to four decimals first, so that float noise can't move the scale.
     """
-    quantiles = _colour_quantiles(area_forecast, ["payload_id"], "percentile({metric}, {shares})")
-    return _with_scale(quantiles, "round(q_low, 4)", "round(q_high, 4)")
+    lists = [F.sort_array(F.collect_list(metric)).alias(metric) for metric in COLOUR_QUANTILES]
+    return _colour_ranges(area_forecast.groupBy("payload_id").agg(*lists, *_counts()), sorted_list_quantile, decimals=4)
 
 
 def archive_value_ranges(area_forecast: DataFrame) -> DataFrame:
     """One colour range per metric for all forecasts together, from mergeable quantile sketches."""
-    sketch = f"percentile_approx({{metric}}, {{shares}}, {_SKETCH_ACCURACY})"
-    return _with_scale(_colour_quantiles(area_forecast, [], sketch).where("n > 0"), "q_low", "q_high")
+    shares = sorted({share for ends in COLOUR_QUANTILES.values() for share in ends if share is not None})
+    sketches = [F.percentile_approx(metric, shares, _SKETCH_ACCURACY).alias(metric) for metric in COLOUR_QUANTILES]
+
+    def estimate(metric: str, share: float) -> str:
+        return f"{metric}[{shares.index(share)}]"
+
+    return _colour_ranges(area_forecast.agg(*sketches, *_counts()), estimate, decimals=None).where("n > 0")
 
 
 def map_frames(area_forecast: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curbcast.functions.clock import month_start
 from curbcast.functions.parsing import parse_number
 from curbcast.model import DEFAULT_RULES, Rules
 from curbcast.operators.nearest import nearest_join
@@ -27,7 +28,7 @@ def nearest_reports(rides: DataFrame, reports: DataFrame) -> DataFrame:
     starts = rides.where("start_time IS NOT NULL").select("id", "start_time")
     offers = reports.selectExpr("date AS start_time", "date", "tdry", "precip")
     prefer = [F.isnull("tdry"), F.negative("tdry"), F.negative("precip")]
-    matched = nearest_join(starts, offers, "start_time", cell=F.year, prefer=prefer)
+    matched = nearest_join(starts, offers, "start_time", cell=month_start, prefer=prefer)
     return matched.withColumn("gap_seconds", F.expr("bigint(date - start_time)"))
 
 
@@ -56,10 +57,8 @@ def recovered_pickup_areas(trips: DataFrame, boundaries: DataFrame) -> DataFrame
     The status is `found`, `outside` or `no_point`. On a shared border the lower id wins. Many trips give
     the same spot, so each distinct spot is located once.
     """
-    missing = (
-        trips.where("comm_pick IS NULL")
-        .select("id", "pick_lat", "pick_lon", parse_number("pick_lon").alias("lon"), parse_number("pick_lat").alias("lat"))
-    )
+    coordinates = parse_number("pick_lon").alias("lon"), parse_number("pick_lat").alias("lat")
+    missing = trips.where("comm_pick IS NULL").select("id", "pick_lat", "pick_lon", *coordinates)
     spots = (
         missing.select("lon", "lat")
         .dropna()

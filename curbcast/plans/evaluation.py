@@ -82,7 +82,9 @@ def forecast_revisions(points: DataFrame, city_history: DataFrame) -> DataFrame:
         .agg(F.min_by("crit", "step").alias("crit"), F.min_by("rides", "step").alias("rides"))
     )
     summary = summarize_sequences(versions, ["target_hour"], ["issued_at", "payload_id"], "crit", "rides")
-    return summary.toDF("target_hour", "versions", "bucket_changes", "first_rides", "last_rides", "min_rides", "max_rides")
+    return summary.toDF(
+        "target_hour", "versions", "bucket_changes", "first_rides", "last_rides", "min_rides", "max_rides"
+    )
 
 
 def city_backtest(
@@ -93,7 +95,7 @@ def city_backtest(
     history = bucket_means(with_weather(city_hours.where(F.col("startrnd") < wall_clock(cutoff)), reports), CITY)
     actual = city_hours.selectExpr("startrnd AS target_hour", "rides AS actual_rides", "d_hr_cab AS actual_income")
     return (
-        match_city(points.where(F.col("time") >= wall_clock(cutoff)), history)
+        match_city(materialize(points.where(F.col("time") >= wall_clock(cutoff)), "points"), history)
         .where("rides IS NOT NULL")
         .join(actual, "target_hour")
         .groupBy("lead_hours")

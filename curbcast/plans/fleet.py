@@ -81,7 +81,8 @@ def year_over_year(area_hours: DataFrame) -> DataFrame:
             F.expr("try_divide(sum(sum_fares), sum(taxis)) AS d_hr_cab"),
         )
     )
-    year_before = Window.partitionBy("comm_pick").orderBy(F.expr("year(month) * 12 + month(month)")).rangeBetween(-12, -12)
+    month_number = F.expr("year(month) * 12 + month(month)")
+    year_before = Window.partitionBy("comm_pick").orderBy(month_number).rangeBetween(-12, -12)
     return months.withColumns(
         {"prior_rides": F.max("rides").over(year_before), "prior_d_hr_cab": F.max("d_hr_cab").over(year_before)}
     ).withColumn("rides_ratio", F.expr("rides / prior_rides"))

@@ -81,14 +81,15 @@ def match_areas(points: DataFrame, area_history: DataFrame) -> DataFrame:
     """Each point beside each area's own nearest bucket.
 
     Every id from the least to the greatest among the candidates gets a row, with nulls if it has none.
-    Where two spellings of an id share a bucket, the shorter one counts. The history is partitioned by area
-    before it is repeated for each of the limits, so the repeats are sorted where they arise.
+    Where two spellings of an id share a bucket, the shorter one counts. For an archive, the history is
+    partitioned by area before it is repeated for each of the limits, so the repeats are never shuffled.
     """
     limits = distinct_limits(points)
     history = with_area_ids(area_history)
+    by_area = history if points.isLocal() else spread(history, "comm_pick")
     return nearest_per_group(
         broadcast_if_small(points),
-        _keyed(candidates(limits, spread(history, "comm_pick"))),
+        _keyed(candidates(limits, by_area)),
         "crit",
         "matched_crit",
         KEY_GRID,

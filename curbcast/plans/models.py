@@ -51,7 +51,8 @@ def demand_predictions(area_hours: DataFrame, reports: DataFrame, cutoff: dateti
     model = fit_factors(materialize(past_hours, "past-hours"), ["further"], "1", _DEMAND_TERMS)
 
     mean_rides = weighted_mean("rides", "reports").alias("mean")
-    predictions = model.predict(facts.where(~is_past)).join(past.groupBy("comm_pick").agg(mean_rides), "comm_pick", "left")
+    area_means = past.groupBy("comm_pick").agg(mean_rides)
+    predictions = model.predict(facts.where(~is_past)).join(area_means, "comm_pick", "left")
     return repeat_rows(predictions, "reports").select(
         *shown,
         F.coalesce("mean", past.agg(mean_rides).scalar()).alias("baseline"),
@@ -67,9 +68,8 @@ def income_predictions(points: DataFrame, area_hours: DataFrame, reports: DataFr
     return (
         models.withColumn("hour", each_hour())
         .join(points, "hour")
-        .select(
-            "comm_pick", "step", "time", F.col("n").alias("train_rows"), predict_linear(_INCOME_FEATURES).alias("d_hr_cab")
-        )
+        .withColumn("d_hr_cab", predict_linear(_INCOME_FEATURES))
+        .selectExpr("comm_pick", "step", "time", "n AS train_rows", "d_hr_cab")
     )
 
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbcast.functions.bins import FORECAST_BINS, Binning, similarity_key
+from curbcast.functions.bins import FORECAST_BINS, HISTORY_BINS, Binning, similarity_key
 from curbcast.functions.clock import floor_hour, from_epoch_seconds, hours_between, iso_weekday
 from curbcast.sources.responses import OK, decode_responses
 
@@ -13,6 +15,18 @@ from curbcast.sources.responses import OK, decode_responses
 LIMITS = ("day_min", "day_max", "trnd_min", "trnd_max")
 
 
+@dataclass(frozen=True)
+class PointRules:
+    """How a response's weather is binned, and what turns its rain into inches (1 / 25.4 for millimetres)."""
+
+    binning: Binning = FORECAST_BINS
+    precip_scale: float = 1.0
+
+
+DEFAULT_POINTS = PointRules()
+BINNED_LIKE_HISTORY = PointRules(HISTORY_BINS)
+
+
 def response_statuses(decoded: DataFrame, *extra: Column | str) -> DataFrame:
     """The status of each decoded response and, if it is usable, its UTC time and number of points."""
     issued_at = from_epoch_seconds("issued").alias("issued_at")
@@ -25,7 +39,7 @@ def rebin(points: DataFrame, binning: Binning) -> DataFrame:
     return points.withColumns(binning.columns() | limits).withColumn("crit", similarity_key())
 
 
-def _flatten(decoded: DataFrame) -> DataFrame:
+def _flatten(decoded: DataFrame, rules: PointRules) -> DataFrame:
     """Order and limits are worked out within each response's own row, so nothing is shuffled."""
     offset = F.col("utc_offset")
     days = F.transform("points.dt", lambda dt: iso_weekday(from_epoch_seconds(dt + offset)))
@@ -40,31 +54,33 @@ def _flatten(decoded: DataFrame) -> DataFrame:
         F.array_min("points.tdry").alias("coldest"),
         F.array_max("points.tdry").alias("warmest"),
     )
-    return (
+    points = (
         responses.selectExpr("*", "posexplode(sort_array(points)) AS (step, point)")
-        .select("*", "point.tdry", "point.precip", from_epoch_seconds(F.col("point.dt") + offset).alias("time"))
+        .selectExpr("*", "point.tdry", f"point.precip * {rules.precip_scale}D AS precip")
+        .withColumn("time", from_epoch_seconds(F.col("point.dt") + offset))
         .drop("utc_offset", "points", "point")
         .withColumns({"target_hour": floor_hour("time"), "day": iso_weekday("time"), "hour": F.hour("time")})
         .withColumn("lead_hours", hours_between(F.col("issued_hour"), F.col("target_hour")).cast("int"))
     )
+    return rebin(points, rules.binning)
 
 
-def forecast_points(responses: DataFrame, binning: Binning = FORECAST_BINS) -> DataFrame:
+def forecast_points(responses: DataFrame, rules: PointRules = DEFAULT_POINTS) -> DataFrame:
     """One row per point of every usable response. Works on a stream too.
 
     `step` numbers a response's points from 0 by their local `time`, whose hour is `target_hour`. Each
     point has its weather, its bucket and its similarity key `crit`, and carries its response's `LIMITS`,
     UTC time `issued_at` and local hour `issued_hour`; `lead_hours` counts from that hour.
     """
-    return rebin(_flatten(decode_responses(responses)), binning)
+    return _flatten(decode_responses(responses), rules)
 
 
-def newest_points(responses: DataFrame, binning: Binning = FORECAST_BINS) -> DataFrame:
+def newest_points(responses: DataFrame, rules: PointRules = DEFAULT_POINTS) -> DataFrame:
     """The points of the usable response that was issued last; ties go to the greater `payload_id`.
 
     The search is one pass in which each task keeps its best row. The winner's few dozen points come from
     that single row and are returned as a constant table, so using them never searches again.
     """
     usable = decode_responses(responses).where(F.col("status") == OK)
-    points = rebin(_flatten(usable.orderBy(F.desc("issued"), F.desc("payload_id")).limit(1)), binning)
+    points = _flatten(usable.orderBy(F.desc("issued"), F.desc("payload_id")).limit(1), rules)
     return responses.sparkSession.createDataFrame(points.toArrow(), points.schema)

@@ -60,14 +60,14 @@ def period_sums(
 
 def _backtest_cells(sums: DataFrame) -> DataFrame:
     """Two backtests, of the tuning and the holdout period: each bucket's sums before and within it."""
+    names = ("count", "total", "squares")
+    before = [F.expr(f"sum(if(period < test_period, {name}, 0)) AS {name}") for name in names]
+    within = [F.expr(f"sum(if(period = test_period, {name}, 0)) AS test_{name}") for name in names]
     return (
         sums.selectExpr("*", f"explode(array({_TUNING}, {_HOLDOUT})) AS test_period")
         .where("period <= test_period")
         .groupBy(*_SERIES, *BUCKET)
-        .agg(
-            *[F.expr(f"sum(if(period < test_period, {name}, 0)) AS {name}") for name in ("count", "total")],
-            *[F.expr(f"sum(if(period = test_period, {name}, 0)) AS test_{name}") for name in ("count", "total", "squares")],
-        )
+        .agg(*before, *within)
     )
 
 
@@ -86,7 +86,8 @@ def _best_weights(cells: DataFrame, offered: Sequence[float]) -> DataFrame:
     for name, period in (("tuning", _TUNING), ("holdout", _HOLDOUT)):
         hours = f"sum(if(test_period = {period}, test_count, 0))"
         error = f"sum(if(test_period = {period}, squared_error, 0))"
-        scores += [F.expr(f"bigint({hours}) AS {name}_hours"), F.expr(f"sqrt(try_divide({error}, {hours})) AS {name}_rmse")]
+        scores.append(F.expr(f"bigint({hours}) AS {name}_hours"))
+        scores.append(F.expr(f"sqrt(try_divide({error}, {hours})) AS {name}_rmse"))
     errors = kernel_errors(cells.selectExpr("*", *_WEATHER_STEPS), _SERIES, _AXES, offered)
     scored = errors.groupBy("measure", "weights").agg(*scores).where("tuning_hours > 0")
     best = F.min_by(F.struct(*scored.columns[1:]), F.struct(F.round("tuning_rmse", 9), "weights"))
@@ -100,11 +101,9 @@ def learned_weights(sums: DataFrame, offered: Sequence[float] = OFFERED_WEIGHTS)
     """
     cells = _backtest_cells(sums)
     weights = [f"weights[{index}] AS {axis.column}_weight" for index, axis in enumerate(_AXES)]
-    return (
-        _best_weights(cells, offered)
-        .join(_key_errors(cells), "measure", "left")
-        .selectExpr("measure", *weights, "tuning_hours", "tuning_rmse", "holdout_hours", "holdout_rmse", "key_holdout_rmse")
-    )
+    scores = ["tuning_hours", "tuning_rmse", "holdout_hours", "holdout_rmse", "key_holdout_rmse"]
+    compared = _best_weights(cells, offered).join(_key_errors(cells), "measure", "left")
+    return compared.selectExpr("measure", *weights, *scores)
 
 
 def weighted_forecast(points: DataFrame, sums: DataFrame, offered: Sequence[float] = OFFERED_WEIGHTS) -> DataFrame:

@@ -19,8 +19,7 @@ def forecast_history_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 def forecast_consistent_bins(spark: SparkSession, folder: str) -> DataFrame:
     """The archive scored with forecasts binned as the history is, and where that changes the match."""
-    work = Workspace(spark, folder)
-    return evaluation.consistent_bin_forecast(work.stored_points(), work.history(CITY))
+    return evaluation.consistent_bin_forecast(*Workspace(spark, folder).points_and_history(CITY))
 
 
 def forecast_match_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,14 +30,13 @@ def forecast_match_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def forecast_revisions(spark: SparkSession, folder: str) -> DataFrame:
     """How much the city's predicted rides for an hour moved from one refresh to the next."""
-    work = Workspace(spark, folder)
-    return evaluation.forecast_revisions(work.stored_points(), work.history(CITY))
+    return evaluation.forecast_revisions(*Workspace(spark, folder).points_and_history(CITY))
 
 
 def city_forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """The city forecast's error by lead time, replaying the archive against earlier history."""
     work = Workspace(spark, folder)
-    return evaluation.city_backtest(work.stored_points(), work.hours(CITY), work.reports())
+    return evaluation.city_backtest(work.points(), work.hours(CITY), work.reports())
 
 
 def area_history_backtest(spark: SparkSession, folder: str) -> DataFrame:

@@ -44,7 +44,7 @@ def history_build(spark: SparkSession, folder: str) -> DataFrame:
     """Build and store both history tables from the raw CSV files."""
     work = Workspace(spark, folder)
     store = work.new_store("history")
-    history_jobs.build_history_from_files(work.csv_files("taxi"), work.csv_files("weather"), store)
+    history_jobs.build_history_from_files(*work.trip_and_weather_files(), store)
     return by_grain(history_jobs.read_history(store))
 
 

@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from curbcast.functions.bins import FORECAST_BINS, Binning
-from curbcast.jobs.forecast import publish_forecast, read_forecasts
+from curbcast.jobs.forecast import publish_points, read_forecasts
 from curbcast.jobs.history import build_history
 from curbcast.model import AREA, Grain
 from curbcast.operators.combine import stack_tables
 from curbcast.plans.hourly import hourly_metrics, with_weather
-from curbcast.plans.points import forecast_points, newest_points
+from curbcast.plans.points import DEFAULT_POINTS, PointRules, forecast_points, newest_points
 from curbcast.plans.trips import clean_rides
 from curbcast.plans.weather import binned_reports
+from curbcast.session import side_by_side
 from curbcast.sources.csv_files import CsvFolder, CsvSchema
 from curbcast.sources.inputs import Inputs
 from curbcast.sources.line_archive import restore_csv_folder
@@ -44,6 +44,10 @@ class Workspace(Inputs):
         lines = self.read(DELIVERIES[delivery])
         return restore_csv_folder(lines, delivery, self.csv_schema(delivery), scratch_folder(self.spark, "files"))
 
+    def trip_and_weather_files(self) -> list[CsvFolder]:
+        """`csv_files` for both deliveries."""
+        return side_by_side(self.spark, lambda: self.csv_files("taxi"), lambda: self.csv_files("weather"))
+
     def rides(self) -> DataFrame:
         """The cleaned trips."""
         return clean_rides(self.read("trips"))
@@ -64,13 +68,9 @@ class Workspace(Inputs):
         """The points of all usable weather responses."""
         return forecast_points(self.read("forecast_payloads"))
 
-    def stored_points(self) -> DataFrame:
-        """The same in scratch space, for plans that read them more than once."""
-        return materialize(self.points(), "points")
-
-    def newest_points(self, binning: Binning = FORECAST_BINS) -> DataFrame:
+    def newest_points(self, rules: PointRules = DEFAULT_POINTS) -> DataFrame:
         """The points of the newest usable weather response."""
-        return newest_points(self.read("forecast_payloads"), binning)
+        return newest_points(self.read("forecast_payloads"), rules)
 
     def history_store(self, *grains: Grain) -> TableSet:
         """Build and store the history of the given grains."""
@@ -82,10 +82,15 @@ class Workspace(Inputs):
         """Build and store one history table, and read it back."""
         return self.history_store(grain).read(grain.history_table)
 
+    def points_and_history(self, grain: Grain) -> list[DataFrame]:
+        """What scoring the archive takes: all points and one history table, both stored."""
+        return side_by_side(self.spark, lambda: materialize(self.points(), "points"), lambda: self.history(grain))
+
     def forecasts(self, *grains: Grain) -> dict[Grain, DataFrame]:
         """Build the history, publish the newest forecast of the given grains, and read it back."""
+        points, history = side_by_side(self.spark, self.newest_points, lambda: self.history_store(*grains))
         published = self.new_store("forecast")
-        publish_forecast(self.read("forecast_payloads"), self.history_store(*grains), published, grains)
+        publish_points(points, history, published, grains)
         return read_forecasts(published, grains)
 
     def forecast(self, grain: Grain) -> DataFrame:

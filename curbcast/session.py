@@ -1,9 +1,12 @@
-"""A Spark session for running the jobs. The library itself works in any session."""
+"""Start a Spark session for the jobs, and share it between steps. The library works in any session."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
@@ -18,3 +21,10 @@ DEFAULT_SETTINGS = {
 def create_session(name: str = "curbcast", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or join the running one. Master, memory and partitions come from `spark-submit`."""
     return SparkSession.builder.appName(name).config(map=DEFAULT_SETTINGS | dict(settings or {})).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps at once, so that a small Spark job fills the cores that a large one leaves idle."""
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]

@@ -45,7 +45,8 @@ class Database:
 
     def read(self, table: str) -> DataFrame:
         """A table with the columns that the database reports. Filters on it are run by the database."""
-        return self.spark.read.format("jdbc").options(**self.options, dbtable=table).load()
+        options = {"preferTimestampNTZ": "true", **self.options, "dbtable": table}
+        return self.spark.read.format("jdbc").options(**options).load()
 
     def replace_rows(self, table: str, rows: DataFrame) -> None:
         """Empty and refill a table, keeping its definition, grants and indexes. A missing one is created.

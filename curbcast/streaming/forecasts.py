@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from curbcast.functions.clock import month_start
-from curbcast.jobs.forecast import publish_forecast
+from curbcast.jobs.forecast import publish_points
 from curbcast.model import DEFAULT_RULES, Rules
 from curbcast.plans.forecast import match_city
-from curbcast.plans.points import forecast_points
+from curbcast.plans.points import DEFAULT_POINTS, PointRules, forecast_points, newest_points
 from curbcast.plans.weather import binned_reports
 from curbcast.sources.table_set import TableSet, Update, partition_names
 from curbcast.streaming.sinks import append_rows, merge_batches, start
@@ -20,7 +20,11 @@ REFRESH_INTERVAL = "15 minutes"
 
 
 def refresh_forecasts(
-    responses: DataFrame, history: TableSet, published: TableSet, interval: str | None = REFRESH_INTERVAL
+    responses: DataFrame,
+    history: TableSet,
+    published: TableSet,
+    interval: str | None = REFRESH_INTERVAL,
+    point_rules: PointRules = DEFAULT_POINTS,
 ) -> StreamingQuery:
     """Publish each batch's newest usable response if it is newer than the published one.
 
@@ -29,13 +33,17 @@ def refresh_forecasts(
     """
 
     def refresh(batch: DataFrame, _batch_id: int) -> None:
-        publish_forecast(batch, history, published, only_if_newer=True)
+        publish_points(newest_points(batch, point_rules), history, published, only_if_newer=True)
 
     return start(responses, responses.writeStream.foreachBatch(refresh), published.root, interval)
 
 
 def maintain_latest_predictions(
-    responses: DataFrame, city_history: DataFrame, store: TableSet, interval: str | None = None
+    responses: DataFrame,
+    city_history: DataFrame,
+    store: TableSet,
+    interval: str | None = None,
+    point_rules: PointRules = DEFAULT_POINTS,
 ) -> StreamingQuery:
     """Keep in `latest_predictions`, for every hour, the city prediction of the newest response that has it."""
     details = ["payload_id", "step", "issued_at", "tdry", "precip", "rides", "d_hr_cab"]
@@ -52,7 +60,7 @@ def maintain_latest_predictions(
             predictions = newest(stored.unionByName(predictions))
         update.replace_partitions(LATEST_PREDICTIONS, predictions, month, compact=True)
 
-    return merge_batches(forecast_points(responses), store, merge, interval)
+    return merge_batches(forecast_points(responses, point_rules), store, merge, interval)
 
 
 def pair_with_observations(
@@ -61,6 +69,7 @@ def pair_with_observations(
     root: str,
     interval: str | None = None,
     rules: Rules = DEFAULT_RULES,
+    point_rules: PointRules = DEFAULT_POINTS,
     salts: int = 4,
 ) -> StreamingQuery:
     """Append each forecast point beside each report of its hour, whichever of the two lands first.
@@ -68,7 +77,7 @@ def pair_with_observations(
     Adaptive execution can't split a hot key of a stream join. So an hour's points are spread over `salts`
     keys, and each of the far fewer reports is offered to all of them.
     """
-    points = forecast_points(responses).selectExpr(
+    points = forecast_points(responses, point_rules).selectExpr(
         "target_hour",
         f"pmod(hash(payload_id, step), {salts}) AS salt",
         "payload_id",

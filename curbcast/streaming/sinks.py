@@ -56,17 +56,22 @@ def merge_batches(
     """Let `merge` work each batch of new or updated rows into the stored tables, as one version.
 
     The batch's number is stored in that version, so a batch that Spark replays after a stop is skipped.
+    Numbers mean nothing without the checkpoint that gave them, so tables refuse any other.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        stream_id = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        stored = store.snapshot().notes
+        if stored.get("stream_id", stream_id) != stream_id:
+            raise RuntimeError(f"the tables in {store.root} were built under another checkpoint")
         batch.persist()
         try:
             # Spark saves a batch's state only when all of it is computed, and a replayed one needs that too.
             batch.count()
-            if batch_id > store.snapshot().notes.get("batch_id", -1):
+            if batch_id > stored.get("batch_id", -1):
                 with store.update() as update:
                     merge(update, batch)
-                    update.notes["batch_id"] = batch_id
+                    update.notes.update(stream_id=stream_id, batch_id=batch_id)
         finally:
             batch.unpersist()
 

@@ -8,7 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from curbcast.functions.aggregates import sums
 from curbcast.functions.clock import from_epoch_seconds, iso_weekday, month_start
-from curbcast.functions.digests import row_digest
 from curbcast.model import AREA, DEFAULT_RULES, Rules
 from curbcast.operators.combine import join_null_safe
 from curbcast.plans.fleet import SHIFT_BREAK, describe_shifts, merge_into_shifts, ride_intervals, shift_intervals
@@ -17,6 +16,7 @@ from curbcast.plans.hourly import TALLIES, metrics_from_totals, with_weather
 from curbcast.plans.trips import RIDE_COLUMNS, clean_rides
 from curbcast.plans.weather import binned_reports
 from curbcast.sources.table_set import TableSet, Update, partition_names
+from curbcast.streaming.distinct import first_copies
 from curbcast.streaming.sinks import append_rows, merge_batches, upsert
 
 AREA_HOURS = "area_hours"
@@ -38,9 +38,8 @@ def ingest_rides(
 
 
 def drop_copies(trips: DataFrame, root: str, interval: str | None = None) -> StreamingQuery:
-    """Append each distinct trip row to a table once. The state holds a 32-byte digest per row."""
-    distinct = trips.withColumn("_digest", row_digest(trips)).dropDuplicates(["_digest"]).drop("_digest")
-    return append_rows(distinct, root, interval)
+    """Append each distinct trip row to a table once."""
+    return append_rows(first_copies(trips), root, interval)
 
 
 def _changed_area_hours(trips: DataFrame, rules: Rules) -> DataFrame:
@@ -51,7 +50,7 @@ def _changed_area_hours(trips: DataFrame, rules: Rules) -> DataFrame:
     """
     rides = clean_rides(trips, rules).where("startrnd IS NOT NULL")
     tallies = rides.selectExpr(*_AREA_HOUR, "0L AS taxis", *[f"{value} AS {name}" for name, value in TALLIES.items()])
-    new_cabs = rides.where("taxi IS NOT NULL").select(*_AREA_HOUR, "taxi").dropDuplicates()
+    new_cabs = first_copies(rides.where("taxi IS NOT NULL").select(*_AREA_HOUR, "taxi"))
     increments = tallies.unionByName(new_cabs.selectExpr(*_AREA_HOUR, "1L AS taxis"), allowMissingColumns=True)
     return metrics_from_totals(increments.groupBy(*_AREA_HOUR).agg(*sums(["taxis", *TALLIES])), AREA)
 

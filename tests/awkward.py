@@ -75,7 +75,8 @@ def _reports(chance: random.Random, hours: list[datetime]) -> list[dict]:
     for hour in hours:
         for minute in chance.choice([[], [53], [53], [53], [0, 30], [53, 53]]):
             tdry = chance.choice([None, -5, -3, 25, 30, 34, 35, 45, 45])
-            rows.append(report(hour + timedelta(minutes=minute), tdry, chance.choice([None, 0, 0, 0, 0.05, 0.2, 0.6, -0.01])))
+            precip = chance.choice([None, 0, 0, 0, 0.05, 0.2, 0.6, -0.01])
+            rows.append(report(hour + timedelta(minutes=minute), tdry, precip))
     return rows + [rows[-1]] * 12
 
 
@@ -83,7 +84,8 @@ def _bodies(chance: random.Random) -> list[str | None]:
     def forecast(issued: datetime, hours: list[int], temperatures: list[float]) -> str:
         hour = issued.replace(minute=0)
         rains = [None, None, None, 0, 0.1, 0.2, 0.5, 0.6, 1.1, -0.3]
-        later = [point(hour + timedelta(hours=lead), chance.choice(temperatures), chance.choice(rains)) for lead in hours]
+        times = [hour + timedelta(hours=lead) for lead in hours]
+        later = [point(time, chance.choice(temperatures), chance.choice(rains)) for time in times]
         return body(point(issued, temperatures[0]), *later)
 
     mild = [25, 30.5, 35.0, 41.27, 45, -5]
@@ -129,7 +131,8 @@ def _trip_files(trips: list[dict], names: list[str]) -> list[tuple]:
     header = ",".join(names)
     lines = [_csv_line([row.get(name) for name in names]) for row in trips]
     start = us_time(_HOURS[-1])
-    faulty = ["", "  ", header, "only,two", lines[0] + ",", lines[1] + ",x,y", f'x,A,{start},,"1,200",NaN,,,8,,$9.25,2f,,,9']
+    bad_numbers = f'x,A,{start},,"1,200",NaN,,,8,,$9.25,2f,,,9'
+    faulty = ["", "  ", header, "only,two", lines[0] + ",", lines[1] + ",x,y", bad_numbers]
     return _archive(
         {
             "taxi/2019/a.csv": [header, *lines[:150], *faulty],
@@ -149,7 +152,8 @@ def _weather_files(reports: list[dict], names: list[str]) -> list[tuple]:
     texts = [{**row, "date": row["date"] and row["date"].isoformat()} for row in reports]
     texts += [{**texts[-1], "tdry": "45s", "precip": "T"}, {**texts[-1], "date": "missing"}]
     lines = [_csv_line([row.get(name) for name in names]) for row in texts]
-    return _archive({"weather/all.csv": [",".join(names), *lines, lines[5][:22]], "weather/all.csv.old": ["x", lines[5]]})
+    cut_off = lines[5][:22]
+    return _archive({"weather/all.csv": [",".join(names), *lines, cut_off], "weather/all.csv.old": ["x", lines[5]]})
 
 
 @cache
@@ -157,7 +161,8 @@ def tables() -> dict[str, list]:
     """The rows of every input table."""
     chance = random.Random(7)
     this_year = [hour for hour in _HOURS if hour.year == 2020]
-    trips = _trips(chance, 500, _HOURS) + [trip(datetime(2019, 12, 31, 23, 45), file_year=2020, taxi=cab) for cab in "AD"]
+    trips = _trips(chance, 500, _HOURS)
+    trips += [trip(datetime(2019, 12, 31, 23, 45), file_year=2020, taxi=cab) for cab in "AD"]
     trips += [trip(comm_pick=None, pick_lon=x, pick_lat=y) for x in _COORDINATES[:9] for y in _COORDINATES[:9]]
     kept = [row for row in trips if row["file_year"] == 2020 and chance.random() < 0.9]
     download = kept + kept[:20] + _trips(chance, 40, this_year) + [trip(datetime(2019, 12, 30, 23), file_year=2020)]
@@ -168,7 +173,8 @@ def tables() -> dict[str, list]:
     trip_types = [str(field.type) for field in trip_fields]
     weather_names = [f"field_{number:03d}" for number in range(1, 125)]
     weather_names[:3], weather_names[43:45] = ["station", "date", "report"], ["tdry", "precip"]
-    weather_types = [{"date": "timestamp", "tdry": "float", "precip": "float"}.get(name, "string") for name in weather_names]
+    typed = {"date": "timestamp", "tdry": "float", "precip": "float"}
+    weather_types = [typed.get(name, "string") for name in weather_names]
     return {
         "trips": trips + [trip(datetime(2020, 3, 8, 2, 30), id="copied")] * (len(trips) // 2),
         "trip_reload": download,

@@ -33,7 +33,8 @@ def arrow_table(columns: str, rows: Iterable[Mapping | Sequence]) -> pa.Table:
     """A table from dictionaries or tuples. `columns` is an input table's name or a list like `a int, b float`."""
     fields = [column.split() for column in SCHEMAS.get(columns, columns).split(",")]
     schema = pa.schema([(name, _TYPES[kind]) for name, kind in fields])
-    return pa.Table.from_pylist([row if isinstance(row, Mapping) else dict(zip(schema.names, row)) for row in rows], schema)
+    records = [row if isinstance(row, Mapping) else dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, schema)
 
 
 def frame(spark: SparkSession, columns: str, rows: Iterable[Mapping | Sequence]) -> DataFrame:

@@ -22,7 +22,9 @@ def run(spark, tmp_path, awkward_folder):
         "schemas/taxi_schema.csv": dict(awkward.tables()["csv_schemas"])["taxi"],
         "schemas/weather_schema.csv": "station,date,report,tdry,precip\nstring,timestamp,string,float,float\n",
         "files/taxi/2020/a.csv": "header\nt,A,01/06/2020 08:00:00 AM,,600,2,,,8,,10,2,,,12\n",
-        "files/weather/a.csv": "header\n72534014819,2020-01-06T08:53:00,FM-15,31,T\nother,2020-01-06T08:53:00,FM-15,50,\n",
+        "files/weather/a.csv": (
+            "header\n72534014819,2020-01-06T08:53:00,FM-15,31,T\nother,2020-01-06T08:53:00,FM-15,50,\n"
+        ),
         "responses/a.json": body(point(datetime(2020, 3, 9, 1, 17)), *[point(datetime(2020, 3, 9, h)) for h in (2, 3)]),
     }
     for name, text in contents.items():
@@ -54,14 +56,20 @@ def test_install_and_then_follow_new_responses(run, stored, tmp_path, capsys):
     assert len(capsys.readouterr().out.splitlines()) == 2
 
 
-def test_build_for_another_station_and_export(spark, run, with_setting):
+def test_other_rules_all_the_way_into_a_database(spark, run, with_setting, tmp_path):
+    (tmp_path / "responses/a.json").write_text(body(point(datetime(2020, 3, 9, 1, 17), temp=45, rain=4)))
     run("build-history", "files schemas history", "--station=other")
+    run("publish-forecast", "responses history published", "--history-bins", "--precip-scale=0.25")
     with pytest.raises(SystemExit, match="jdbc.url"):
         run("export-history", "history")
+
     database = Database.in_memory(spark)
     with_setting(f"{SETTINGS_PREFIX}url", database.options["url"])
     run("export-history", "history")
+    run("export-forecast", "published")
     assert tuples(database.read(CITY.history_table), "trnd", "d_hr_cab") == [(50, 12)]
+    exported = tuples(database.read(AREA.forecast_table), "time", "precip", "d_hr_cab")
+    assert exported == [(datetime(2020, 3, 9, 1, 17), 1, 12)]
 
 
 def test_publishing_without_a_usable_response_fails(run, tmp_path):
@@ -101,7 +109,11 @@ def test_a_command_stores_its_table(run, stored, command, folders, table):
 
 @pytest.mark.parametrize(
     ("command", "folders"),
-    [("stream-rides", "files schemas"), ("stream-distinct-trips", "tables"), ("stream-forecast-errors", "responses tables")],
+    [
+        ("stream-rides", "files schemas"),
+        ("stream-distinct-trips", "tables"),
+        ("stream-forecast-errors", "responses tables"),
+    ],
 )
 def test_a_stream_appends_its_rows(spark, run, tmp_path, command, folders):
     run(command, f"{folders} out", "--once")

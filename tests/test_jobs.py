@@ -90,7 +90,8 @@ def test_an_empty_download_changes_nothing(spark, new_store):
 
 def test_merging_moves_a_trip_between_years_and_is_repeatable(spark, new_store):
     store = new_store()
-    reloads.merge_trips(frame(spark, "trips", [trip(id="old", file_year=2018), trip(id="moved", file_year=2019)]), store)
+    first = [trip(id="old", file_year=2018), trip(id="moved", file_year=2019)]
+    reloads.merge_trips(frame(spark, "trips", first), store)
     earlier_files = store.snapshot().read(reloads.UNIQUE_TRIPS, ["2018"]).inputFiles()
     download = frame(spark, "trips", [trip(id="moved", fare=None), trip(id="new", fare=1), trip(id="new", fare=2)])
     merged = reloads.merge_trips(download, store)

@@ -14,12 +14,11 @@ import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
-from curbcast.functions.bins import HISTORY_BINS
 from curbcast.model import BUCKET, HOLDOUT_START, HOURLY_SOURCE
 from curbcast.plans import models, similarity
 from curbcast.plans.completion import complete_history
 from curbcast.plans.history import AREA_BUCKET
-from curbcast.plans.points import newest_points
+from curbcast.plans.points import BINNED_LIKE_HISTORY, newest_points
 from curbcast.plans.weather import binned_reports
 from curbcast.queries.catalog import QUERIES
 from curbcast.queries.workspace import Workspace
@@ -158,7 +157,8 @@ class TestHistoryCompletion:
         predicted = complete_history(shown).selectExpr(*BUCKET, "string(comm_pick) AS comm_pick", "rides AS predicted")
         area_means = shown.groupBy("comm_pick").agg(F.avg("rides").alias("mean"))
         compared = history.where(is_hidden).join(predicted, list(AREA_BUCKET)).join(area_means, "comm_pick")
-        model_error, mean_error = compared.selectExpr("avg(pow(predicted - rides, 2))", "avg(pow(mean - rides, 2))").first()
+        errors = compared.selectExpr("avg(pow(predicted - rides, 2))", "avg(pow(mean - rides, 2))")
+        model_error, mean_error = errors.first()
         assert model_error < 0.9 * mean_error
 
 
@@ -188,7 +188,7 @@ class TestSimilarityWeights:
 
     def test_the_forecast_follows_what_was_learned(self, spark, sums):
         text = body(point(datetime(2020, 1, 20, 8), 95), point(datetime(2020, 1, 20, 9), 30, rain=0.1))
-        points = newest_points(frame(spark, "forecast_payloads", responses(text)), HISTORY_BINS)
+        points = newest_points(frame(spark, "forecast_payloads", responses(text)), BINNED_LIKE_HISTORY)
         found = tuples(similarity.weighted_forecast(points, sums), "step", "rides", "d_hr_cab")
         assert found == [approx((0, 50, 20), abs=6)] * 2 + [approx((1, 90, 50), abs=6)] * 2
 

@@ -68,7 +68,11 @@ def test_nearest_join(spark, chance, either_join):
 
 def test_nearest_per_group(spark, chance):
     left = [(number, chance.choice("ab"), chance.randrange(-80, 80) / 2) for number in range(200)]
-    right = [(team, series, chance.randrange(-35, 35), tag) for team in "ab" for series in range(3) for tag in range(1 + 15 * series)]
+    right = [
+        (team, series, chance.randrange(-35, 35), tag)
+        for team, series in itertools.product("ab", range(3))
+        for tag in range(1 + 15 * series)
+    ]
     joined = nearest_per_group(
         frame(spark, "number int, team string, key double", left),
         frame(spark, "team string, series int, other double, tag int", right),
@@ -171,7 +175,9 @@ class TestPolygons:
 
 @pytest.mark.parametrize("penalty", [0.0, 2.0])
 def test_fit_linear(spark, chance, penalty):
-    data = np.array([[chance.random(), chance.uniform(0, 9000), chance.random(), chance.randint(1, 4)] for _ in range(50)])
+    data = np.array(
+        [[chance.random(), chance.uniform(0, 9000), chance.random(), chance.randint(1, 4)] for _ in range(50)]
+    )
     rows = frame(spark, "a double, b double, y double, w double", data.tolist())
     design = np.column_stack([np.ones(len(data)), data[:, :2]])
     weighted = design.T * data[:, 3]
@@ -241,7 +247,9 @@ class TestKernelMeans:
 
     @pytest.fixture
     def known(self, chance):
-        return [(0, chance.randrange(24), chance.randrange(5), chance.randint(1, 3), chance.random()) for _ in range(40)]
+        return [
+            (0, chance.randrange(24), chance.randrange(5), chance.randint(1, 3), chance.random()) for _ in range(40)
+        ]
 
     @staticmethod
     def mean(known, weights, hour, warmth) -> float:

@@ -83,4 +83,5 @@ def test_rides_meet_their_nearest_report_without_a_shuffle_while_the_keys_are_fe
     ],
 )
 def test_grids_and_matches_are_equi_joins_that_stay_in_the_jvm(spark, work, name):
-    assert not re.search("CartesianProduct|NestedLoop|SinglePartition|Python|Pandas", plan(QUERIES[name](spark, work.folder)))
+    text = plan(QUERIES[name](spark, work.folder))
+    assert not re.search("CartesianProduct|NestedLoop|SinglePartition|Python|Pandas", text)

@@ -167,7 +167,8 @@ def test_which_bucket_a_point_takes(spark, temperatures, buckets, taken):
 def test_time_labels(spark):
     times = [datetime(2024, 1, 7, 15, 59), datetime(2020, 3, 8, 2, 30), datetime(2024, 1, 8), datetime(2024, 1, 8, 12)]
     column = "time timestamp_ntz"
-    assert evaluate(spark, column, times, short_time_label("time")) == ["Sun 3 PM", "Sun 2 AM", "Mon 12 AM", "Mon 12 PM"]
+    expected = ["Sun 3 PM", "Sun 2 AM", "Mon 12 AM", "Mon 12 PM"]
+    assert evaluate(spark, column, times, short_time_label("time")) == expected
     assert evaluate(spark, column, times[:1], long_time_label("time")) == ["Sunday, 3 PM"]
     assert evaluate(spark, column, times[:1], dated_time_label("time")) == ["Jan 7, 3 PM"]
 

@@ -106,6 +106,22 @@ def test_a_batch_that_failed_half_way_counts_once(landing, store):
     assert tuples(store.read(trips.AREA_HOURS), "taxis", "rides") == [(2, 3)]
 
 
+def test_tables_refuse_a_stream_that_lost_its_checkpoint(landing, store):
+    land(Path(landing.folder), "trips", [trip()])
+    trips.maintain_shifts(landing.stream("trips"), store).awaitTermination()
+    Path(store.root, "checkpoint").rename(Path(store.root, "set aside"))
+    with pytest.raises(Exception, match="built under another checkpoint"):
+        trips.maintain_shifts(landing.stream("trips"), store).awaitTermination()
+
+
+def test_a_flood_of_copies_is_thinned_before_it_reaches_the_state(spark, landing, store):
+    land(Path(landing.folder), "trips", [trip()] * 30_000)
+    query = trips.drop_copies(landing.stream("trips"), store.root)
+    query.awaitTermination()
+    assert spark.read.parquet(appended_rows_path(store.root)).count() == 1
+    assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_distinct_trips(spark, feed, landing, store, awkward_folder):
     def start() -> StreamingQuery:
         return trips.drop_copies(landing.stream("trips").unionByName(landing.stream("trip_reload")), store.root)
@@ -128,11 +144,17 @@ def test_each_trip_file_is_taken_once(spark, work, store, tmp_path):
 
 def test_published_forecast(feed, landing, store, work, awkward_folder):
     history = work.history_store(*GRAINS)
-    feed(lambda: forecasts.refresh_forecasts(landing.stream("forecast_payloads"), history, store, None), "forecast_payloads")
+
+    def start() -> StreamingQuery:
+        return forecasts.refresh_forecasts(landing.stream("forecast_payloads"), history, store, interval=None)
+
+    feed(start, "forecast_payloads")
     assert_same_rows(by_grain(read_forecasts(store)), run_sql("forecast_publish", awkward_folder))
 
 
-def test_a_running_refresh_sees_new_history_and_ignores_stale_responses(landing, store, new_store, work, awkward_folder):
+def test_a_running_refresh_sees_new_history_and_ignores_stale_responses(
+    landing, store, new_store, work, awkward_folder
+):
     older, newest, *stale = awkward.tables()["forecast_payloads"]
     history = new_store()
     build_history(work.read("trips").where("false"), work.read("weather_obs"), history)
@@ -152,13 +174,19 @@ def test_a_running_refresh_sees_new_history_and_ignores_stale_responses(landing,
 
 def test_latest_predictions(feed, landing, store, work, awkward_folder):
     history = work.history(CITY)
-    feed(lambda: forecasts.maintain_latest_predictions(landing.stream("forecast_payloads"), history, store), "forecast_payloads")
-    assert_same_rows(store.read(forecasts.LATEST_PREDICTIONS), run_sql("stream_latest_forecast_per_hour", awkward_folder))
+
+    def start() -> StreamingQuery:
+        return forecasts.maintain_latest_predictions(landing.stream("forecast_payloads"), history, store)
+
+    feed(start, "forecast_payloads")
+    expected = run_sql("stream_latest_forecast_per_hour", awkward_folder)
+    assert_same_rows(store.read(forecasts.LATEST_PREDICTIONS), expected)
 
 
 def test_points_meet_reports(spark, feed, landing, store, awkward_folder):
     def start() -> StreamingQuery:
-        return forecasts.pair_with_observations(landing.stream("forecast_payloads"), landing.stream("weather_obs"), store.root)
+        sides = landing.stream("forecast_payloads"), landing.stream("weather_obs")
+        return forecasts.pair_with_observations(*sides, store.root)
 
     feed(start, "forecast_payloads", "weather_obs")
     pairs = spark.read.parquet(appended_rows_path(store.root))
