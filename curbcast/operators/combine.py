@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curbcast.session import fixed_task_count
+
 
 def stack_tables(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
     """All rows of several tables, with each table's name in the column `label`. Missing columns are null."""
@@ -35,6 +37,4 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
     Adaptive execution sizes tasks by the bytes that they read, and would leave such a step to a few.
     """
-    spark = rows.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(tasks, *keys)
+    return rows.repartition(fixed_task_count(rows.sparkSession), *keys)

@@ -11,6 +11,7 @@ from curbcast.operators.combine import join_null_safe, spread
 from curbcast.operators.polygons import adjacent_shapes
 from curbcast.operators.smoothing import smooth_over_graph
 from curbcast.plans.hourly import with_weather
+from curbcast.sources.scratch import materialize
 
 # The keys of the finest level. Each coarser level gives up the last one that is left.
 _BACKOFF_KEYS = ("hour", "day", "prnd", "trnd")
@@ -85,7 +86,7 @@ def analog_forecast(points: DataFrame, city_hours: DataFrame, reports: DataFrame
     nearest = f"transform(slice(sort_array({ranks}), 1, {analogs}), rank -> past[int(rank % {_POSITIONS})])"
     return (
         spread(points, "payload_id", "step")
-        .join(past, ["day", "hour"], "left")
+        .join(materialize(past, "past-hours"), ["day", "hour"], "left")
         .withColumn("nearest", evaluated_once(F.expr(nearest)))
         .selectExpr(
             "payload_id",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -9,6 +10,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 DEFAULT_SETTINGS = {
     # Recording the Python line behind every column expression costs more than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -23,6 +26,19 @@ def create_session(name: str = "curbcast", settings: Mapping[str, str] | None =
     return SparkSession.builder.appName(name).config(map=DEFAULT_SETTINGS | dict(settings or {})).getOrCreate()
 
 
+def runs_in_one_process(spark: SparkSession) -> bool:
+    """Whether the session is in local mode, where all tasks share one machine and one JVM."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
+def fixed_task_count(spark: SparkSession) -> int:
+    """The partitions for a shuffle that adaptive execution won't merge: as set, or else to suit the cores."""
+    chosen, cores = spark.conf.get(SHUFFLE_PARTITIONS, None), spark.sparkContext.defaultParallelism
+    if chosen:
+        return int(chosen)
+    return cores if runs_in_one_process(spark) else max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps at once, so that a small Spark job fills the cores that a large one leaves idle."""
     with ThreadPoolExecutor() as pool:

@@ -9,7 +9,8 @@ from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbcast.sources.scratch import runs_in_one_process, scratch_folder
+from curbcast.session import runs_in_one_process
+from curbcast.sources.scratch import scratch_folder
 
 SETTINGS_PREFIX = "spark.curbcast.jdbc."
 

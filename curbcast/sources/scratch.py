@@ -5,12 +5,12 @@ Intermediate results are written there as Parquet, so they outlive any executor.
 
 from __future__ import annotations
 
-import re
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curbcast.session import runs_in_one_process
 from curbcast.sources.folders import Folder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -19,11 +19,6 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 MAX_BROADCAST_VALUES = 8_000_000
 
 
-def runs_in_one_process(spark: SparkSession) -> bool:
-    """Whether the session is in local mode, where all tasks share one machine and one JVM."""
-    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
-
-
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder that all executors can reach. It lasts as long as the application."""
     root = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from curbcast.operators.combine import join_null_safe
+from curbcast.session import SHUFFLE_PARTITIONS, fixed_task_count
 from curbcast.sources.table_set import TableSet, Update, partition_names
 
 # Rows count however late they come, so state never expires. RocksDB keeps it on disk, off the heap, and
@@ -28,11 +29,12 @@ _STATE_SETTINGS = {
 def start(stream: DataFrame, writer: DataStreamWriter, root: str, interval: str | None) -> StreamingQuery:
     """Start a stream's writer with its checkpoint under `root`."""
     settings = stream.sparkSession.conf
-    borrowed = [key for key in _STATE_SETTINGS if settings.get(key, None) is None]
+    wanted = {**_STATE_SETTINGS, SHUFFLE_PARTITIONS: str(fixed_task_count(stream.sparkSession))}
+    borrowed = [key for key in wanted if settings.get(key, None) is None]
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     try:
         for key in borrowed:
-            settings.set(key, _STATE_SETTINGS[key])
+            settings.set(key, wanted[key])
         return writer.trigger(**trigger).option("checkpointLocation", f"{root}/checkpoint").start()
     finally:
         for key in borrowed:
