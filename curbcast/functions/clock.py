@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 SECONDS_PER_HOUR = 3600
 HOURS_PER_WEEK = 168
 
+# The years 1 to 9999 in epoch seconds.
+FIRST_SECOND = -62135596800
+LAST_SECOND = 253402300799
+
 _EPOCH = datetime(1970, 1, 1)
 
 

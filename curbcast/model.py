@@ -56,5 +56,5 @@ HOURLY_SOURCE = {
 }
 MEASURES = (*HOURLY_SOURCE, "avged_over")
 
-# Backtests and models learn from the hours before this time and are judged on the rest.
+# Backtests and models learn from the hours before this time and are tested on the rest.
 HOLDOUT_START = datetime(2020, 1, 1)

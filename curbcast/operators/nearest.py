@@ -76,7 +76,9 @@ def nearest_join(
     probes = left.dropna(subset=keys).select(*keys).distinct().withColumn("_wanted", F.lit(True))
     line = materialize(probes.join(anchors, keys, "full"), "nearest-keys")
 
-    lower_wins = f"above IS NULL OR `{on}` - below.key <= above.key - `{on}`"
+    # Differences of 32-bit floats are exact only in 64 bits.
+    key = f"double(`{on}`)" if dict(line.dtypes)[on] == "float" else f"`{on}`"
+    lower_wins = f"above IS NULL OR {key} - below.key <= above.key - {key}"
     matches = (
         with_neighbours(line, on, "_anchor", cell(F.col(on)), by)
         .where("_wanted")

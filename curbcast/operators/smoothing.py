@@ -92,29 +92,30 @@ def _kernel_means(cells: pd.DataFrame, asked: np.ndarray, axes: Sequence[Axis],
     grid = np.zeros((*map(len, levels), 2))
     np.add.at(grid, positions, cells[["total", "count"]].to_numpy(float))
 
-    # Indexed by asked row, by combination of the weights so far, and by what is left of the grid.
-    sums = grid.reshape(1, 1, -1)
+    # Each pass sums away the grid's leading axis for every asked row, and appends an axis of weights.
+    sums = grid.reshape(1, -1)
     for axis, level, position, offered in zip(axes, levels, positions, weights):
         distance = np.abs(level[position[asked], None] - level)
         if axis.period:
             distance = np.minimum(distance, axis.period - distance)
-        exponent = distance[:, None, None, :] * np.reshape(offered, (-1, 1))
-        sums = np.exp(-np.minimum(exponent, _MAX_EXPONENT)) @ sums.reshape(*sums.shape[:2], len(level), -1)
-        sums = sums.reshape(len(sums), -1, sums.shape[-1])
-    return (sums[..., 0] / sums[..., 1]).T
+        exponent = distance[:, None, :] * np.reshape(offered, (-1, 1))
+        sums = np.exp(-np.minimum(exponent, _MAX_EXPONENT)) @ sums.reshape(len(sums), len(level), -1)
+        sums = sums.swapaxes(1, 2)
+    total, count = sums.reshape(len(sums), 2, -1).swapaxes(0, 1)
+    return (total / count).T
 
 
 def kernel_errors(cells: DataFrame, by: Sequence[str], axes: Sequence[Axis], offered: Sequence[float]) -> DataFrame:
     """Per group and per combination `weights` of the `offered` values: the `squared_error` of kernel means.
 
     A cell's prediction is the mean of the group's known values (`total` over `count`), each cell weighing
-    exp(-sum of weight times distance along each axis). It is judged against values given as their
+    exp(-sum of weight times distance along each axis). It is compared with values given as their
     `test_count`, `test_total` and `test_squares`. Groups that lack either kind of value give no rows.
     """
     combinations = [list(map(float, weights)) for weights in itertools.product(offered, repeat=len(axes))]
     schema = _schema(cells, by, weights="array<double>", test_count="double", squared_error="double")
 
-    def judge(group: pd.DataFrame) -> pd.DataFrame:
+    def measure(group: pd.DataFrame) -> pd.DataFrame:
         asked = group["test_count"].to_numpy() > 0
         if not asked.any() or not group["count"].any():
             return pd.DataFrame()
@@ -124,7 +125,7 @@ def kernel_errors(cells: DataFrame, by: Sequence[str], axes: Sequence[Axis], off
         keys = {key: group[key].iloc[0] for key in by}
         return pd.DataFrame({**keys, "weights": combinations, "test_count": count.sum(), "squared_error": errors})
 
-    return spread(cells, *by).groupBy(*by).applyInPandas(judge, schema)
+    return spread(cells, *by).groupBy(*by).applyInPandas(measure, schema)
 
 
 def kernel_predictions(cells: DataFrame, by: Sequence[str], axes: Sequence[Axis]) -> DataFrame:

@@ -70,7 +70,7 @@ def complete_history(area_history: DataFrame) -> DataFrame:
     if cells.isEmpty():
         return cells.drop("bucket")
     # Holes are rare buckets, so the rare known ones weigh as much here as the common ones.
-    shape = fit_factors(cells, _MEASURES, "1", _TERMS)
+    shape = fit_factors(cells, _MEASURES, _TERMS)
     traits, patterns = _learn_patterns(shape.predict(cells))
 
     buckets = cells.select("bucket", *BUCKET).distinct().join(patterns, "bucket")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbcast.functions.aggregates import sums
-from curbcast.functions.clock import SECONDS_PER_HOUR, epoch_seconds, from_epoch_seconds, month_start
+from curbcast.functions.clock import LAST_SECOND, SECONDS_PER_HOUR, epoch_seconds, from_epoch_seconds, month_start
 from curbcast.functions.parsing import parse_area_id
 from curbcast.model import DEFAULT_RULES, Rules
 from curbcast.operators.markov import steady_state
@@ -25,7 +25,7 @@ def ride_intervals(rides: DataFrame) -> DataFrame:
     return rides.where("taxi IS NOT NULL AND start_time IS NOT NULL").select(
         "taxi",
         begins.alias("begins"),
-        (begins + F.expr("greatest(floor(dur), 0)")).alias("ends"),
+        (begins + F.least(F.expr("greatest(floor(dur), 0)"), LAST_SECOND - begins)).alias("ends"),
         F.expr("1L AS rides"),
         F.col("total").alias("revenue"),
     )

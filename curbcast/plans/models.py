@@ -48,7 +48,7 @@ def demand_predictions(area_hours: DataFrame, reports: DataFrame, cutoff: dateti
     past_hours = past.groupBy("startrnd", "comm_pick", "day", "hour", "further").agg(
         F.max("trnd").alias("trnd"), F.max("prnd").alias("prnd")
     )
-    model = fit_factors(materialize(past_hours, "past-hours"), ["further"], "1", _DEMAND_TERMS)
+    model = fit_factors(materialize(past_hours, "past-hours"), ["further"], _DEMAND_TERMS)
 
     mean_rides = weighted_mean("rides", "reports").alias("mean")
     area_means = past.groupBy("comm_pick").agg(mean_rides)

@@ -81,7 +81,7 @@ def _key_errors(cells: DataFrame) -> DataFrame:
 
 
 def _best_weights(cells: DataFrame, offered: Sequence[float]) -> DataFrame:
-    """Every area's buckets judge all combinations of weights in one task; the errors are then added up."""
+    """All combinations of weights are tried on each area's buckets, and the areas' errors are added up."""
     scores = []
     for name, period in (("tuning", _TUNING), ("holdout", _HOLDOUT)):
         hours = f"sum(if(test_period = {period}, test_count, 0))"

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from curbcast.sources.csv_files import CsvFolder, CsvSchema
 from curbcast.sources.folders import Folder
 
-LINES_PER_PIECE = 2_000_000
+LINES_PER_PIECE = 500_000
 
 _STAGING = "_staging"
 _PARALLEL_MOVES = 16

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curbcast.functions.clock import FIRST_SECOND, LAST_SECOND
 from curbcast.functions.parsing import evaluated_once
 from curbcast.sources.inputs import MAX_BATCH_BYTES
 
@@ -27,8 +28,7 @@ def _response_fields(integer: str, number: str) -> str:
 
 RESPONSE_FIELDS = _response_fields("bigint", "double")
 
-# The years 1 to 9999 in epoch seconds.
-_IN_CALENDAR = "BETWEEN -62135596800 AND 253402300799"
+_IN_CALENDAR = f"BETWEEN {FIRST_SECOND} AND {LAST_SECOND}"
 
 
 def read_response_files(spark: SparkSession, folder: str) -> DataFrame:

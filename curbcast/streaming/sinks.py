@@ -81,8 +81,11 @@ def merge_batches(
 
 
 def upsert(update: Update, table: str, changes: DataFrame, keys: Sequence[str], partition: Column) -> None:
-    """Insert or replace rows by key, rewriting only their partitions. `partition` must follow from the key."""
+    """Insert or replace rows by key, rewriting only their partitions. `partition` must follow from the key.
+
+    Each partition becomes one file, so this is for tables of aggregates whose size the calendar bounds.
+    """
     if table in update:
         stored = update.read(table, partition_names(changes, partition))
         changes = join_null_safe(stored, changes.select(*keys), keys, "anti").unionByName(changes)
-    update.replace_partitions(table, changes, partition, compact=True)
+    update.replace_partitions(table, changes.repartition(partition), partition)

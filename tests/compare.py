@@ -15,7 +15,7 @@ from curbcast.queries import sql
 
 def run_sql(name: str, folder: Path | str) -> pa.Table:
     """The result of a named SQL statement over the tables of a folder."""
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"memory_limit": "8GB"}) as connection:
         for path in Path(folder).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")

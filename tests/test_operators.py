@@ -193,15 +193,15 @@ def test_fit_linear_without_a_single_solution(spark):
 
 
 def test_factors_recover_a_product_and_leave_unseen_keys_alone(spark):
-    rows = frame(spark, "a int, b int, y double, w int", [(a, b, a * b, 1) for a in (1, 3) for b in (1, 2, 6)] * 500)
-    model = fit_factors(rows, ["y"], "w", [["a"], ["b"]])
+    rows = frame(spark, "a int, b int, y double", [(a, b, a * b) for a in (1, 3) for b in (1, 2, 6)] * 500)
+    model = fit_factors(rows, ["y"], [["a"], ["b"]])
     asked = frame(spark, "a int, b int", [(3, 6), (9, 6), (9, 9)])
     assert tuples(model.predict(asked)) == [approx(row, rel=0.01) for row in [(3, 6, 18), (9, 6, 12), (9, 9, 6)]]
 
 
 def test_factors_leave_out_a_term_that_is_only_noise(spark):
-    rows = frame(spark, "a int, y double, w int", [(1, 0, 1), (1, 9, 1), (2, 1, 1), (2, 9, 1), (2, None, 1)])
-    assert fit_factors(rows, ["y"], "w", [["a"]]).terms == []
+    rows = frame(spark, "a int, y double", [(1, 0), (1, 9), (2, 1), (2, 9), (2, None)])
+    assert fit_factors(rows, ["y"], [["a"]]).terms == []
 
 
 def test_k_means_has_no_more_clusters_than_distinct_vectors(spark):

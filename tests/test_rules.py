@@ -11,7 +11,7 @@ from curbcast.functions.bins import FORECAST_BINS, HISTORY_BINS
 from curbcast.functions.labels import dated_time_label, hover_summary, long_time_label, short_time_label
 from curbcast.functions.parsing import parse_area_id, parse_number
 from curbcast.model import AREA, BUCKET, CITY, GRAINS, MEASURES, RateRule, Rules
-from curbcast.plans import dashboard
+from curbcast.plans import dashboard, enrichment, fleet
 from curbcast.plans.forecast import score
 from curbcast.plans.history import histories
 from curbcast.plans.hourly import hourly_metrics
@@ -164,6 +164,19 @@ def test_which_bucket_a_point_takes(spark, temperatures, buckets, taken):
     assert tuples(forecast.where("step = 0"), "rides") == [(taken,)]
 
 
+def test_the_nearest_dry_ride_is_chosen_by_exact_differences(spark):
+    """As stored, 1.1 is a little nearer to 0.6 than 0.1 is. Subtracting in 32 bits would call it a tie."""
+    wet, dry = datetime(2020, 1, 6, 8), datetime(2020, 1, 7, 8)
+    rides = rides_of(spark, trip(wet, dist=0.6), trip(dry, id="short", dist=0.1), trip(dry, id="long", dist=1.1))
+    reports = binned_reports(frame(spark, "weather_obs", [report(wet, precip=1), report(dry)]))
+    assert tuples(enrichment.dry_counterparts(rides, reports), "match_id") == [("long",)]
+
+
+def test_an_absurd_duration_ends_its_shift_with_the_calendar(spark):
+    shifts = fleet.describe_shifts(fleet.merge_into_shifts(fleet.ride_intervals(rides_of(spark, trip(dur=1e30)))))
+    assert tuples(shifts, "shift_end") == [(datetime(9999, 12, 31, 23, 59, 59),)]
+
+
 def test_time_labels(spark):
     times = [datetime(2024, 1, 7, 15, 59), datetime(2020, 3, 8, 2, 30), datetime(2024, 1, 8), datetime(2024, 1, 8, 12)]
     column = "time timestamp_ntz"
