@@ -35,6 +35,7 @@ _OPTIONS = {
     "name": {"required": True, "choices": sorted(QUERIES), "metavar": "NAME", "help": "one of: %(choices)s"},
     "interval": {"default": forecast_streams.REFRESH_INTERVAL, "help": "time between batches (%(default)s)"},
     "once": {"action": "store_true", "help": "work off what has landed, then stop"},
+    "daily": {"action": "store_true", "help": "partition a new table by day instead of by month"},
     "station": {"default": DEFAULT_RULES.station, "help": "the city's weather station (%(default)s)"},
     "max-total": {"type": float, "default": DEFAULT_RULES.max_total, "help": "outlier limit (%(default)s)"},
     "history-bins": {"action": "store_true", "help": "bin forecast weather by the rules of the history"},
@@ -250,11 +251,12 @@ def stream_area_history(run: Run) -> None:
     trip_streams.maintain_area_history(*sources, run.store("out"), run.interval, run.rules).awaitTermination()
 
 
-@_command("tables", "out", *_TRIGGER, *_RULES)
+@_command("tables", "out", "daily", *_TRIGGER, *_RULES)
 def stream_shifts(run: Run) -> None:
     """Keep the cabs' shifts current as trips land."""
-    trips = run.tables.stream("trips")
-    trip_streams.maintain_shifts(trips, run.store("out"), run.interval, run.rules).awaitTermination()
+    trip_streams.maintain_shifts(
+        run.tables.stream("trips"), run.store("out"), run.interval, run.rules, run.options.daily
+    ).awaitTermination()
 
 
 @_command("name", "tables", "out")

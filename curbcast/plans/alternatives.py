@@ -18,6 +18,8 @@ _BACKOFF_KEYS = ("hour", "day", "prnd", "trnd")
 
 # In the distance between two hours' weather, an inch of rain counts as this many degrees.
 DEGREES_PER_INCH = 50
+
+# How the 63 bits of a rank are shared: 16 million past hours, and distances up to 2.7 billion degrees.
 _POSITIONS = 2**24
 _FARTHEST = 2**38
 

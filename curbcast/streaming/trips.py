@@ -91,31 +91,41 @@ def maintain_area_history(
     return merge_batches(_changed_area_hours(trips, rules), store, merge, interval)
 
 
-def _months_within_reach(stored: DataFrame, arrived: DataFrame) -> list[str]:
-    """The months in which a new shift starts, or a stored one that its cab's new shifts could join."""
+def _starts_within_reach(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The `shift_start` of each new ride, and of each stored shift that its cab's new rides could join."""
+    (horizon,) = arrived.agg(F.min("begins") - SHIFT_BREAK).first()
+    recent = stored.where(F.col("shift_end") >= from_epoch_seconds(F.lit(horizon).cast("long")))
     spans = arrived.groupBy("taxi").agg(F.min("begins").alias("earliest"), F.max("ends").alias("latest"))
-    near = stored.join(spans, "taxi").where(f"ends + {SHIFT_BREAK} >= earliest AND begins <= latest + {SHIFT_BREAK}")
+    near = (
+        shift_intervals(recent)
+        .join(spans, "taxi")
+        .where(f"ends + {SHIFT_BREAK} >= earliest AND begins <= latest + {SHIFT_BREAK}")
+    )
     starts = near.select("begins").union(arrived.select("begins"))
-    return partition_names(starts, month_start(from_epoch_seconds("begins")))
+    return starts.select(from_epoch_seconds("begins").alias("shift_start"))
 
 
 def maintain_shifts(
-    trips: DataFrame, store: TableSet, interval: str | None = None, rules: Rules = DEFAULT_RULES
+    trips: DataFrame,
+    store: TableSet,
+    interval: str | None = None,
+    rules: Rules = DEFAULT_RULES,
+    daily: bool = False,
 ) -> StreamingQuery:
     """Keep the table `shifts` current. A late ride can extend a stored shift, or join two into one.
 
     Shifts merge just as rides do, so the table is all the state there is. It is partitioned by the month a
-    shift starts in, and a batch rewrites only the months within its reach.
+    shift starts in, and a batch rewrites only the partitions within its reach. For a fleet whose months are
+    too large for that, create the table with `daily`; an existing one stays as it was created.
     """
 
     def merge(update: Update, arrived: DataFrame) -> None:
-        months: list[str] = []
+        partition = F.to_date("shift_start") if update.notes.setdefault("daily", daily) else month_start("shift_start")
+        touched: list[str] = []
         if SHIFTS in update:
-            horizon = arrived.agg(F.min("begins") - SHIFT_BREAK).first()[0]
-            recent = update.read(SHIFTS).where(F.col("shift_end") >= from_epoch_seconds(F.lit(horizon).cast("long")))
-            months = _months_within_reach(shift_intervals(recent), arrived)
-            arrived = shift_intervals(update.read(SHIFTS, months)).unionByName(arrived)
+            touched = partition_names(_starts_within_reach(update.read(SHIFTS), arrived), partition)
+            arrived = shift_intervals(update.read(SHIFTS, touched)).unionByName(arrived)
         shifts = describe_shifts(merge_into_shifts(arrived))
-        update.replace_partitions(SHIFTS, shifts, month_start("shift_start"), covering=months, compact=True)
+        update.replace_partitions(SHIFTS, shifts, partition, covering=touched, compact=True)
 
     return merge_batches(ride_intervals(clean_rides(trips, rules)), store, merge, interval)

@@ -75,8 +75,9 @@ def test_area_history(feed, landing, store, work, awkward_folder):
     assert_same_rows(store.read(AREA.history_table), run_sql("area_history", awkward_folder))
 
 
-def test_shifts(feed, landing, store, awkward_folder):
-    feed(lambda: trips.maintain_shifts(landing.stream("trips"), store), "trips")
+@pytest.mark.parametrize("daily", [False, True])
+def test_shifts(feed, landing, store, awkward_folder, daily):
+    feed(lambda: trips.maintain_shifts(landing.stream("trips"), store, daily=daily), "trips")
     assert_same_rows(store.read(trips.SHIFTS), run_sql("cab_shifts", awkward_folder))
 
 
