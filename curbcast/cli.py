@@ -8,15 +8,17 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from curbcast.functions.bins import FORECAST_BINS, HISTORY_BINS
-from curbcast.jobs import forecast, history, incremental, ingest, reloads
+from curbcast.jobs import dashboard, forecast, history, incremental, ingest, reloads
 from curbcast.model import CITY, DEFAULT_RULES, Rules
 from curbcast.plans.audits import check_lines
 from curbcast.plans.points import PointRules
 from curbcast.queries.catalog import QUERIES
-from curbcast.queries.workspace import DELIVERIES, Workspace
+from curbcast.queries.workspace import DELIVERIES
 from curbcast.session import create_session
 from curbcast.sources.csv_files import CsvFolder, CsvSchema
 from curbcast.sources.database import SETTINGS_PREFIX, Database
+from curbcast.sources.inputs import Inputs
+from curbcast.sources.line_archive import archive_lines
 from curbcast.sources.responses import read_response_files, stream_response_files
 from curbcast.sources.table_set import TableSet
 from curbcast.streaming import forecasts as forecast_streams
@@ -54,8 +56,8 @@ class Run:
         self.options = options
 
     @property
-    def tables(self) -> Workspace:
-        return Workspace(self.spark, self.options.tables)
+    def tables(self) -> Inputs:
+        return Inputs(self.spark, self.options.tables)
 
     @property
     def rules(self) -> Rules:
@@ -128,6 +130,12 @@ def publish_forecast(run: Run) -> None:
     _require_publication(forecast.publish_forecast(run.responses(), *stores, run.point_rules))
 
 
+@_command("published", "out")
+def prepare_dashboard(run: Run) -> None:
+    """Turn the published forecast into the dashboard's series, time selector and map frames."""
+    dashboard.prepare_dashboard(run.store("published"), run.store("out"))
+
+
 @_command("tables", "inputs")
 def store_inputs(run: Run) -> None:
     """Store the tables trips and weather_obs by year, ready for monthly refreshes."""
@@ -184,11 +192,13 @@ def ingest_files(run: Run) -> None:
     ingest.ingest_weather(run.files("weather"), run.store("out"))
 
 
-@_command("tables", "out")
+@_command("files", "schemas", "out")
 def audit_files(run: Run) -> None:
-    """Check the archived CSV lines against their schemas, and quarantine the faulty ones."""
-    tables = run.tables
-    checked = [check_lines(tables.read(lines), name, tables.csv_schema(name)) for name, lines in DELIVERIES.items()]
+    """Check every line of the delivered files against its schema, and quarantine the faulty ones."""
+    checked = [
+        check_lines(archive_lines(run.spark, run.options.files, delivery), delivery, run.files(delivery).schema)
+        for delivery in DELIVERIES
+    ]
     ingest.audit_files(checked, run.store("out"))
 
 

@@ -41,7 +41,7 @@ def audit_files(deliveries: Sequence[DataFrame], store: TableSet) -> None:
     The lines are parsed once. Only the verdicts, and the text of faulty lines, are kept in between.
     """
     checked = reduce(DataFrame.unionByName, deliveries)
-    faulty_text = F.expr("if(size(reasons) > 0, line_text, NULL)")
+    faulty_text = F.expr("if(reason != '', line_text, NULL)")
     verdicts = materialize(checked.withColumn("line_text", faulty_text), "verdicts")
     store.replace({FILE_AUDIT: file_summaries(verdicts), QUARANTINED_LINES: faulty_lines(verdicts)})
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,17 +28,18 @@ def check_lines(lines: DataFrame, folder: str, schema: CsvSchema) -> DataFrame:
     """Check each archived line of a delivery against its schema.
 
     Adds `folder`; `is_read`, whether ingest takes the line's file; `header_ok` on first lines; `is_data`;
-    and `reasons`, the faults of a data line out of `short`, `long` and `bad_cell`.
+    and `reason`, which lists the faults of a data line out of `short`, `long` and `bad_cell`, or is empty.
     """
     is_read = F.col("file_path").startswith(f"{folder}/") & F.col("file_path").endswith(SUFFIX)
-    unquoted = F.regexp_replace("line_text", '"[^"]*"?', "")
-    cell_count = F.octet_length(unquoted) - F.octet_length(F.replace(unquoted, F.lit(","))) + 1
-    cells = F.when(is_read, F.from_csv("line_text", schema.text_struct().toDDL(), DIALECT))
+    text = F.col("line_text")
+    unquoted = F.when(text.contains('"'), F.regexp_replace(text, '"[^"]*"?', "")).otherwise(text)
+    cell_count = F.size(F.split(unquoted, ","))
+    cells = F.when(is_read, F.from_csv(text, schema.text_struct().toDDL(), DIALECT))
     split = lines.select(
         F.lit(folder).alias("folder"),
         "*",
         is_read.alias("is_read"),
-        (is_read & (F.col("line_no") > 1) & F.col("line_text").rlike(r"[^\x00- ]")).alias("is_data"),
+        (is_read & (F.col("line_no") > 1) & text.rlike(r"[^\x00- ]")).alias("is_data"),
         cell_count.alias("cell_count"),
         evaluated_once(cells).alias("cells"),
     )
@@ -46,19 +50,16 @@ def check_lines(lines: DataFrame, folder: str, schema: CsvSchema) -> DataFrame:
     faults = {
         "short": F.col("cell_count") < len(schema.columns),
         "long": F.col("cell_count") > len(schema.names),
-        "bad_cell": F.array_contains(F.array(F.lit(False), *lost), True),
+        "bad_cell": reduce(operator.or_, lost, F.lit(False)),
     }
-    reasons = F.array_compact(F.array(*[F.when(F.col("is_data") & found, name) for name, found in faults.items()]))
-    return split.withColumns({"header_ok": F.when(F.col("line_no") == 1, header_ok), "reasons": reasons}).drop(
-        "cells", "cell_count"
-    )
+    reason = F.concat_ws(",", *[F.when(F.col("is_data") & found, name) for name, found in faults.items()])
+    verdicts = {"header_ok": F.when(F.col("line_no") == 1, header_ok), "reason": reason}
+    return split.withColumns(verdicts).drop("cells", "cell_count")
 
 
 def faulty_lines(checked: DataFrame) -> DataFrame:
     """The checked lines that have a fault, with where they are and why."""
-    return checked.where("size(reasons) > 0").selectExpr(
-        "folder", "file_path", "line_no", "array_join(reasons, ',') AS reason", "line_text"
-    )
+    return checked.where("reason != ''").select("folder", "file_path", "line_no", "reason", "line_text")
 
 
 def file_summaries(checked: DataFrame) -> DataFrame:
@@ -66,10 +67,10 @@ def file_summaries(checked: DataFrame) -> DataFrame:
     findings = {
         "header_ok": "coalesce(any(header_ok), false)",
         "data_rows": "count_if(is_data)",
-        "short_rows": "count_if(array_contains(reasons, 'short'))",
-        "long_rows": "count_if(array_contains(reasons, 'long'))",
-        "bad_cell_rows": "count_if(array_contains(reasons, 'bad_cell'))",
-        "faulty_rows": "count_if(size(reasons) > 0)",
+        "short_rows": "count_if(contains(reason, 'short'))",
+        "long_rows": "count_if(contains(reason, 'long'))",
+        "bad_cell_rows": "count_if(contains(reason, 'bad_cell'))",
+        "faulty_rows": "count_if(reason != '')",
     }
     return checked.groupBy("folder", "file_path", "is_read").agg(
         *[F.expr(f"if(is_read, {finding}, NULL) AS {name}") for name, finding in findings.items()]

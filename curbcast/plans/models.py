@@ -76,28 +76,44 @@ def income_predictions(points: DataFrame, area_hours: DataFrame, reports: DataFr
 def temperature_corrections(points: DataFrame, reports: DataFrame) -> DataFrame:
     """Per lead time: the least-squares line from forecast to observed temperature, and what it gains.
 
-    The line is fitted to the forecast's error, which is small and so loses no digits in the sums. It needs
-    three distinct forecast temperatures.
+    It needs three distinct forecast temperatures. The line is fitted to the forecast's error, around the means
+    of both, so that the sums lose no digits even if nearly all forecasts are the same.
     """
     pairs = with_observations(points.where(F.col("tdry").between(*_PLAUSIBLE_TEMPERATURES)), reports)
-    moments = {"x": "tdry", "e": "error", "xx": "tdry * tdry", "xe": "tdry * error", "ee": "error * error"}
+    by_temperature = materialize(
+        pairs.groupBy("lead_hours", "tdry").agg(
+            F.sum("reports").alias("pairs"),
+            weighted_mean("observed_tdry - tdry", "reports").alias("error"),
+            weighted_mean("pow(observed_tdry - tdry, 2)", "reports").alias("squared_error"),
+        ),
+        "temperature-errors",
+    )
+    centres = by_temperature.groupBy("lead_hours").agg(
+        weighted_mean("tdry", "pairs").alias("centre"), weighted_mean("error", "pairs").alias("mean_error")
+    )
+    means = {
+        "bias": "error",
+        "mse": "squared_error",
+        "variance": "pow(tdry - centre, 2)",
+        "covariance": "(tdry - centre) * (error - mean_error)",
+    }
     return (
-        pairs.withColumn("error", F.expr("observed_tdry - tdry"))
+        by_temperature.join(centres, "lead_hours")
         .groupBy("lead_hours")
         .agg(
-            F.sum("reports").alias("pairs"),
-            F.count_distinct("tdry").alias("temperatures"),
-            *[weighted_mean(term, "reports").alias(name) for name, term in moments.items()],
+            F.sum("pairs").alias("pairs"),
+            F.count("*").alias("temperatures"),
+            F.max("centre").alias("centre"),
+            *[weighted_mean(term, "pairs").alias(name) for name, term in means.items()],
         )
-        .withColumn("covariance", F.expr("xe - x * e"))
-        .withColumn("tilt", F.expr("if(temperatures >= 3, try_divide(covariance, xx - x * x), NULL)"))
-        .withColumn("unexplained", F.expr("ee - e * e - tilt * covariance"))
+        .withColumn("tilt", F.expr("if(temperatures >= 3, try_divide(covariance, variance), NULL)"))
+        .withColumn("unexplained", F.expr("mse - bias * bias - tilt * covariance"))
         .selectExpr(
             "lead_hours",
             "pairs",
-            "e - tilt * x AS intercept",
+            "bias - tilt * centre AS intercept",
             "1 + tilt AS slope",
-            "sqrt(ee) AS rmse_before",
+            "sqrt(mse) AS rmse_before",
             "sqrt(if(unexplained < 0, 0, unexplained)) AS rmse_after",
         )
     )

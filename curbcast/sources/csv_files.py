@@ -25,6 +25,14 @@ _FIND_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": f"*{SUFFIX}"}
 _PARSERS = {"float": lambda column: parse_number(column, "float"), "timestamp": parse_iso_time}
 
 
+def path_below(spark: SparkSession, folder: str) -> Column:
+    """For rows read from files under `folder`: the path of a row's file, relative to it."""
+    root = Folder(spark, folder).uri_path().rstrip("/") + "/"
+    without_host = F.regexp_replace("_metadata.file_path", r"\A[^:/]+:(//[^/]*)?", "")
+    below = F.substr(without_host, F.lit(len(root) + 1))
+    return F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B")))
+
+
 @dataclass(frozen=True)
 class CsvSchema:
     """The names and types of a file's cells, in order. A cell without a name is allowed but not read."""
@@ -100,10 +108,7 @@ class CsvFolder:
 
     def file_path(self) -> Column:
         """The path of a row's file below the folder."""
-        uri = F.col("_metadata.file_path")
-        root = Folder(self.spark, self.path).uri_path().rstrip("/") + "/"
-        below = F.substr(F.regexp_replace(uri, r"\A[^:/]+:(//[^/]*)?", ""), F.lit(len(root) + 1))
-        return F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B")))
+        return path_below(self.spark, self.path)
 
     def _load(self, reader) -> DataFrame:
         reader = reader.schema(self.schema.text_struct()).options(header=True, **DIALECT, **_FIND_FILES)

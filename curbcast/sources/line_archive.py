@@ -1,4 +1,4 @@
-"""Restore text files from an archive table with one row per line: `file_path`, `line_no`, `line_text`.
+"""Text files as an archive table with one row per line (`file_path`, `line_no`, `line_text`), and back.
 
 A file normally comes back at exactly its path. There are two exceptions, both marked with `~` and both
 undone when `RestoredFolder` reports a row's path:
@@ -14,11 +14,12 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from curbcast.sources.csv_files import CsvFolder, CsvSchema
+from curbcast.sources.csv_files import CsvFolder, CsvSchema, path_below
 from curbcast.sources.folders import Folder
+from curbcast.sources.scratch import lookup_table, materialize
 
 LINES_PER_PIECE = 500_000
 
@@ -29,6 +30,32 @@ _PARALLEL_MOVES = 16
 _EMPTY_HEADER = ","
 
 
+def archive_lines(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The lines of every file in the top folder `name` of `root`, with paths relative to `root`.
+
+    Large files are read in splits. Rows get consecutive ids within a split, and the sizes of a file's
+    earlier splits turn these into line numbers, so no text is shuffled.
+    """
+    folder = f"{root}/{name}"
+    lines = materialize(
+        spark.read.text(folder, recursiveFileLookup=True).select(
+            F.concat(F.lit(f"{name}/"), path_below(spark, folder)).alias("file_path"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("id"),
+            F.col("value").alias("line_text"),
+        ),
+        "lines",
+    )
+    last_line_no = F.sum("size").over(Window.partitionBy("file_path").orderBy("split"))
+    shifts = (
+        lines.groupBy("file_path", "split")
+        .agg(F.count("*").alias("size"), F.max("id").alias("last_id"))
+        .select("file_path", "split", (last_line_no - F.col("last_id")).alias("shift"))
+    )
+    numbered = lines.join(lookup_table(shifts, "splits"), ["file_path", "split"])
+    return numbered.selectExpr("file_path", "id + shift AS line_no", "line_text")
+
+
 def _safe_path() -> Column:
     escaped = F.expr("replace(replace(url_encode(file_path), '%2F', '/'), '*', '%2A')")
     visible = F.regexp_replace(escaped, r"(?<![^/])(?=[_./]|\z)", "~")

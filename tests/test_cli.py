@@ -47,6 +47,11 @@ def test_install_and_then_follow_new_responses(run, stored, tmp_path, capsys):
     run("install", "files schemas responses history published")
     assert tuples(stored("published", AREA.forecast_table), "comm_pick", "d_hr_cab") == [(8, 12)] * 3
 
+    run("prepare-dashboard", "published out")
+    assert tuples(stored("out", "time_options"), "step", "label") == [(0, "now"), (1, "Mon 2 AM"), (2, "Mon 3 AM")]
+    assert tuples(stored("out", "city_series"), "step", "label")[0] == (0, "Mar 9, 1 AM")
+    assert stored("out", "map_frames").count() == 12
+
     run("stream-forecasts", "responses history published", "--once")
     (tmp_path / "responses/b.json").write_text(body(point(datetime(2020, 3, 9, 4))))
     run("stream-forecasts", "responses history published", "--once")
@@ -95,7 +100,7 @@ def test_the_two_ways_to_take_in_a_download_agree(run, stored):
     [
         ("merge-trips", "tables inputs", "unique_trips"),
         ("ingest-files", "files schemas out", "typed_weather"),
-        ("audit-files", "tables out", "quarantined_lines"),
+        ("audit-files", "files schemas out", "quarantined_lines"),
         ("validate-responses", "responses out", "response_status"),
         ("stream-area-hours", "tables out", "area_hours"),
         ("stream-area-history", "tables out", "areahistory"),

@@ -82,6 +82,16 @@ def test_demand_model_never_sees_the_held_out_rides(spark):
     assert predictions((hours[1], "8", 900)) == [(None, None)]
 
 
+def test_the_temperature_line_is_exact_when_nearly_all_forecasts_are_the_same(spark):
+    hours = [datetime(2020, 1, 6, hour) for hour in range(3)]
+    temperatures = [90.01, 90.02, 90.03]
+    rows = list(zip(hours, temperatures, [1] * 3))
+    points = frame(spark, "target_hour timestamp_ntz, tdry double, lead_hours int", rows + rows[:1] * 3000)
+    observations = [report(hour, 80 + index) for index, hour in enumerate(hours)]
+    reports = binned_reports(frame(spark, "weather_obs", observations + observations[:1] * 3000))
+    assert models.temperature_corrections(points, reports).first().slope == approx(100, rel=1e-9)
+
+
 def test_every_area_is_nearest_to_its_own_cluster(spark, folder):
     rides = run_sql("trips_clean", folder).to_pandas().dropna(subset=["startrnd", "comm_pick"])
     counts = pd.crosstab(rides["comm_pick"], rides["startrnd"].dt.weekday * 24 + rides["startrnd"].dt.hour)
