@@ -11,20 +11,16 @@ from curbcast.operators.markov import expected_rewards
 _DECIMALS = 4
 
 
-def best_areas(area_forecast: DataFrame, places: int = 5) -> DataFrame:
-    """The areas with the highest income per cab at each time of each forecast.
+def top_areas(area_forecast: DataFrame, places: int = 5) -> DataFrame:
+    """The areas with the highest income per cab at each time of each forecast, with their `place`.
 
     Ties go to the area with more history behind it, then to the lower id.
     """
     ranking = Window.partitionBy("payload_id", "step").orderBy(
         F.round("d_hr_cab", _DECIMALS).desc(), F.desc("avged_over"), "comm_pick"
     )
-    return (
-        area_forecast.where("d_hr_cab IS NOT NULL")
-        .withColumn("place", F.row_number().over(ranking))
-        .where(F.col("place") <= places)
-        .select("payload_id", "step", "place", "time", "comm_pick", "d_hr_cab", "rides", "avged_over")
-    )
+    ranked = area_forecast.where("d_hr_cab IS NOT NULL").withColumn("place", F.row_number().over(ranking))
+    return ranked.where(F.col("place") <= places)
 
 
 def best_shift_windows(area_forecast: DataFrame, hours: int = 8) -> DataFrame:

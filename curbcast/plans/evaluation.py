@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from curbcast.functions.aggregates import weighted_mean
+from curbcast.functions.aggregates import sums, weighted_mean
 from curbcast.functions.bins import HISTORY_BINS
 from curbcast.functions.clock import wall_clock
-from curbcast.model import BUCKET, CITY, HOLDOUT_START
+from curbcast.model import AREA, BUCKET, CITY, HOLDOUT_START
 from curbcast.operators.combine import repeat_rows
 from curbcast.operators.sequences import summarize_sequences
+from curbcast.plans.advice import top_areas
 from curbcast.plans.forecast import (
     area_coverage,
     candidates,
@@ -25,7 +26,7 @@ from curbcast.plans.history import AREA_BUCKET, bucket_means
 from curbcast.plans.hourly import with_weather
 from curbcast.plans.points import LIMITS, rebin
 from curbcast.plans.weather import count_reports
-from curbcast.sources.scratch import materialize
+from curbcast.sources.scratch import lookup_table, materialize
 
 
 def history_coverage(points: DataFrame, city_history: DataFrame, area_history: DataFrame) -> DataFrame:
@@ -87,6 +88,16 @@ def forecast_revisions(points: DataFrame, city_history: DataFrame) -> DataFrame:
     )
 
 
+def _errors() -> list[Column]:
+    return [
+        F.expr("count(*) AS pairs"),
+        F.expr("avg(rides) AS predicted_rides"),
+        F.expr("avg(actual_rides) AS actual_rides"),
+        F.expr("avg(abs(rides - actual_rides)) AS rides_mae"),
+        F.expr("avg(abs(d_hr_cab - actual_income)) AS d_hr_cab_mae"),
+    ]
+
+
 def city_backtest(
     points: DataFrame, city_hours: DataFrame, reports: DataFrame, cutoff: datetime = HOLDOUT_START
 ) -> DataFrame:
@@ -99,17 +110,60 @@ def city_backtest(
         .where("rides IS NOT NULL")
         .join(actual, "target_hour")
         .groupBy("lead_hours")
+        .agg(*_errors())
+    )
+
+
+def replay_area_forecasts(
+    points: DataFrame, area_hours: DataFrame, reports: DataFrame, cutoff: datetime = HOLDOUT_START
+) -> DataFrame:
+    """The area forecasts from `cutoff` on, made from the history before it, beside what then happened.
+
+    `actual_rides` and `actual_income` are null if the area had no ride in that hour. `usual_income` is what
+    a cab hour paid in all numbered areas together.
+    """
+    area_hours = materialize(area_hours, "area-hours")
+    is_past = F.col("startrnd") < wall_clock(cutoff)
+    history = materialize(bucket_means(with_weather(area_hours.where(is_past), reports), AREA), "history")
+
+    same_hour = Window.partitionBy("target_hour")
+    actual = (
+        with_area_ids(area_hours.where(~is_past))
+        .groupBy(F.col("startrnd").alias("target_hour"), "comm_pick")
+        .agg(*sums(["rides", "sum_fares", "taxis"]))
+        .select(
+            "target_hour",
+            "comm_pick",
+            F.col("rides").alias("actual_rides"),
+            F.try_divide("sum_fares", "taxis").alias("actual_income"),
+            F.try_divide(F.sum("sum_fares").over(same_hour), F.sum("taxis").over(same_hour)).alias("usual_income"),
+        )
+    )
+    forecasts = match_areas(materialize(points.where(F.col("time") >= wall_clock(cutoff)), "points"), history)
+    return forecasts.join(lookup_table(actual, "actual-hours"), ["target_hour", "comm_pick"], "left")
+
+
+def area_errors(replayed: DataFrame) -> DataFrame:
+    """Per area: the error of its replayed forecasts, over the hours in which it had a ride."""
+    return replayed.dropna(subset=["rides", "actual_rides"]).groupBy("comm_pick").agg(*_errors())
+
+
+def advice_payoff(replayed: DataFrame) -> DataFrame:
+    """Per place among the recommended areas: the income promised, the income earned there, and the usual one."""
+    return (
+        top_areas(replayed)
+        .groupBy("place")
         .agg(
-            F.expr("count(*) AS pairs"),
-            F.expr("avg(rides) AS predicted_rides"),
-            F.expr("avg(actual_rides) AS actual_rides"),
-            F.expr("avg(abs(rides - actual_rides)) AS rides_mae"),
-            F.expr("avg(abs(d_hr_cab - actual_income)) AS d_hr_cab_mae"),
+            F.count("*").alias("recommendations"),
+            F.count("actual_income").alias("pairs"),
+            F.expr("avg(d_hr_cab) FILTER (WHERE actual_income IS NOT NULL) AS predicted_income"),
+            F.avg("actual_income").alias("actual_income"),
+            F.expr("avg(usual_income) FILTER (WHERE actual_income IS NOT NULL) AS usual_income"),
         )
     )
 
 
-def area_backtest(facts: DataFrame, cutoff: datetime = HOLDOUT_START) -> DataFrame:
+def bucket_backtest(facts: DataFrame, cutoff: datetime = HOLDOUT_START) -> DataFrame:
     """Per area: the error in rides from `cutoff` on, of earlier means by bucket and by weekday and hour alone."""
 
     def past_mean(*keys: str):

@@ -43,7 +43,8 @@ def approx_value_ranges(spark: SparkSession, folder: str) -> DataFrame:
 
 def best_areas_per_hour(spark: SparkSession, folder: str) -> DataFrame:
     """The five areas where a cab earns most, at each time of each archived forecast."""
-    return advice.best_areas(area_forecast_archive(spark, folder))
+    best = advice.top_areas(area_forecast_archive(spark, folder))
+    return best.select("payload_id", "step", "place", "time", "comm_pick", "d_hr_cab", "rides", "avged_over")
 
 
 def best_shift_windows(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,6 +18,8 @@ DEFAULT_SETTINGS = {
     # The jobs share many stages, and streams repeat theirs. These two let compiled stages be reused.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
+    # A task that writes trips to a few years keeps a file open for each, instead of sorting its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
 }
 
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
@@ -85,7 +85,7 @@ class Update(Snapshot):
         rows: DataFrame,
         partition: Column,
         covering: Iterable[str] = (),
-        order_by: Iterable[str] = (),
+        order_by: Sequence[str] = (),
         compact: bool = False,
     ) -> None:
         """Replace the partitions that occur in `rows`. All others keep their files.
@@ -100,7 +100,9 @@ class Update(Snapshot):
         named = rows.withColumn(_PART, _partition_name(partition))
         if compact:
             named = named.hint("rebalance", _PART)
-        written = self._write(named.sortWithinPartitions(_PART, *order_by))
+        if order_by:
+            named = named.sortWithinPartitions(_PART, *order_by)
+        written = self._write(named)
         untouched = {name: folders[name] for name in folders.keys() - set(covering)}
         self._record(table, rows, untouched | written)
 
