@@ -5,22 +5,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from curbcast.model import MEASURES
 from curbcast.operators.markov import expected_rewards
+from curbcast.plans.forecast import LIKENESS, alike_points, match_areas
+from curbcast.sources.scratch import lookup_table
 
 # Incomes are compared at this many decimals, so that float noise never decides a ranking.
 _DECIMALS = 4
 
 
-def top_areas(area_forecast: DataFrame, places: int = 5) -> DataFrame:
-    """The areas with the highest income per cab at each time of each forecast, with their `place`.
+def best_areas(points: DataFrame, area_history: DataFrame, places: int = 5) -> DataFrame:
+    """Each point beside the areas with the highest predicted income per cab, and their `place`.
 
-    Ties go to the area with more history behind it, then to the lower id.
+    Ties go to the area with more history behind it, then to the lower id. Areas are ranked once for all
+    points that are alike, so the full forecast of the archive is never built.
     """
-    ranking = Window.partitionBy("payload_id", "step").orderBy(
+    ranking = Window.partitionBy(*LIKENESS).orderBy(
         F.round("d_hr_cab", _DECIMALS).desc(), F.desc("avged_over"), "comm_pick"
     )
-    ranked = area_forecast.where("d_hr_cab IS NOT NULL").withColumn("place", F.row_number().over(ranking))
-    return ranked.where(F.col("place") <= places)
+    best = (
+        match_areas(alike_points(points), area_history)
+        .where("d_hr_cab IS NOT NULL")
+        .select(*LIKENESS, F.row_number().over(ranking).alias("place"), "comm_pick", *MEASURES)
+        .where(F.col("place") <= places)
+    )
+    return points.join(lookup_table(best, "best-areas"), list(LIKENESS))
 
 
 def best_shift_windows(area_forecast: DataFrame, hours: int = 8) -> DataFrame:

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbcast.functions.labels import (
@@ -16,13 +17,12 @@ from curbcast.functions.labels import (
     short_time_label,
 )
 from curbcast.operators.quantiles import sorted_list_quantile
+from curbcast.plans.forecast import alike_points, match_areas
 
 # The quantiles at which each metric's colour scale ends. The scale for rides has a fixed lower end.
 COLOUR_QUANTILES = {"d_mile": (0.05, 0.95), "d_min": (0.05, 0.95), "d_ride": (0.05, 0.95), "rides": (None, 0.99)}
 RIDES_SCALE_START = 20
 
-_SKETCH_ACCURACY = 2000
-
 
 def city_series(city_forecast: DataFrame) -> DataFrame:
     """The city overview in time order. Rain is also given times ten, to share the temperature's axis."""
@@ -47,26 +47,16 @@ def time_options(points: DataFrame) -> DataFrame:
     )
 
 
-def _colour_ranges(summaries: DataFrame, quantile: Callable[[str, float], str], decimals: int | None) -> DataFrame:
-    """One row per metric, from a row with the columns `<metric>` and `n_<metric>` for each.
-
-    `quantile` gives the SQL for a share of a metric. With `decimals`, quantiles are cut to that many before
-    they become whole numbers.
-    """
-    rows = [
-        f"'{metric}', n_{metric}, {'NULL' if low is None else quantile(metric, low)}, {quantile(metric, high)}"
-        for metric, (low, high) in COLOUR_QUANTILES.items()
-    ]
-    keys = [column for column in summaries.columns if column.removeprefix("n_") not in COLOUR_QUANTILES]
-    low, high = (end if decimals is None else f"round({end}, {decimals})" for end in ("q_low", "q_high"))
-    stacked = f"stack({len(rows)}, {', '.join(rows)}) AS (metric, n, q_low, q_high)"
-    return summaries.selectExpr(*keys, stacked).selectExpr(
-        "*", f"if(metric = 'rides', {RIDES_SCALE_START}, floor({low})) AS c_min", f"ceil({high}) AS c_max"
-    )
+def _colour_quantile(end: int, quantile: Callable[[float], str]) -> str:
+    """The SQL for the lower (0) or upper (1) quantile of a row's `metric`, given the SQL for any share."""
+    shares = {metric: ends[end] for metric, ends in COLOUR_QUANTILES.items() if ends[end] is not None}
+    cases = [f"WHEN '{metric}' THEN {quantile(share)}" for metric, share in shares.items()]
+    return f"CASE metric {' '.join(cases)} END"
 
 
-def _counts() -> list[Column]:
-    return [F.count(metric).alias(f"n_{metric}") for metric in COLOUR_QUANTILES]
+def _with_scale(quantiles: DataFrame, low: str, high: str) -> DataFrame:
+    start = f"if(metric = 'rides', {RIDES_SCALE_START}, floor({low}))"
+    return quantiles.selectExpr("*", f"{start} AS c_min", f"ceil({high}) AS c_max")
 
 
 def value_ranges(area_forecast: DataFrame) -> DataFrame:
@@ -75,19 +65,34 @@ def value_ranges(area_forecast: DataFrame) -> DataFrame:
     A group is one forecast, a few thousand values whatever the size of the archive, so it is sorted as a
     list. Quantiles are cut to four decimals first, so that float noise can't move the scale.
     """
-    lists = [F.sort_array(F.collect_list(metric)).alias(metric) for metric in COLOUR_QUANTILES]
-    return _colour_ranges(area_forecast.groupBy("payload_id").agg(*lists, *_counts()), sorted_list_quantile, decimals=4)
-
+    low, high = (_colour_quantile(end, partial(sorted_list_quantile, "sorted")) for end in (0, 1))
+    quantiles = (
+        area_forecast.groupBy("payload_id")
+        .agg(*[F.sort_array(F.collect_list(metric)).alias(metric) for metric in COLOUR_QUANTILES])
+        .unpivot("payload_id", list(COLOUR_QUANTILES), "metric", "sorted")
+        .selectExpr("payload_id", "metric", "bigint(size(sorted)) AS n", f"{low} AS q_low", f"{high} AS q_high")
+    )
+    return _with_scale(quantiles, "round(q_low, 4)", "round(q_high, 4)")
 
-def archive_value_ranges(area_forecast: DataFrame) -> DataFrame:
-    """One colour range per metric for all forecasts together, from mergeable quantile sketches."""
-    shares = sorted({share for ends in COLOUR_QUANTILES.values() for share in ends if share is not None})
-    sketches = [F.percentile_approx(metric, shares, _SKETCH_ACCURACY).alias(metric) for metric in COLOUR_QUANTILES]
 
-    def estimate(metric: str, share: float) -> str:
-        return f"{metric}[{shares.index(share)}]"
+def archive_value_ranges(points: DataFrame, area_history: DataFrame) -> DataFrame:
+    """One colour range per metric for the area forecasts of all points together, by the nearest rank.
 
-    return _colour_ranges(area_forecast.agg(*sketches, *_counts()), estimate, decimals=None).where("n > 0")
+    Every predicted value is a value of the history. So it is enough to count how often each is taken, and
+    to sort at most one row per history row.
+    """
+    taken = (
+        match_areas(alike_points(points), area_history)
+        .groupBy(*COLOUR_QUANTILES)
+        .agg(F.sum("points").alias("times"))
+        .unpivot("times", list(COLOUR_QUANTILES), "metric", "value")
+        .where("value IS NOT NULL")
+    )
+    metric = Window.partitionBy("metric")
+    ranked = taken.withColumns({"rank": F.sum("times").over(metric.orderBy("value")), "n": F.sum("times").over(metric)})
+    low, high = (_colour_quantile(end, lambda share: f"min(if(rank >= {share} * n, value, NULL))") for end in (0, 1))
+    quantiles = ranked.groupBy("metric", "n").agg(F.expr(f"{low} AS q_low"), F.expr(f"{high} AS q_high"))
+    return _with_scale(quantiles, "q_low", "q_high")
 
 
 def map_frames(area_forecast: DataFrame) -> DataFrame:

@@ -13,8 +13,9 @@ from curbcast.functions.clock import wall_clock
 from curbcast.model import AREA, BUCKET, CITY, HOLDOUT_START
 from curbcast.operators.combine import repeat_rows
 from curbcast.operators.sequences import summarize_sequences
-from curbcast.plans.advice import top_areas
+from curbcast.plans.advice import best_areas
 from curbcast.plans.forecast import (
+    alike_points,
     area_coverage,
     candidates,
     distinct_limits,
@@ -55,11 +56,7 @@ def consistent_bin_forecast(points: DataFrame, city_history: DataFrame) -> DataF
 
 
 def match_quality(points: DataFrame, area_history: DataFrame) -> DataFrame:
-    """Per area: how many points differ from their bucket in which way, and how many rest on a single hour.
-
-    Points with equal limits and bins take the same buckets, so they are counted before they are matched.
-    """
-    alike = materialize(points.groupBy(*LIMITS, *BUCKET, "crit").agg(F.count("*").alias("points")), "points")
+    """Per area: how many points differ from their bucket in which way, and how many rest on a single hour."""
     kind = """CASE WHEN matched_crit IS NULL THEN 'none'
                    WHEN (prnd = 0) != (matched_prnd = 0) THEN 'wetness'
                    WHEN hour != matched_hour THEN 'hour'
@@ -67,7 +64,7 @@ def match_quality(points: DataFrame, area_history: DataFrame) -> DataFrame:
                    WHEN trnd != matched_trnd THEN 'temperature'
                    WHEN prnd != matched_prnd THEN 'rain' ELSE 'exact' END AS kind"""
     return (
-        match_areas(alike, area_history)
+        match_areas(alike_points(points), area_history)
         .groupBy("comm_pick", F.expr(kind))
         .agg(F.sum("points").alias("points"), F.expr("sum(if(avged_over = 1, points, 0)) AS thin_points"))
         .withColumn("share", F.col("points") / F.sum("points").over(Window.partitionBy("comm_pick")))
@@ -114,17 +111,16 @@ def city_backtest(
     )
 
 
-def replay_area_forecasts(
-    points: DataFrame, area_hours: DataFrame, reports: DataFrame, cutoff: datetime = HOLDOUT_START
-) -> DataFrame:
-    """The area forecasts from `cutoff` on, made from the history before it, beside what then happened.
+def _split_at(
+    points: DataFrame, area_hours: DataFrame, reports: DataFrame, cutoff: datetime
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The points from `cutoff` on, the area history before it, and what happened in each area hour since.
 
-    `actual_rides` and `actual_income` are null if the area had no ride in that hour. `usual_income` is what
-    a cab hour paid in all numbered areas together.
+    `usual_income` is what a cab hour paid in all numbered areas together.
     """
     area_hours = materialize(area_hours, "area-hours")
     is_past = F.col("startrnd") < wall_clock(cutoff)
-    history = materialize(bucket_means(with_weather(area_hours.where(is_past), reports), AREA), "history")
+    history = bucket_means(with_weather(area_hours.where(is_past), reports), AREA)
 
     same_hour = Window.partitionBy("target_hour")
     actual = (
@@ -139,19 +135,30 @@ def replay_area_forecasts(
             F.try_divide(F.sum("sum_fares").over(same_hour), F.sum("taxis").over(same_hour)).alias("usual_income"),
         )
     )
-    forecasts = match_areas(materialize(points.where(F.col("time") >= wall_clock(cutoff)), "points"), history)
-    return forecasts.join(lookup_table(actual, "actual-hours"), ["target_hour", "comm_pick"], "left")
+    later = points.where(F.col("time") >= wall_clock(cutoff))
+    return materialize(later, "points"), materialize(history, "history"), lookup_table(actual, "actual-hours")
+
 
+def area_backtest(
+    points: DataFrame, area_hours: DataFrame, reports: DataFrame, cutoff: datetime = HOLDOUT_START
+) -> DataFrame:
+    """Per area: the error of its forecasts from `cutoff` on, over the hours in which it had a ride."""
+    points, history, actual = _split_at(points, area_hours, reports, cutoff)
+    forecasts = match_areas(points, history).where("rides IS NOT NULL")
+    return forecasts.join(actual, ["target_hour", "comm_pick"]).groupBy("comm_pick").agg(*_errors())
 
-def area_errors(replayed: DataFrame) -> DataFrame:
-    """Per area: the error of its replayed forecasts, over the hours in which it had a ride."""
-    return replayed.dropna(subset=["rides", "actual_rides"]).groupBy("comm_pick").agg(*_errors())
 
+def advice_backtest(
+    points: DataFrame, area_hours: DataFrame, reports: DataFrame, cutoff: datetime = HOLDOUT_START
+) -> DataFrame:
+    """Per place among the recommended areas: the income promised, the income earned there, and the usual one.
 
-def advice_payoff(replayed: DataFrame) -> DataFrame:
-    """Per place among the recommended areas: the income promised, the income earned there, and the usual one."""
+    The incomes are means over the `pairs`: the recommendations whose area had an income in that hour.
+    """
+    points, history, actual = _split_at(points, area_hours, reports, cutoff)
     return (
-        top_areas(replayed)
+        best_areas(points, history)
+        .join(actual, ["target_hour", "comm_pick"], "left")
         .groupBy("place")
         .agg(
             F.count("*").alias("recommendations"),

@@ -19,9 +19,10 @@ from curbcast.model import AREA, BUCKET, MEASURES, Grain
 from curbcast.operators.combine import spread
 from curbcast.operators.nearest import KeyGrid, nearest_per_group
 from curbcast.plans.points import LIMITS
-from curbcast.sources.scratch import broadcast_if_small
+from curbcast.sources.scratch import broadcast_if_small, materialize
 
 POINT_COLUMNS = ("payload_id", "step", "time", "tdry", "precip", "crit")
+LIKENESS = ("crit", *LIMITS, *BUCKET)
 
 # One cell per hour of the day, wet hours below zero and dry hours above.
 KEY_GRID = KeyGrid(width=KEY_PER_HOUR, first=-24, last=23)
@@ -44,6 +45,15 @@ def distinct_limits(points: DataFrame) -> DataFrame:
     return points.select(*LIMITS).distinct()
 
 
+def alike_points(points: DataFrame) -> DataFrame:
+    """One stored row for each set of points with equal `LIKENESS`, with the number of its `points`.
+
+    Such points take the same buckets, and the sets are bounded by the bins. Matching these in place of the
+    points keeps work that is multiplied by the areas from growing with the archive.
+    """
+    return materialize(points.groupBy(*LIKENESS).agg(F.count("*").alias("points")), "alike-points")
+
+
 def candidates(limits: DataFrame, history: DataFrame) -> DataFrame:
     """The rows of `history` that lie within each of the limits, beside those limits."""
     days = limits.selectExpr("*", "explode(sequence(day_min, day_max)) AS day")

@@ -37,13 +37,14 @@ def metric_value_ranges(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_value_ranges(spark: SparkSession, folder: str) -> DataFrame:
-    """One estimated colour range per metric for the whole archive, so that its maps compare."""
-    return dashboard.archive_value_ranges(area_forecast_archive(spark, folder))
+    """One colour range per metric for the whole archive, so that its maps compare."""
+    work = Workspace(spark, folder)
+    return dashboard.archive_value_ranges(work.points(), work.history(AREA))
 
 
 def best_areas_per_hour(spark: SparkSession, folder: str) -> DataFrame:
     """The five areas where a cab earns most, at each time of each archived forecast."""
-    best = advice.top_areas(area_forecast_archive(spark, folder))
+    best = advice.best_areas(*Workspace(spark, folder).points_and_history(AREA))
     return best.select("payload_id", "step", "place", "time", "comm_pick", "d_hr_cab", "rides", "avged_over")
 
 

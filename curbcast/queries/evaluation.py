@@ -42,13 +42,13 @@ def city_forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
 def area_forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """Each area's forecast error, replaying the archive against earlier history."""
     work = Workspace(spark, folder)
-    return evaluation.area_errors(evaluation.replay_area_forecasts(work.points(), work.hours(AREA), work.reports()))
+    return evaluation.area_backtest(work.points(), work.hours(AREA), work.reports())
 
 
 def best_areas_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the five recommended areas then really paid more than areas did on the whole."""
     work = Workspace(spark, folder)
-    return evaluation.advice_payoff(evaluation.replay_area_forecasts(work.points(), work.hours(AREA), work.reports()))
+    return evaluation.advice_backtest(work.points(), work.hours(AREA), work.reports())
 
 
 def area_history_backtest(spark: SparkSession, folder: str) -> DataFrame:
