@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Nearly all numbers have this form, which is quick to match and too short to overflow.
 _SHORT_DECIMAL = r"\A-?\d{1,30}+\.?+\d{0,8}+\z"
 _DECIMAL = r"\A *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *\z"
 _ISO_TIME = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\z"

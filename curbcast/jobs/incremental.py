@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from curbcast.functions.clock import month_start
 from curbcast.jobs.ingest import WEATHER_FIELDS
 from curbcast.jobs.reloads import WEATHER
-from curbcast.model import AREA, DEFAULT_RULES, Rules
+from curbcast.model import AREA, AREA_HOURS, DEFAULT_RULES, Rules
 from curbcast.plans.history import bucket_means, history_changes
 from curbcast.plans.hourly import cab_hours, merge_cab_hours, metrics_from_cab_hours, with_weather
 from curbcast.plans.trips import clean_rides
@@ -25,7 +25,6 @@ from curbcast.sources.scratch import lookup_table
 from curbcast.sources.table_set import Snapshot, TableSet, Update, partition_names
 
 CAB_HOURS = "cab_hours"
-AREA_HOURS = "area_hours"
 LAST_CHANGES = "areahistory_changes"
 
 

@@ -42,6 +42,9 @@ AREA = Grain("area", ("comm_pick",), "areahistory", "area_forecast")
 CITY = Grain("city", (), "cityhistory", "city_forecast")
 GRAINS = (AREA, CITY)
 
+# The table of hourly area metrics, for jobs that keep them.
+AREA_HOURS = "area_hours"
+
 # A bucket of similar hours: temperature bin, rain class, weekday and hour of day.
 BUCKET = ("trnd", "prnd", "day", "hour")
 

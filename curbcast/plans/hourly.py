@@ -64,8 +64,8 @@ def hourly_metrics(rides: DataFrame, grain: Grain) -> DataFrame:
 def hourly_metrics_by_grain(rides: DataFrame, grains: Sequence[Grain]) -> dict[Grain, DataFrame]:
     """`hourly_metrics` for several grains, sharing one scan and one shuffle of the rides.
 
-    The city's figures come from the cab hours and not from the areas' figures, because a cab that works
-    in several areas is still one cab.
+    Coarser figures come from the finest grain's cab hours and not from its metrics, because a cab that works
+    in several areas is still one cab in the city.
     """
     finest = max(grains, key=lambda grain: len(grain.keys))
     shared = cab_hours(rides, finest.keys)

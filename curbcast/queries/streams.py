@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from curbcast.jobs.forecast import read_forecasts
-from curbcast.model import AREA, CITY, GRAINS
+from curbcast.model import AREA, AREA_HOURS, CITY, GRAINS
 from curbcast.queries.workspace import Workspace, by_grain
 from curbcast.sources.scratch import scratch_folder
 from curbcast.streaming import forecasts, trips
@@ -31,7 +31,7 @@ def stream_hourly_area_metrics(spark: SparkSession, folder: str) -> DataFrame:
     work = Workspace(spark, folder)
     store = work.new_store("area-hours")
     trips.maintain_area_hours(work.stream("trips"), store).awaitTermination()
-    return store.read(trips.AREA_HOURS)
+    return store.read(AREA_HOURS)
 
 
 def stream_area_history(spark: SparkSession, folder: str) -> DataFrame:

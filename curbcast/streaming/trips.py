@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from curbcast.functions.aggregates import sums
 from curbcast.functions.clock import from_epoch_seconds, iso_weekday, month_start
-from curbcast.model import AREA, DEFAULT_RULES, Rules
+from curbcast.model import AREA, AREA_HOURS, DEFAULT_RULES, Rules
 from curbcast.operators.combine import join_null_safe
 from curbcast.plans.fleet import SHIFT_BREAK, describe_shifts, merge_into_shifts, ride_intervals, shift_intervals
 from curbcast.plans.history import AREA_BUCKET, bucket_means
@@ -19,7 +19,6 @@ from curbcast.sources.table_set import TableSet, Update, partition_names
 from curbcast.streaming.distinct import first_copies
 from curbcast.streaming.sinks import append_rows, merge_batches, upsert
 
-AREA_HOURS = "area_hours"
 SHIFTS = "shifts"
 
 _AREA_HOUR = ("startrnd", *AREA.keys)

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from curbcast.jobs.forecast import read_forecasts
 from curbcast.jobs.history import build_history
-from curbcast.model import AREA, CITY, GRAINS
+from curbcast.model import AREA, AREA_HOURS, CITY, GRAINS
 from curbcast.queries.workspace import Workspace, by_grain
 from curbcast.sources.csv_files import CsvFolder
 from curbcast.streaming import forecasts, trips
@@ -67,7 +67,7 @@ def feed(landing, store):
 def test_area_hours(feed, landing, store, awkward_folder):
     feed(lambda: trips.maintain_area_hours(landing.stream("trips"), store), "trips")
     assert store.snapshot().version == BATCHES
-    assert_same_rows(store.read(trips.AREA_HOURS), run_sql("stream_hourly_area_metrics", awkward_folder))
+    assert_same_rows(store.read(AREA_HOURS), run_sql("stream_hourly_area_metrics", awkward_folder))
 
 
 def test_area_history(feed, landing, store, work, awkward_folder):
@@ -102,9 +102,9 @@ def test_a_batch_that_failed_half_way_counts_once(landing, store):
     land(Path(landing.folder), "trips", [trip(), trip(taxi="B")])
     with stopped_before_commit():
         drain()
-    assert tuples(store.read(trips.AREA_HOURS), "taxis", "rides") == [(1, 1)]
+    assert tuples(store.read(AREA_HOURS), "taxis", "rides") == [(1, 1)]
     drain()
-    assert tuples(store.read(trips.AREA_HOURS), "taxis", "rides") == [(2, 3)]
+    assert tuples(store.read(AREA_HOURS), "taxis", "rides") == [(2, 3)]
 
 
 def test_tables_refuse_a_stream_that_lost_its_checkpoint(landing, store):
