@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -69,3 +71,13 @@ class Folder:
         self._fs.mkdirs(folder)
         self._fs.deleteOnExit(folder)
         return folder.toString()
+
+    @contextmanager
+    def temporary(self, label: str) -> Iterator[str]:
+        """Create a subfolder with a unique name, and remove it when the block ends."""
+        created = self.create_temporary(label)
+        try:
+            yield created
+        finally:
+            self._fs.delete(self._new_path(created), True)
+            self._fs.cancelDeleteOnExit(self._new_path(created))

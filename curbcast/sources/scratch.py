@@ -6,46 +6,77 @@ Intermediate results are written there as Parquet, so they outlive any executor.
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
 from curbcast.session import runs_in_one_process
 from curbcast.sources.folders import Folder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-# Rows times columns. This many keys and numbers make a hash table of one or two hundred megabytes.
-MAX_BROADCAST_VALUES = 8_000_000
+# Uncompressed values of this size make a hash table of one or two hundred megabytes.
+MAX_BROADCAST_BYTES = 64_000_000
+_CELL_BYTES = 8
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty folder that all executors can reach. It lasts as long as the application."""
+def _scratch_root(spark: SparkSession) -> Folder:
     root = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if not root:
         if not runs_in_one_process(spark):
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors can reach")
         root = tempfile.gettempdir()
-    return Folder(spark, root).create_temporary(f"curbcast-{label}")
+    return Folder(spark, root)
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new, empty folder that all executors can reach. It lasts as long as the application."""
+    return _scratch_root(spark).create_temporary(f"curbcast-{label}")
+
+
+def _store(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute `rows` once for several uses. This cuts their lineage and tells the planner their size."""
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, label)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, f"{scratch_folder(rows.sparkSession, label)}/rows")
+
+
+@contextmanager
+def short_lived_tables(spark: SparkSession, label: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A `materialize` for the steps of a loop or a stream batch, whose tables are freed when the block ends."""
+    numbers = count()
+    with _scratch_root(spark).temporary(f"curbcast-{label}") as folder:
+        yield lambda rows: _store(rows, f"{folder}/{next(numbers)}")
+
+
+def _extra_bytes(stored: DataFrame, field: StructField) -> Column | None:
+    """What a value takes beyond its cell, or None for types of fixed width. Nested values count as their text."""
+    if isinstance(field.dataType, (StringType, BinaryType)):
+        return F.octet_length(stored[field.name])
+    if isinstance(field.dataType, (ArrayType, MapType, StructType)):
+        return F.octet_length(stored[field.name].cast("string")) * 3
+    return None
 
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Count a stored table of keys and numbers, and mark it for the join that its size allows.
+    """Measure a stored table, and mark it for the join that its size allows.
 
     A small one is broadcast, so the other side is never shuffled. A large one is merged, however well its
     files compress, and adaptive execution splits the hot keys.
     """
-    if stored.isLocal() or stored.count() * len(stored.columns) <= MAX_BROADCAST_VALUES:
+    if stored.isLocal():
         return F.broadcast(stored)
-    return stored.hint("merge")
+    extras = [F.sum(size) for field in stored.schema if (size := _extra_bytes(stored, field)) is not None]
+    rows, *sizes = stored.agg(F.count("*"), *extras).first()
+    total = rows * len(stored.columns) * _CELL_BYTES + sum(size or 0 for size in sizes)
+    return F.broadcast(stored) if total <= MAX_BROADCAST_BYTES else stored.hint("merge")
 
 
 def lookup_table(rows: DataFrame, label: str) -> DataFrame:

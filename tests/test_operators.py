@@ -39,7 +39,7 @@ def chance() -> random.Random:
 def either_join(request, monkeypatch) -> None:
     """Runs a test once as it is, and once with every lookup table too large to broadcast."""
     if request.param == "shuffle":
-        monkeypatch.setattr(scratch, "MAX_BROADCAST_VALUES", 0)
+        monkeypatch.setattr(scratch, "MAX_BROADCAST_BYTES", 0)
 
 
 def nearest_tag(key: float | None, offers: list[tuple]) -> int | None:

@@ -66,7 +66,7 @@ def test_a_forecast_range_reaches_the_stored_history(work):
 
 def test_rides_meet_their_nearest_report_without_a_shuffle_while_the_keys_are_few(spark, work, monkeypatch):
     assert "Exchange hashpartitioning" not in plan(QUERIES["trip_nearest_weather"](spark, work.folder))
-    monkeypatch.setattr(scratch, "MAX_BROADCAST_VALUES", 10)
+    monkeypatch.setattr(scratch, "MAX_BROADCAST_BYTES", 10)
     assert "Broadcast" not in plan(QUERIES["trip_nearest_weather"](spark, work.folder))
 
 
