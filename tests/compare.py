@@ -13,13 +13,18 @@ from pyspark.sql import DataFrame
 from curbcast.queries import sql
 
 
-def run_sql(name: str, folder: Path | str) -> pa.Table:
-    """The result of a named SQL statement over the tables of a folder."""
+def run_statement(statement: str, folder: Path | str) -> pa.Table:
+    """The result of a SQL statement over the tables of a folder."""
     with duckdb.connect(config={"memory_limit": "8GB"}) as connection:
         for path in Path(folder).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
-        return pa.table(connection.sql(sql.statement(name)))
+        return pa.table(connection.sql(statement))
+
+
+def run_sql(name: str, folder: Path | str) -> pa.Table:
+    """`run_statement` for the statement of a named result."""
+    return run_statement(sql.statement(name), folder)
 
 
 def _arrow(table: DataFrame | pa.Table) -> pa.Table:
