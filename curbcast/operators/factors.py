@@ -1,4 +1,4 @@
-"""A multiplicative model for quantities that can't be negative: a mean times one factor per term."""
+"""A multiplicative model for quantities that are positive on the whole: a mean times one factor per term."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from curbcast.functions.aggregates import weighted_mean
 from curbcast.sources.scratch import materialize
 
 # A term counts only if its keys differ by this many standard deviations more than noise would make them.
@@ -31,12 +32,12 @@ class FactorModel:
         return rows
 
 
-def _key_sums(target: str) -> list[Column]:
+def _key_sums(target: str, weight: str) -> list[Column]:
     """A key's observed and fitted totals, and the sums of squares that tell how noisy its rows are."""
     observed, fitted = target, f"if({target} IS NULL, NULL, fitted_{target})"
     totals = {"o": observed, "f": fitted}
     products = {"oo": f"pow({observed}, 2)", "of": f"{observed} * {fitted}", "ff": f"pow({fitted}, 2)"}
-    return [F.expr(f"sum({term}) AS {name}_{target}") for name, term in (totals | products).items()]
+    return [F.expr(f"sum({term} * {weight}) AS {name}_{target}") for name, term in (totals | products).items()]
 
 
 def _cushion(target: str) -> str:
@@ -49,18 +50,20 @@ def _cushion(target: str) -> str:
     return f"if({excess} > {by_chance}, greatest({within}, 0) * sum({f}) / {excess}, NULL)"
 
 
-def fit_factors(rows: DataFrame, targets: Sequence[str], terms: Sequence[Sequence[str]]) -> FactorModel:
+def fit_factors(
+    rows: DataFrame, targets: Sequence[str], terms: Sequence[Sequence[str]], weight: str = "1"
+) -> FactorModel:
     """Fit the terms one after another, each to what the earlier ones leave unexplained.
 
     A factor is a key's observed total over its fitted total, with a cushion added to both that keeps thinly
     observed keys near 1. The cushion is estimated from the data, as in Bühlmann-Straub credibility, and a
     term that explains nothing is left out. Each term costs one partial aggregation of `rows`, which should
-    be stored.
+    be stored. `weight` is the SQL for the share of one observation that a row stands for.
     """
-    overall = rows.agg(*[F.avg(name).alias(name) for name in targets]).first()
+    overall = rows.agg(*[weighted_mean(name, weight).alias(name) for name in targets]).first()
     model = FactorModel(overall.asDict())
     for keys in terms:
-        aggregates = [column for name in targets for column in _key_sums(name)]
+        aggregates = [column for name in targets for column in _key_sums(name, weight)]
         sums = materialize(model.predict(rows).groupBy(*keys).agg(*aggregates), "factors")
         cushions = dict(zip(targets, sums.selectExpr(*map(_cushion, targets)).first()))
         factors = [

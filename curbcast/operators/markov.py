@@ -2,23 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbcast.operators.combine import spread
-from curbcast.sources.scratch import broadcast_if_small, lookup_table, materialize
-
-# The vector of shares is collected in every pass; the links only if they are few.
-MAX_STATES = 1_000_000
-MAX_COLLECTED_LINKS = 1_000_000
+from curbcast.sources.scratch import broadcast_if_small, lookup_table, materialize, short_lived_tables
 
 _TOLERANCE = 1e-12
-
-Step = Callable[[np.ndarray], np.ndarray]
+_PASSES_PER_JOB = 8
 
 
 def transition_chances(links: DataFrame) -> DataFrame:
@@ -27,52 +18,39 @@ def transition_chances(links: DataFrame) -> DataFrame:
     return links.join(leaving, "source").selectExpr("source", "target", "count / leaving AS chance")
 
 
-def _share_table(like: DataFrame, states: np.ndarray, shares: np.ndarray) -> DataFrame:
-    return like.sparkSession.createDataFrame(pa.table({"state": states, "share": shares}))
-
-
-def _collected_step(chances: DataFrame, states: np.ndarray) -> Step:
-    table = chances.toArrow()
-    source, target = (np.searchsorted(states, table[end].to_numpy()) for end in ("source", "target"))
-    chance = table["chance"].to_numpy()
-    return lambda shares: np.bincount(target, weights=shares[source] * chance, minlength=len(states))
-
+def steady_state(links: DataFrame, damping: float) -> DataFrame:
+    """The long-run `share` of each `state`, by power iteration to a tolerance. `links` should be stored.
 
-def _distributed_step(chances: DataFrame, states: np.ndarray) -> Step:
-    chances = materialize(chances.withColumnRenamed("source", "state"), "chances")
-
-    def step(shares: np.ndarray) -> np.ndarray:
-        joined = chances.join(F.broadcast(_share_table(chances, states, shares)), "state")
-        arrivals = joined.groupBy("target").agg(F.expr("sum(share * chance) AS share")).toArrow()
-        target = np.searchsorted(states, arrivals["target"].to_numpy())
-        return np.bincount(target, weights=arrivals["share"].to_numpy(), minlength=len(states))
-
-    return step
-
-
-def steady_state(links: DataFrame, damping: float, max_collected_links: int = MAX_COLLECTED_LINKS) -> DataFrame:
-    """The long-run `share` of each integer `state`, by power iteration. `links` should be stored.
-
-    With probability `damping` a walker follows a link; otherwise, and from a state without links, it goes
-    to any state. A small transition matrix is collected once. A larger one stays distributed, and each
-    pass is a join with the current shares.
+    With probability `damping`, which is below 1, a walker follows a link; otherwise, and from a state without
+    links, it goes to any state. Each pass is one join and one aggregation. Every few passes the shares are
+    stored, which cuts their lineage, and scaled to add up to 1.
     """
-    ends = links.selectExpr("posexplode(array(source, target)) AS (end, state)")
-    degrees = ends.groupBy("state").agg(F.sum("end").alias("links")).limit(MAX_STATES + 1).toArrow()
-    if len(degrees) > MAX_STATES:
-        raise ValueError(f"the chain has more than {MAX_STATES} states")
-    states = np.sort(degrees["state"].to_numpy())
-    if len(states) == 0:
-        return ends.select("state", F.lit(0.0).alias("share"))
-
-    small = degrees["links"].to_numpy().sum() <= max_collected_links
-    follow_links = (_collected_step if small else _distributed_step)(transition_chances(links), states)
-    shares, change = np.full(len(states), 1 / len(states)), 1.0
-    while change > _TOLERANCE:
-        followed = damping * follow_links(shares)
-        updated = followed + (1 - followed.sum()) / len(states)
-        shares, change = updated, np.abs(updated - shares).sum()
-    return _share_table(links, states, shares)
+    ends = links.selectExpr("stack(2, source, true, target, false) AS (state, has_links)")
+    states = ends.groupBy("state").agg(F.bool_or("has_links").alias("has_links"))
+    # A link of no chance from each state to itself carries what is known about it through a pass.
+    loops = states.selectExpr("state AS source", "state AS target", "0D AS chance", "has_links")
+    chances = transition_chances(links).unionByName(loops, allowMissingColumns=True)
+    summary = ("count(*)", "sum(share)", "sum(if(has_links, share, 0))", "sum(abs(share - before))")
+    with short_lived_tables(links.sparkSession, "steady-state") as store:
+        chances = broadcast_if_small(store(chances))
+        shares = store(states.selectExpr("*", "1D AS share", "0D AS before"))
+        while True:
+            n_states, total, linked, change = shares.selectExpr(*summary).first()
+            shares = shares.select("state", (F.col("share") / total).alias("share"))
+            if not n_states or change <= _TOLERANCE:
+                return materialize(shares, "shares")
+            jumps = (1 - damping * linked / total) / n_states
+            for _ in range(_PASSES_PER_JOB):
+                shares = (
+                    chances.join(shares.selectExpr("state AS source", "share"), "source")
+                    .groupBy(F.col("target").alias("state"))
+                    .agg(
+                        (damping * F.expr("sum(share * chance)") + jumps).alias("share"),
+                        F.expr("max(if(source = target, share, NULL)) AS before"),
+                        F.bool_or("has_links").alias("has_links"),
+                    )
+                )
+            shares = store(shares)
 
 
 def expected_rewards(rewards: DataFrame, links: DataFrame, horizon: int) -> DataFrame:

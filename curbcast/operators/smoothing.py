@@ -76,7 +76,7 @@ def smooth_over_graph(nodes: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 class Axis(NamedTuple):
-    """A coordinate of the cells. With a `period`, distances along it wrap around."""
+    """A coordinate of the cells. With a `period`, distances along it wrap around. Null is one step from anything."""
 
     column: str
     period: float | None = None
@@ -95,7 +95,7 @@ def _kernel_means(cells: pd.DataFrame, asked: np.ndarray, axes: Sequence[Axis],
     # Each pass sums away the grid's leading axis for every asked row, and appends an axis of weights.
     sums = grid.reshape(1, -1)
     for axis, level, position, offered in zip(axes, levels, positions, weights):
-        distance = np.abs(level[position[asked], None] - level)
+        distance = np.nan_to_num(np.abs(level[position[asked], None] - level), nan=1)
         if axis.period:
             distance = np.minimum(distance, axis.period - distance)
         exponent = distance[:, None, :] * np.reshape(offered, (-1, 1))

@@ -1,84 +1,46 @@
 """Fill the holes of the area history from what areas and buckets have in common.
 
-The history is a sparse matrix of areas by buckets for each measure. A factor model explains its broad
-shape: how busy or well paid an area is, and what the time and weather do everywhere. Alternating least
-squares then finds patterns in what is left, such as a group of areas that comes alive in the rain.
+The history is a sparse matrix of areas by buckets for each measure. A factor model explains it: how busy or well
+paid an area is, what the time and weather do everywhere, and how the area's own hours, weekdays and rainy
+spells depart from that. Factors that differ by no more than noise are left out, measure by measure.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from curbcast.functions.aggregates import weighted_mean
-from curbcast.functions.clock import HOURS_PER_WEEK, each_hour, each_weekday
+from curbcast.functions.clock import each_hour, each_weekday
 from curbcast.model import BUCKET, HOURLY_SOURCE
 from curbcast.operators.combine import spread
 from curbcast.operators.factors import fit_factors
-from curbcast.operators.low_rank import factorise
 from curbcast.plans.forecast import with_area_ids
 from curbcast.plans.history import AREA_BUCKET
 from curbcast.sources.scratch import materialize
 
 _MEASURES = list(HOURLY_SOURCE)
-_TERMS = (["comm_pick"], ["day", "hour"], ["trnd", "prnd"], ["comm_pick", "hour"])
-_PATTERNS = 3
-
-
-def _known_cells(area_history: DataFrame) -> DataFrame:
-    """One row per area id and bucket. Refunds can make a mean negative; it is learned from as 0.
-
-    Each `bucket` gets a small integer of its own, by ranking within its hour of the week.
-    """
-    means = [weighted_mean(f"if({name} < 0, 0, {name})", "avged_over").alias(name) for name in _MEASURES]
-    rank = F.dense_rank().over(Window.partitionBy("day", "hour").orderBy("trnd", "prnd"))
-    cells = (
-        with_area_ids(area_history)
-        .where("trnd IS NOT NULL")
-        .repartition("day", "hour")
-        .groupBy(*AREA_BUCKET)
-        .agg(*means)
-        .withColumn("bucket", rank * HOURS_PER_WEEK + F.expr("(day - 1) * 24 + hour"))
-    )
-    return materialize(cells, "cells")
-
-
-def _learn_patterns(fitted: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Factorise the log ratios of known to fitted values.
-
-    Returns each area's vector `traits`, and each bucket's vectors `pattern_<measure>`.
-    """
-    measures = len(_MEASURES)
-    ratios = ", ".join(f"log1p({name}) - log1p(fitted_{name})" for name in _MEASURES)
-    entries = fitted.selectExpr("comm_pick", "bucket", f"posexplode(array({ratios})) AS (measure, rating)")
-    ratings = entries.dropna().selectExpr("comm_pick AS user", f"bucket * {measures} + measure AS item", "rating")
-    model = factorise(materialize(ratings, "ratings"), _PATTERNS)
-    vectors = [
-        F.expr(f"max(if(id % {measures} = {position}, features, NULL)) AS pattern_{name}")
-        for position, name in enumerate(_MEASURES)
-    ]
-    patterns = model.itemFactors.groupBy(F.expr(f"int(id div {measures}) AS bucket")).agg(*vectors)
-    return model.userFactors.toDF("comm_pick", "traits"), patterns
+_TERMS = (
+    ["comm_pick"],
+    ["day", "hour"],
+    ["trnd", "prnd"],
+    ["comm_pick", "hour"],
+    ["comm_pick", "day"],
+    ["comm_pick", "prnd"],
+)
 
 
 def complete_history(area_history: DataFrame) -> DataFrame:
-    """Predicted measures for every area id in every bucket that some other area has, but it lacks.
+    """Predicted measures for every area id in every bucket of known temperature that another area has, but it lacks.
 
     Like the history's own, they describe an hour in which the area has a ride.
     """
-    cells = _known_cells(area_history)
-    if cells.isEmpty():
-        return cells.drop("bucket")
+    means = [weighted_mean(name, "avged_over").alias(name) for name in _MEASURES]
+    cells = materialize(with_area_ids(area_history).groupBy(*AREA_BUCKET).agg(*means), "cells")
     # Holes are rare buckets, so the rare known ones weigh as much here as the common ones.
-    shape = fit_factors(cells, _MEASURES, _TERMS)
-    traits, patterns = _learn_patterns(shape.predict(cells))
+    model = fit_factors(cells, _MEASURES, _TERMS)
 
-    buckets = cells.select("bucket", *BUCKET).distinct().join(patterns, "bucket")
-    weeks = traits.withColumn("day", each_weekday()).withColumn("hour", each_hour())
-    holes = spread(buckets, "day", "hour").join(weeks, ["day", "hour"]).join(cells, ["bucket", "comm_pick"], "anti")
-    predictions = []
-    for name in _MEASURES:
-        pattern = " + ".join(f"traits[{k}] * pattern_{name}[{k}]" for k in range(_PATTERNS))
-        value = f"greatest((1 + fitted_{name}) * exp(coalesce({pattern}, 0)) - 1, {int(name == 'rides')})"
-        predictions.append(f"if(fitted_{name} IS NULL, NULL, {value}) AS {name}")
-    return shape.predict(holes).selectExpr(*AREA_BUCKET, *predictions)
+    buckets = cells.where("trnd IS NOT NULL").select(*BUCKET).distinct()
+    weeks = cells.select("comm_pick").distinct().withColumn("day", each_weekday()).withColumn("hour", each_hour())
+    holes = spread(buckets, "day", "hour").join(weeks, ["day", "hour"]).join(cells, list(AREA_BUCKET), "anti")
+    predicted = {name: f"fitted_{name}" for name in _MEASURES} | {"rides": "greatest(fitted_rides, 1)"}
+    return model.predict(holes).selectExpr(*AREA_BUCKET, *[f"{value} AS {name}" for name, value in predicted.items()])

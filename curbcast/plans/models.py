@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbcast.functions.aggregates import weighted_mean
@@ -37,7 +37,7 @@ def demand_predictions(area_hours: DataFrame, reports: DataFrame, cutoff: dateti
 
     Only hours with a ride are on record, so the model predicts the rides beyond the first: a product of
     factors for the area, the hour of the week, the weather, and the area's own course of the day. It
-    learns from each area hour once, since a repeated report is no new evidence.
+    learns from each area hour once, since a repeated report is no new evidence: the hour's reports share it.
     """
     facts = with_weather(area_hours, reports, [*BUCKET, "tdry", "precip"]).dropna(subset=["comm_pick", "tdry"])
     shown = ["startrnd", "comm_pick", "tdry", "precip", "rides"]
@@ -45,10 +45,8 @@ def demand_predictions(area_hours: DataFrame, reports: DataFrame, cutoff: dateti
     is_past = F.col("startrnd") < wall_clock(cutoff)
 
     past = facts.where(is_past)
-    past_hours = past.groupBy("startrnd", "comm_pick", "day", "hour", "further").agg(
-        F.max("trnd").alias("trnd"), F.max("prnd").alias("prnd")
-    )
-    model = fit_factors(materialize(past_hours, "past-hours"), ["further"], _DEMAND_TERMS)
+    share = F.col("reports") / F.sum("reports").over(Window.partitionBy("startrnd", "comm_pick"))
+    model = fit_factors(materialize(past.withColumn("share", share), "past-hours"), ["further"], _DEMAND_TERMS, "share")
 
     mean_rides = weighted_mean("rides", "reports").alias("mean")
     area_means = past.groupBy("comm_pick").agg(mean_rides)

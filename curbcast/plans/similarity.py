@@ -9,22 +9,22 @@ large one demands that it is equal. The weights are chosen by how well they pred
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbcast.functions.bins import similarity_key
-from curbcast.functions.clock import each_hour, wall_clock
-from curbcast.model import BUCKET, HOLDOUT_START
+from curbcast.functions.clock import each_hour, epoch_seconds
+from curbcast.model import BUCKET
 from curbcast.operators.nearest import nearest_per_group
 from curbcast.operators.smoothing import Axis, kernel_errors, kernel_predictions
 from curbcast.plans.forecast import KEY_GRID
 from curbcast.plans.history import AREA_BUCKET
 from curbcast.sources.scratch import materialize
 
-TUNING_START = datetime(2019, 1, 1)
 OFFERED_WEIGHTS = (0.0, 0.15, 0.5, 1.5, 10.0)
+# For hour, weekday, temperature and rain, where there is too little history to try any.
+DEFAULT_WEIGHTS = (0.5, 0.15, 0.15, 0.5)
 LEARNED_MEASURES = ("rides", "d_hr_cab")
 
 _AXES = (Axis("hour", period=24), Axis("day", period=7), Axis("temperature"), Axis("rain"))
@@ -33,21 +33,21 @@ _SERIES = ("test_period", "measure", "comm_pick")
 _EARLY, _TUNING, _HOLDOUT = range(3)
 
 
-def period_sums(
-    facts: DataFrame, tuning_start: datetime = TUNING_START, holdout_start: datetime = HOLDOUT_START
-) -> DataFrame:
-    """Count, sum and sum of squares of each measure per area bucket and period, stored for reuse."""
-    start = F.col("startrnd")
-    period = (
-        F.when(start < wall_clock(tuning_start), _EARLY)
-        .when(start < wall_clock(holdout_start), _TUNING)
-        .otherwise(_HOLDOUT)
-    )
+def period_sums(facts: DataFrame) -> DataFrame:
+    """Count, sum and sum of squares of each measure per area bucket and period, stored for reuse.
+
+    The early, tuning and holdout periods each hold a third of the hours on record, whenever those were.
+    """
+    facts = materialize(facts.select("startrnd", *AREA_BUCKET, "reports", *LEARNED_MEASURES), "area-facts")
+    start = epoch_seconds("startrnd")
+    hours = facts.select(start.alias("start")).distinct()
+    early_end, tuning_end = hours.agg(F.percentile("start", 1 / 3), F.percentile("start", 2 / 3)).first()
+    period = F.when(start <= early_end, _EARLY).when(start <= tuning_end, _TUNING).otherwise(_HOLDOUT)
     values = facts.withColumn("period", period).unpivot(
         [*AREA_BUCKET, "period", "reports"], list(LEARNED_MEASURES), "measure", "value"
     )
     sums = (
-        values.dropna()
+        values.dropna(subset=["comm_pick", "value"])
         .groupBy("measure", *AREA_BUCKET, "period")
         .agg(
             F.expr("sum(reports) AS count"),
@@ -81,7 +81,10 @@ def _key_errors(cells: DataFrame) -> DataFrame:
 
 
 def _best_weights(cells: DataFrame, offered: Sequence[float]) -> DataFrame:
-    """All combinations of weights are tried on each area's buckets, and the areas' errors are added up."""
+    """All combinations of weights are tried on each area's buckets, and the areas' errors are added up.
+
+    A measure of which no area has both early and tuning hours gets the default weights and no scores.
+    """
     scores = []
     for name, period in (("tuning", _TUNING), ("holdout", _HOLDOUT)):
         hours = f"sum(if(test_period = {period}, test_count, 0))"
@@ -91,7 +94,11 @@ def _best_weights(cells: DataFrame, offered: Sequence[float]) -> DataFrame:
     errors = kernel_errors(cells.selectExpr("*", *_WEATHER_STEPS), _SERIES, _AXES, offered)
     scored = errors.groupBy("measure", "weights").agg(*scores).where("tuning_hours > 0")
     best = F.min_by(F.struct(*scored.columns[1:]), F.struct(F.round("tuning_rmse", 9), "weights"))
-    return scored.groupBy("measure").agg(best.alias("best")).select("measure", "best.*")
+    tuned = scored.groupBy("measure").agg(best.alias("best")).select("measure", "best.*")
+    measures = cells.sparkSession.range(1).select(F.explode(F.lit(list(LEARNED_MEASURES))).alias("measure"))
+    weights = F.coalesce("weights", F.lit(list(DEFAULT_WEIGHTS)))
+    chosen = measures.join(tuned, "measure", "left").withColumn("weights", weights)
+    return chosen.fillna(0, subset=["tuning_hours", "holdout_hours"])
 
 
 def learned_weights(sums: DataFrame, offered: Sequence[float] = OFFERED_WEIGHTS) -> DataFrame:
@@ -109,22 +116,24 @@ def learned_weights(sums: DataFrame, offered: Sequence[float] = OFFERED_WEIGHTS)
 def weighted_forecast(points: DataFrame, sums: DataFrame, offered: Sequence[float] = OFFERED_WEIGHTS) -> DataFrame:
     """Each area's rides and income at each point of one forecast, from all its hours and the learned weights.
 
-    The points must be binned as the history is.
+    The points must be binned as the history is, and the areas must be integer ids. As in the usual forecast,
+    every id from the least to the greatest gets rows, with nulls if it has no hours.
     """
     tuning = _backtest_cells(sums).where(F.col("test_period") == _TUNING)
     weights = _best_weights(tuning, offered).select("measure", "weights")
     series = ["measure", "comm_pick"]
-    asked = (
-        sums.select(*series)
-        .distinct()
+    ids = sums.agg(F.sequence(F.min("comm_pick"), F.max("comm_pick")).alias("ids"))
+    grid = (
+        ids.selectExpr("explode(ids) AS comm_pick")
         .withColumn("hour", each_hour())
-        .join(points.selectExpr("step", *BUCKET, "0L AS count", "0D AS total"), "hour")
+        .join(points.select("step", "time", *BUCKET), "hour")
     )
+    measure = F.explode(F.lit(list(LEARNED_MEASURES)))
+    asked = grid.selectExpr("step", *AREA_BUCKET, "0L AS count", "0D AS total").withColumn("measure", measure)
     cells = asked.unionByName(sums.select(*series, *BUCKET, "count", "total"), allowMissingColumns=True)
-    predicted = kernel_predictions(cells.selectExpr("*", *_WEATHER_STEPS).join(weights, "measure"), series, _AXES)
-    return (
-        predicted.groupBy("step", "comm_pick")
+    predicted = (
+        kernel_predictions(cells.selectExpr("*", *_WEATHER_STEPS).join(weights, "measure"), series, _AXES)
+        .groupBy("step", "comm_pick")
         .agg(*[F.expr(f"max(if(measure = '{name}', predicted, NULL)) AS {name}") for name in LEARNED_MEASURES])
-        .join(points.select("step", "time"), "step")
-        .select("step", "comm_pick", "time", *LEARNED_MEASURES)
     )
+    return grid.join(predicted, ["step", "comm_pick"], "left").select("step", "comm_pick", "time", *LEARNED_MEASURES)

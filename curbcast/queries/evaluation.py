@@ -81,4 +81,4 @@ def learned_area_demand(spark: SparkSession, folder: str) -> DataFrame:
 
 def learned_similarity_weights(spark: SparkSession, folder: str) -> DataFrame:
     """How much hour, weekday, temperature and rain should weigh in the match, learned from backtests."""
-    return similarity.learned_weights(similarity.period_sums(Workspace(spark, folder).area_facts()))
+    return similarity.learned_weights(similarity.period_sums(Workspace(spark, folder).area_id_facts()))

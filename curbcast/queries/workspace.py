@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from curbcast.jobs.forecast import publish_points, read_forecasts
-from curbcast.jobs.history import build_history
-from curbcast.model import AREA, Grain
+from curbcast.jobs.history import build_history, read_history
+from curbcast.model import AREA, MEASURES, Grain
 from curbcast.operators.combine import stack_tables
+from curbcast.plans.forecast import POINT_COLUMNS, with_area_ids
+from curbcast.plans.history import AREA_BUCKET
 from curbcast.plans.hourly import hourly_metrics, with_weather
 from curbcast.plans.points import DEFAULT_POINTS, PointRules, forecast_points, newest_points
 from curbcast.plans.trips import clean_rides
@@ -28,6 +31,15 @@ def by_grain(tables: dict[Grain, DataFrame]) -> DataFrame:
     return stack_tables({grain.name: rows for grain, rows in tables.items()}, "grain")
 
 
+def by_dataset(history: TableSet, published: TableSet) -> DataFrame:
+    """Both histories and both forecasts in one table, told apart by `dataset`. Areas are text in all of them."""
+    forecasts = read_forecasts(published)
+    forecasts[AREA] = forecasts[AREA].withColumn("comm_pick", F.col("comm_pick").cast("string"))
+    kinds = {"history": read_history(history), "forecast": forecasts}
+    tables = {f"{grain.name}_{kind}": rows for kind in kinds for grain, rows in kinds[kind].items()}
+    return stack_tables(tables, "dataset").select("dataset", *AREA_BUCKET, *POINT_COLUMNS, *MEASURES)
+
+
 class Workspace(Inputs):
     """A folder of input tables, what is commonly derived from them, and scratch space for results."""
 
@@ -39,9 +51,9 @@ class Workspace(Inputs):
         """The schema of the `taxi` or `weather` files."""
         return CsvSchema.from_table(self.read("csv_schemas"), delivery)
 
-    def csv_files(self, delivery: str) -> CsvFolder:
-        """The `taxi` or `weather` files, restored from their archive into scratch space."""
-        lines = self.read(DELIVERIES[delivery])
+    def csv_files(self, delivery: str, only: Column | None = None) -> CsvFolder:
+        """The `taxi` or `weather` files, or `only` some, restored from their archive into scratch space."""
+        lines = self.read(DELIVERIES[delivery]).where(F.lit(True) if only is None else only)
         return restore_csv_folder(lines, delivery, self.csv_schema(delivery), scratch_folder(self.spark, "files"))
 
     def trip_and_weather_files(self) -> list[CsvFolder]:
@@ -64,6 +76,10 @@ class Workspace(Inputs):
         """The hourly area metrics beside their buckets."""
         return with_weather(self.hours(AREA), self.reports())
 
+    def area_id_facts(self) -> DataFrame:
+        """`area_facts` by integer area id, whichever way the trips spell it."""
+        return with_weather(hourly_metrics(with_area_ids(self.rides()), AREA), self.reports())
+
     def points(self) -> DataFrame:
         """The points of all usable weather responses."""
         return forecast_points(self.read("forecast_payloads"))
@@ -86,12 +102,16 @@ class Workspace(Inputs):
         """What scoring the archive takes: all points and one history table, both stored."""
         return side_by_side(self.spark, lambda: materialize(self.points(), "points"), lambda: self.history(grain))
 
-    def forecasts(self, *grains: Grain) -> dict[Grain, DataFrame]:
-        """Build the history, publish the newest forecast of the given grains, and read it back."""
+    def forecast_store(self, *grains: Grain) -> TableSet:
+        """Build the history, and publish the newest forecast of the given grains."""
         points, history = side_by_side(self.spark, self.newest_points, lambda: self.history_store(*grains))
         published = self.new_store("forecast")
         publish_points(points, history, published, grains)
-        return read_forecasts(published, grains)
+        return published
+
+    def forecasts(self, *grains: Grain) -> dict[Grain, DataFrame]:
+        """The tables of a new `forecast_store`."""
+        return read_forecasts(self.forecast_store(*grains), grains)
 
     def forecast(self, grain: Grain) -> DataFrame:
         """`forecasts` for one grain."""

@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
-from curbcast.model import BUCKET, HOLDOUT_START, HOURLY_SOURCE
+from curbcast.model import HOLDOUT_START, HOURLY_SOURCE
 from curbcast.plans import models, similarity
 from curbcast.plans.completion import complete_history
 from curbcast.plans.history import AREA_BUCKET
@@ -23,7 +23,7 @@ from curbcast.plans.weather import binned_reports
 from curbcast.queries.catalog import QUERIES
 from curbcast.queries.workspace import Workspace
 from tests.compare import assert_same_rows, run_sql
-from tests.samples import body, frame, point, report, responses, tuples
+from tests.samples import body, frame, land, point, report, responses, trip, tuples
 
 
 def result(spark, folder, name: str) -> pd.DataFrame:
@@ -82,6 +82,16 @@ def test_demand_model_never_sees_the_held_out_rides(spark):
     assert predictions((hours[1], "8", 900)) == [(None, None)]
 
 
+def test_demand_model_learns_only_weather_that_was_reported(spark):
+    mondays = [datetime(2019, 1, 7, 8) + timedelta(weeks=week) for week in range(53)]
+    busy, quiet = mondays[::2], mondays[1::2]
+    observed = [report(hour, *weather) for hour in busy for weather in ((20, 0.1), (40, 0))]
+    reports = binned_reports(frame(spark, "weather_obs", observed + [report(hour, 40, 0.1) for hour in quiet]))
+    rows = [(hour, "8", 30 if hour in busy else 2) for hour in mondays]
+    area_hours = frame(spark, "startrnd timestamp_ntz, comm_pick string, rides bigint", rows)
+    assert tuples(models.demand_predictions(area_hours, reports), "predicted") == [approx((30,), rel=0.01)] * 2
+
+
 def test_the_temperature_line_is_exact_when_nearly_all_forecasts_are_the_same(spark):
     hours = [datetime(2020, 1, 6, hour) for hour in range(3)]
     temperatures = [90.01, 90.02, 90.03]
@@ -164,12 +174,25 @@ class TestHistoryCompletion:
         history = spark.createDataFrame(run_sql("area_history", data_root / "sf0.1")).where("comm_pick RLIKE '^[1-9]'")
         is_hidden = F.pmod(F.hash(*AREA_BUCKET), F.lit(5)) == 0
         shown = history.where(~is_hidden)
-        predicted = complete_history(shown).selectExpr(*BUCKET, "string(comm_pick) AS comm_pick", "rides AS predicted")
-        area_means = shown.groupBy("comm_pick").agg(F.avg("rides").alias("mean"))
-        compared = history.where(is_hidden).join(predicted, list(AREA_BUCKET)).join(area_means, "comm_pick")
-        errors = compared.selectExpr("avg(pow(predicted - rides, 2))", "avg(pow(mean - rides, 2))")
-        model_error, mean_error = errors.first()
-        assert model_error < 0.9 * mean_error
+        predicted = complete_history(shown).withColumn("comm_pick", F.col("comm_pick").cast("string"))
+        area_means = shown.groupBy("comm_pick").agg(*[F.avg(name).alias(name) for name in HOURLY_SOURCE])
+        compared = (
+            history.where(is_hidden)
+            .alias("truth")
+            .join(predicted.alias("model"), list(AREA_BUCKET))
+            .join(area_means.alias("mean"), "comm_pick")
+        )
+        ratio = "avg(pow(model.{0} - truth.{0}, 2)) / avg(pow(mean.{0} - truth.{0}, 2)) AS {0}"
+        errors = compared.selectExpr(*map(ratio.format, HOURLY_SOURCE)).first()
+        assert errors.rides < 0.9 and errors.taxis < 0.92 and errors.d_min < 0.92
+        # The other three rates hardly depend on time or weather, so the area's mean is as good as any.
+        assert max(errors) < 1.005
+
+    def test_refunds_are_learned_as_they_are(self, spark):
+        history = frame(spark, "comm_pick string, hour int", [("1", 0), ("2", 1)])
+        measures = [f"{-4 if name.startswith('d_') else 2}D AS {name}" for name in HOURLY_SOURCE]
+        history = history.selectExpr("*", "1 AS day", "30D AS trnd", "0D AS prnd", "1L AS avged_over", *measures)
+        assert tuples(complete_history(history), "rides", "d_ride") == [(2, -4)] * 2
 
 
 class TestSimilarityWeights:
@@ -180,12 +203,12 @@ class TestSimilarityWeights:
     def sums(cls, spark):
         chance = random.Random(9)
         rows = []
-        for area, elapsed in itertools.product("12", range(0, 3 * 8760, 5)):
+        for area, elapsed in itertools.product((1, 2), range(0, 3 * 8760, 5)):
             time = datetime(2018, 1, 1) + timedelta(hours=elapsed)
             trnd, prnd = chance.choice([20, 30, 40]), chance.choice([0, 0, 0.2, 1])
             rides, income = 50 + 40 * (time.hour % 2) + chance.gauss(0, 5), 20 + 30 * (prnd == 0.2) + chance.gauss(0, 5)
             rows.append((time, area, trnd, prnd, time.isoweekday(), time.hour, 1, rides, income))
-        keys = "startrnd timestamp_ntz, comm_pick string, trnd double, prnd double, day int, hour int"
+        keys = "startrnd timestamp_ntz, comm_pick int, trnd double, prnd double, day int, hour int"
         return similarity.period_sums(frame(spark, f"{keys}, reports bigint, rides double, d_hr_cab double", rows))
 
     def test_only_the_feature_that_matters_gets_weight(self, sums):
@@ -207,3 +230,26 @@ def test_learned_weights_beat_the_key_on_the_sample_tables(spark, data_root):
     learned = result(spark, data_root / "sf0.01", "learned_similarity_weights")
     assert sorted(learned["measure"]) == sorted(similarity.LEARNED_MEASURES)
     assert (learned["holdout_rmse"] < learned["key_holdout_rmse"]).all()
+
+
+@pytest.mark.parametrize(
+    ("first", "days", "tdry"),
+    [(datetime(2019, 2, 1), 400, 30), (datetime(2021, 6, 1), 30, None), (datetime(2021, 6, 1), 1, 30)],
+    ids=["from 2019", "one month without temperatures", "one hour"],
+)
+def test_the_learned_match_serves_any_span_of_history(spark, tmp_path, first, days, tdry):
+    hours = [first + timedelta(days=day, hours=day % 24) for day in range(days)]
+    land(tmp_path, "trips", [trip(hour, comm_pick=area) for hour in hours for area in ("6", "8", "08", "NA")])
+    land(tmp_path, "weather_obs", [report(hour, tdry) for hour in hours])
+    land(tmp_path, "forecast_payloads", responses(body(point(datetime(2022, 1, 3, 8)))))
+    found = QUERIES["learned_similarity_forecast"](spark, str(tmp_path))
+    assert tuples(found, "comm_pick", "rides", "d_hr_cab") == [approx((6, 1, 10)), (7, None, None), approx((8, 2, 20))]
+    weights = result(spark, tmp_path, "learned_similarity_weights")
+    assert list(weights["tuning_hours"] > 0) == [days > 1] * 2
+    assert days > 1 or set(weights["hour_weight"]) == {similarity.DEFAULT_WEIGHTS[0]}
+
+
+def test_the_learned_forecast_has_the_rows_of_the_usual_one(spark, folder):
+    found, usual = result(spark, folder, "learned_similarity_forecast"), run_sql("area_forecast", folder).to_pandas()
+    both = usual.merge(found, "left", on=["step", "comm_pick", "time"], validate="1:1", indicator=True)
+    assert (both["_merge"] == "both").all() and both["rides_y"][both["rides_x"].notna()].notna().all()

@@ -209,15 +209,19 @@ def test_k_means_has_no_more_clusters_than_distinct_vectors(spark):
     assert tuples(k_means(rows, 4, "w"), "cluster", "distance") == [approx((0, 0))] * 3 + [approx((1, 0))]
 
 
-@pytest.mark.parametrize("max_collected_links", [100, 0])
-def test_steady_state(spark, max_collected_links):
+def test_steady_state(spark, either_join):
     counts = np.array([[1, 3, 0], [2, 0, 2], [0, 0, 0]])
     links = [(10 * source, 10 * target, int(n)) for (source, target), n in np.ndenumerate(counts) if n]
     visits = np.linalg.solve(np.eye(3) - 0.3 * (counts / 4).T, np.ones(3))
-    shares = steady_state(frame(spark, "source int, target int, count bigint", links), 0.3, max_collected_links)
+    shares = steady_state(frame(spark, "source int, target int, count bigint", links), 0.3)
     assert tuples(shares) == [approx((10 * state, share)) for state, share in enumerate(visits / visits.sum())]
 
 
+def test_a_chain_without_links_has_no_states(spark):
+    shares = steady_state(frame(spark, "source int, target int, count bigint", []), 0.85)
+    assert (shares.dtypes, shares.collect()) == ([("state", "int"), ("share", "double")], [])
+
+
 def test_expected_rewards(spark, either_join):
     earned = np.arange(15.0).reshape(5, 3) ** 2
     chances = np.array([[0.25, 0.75, 0], [0, 0, 1], [0, 0, 1]])
