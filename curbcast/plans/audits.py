@@ -17,7 +17,7 @@ from curbcast.operators.nearest import with_neighbours
 from curbcast.operators.quantiles import exact_quantiles
 from curbcast.plans.trips import with_rates, with_start_time
 from curbcast.plans.weather import count_reports
-from curbcast.sources.csv_files import DIALECT, SUFFIX, CsvSchema
+from curbcast.sources.csv_files import SUFFIX, CsvSchema, split_cells, unquoted
 from curbcast.sources.scratch import lookup_table, materialize
 
 # A rate counts as capped only if it is above its cap by more than float noise.
@@ -32,21 +32,16 @@ def check_lines(lines: DataFrame, folder: str, schema: CsvSchema) -> DataFrame:
     """
     is_read = F.col("file_path").startswith(f"{folder}/") & F.col("file_path").endswith(SUFFIX)
     text = F.col("line_text")
-    unquoted = F.when(text.contains('"'), F.regexp_replace(text, '"[^"]*"?', "")).otherwise(text)
-    cell_count = F.size(F.split(unquoted, ","))
-    cells = F.when(is_read, F.from_csv(text, schema.text_struct().toDDL(), DIALECT))
     split = lines.select(
         F.lit(folder).alias("folder"),
         "*",
         is_read.alias("is_read"),
         (is_read & (F.col("line_no") > 1) & text.rlike(r"[^\x00- ]")).alias("is_data"),
-        cell_count.alias("cell_count"),
-        evaluated_once(cells).alias("cells"),
-    )
+        evaluated_once(F.when(is_read, split_cells(text))).alias("cells"),
+    ).selectExpr("*", "size(cells) AS cell_count", f"struct({', '.join(schema.cell_texts('cells'))}) AS texts")
 
-    header = F.from_csv(F.lit(schema.header_line()), schema.text_struct().toDDL(), DIALECT)
-    header_ok = (F.col("cell_count") == len(schema.columns)) & (F.col("cells") == header)
-    lost = [F.col("cells")[name].isNotNull() & value.isNull() for name, value in schema.typed_cells("cells.").items()]
+    header_ok = F.expr(f"transform(cells, cell -> {unquoted('cell')})") == F.lit(schema.columns)
+    lost = [F.col("texts")[name].isNotNull() & value.isNull() for name, value in schema.typed_cells("texts.").items()]
     faults = {
         "short": F.col("cell_count") < len(schema.columns),
         "long": F.col("cell_count") > len(schema.names),
@@ -54,7 +49,7 @@ def check_lines(lines: DataFrame, folder: str, schema: CsvSchema) -> DataFrame:
     }
     reason = F.concat_ws(",", *[F.when(F.col("is_data") & found, name) for name, found in faults.items()])
     verdicts = {"header_ok": F.when(F.col("line_no") == 1, header_ok), "reason": reason}
-    return split.withColumns(verdicts).drop("cells", "cell_count")
+    return split.withColumns(verdicts).drop("cells", "cell_count", "texts")
 
 
 def faulty_lines(checked: DataFrame) -> DataFrame:

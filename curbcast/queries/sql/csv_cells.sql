@@ -3,7 +3,7 @@ SELECT folder, file_path, line_no,
        starts_with(file_path, folder || '/') AND ends_with(file_path, '.csv') AS is_read,
        is_read AND line_no > 1 AND trim(line_text) != '' AS is_data,
        list_transform(
-           regexp_extract_all(line_text || ',', '((?:"[^"]*"|[^,"])*),', 1),
+           regexp_extract_all(',' || line_text, ',((?:"[^"]*"?|[^,"])*)', 1),
            lambda cell: nullif(CASE WHEN cell LIKE '"%"' THEN replace(cell[2:-2], '""', '"') ELSE cell END, '')
        ) AS cells,
        list_transform(cells, lambda cell:

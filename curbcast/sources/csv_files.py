@@ -1,30 +1,56 @@
 """Delivered CSV files, typed by a schema that is kept apart from them.
 
-Headers vary between deliveries, so they are skipped and cells bind to the schema by position.
+Headers vary between deliveries, so they are skipped and cells bind to the schema by position. Lines are split by
+`split_cells` and not by Spark's parser, which heeds quotes only at a cell's start and gives up on very wide lines.
 """
 
 from __future__ import annotations
 
 import csv
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from curbcast.functions.parsing import parse_iso_time, parse_number
+from curbcast.functions.parsing import evaluated_once, parse_iso_time, parse_number
 from curbcast.sources.folders import Folder
 from curbcast.sources.inputs import MAX_BATCH_BYTES
 
 SUFFIX = ".csv"
 
-# A quote inside a quoted cell is doubled; a backslash means nothing.
-DIALECT = {"escape": '"'}
-
+# No line holds a carriage return, so this makes Spark's CSV source yield whole lines, without headers and blank ones.
+_WHOLE_LINES = {"header": "true", "sep": "\r", "quote": ""}
+# A comma and all that follows, up to the next comma outside quotes.
+_CELL = ',((?:[^,"]++|"[^"]*+"?)*+)'
 _FIND_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": f"*{SUFFIX}"}
 _PARSERS = {"float": lambda column: parse_number(column, "float"), "timestamp": parse_iso_time}
 
 
+def split_cells(line: Column) -> Column:
+    """A line's cells as written, split at the commas outside double quotes. An open quote runs to the line's end."""
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CELL))
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
+
+
+def unquoted(cell: str) -> str:
+    """The SQL for a cell's text: without enclosing quotes, inside which a quote is doubled, and null if empty."""
+    inside = f"""replace(substr({cell}, 2, length({cell}) - 2), '""', '"')"""
+    return f"""CASE WHEN {cell} IN ('', '""') THEN NULL WHEN {cell} LIKE '"%"' THEN {inside} ELSE {cell} END"""
+
+
+def search_roots(spark: SparkSession, folder: str) -> list[str]:
+    """The paths from which Spark reaches every CSV file under `folder`.
+
+    Spark skips names that start with `_` or `.`. It enters such a folder if that is named to it, but it can't
+    be made to read such a file, so finding one is an error.
+    """
+    hidden_folders, hidden_files = Folder(spark, folder).hidden_entries()
+    if unreadable := [path for path in hidden_files if path.endswith(SUFFIX)]:
+        raise ValueError(f"Spark can't read files whose names start with _ or .; rename {', '.join(unreadable)}")
+    return [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in (folder, *hidden_folders)]
+
+
 def path_below(spark: SparkSession, folder: str) -> Column:
     """For rows read from files under `folder`: the path of a row's file, relative to it."""
     root = Folder(spark, folder).uri_path().rstrip("/") + "/"
@@ -69,14 +95,9 @@ class CsvSchema:
         """The names that aren't empty."""
         return [name for name in self.names if name]
 
-    def header_line(self) -> str:
-        """The first line that a file with exactly these columns would have."""
-        return ",".join('"' + name.replace('"', '""') + '"' for name in self.columns)
-
-    def text_struct(self) -> StructType:
-        """Every cell as text. Typing comes second, so that one bad cell never costs its row."""
-        names = [name or f"_c{position}" for position, name in enumerate(self.names)]
-        return StructType([StructField(name, StringType()) for name in names])
+    def cell_texts(self, cells: str) -> list[str]:
+        """The SQL for the text of each named cell, under its name, from a column of `split_cells`."""
+        return [f"{unquoted(f'get({cells}, {place})')} AS `{name}`" for place, name in enumerate(self.names) if name]
 
     def typed_cells(self, prefix: str = "") -> dict[str, Column]:
         """The value of each cell that isn't text, from the text in the column `prefix` + its name."""
@@ -86,7 +107,7 @@ class CsvSchema:
 
 @dataclass(frozen=True)
 class CsvFolder:
-    """Every `.csv` file under `path`, at any depth. Rows carry their `file_path` relative to it."""
+    """Every `.csv` file under `path`, at any depth, or just that file. Rows carry their `file_path` relative to it."""
 
     spark: SparkSession
     path: str
@@ -94,23 +115,32 @@ class CsvFolder:
 
     def read(self) -> DataFrame:
         """The typed rows of all files."""
-        return self._load(self.spark.read)
+        return self._load(self.spark.read, self.roots())
 
     def stream(self, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
-        """The typed rows of present and future files. Files must land whole."""
-        return self._load(self.spark.readStream.option("maxBytesPerTrigger", max_batch_bytes))
+        """The typed rows of present and future files. Files must land whole, and under no name that Spark hides."""
+        root, *hidden = self.roots()
+        if hidden:
+            raise ValueError(f"a stream can't follow folders whose names start with _ or .: {', '.join(hidden)}")
+        return self._load(self.spark.readStream.option("maxBytesPerTrigger", max_batch_bytes), root)
 
     def fingerprint(self) -> str:
-        """A text that changes when a file is added, removed or rewritten. No file is opened for it."""
-        files = self.spark.read.format("binaryFile").options(**_FIND_FILES).load(self.path)
+        """A text that changes with the schema, and when a file is added, removed or rewritten. No file is opened."""
+        files = self.spark.read.format("binaryFile").options(**_FIND_FILES).load(self.roots())
         count, digest = files.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first()
-        return f"{count}:{digest}"
+        return f"{count}:{digest}:{self.schema}"
+
+    def roots(self) -> list[str]:
+        """The folder's `search_roots`."""
+        return search_roots(self.spark, self.path)
 
     def file_path(self) -> Column:
         """The path of a row's file below the folder."""
         return path_below(self.spark, self.path)
 
-    def _load(self, reader) -> DataFrame:
-        reader = reader.schema(self.schema.text_struct()).options(header=True, **DIALECT, **_FIND_FILES)
-        cells = reader.csv(self.path).withColumns({"file_path": self.file_path(), **self.schema.typed_cells()})
-        return cells.selectExpr("file_path", *[f"`{name}`" for name in self.schema.columns])
+    def _load(self, reader, roots: str | list[str]) -> DataFrame:
+        lines = reader.schema("line string").options(**_WHOLE_LINES, **_FIND_FILES).csv(roots)
+        split = lines.select(self.file_path().alias("file_path"), "line").select(
+            "file_path", evaluated_once(split_cells(F.col("line"))).alias("cells")
+        )
+        return split.selectExpr("file_path", *self.schema.cell_texts("cells")).withColumns(self.schema.typed_cells())

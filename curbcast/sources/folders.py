@@ -21,6 +21,10 @@ class Folder:
     def _child(self, name: str):
         return self._new_path(self._root, name)
 
+    def uri(self) -> str:
+        """The folder's full URI."""
+        return self._root.toUri().toASCIIString()
+
     def uri_path(self) -> str:
         """The folder's absolute path as it is spelled inside a URI, without scheme or host."""
         return self._root.toUri().getRawPath()
@@ -29,10 +33,18 @@ class Folder:
         """The names of the entries that match a glob pattern."""
         return [entry.getPath().getName() for entry in self._fs.globStatus(self._child(pattern)) or ()]
 
-    def last_name(self, pattern: str) -> str | None:
-        """The greatest name that matches a glob pattern. Hadoop returns matches in order."""
-        entries = self._fs.globStatus(self._child(pattern))
-        return entries[len(entries) - 1].getPath().getName() if entries else None
+    def has(self, name: str) -> bool:
+        """Whether an entry exists."""
+        return self._fs.exists(self._child(name))
+
+    def hidden_entries(self) -> tuple[list[str], list[str]]:
+        """The full paths of the folders, and of the files, at any depth whose names start with `_` or `.`."""
+        folders, files, level = [], [], ""
+        while self._fs.globStatus(self._child(f"{level}*")):
+            for entry in self._fs.globStatus(self._child(f"{level}[_.]*")):
+                (folders if entry.isDirectory() else files).append(entry.getPath().toString())
+            level += "*/"
+        return folders, files
 
     def read_text(self, name: str) -> str:
         """The content of a small text file."""

@@ -5,26 +5,30 @@ undone when `RestoredFolder` reports a row's path:
 
 * A very long file continues in further pieces, `<folder>/~<n>~/<name>`, so that no task has to write
   it alone. Each piece starts with a header line.
-* Names that are unsafe, or that Spark would skip as hidden, are escaped. No path leaves the target.
+* Names that are unsafe, or that Spark would skip as hidden, are escaped, and overlong ones continue
+  in a subfolder. No path leaves the target.
 """
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator
 from dataclasses import dataclass
-from urllib.parse import unquote
 
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from curbcast.sources.csv_files import CsvFolder, CsvSchema, path_below
+from curbcast.sources.csv_files import CsvFolder, CsvSchema, path_below, search_roots
 from curbcast.sources.folders import Folder
 from curbcast.sources.scratch import lookup_table, materialize
 
 LINES_PER_PIECE = 500_000
 
 _STAGING = "_staging"
-_PARALLEL_MOVES = 16
+
+# File systems allow 255 bytes in a name. The last few characters stay together, so that the suffix does.
+_OVERLONG_NAME = "[^/]{200}(?=[^/]{16})"
 
 # Spark takes a file's first line that isn't blank as its header, so a header must not be blank.
 _EMPTY_HEADER = ","
@@ -38,7 +42,7 @@ def archive_lines(spark: SparkSession, root: str, name: str) -> DataFrame:
     """
     folder = f"{root}/{name}"
     lines = materialize(
-        spark.read.text(folder, recursiveFileLookup=True).select(
+        spark.read.text(search_roots(spark, folder), recursiveFileLookup=True).select(
             F.concat(F.lit(f"{name}/"), path_below(spark, folder)).alias("file_path"),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("id"),
@@ -58,15 +62,34 @@ def archive_lines(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def _safe_path() -> Column:
     escaped = F.expr("replace(replace(url_encode(file_path), '%2F', '/'), '*', '%2A')")
-    visible = F.regexp_replace(escaped, r"(?<![^/])(?=[_./]|\z)", "~")
+    visible = F.regexp_replace(F.regexp_replace(escaped, _OVERLONG_NAME, "$0~~/"), r"(?<![^/])(?=[_./]|\z)", "~")
     continued = F.regexp_replace(visible, F.lit(r"[^/]+\z"), F.format_string("~%d~/$0", "piece"))
     return F.when(F.col("piece") == 0, visible).otherwise(continued)
 
 
+def _move_into_place(files: DataFrame, target: str) -> None:
+    """Move the file of each `staged` hash to its `path`. A repeated task finds its files gone and leaves them."""
+    uri = Folder(files.sparkSession, target).uri().replace("s3a://", "s3://", 1)
+
+    def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = FileSystem.from_uri(uri)
+        for batch in batches:
+            for file in batch.to_pylist():
+                destination = f"{root}/{file['path']}"
+                system.create_dir(destination.rpartition("/")[0])
+                for entry in system.get_file_info(FileSelector(f"{root}/{_STAGING}/staged={file['staged']}")):
+                    if entry.base_name.startswith("part-"):
+                        system.move(entry.path, destination)
+            yield batch
+
+    files.mapInArrow(move, files.schema).write.format("noop").mode("append").save()
+
+
 def restore_files(lines: DataFrame, target: str, lines_per_piece: int = LINES_PER_PIECE) -> None:
     """Write the archive's files under the new folder `target`.
 
-    Executors write the content. Spark can't name its output files, so each is then moved into place.
+    Spark can't name its output files. So it writes each under the hash of its path, and tasks then move them
+    into place; the lines themselves never leave the JVM.
     """
     numbered = lines.selectExpr(
         "file_path",
@@ -76,25 +99,19 @@ def restore_files(lines: DataFrame, target: str, lines_per_piece: int = LINES_PE
     )
     continuations = numbered.where(F.col("line_no") > lines_per_piece).select("file_path", "piece").distinct()
     headers = continuations.withColumns({"line_no": F.lit(1), "line_text": F.lit(_EMPTY_HEADER)})
+    staged = F.md5(F.concat_ws("/", "piece", "file_path")).alias("staged")
     (
         numbered.unionByName(headers)
-        .select(_safe_path().alias("path"), "line_no", "line_text")
-        .repartition("path")
-        .sortWithinPartitions("path", "line_no")
+        .select(staged, "line_no", "line_text")
+        .repartition("staged")
+        .sortWithinPartitions("staged", "line_no")
         .drop("line_no")
-        .write.partitionBy("path")
+        .write.partitionBy("staged")
         .option("maxRecordsPerFile", 0)
         .text(f"{target}/{_STAGING}", compression="none")
     )
-
-    folder = Folder(lines.sparkSession, target)
-
-    def move_into_place(staged: str) -> None:
-        (name,) = folder.names(f"{_STAGING}/{staged}/part-*")
-        folder.move(f"{_STAGING}/{staged}/{name}", unquote(staged.removeprefix("path=")))
-
-    with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
-        list(pool.map(move_into_place, folder.names(f"{_STAGING}/path=*")))
+    pieces = numbered.select("file_path", "piece").distinct()
+    _move_into_place(pieces.select(staged, _safe_path().alias("path")), target)
 
 
 @dataclass(frozen=True)
@@ -103,14 +120,18 @@ class RestoredFolder(CsvFolder):
 
     name: str
 
+    def roots(self) -> list[str]:
+        """Just the folder, as restored names are never hidden."""
+        return [self.path]
+
     def file_path(self) -> Column:
         """The archived path of a row's file."""
-        unmarked = F.regexp_replace(super().file_path(), r"~\d+~/|~", "")
+        unmarked = F.regexp_replace(super().file_path(), r"~\d*~/|~", "")
         return F.concat(F.lit(f"{self.name}/"), F.url_decode(unmarked))
 
 
 def restore_csv_folder(lines: DataFrame, name: str, schema: CsvSchema, target: str) -> RestoredFolder:
-    """Restore an archive under the new folder `target`, and open its top folder `name`."""
-    restore_files(lines, target)
+    """Restore the top folder `name` of an archive under the new folder `target`, and open it."""
+    restore_files(lines.where(F.col("file_path").startswith(f"{name}/")), target)
     Folder(lines.sparkSession, target).create_subfolder(name)
     return RestoredFolder(lines.sparkSession, f"{target}/{name}", schema, name)

@@ -7,14 +7,15 @@ folders make up each table:
     <root>/data/<write id>/part=<partition>/*.parquet
     <root>/index/<version>.json
 
-Nothing is ever deleted; `unused_folders` lists what a retention policy may clear. A set takes one
-writing job at a time, and any number of readers.
+Nothing is ever deleted; `unused_folders` lists what a retention policy may clear, and index files must
+stay. A set takes one writing job at a time, and any number of readers.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -32,6 +33,10 @@ _PART = "part"
 _WHOLE = "*"
 
 
+def _index_name(version: int) -> str:
+    return f"{version:012d}.json"
+
+
 def _partition_name(partition: Column) -> Column:
     return F.coalesce(partition.cast("string"), F.lit("null"))
 
@@ -54,6 +59,10 @@ class Snapshot:
     def __contains__(self, table: str) -> bool:
         return table in self.tables
 
+    def partitions(self, table: str) -> list[str]:
+        """The names of a table's partitions, in order."""
+        return sorted(self.tables[table]["folders"])
+
     def read(self, table: str, partitions: Iterable[str] | None = None) -> DataFrame:
         """A table, or only the named partitions of it."""
         if table not in self:
@@ -130,10 +139,17 @@ class TableSet:
 
     def snapshot(self) -> Snapshot:
         """The latest version. Read several tables from one snapshot to see them as stored together."""
-        latest = self._index.last_name("*.json")
-        if latest is None:
+        latest = self._latest_version()
+        if not latest:
             return Snapshot(self.spark, self.root, version=0, tables={}, notes={})
-        return Snapshot(self.spark, self.root, **json.loads(self._index.read_text(latest)))
+        return Snapshot(self.spark, self.root, **json.loads(self._index.read_text(_index_name(latest))))
+
+    def _latest_version(self) -> int:
+        """Versions count up from 1, so a few lookups find the last without listing them all."""
+        beyond = 1
+        while self._index.has(_index_name(beyond)):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, beyond // 2, key=lambda n: not self._index.has(_index_name(n)))
 
     def read(self, table: str) -> DataFrame:
         """The latest version of one table."""
@@ -146,7 +162,7 @@ class TableSet:
         update = Update(self.spark, self.root, current.version + 1, current.tables, current.notes)
         yield update
         index = {"version": update.version, "tables": update.tables, "notes": update.notes}
-        self._index.create_text(f"{update.version:012d}.json", json.dumps(index))
+        self._index.create_text(_index_name(update.version), json.dumps(index))
 
     def replace(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace whole tables as one version."""

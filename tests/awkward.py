@@ -133,11 +133,17 @@ def _trip_files(trips: list[dict], names: list[str]) -> list[tuple]:
     start = us_time(_HOURS[-1])
     bad_numbers = f'x,A,{start},,"1,200",NaN,,,8,,$9.25,2f,,,9'
     faulty = ["", "  ", header, "only,two", lines[0] + ",", lines[1] + ",x,y", bad_numbers]
+    companies = ['Joe "Big, Fast" Cab', '"Joe ""Big, Fast"" Cab"', '"a"b', '""', '"', 'Open "quote']
+    faulty += [f"q,A,{start},,60,1,,,8,,5,,,,5,Cash,{company},41.9,-87.6,,,," for company in companies]
+    faulty += [lines[2] + "," * 21_000, lines[3] + ',"x"' * 21_000]
     return _archive(
         {
             "taxi/2019/a.csv": [header, *lines[:150], *faulty],
             "taxi/2020/deep/er/b c+d%20é.csv": [header.upper(), *lines[150:300]],
             "taxi/_late/.resent=1:[x]*.csv": [header + ",", *lines[300:320]],
+            "taxi/2019/выгрузка_поездок_за_сентябрь.csv": [header, *lines[330:335]],
+            "taxi/" + "nested folder/" * 22 + "a.csv": [header, *lines[335:340]],
+            "taxi/" + "я_" * 150 + ".csv": [header, *lines[340:345]],
             "taxi/blank_header.csv": ["", *lines[320:330]],
             "taxi/header_only.csv": [header],
             "taxi/a.csv.bak": [header, *lines[:5]],
@@ -153,7 +159,13 @@ def _weather_files(reports: list[dict], names: list[str]) -> list[tuple]:
     texts += [{**texts[-1], "tdry": "45s", "precip": "T"}, {**texts[-1], "date": "missing"}]
     lines = [_csv_line([row.get(name) for name in names]) for row in texts]
     cut_off = lines[5][:22]
-    return _archive({"weather/all.csv": [",".join(names), *lines, cut_off], "weather/all.csv.old": ["x", lines[5]]})
+    return _archive(
+        {
+            "weather/all.csv": [",".join(names), *lines[:50], cut_off],
+            "weather/hourly_2020.csv": [",".join(names), *lines[50:]],
+            "weather/all.csv.old": ["x", lines[5]],
+        }
+    )
 
 
 @cache
