@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from curbcast.functions.bins import FORECAST_BINS, HISTORY_BINS, Binning, similarity_key
 from curbcast.functions.clock import floor_hour, from_epoch_seconds, hours_between, iso_weekday
-from curbcast.sources.responses import OK, decode_responses
+from curbcast.sources.responses import OK, claimed_issue_time, decode_responses
 
 # The weekdays and temperature bins that a response spans. Only history within them is matched to it.
 LIMITS = ("day_min", "day_max", "trnd_min", "trnd_max")
 
+_SHORTLIST = 16
+
 
 @dataclass(frozen=True)
 class PointRules:
@@ -78,9 +80,15 @@ def forecast_points(responses: DataFrame, rules: PointRules = DEFAULT_POINTS) ->
 def newest_points(responses: DataFrame, rules: PointRules = DEFAULT_POINTS) -> DataFrame:
     """The points of the usable response that was issued last; ties go to the greater `payload_id`.
 
-    The search is one pass in which each task keeps its best row. The winner's few dozen points come from
-    that single row and are returned as a constant table, so using them never searches again.
+    Responses are ranked by the time that they claim, and only the first few are decoded; the rest only if
+    all of those are broken. The winner's few dozen points come from a single row and are returned as a
+    constant table, so using them never searches again.
     """
-    usable = decode_responses(responses).where(F.col("status") == OK)
-    points = _flatten(usable.orderBy(F.desc("issued"), F.desc("payload_id")).limit(1), rules)
-    return responses.sparkSession.createDataFrame(points.toArrow(), points.schema)
+    claims = responses.select("payload_id", "body", claimed_issue_time().alias("claimed"))
+    shortlist = claims.orderBy(F.desc("claimed"), F.desc("payload_id")).limit(_SHORTLIST)
+    for candidates in (shortlist, responses):
+        usable = decode_responses(candidates).where(F.col("status") == OK)
+        points = _flatten(usable.orderBy(F.desc("issued"), F.desc("payload_id")).limit(1), rules)
+        if found := points.toArrow():
+            break
+    return responses.sparkSession.createDataFrame(found, points.schema)

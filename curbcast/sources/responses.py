@@ -11,7 +11,7 @@ where `current` stands in for the first hourly entry.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbcast.functions.clock import FIRST_SECOND, LAST_SECOND
@@ -20,13 +20,13 @@ from curbcast.sources.inputs import MAX_BATCH_BYTES
 
 OK = "ok"
 
+_POINT = "struct<dt: bigint, temp: double, rain: struct<`1h`: double>>"
+RESPONSE_FIELDS = f"timezone_offset: bigint, current: {_POINT}, hourly: array<{_POINT}>"
 
-def _response_fields(integer: str, number: str) -> str:
-    point = f"struct<dt: {integer}, temp: {number}, rain: struct<`1h`: {number}>>"
-    return f"timezone_offset: {integer}, current: {point}, hourly: array<{point}>"
+_STRICT = {"columnNameOfCorruptRecord": "misfit", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-
-RESPONSE_FIELDS = _response_fields("bigint", "double")
+# What JSON allows between the quotes of a string.
+_STRING = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+'
 
 _IN_CALENDAR = f"BETWEEN {FIRST_SECOND} AND {LAST_SECOND}"
 
@@ -50,18 +50,29 @@ def _response_files(reader, folder: str) -> DataFrame:
     )
 
 
-def _integer(variant: str) -> str:
-    return f"if(schema_of_variant({variant}) = 'BIGINT', try_cast({variant} AS bigint), NULL)"
+def _integer(text: str) -> str:
+    """An integer too large for 64 bits is replaced by another that lies outside the calendar."""
+    return f"if({text} RLIKE '^-?[0-9]+$', coalesce(try_cast({text} AS bigint), {2**62}), NULL)"
+
+
+def _object(text: str, names: str, alias: str, fields: str) -> str:
+    """A struct of `fields`, which may use the JSON texts `<alias>.<name>`. Null if `text` is no object."""
+    schema = ", ".join(f"{name} string" for name in names.split())
+    parsed = f"array(from_json({text}, '{schema}'))"
+    return f"if(startswith({text}, '{{'), transform({parsed}, {alias} -> struct({fields}))[0], NULL)"
 
 
-def _number(variant: str) -> str:
-    return f"if(schema_of_variant({variant}) IN ('STRING', 'BOOLEAN'), NULL, try_cast({variant} AS double))"
+def _point(text: str) -> str:
+    rain = "struct(try_cast(from_json(part.rain, '`1h` string').`1h` AS double) AS `1h`)"
+    fields = f"{_integer('part.dt')} AS dt, try_cast(part.temp AS double) AS temp, {rain} AS rain"
+    return _object(text, "dt temp rain", "part", fields)
 
 
-def _typed_point(point: str) -> str:
-    rain = f"struct({_number(f'{point}.rain.`1h`')} AS `1h`)"
-    fields = f"{_integer(f'{point}.dt')} AS dt, {_number(f'{point}.temp')} AS temp, {rain} AS rain"
-    return f"if({point} IS NULL, NULL, struct({fields}))"
+def _item(text: str) -> str:
+    hourly = f"transform(from_json(whole.hourly, 'array<string>'), entry -> {_point('entry')})"
+    fields = f"""{_integer("whole.timezone_offset")} AS timezone_offset, {_point("whole.current")} AS current,
+                 if(startswith(whole.hourly, '['), {hourly}, NULL) AS hourly, {_integer("whole.seal")} AS seal"""
+    return _object(text, "timezone_offset current hourly seal", "whole", fields)
 
 
 def _with_document(responses: DataFrame) -> DataFrame:
@@ -71,28 +82,28 @@ def _with_document(responses: DataFrame) -> DataFrame:
     first value, so the body is read as the first item of a list whose second must be the body's own hash.
 
     A body that fits the schema takes one pass of the typed parser. That parser loses its place at a value
-    of the wrong type, so the few other bodies are read again as variants, and typed value by value.
-    """
-    sealed = """concat('{"items": [', body, ', {"seal": ', xxhash64(body), '}]}')"""
-    options = {"columnNameOfCorruptRecord": "misfit", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    typed = F.from_json(F.expr(sealed), f"items array<struct<{RESPONSE_FIELDS}, seal: bigint>>, misfit string", options)
-    loose_schema = f"array<struct<{_response_fields('variant', 'variant')}, seal: bigint>>"
-    items = f"""
-        if(typed.misfit IS NULL, typed.items, transform(
-            try_variant_get(try_parse_json({sealed}), '$.items', '{loose_schema}'),
-            item -> if(item IS NULL, NULL, struct(
-                {_integer("item.timezone_offset")} AS timezone_offset,
-                {_typed_point("item.current")} AS current,
-                transform(item.hourly, entry -> {_typed_point("entry")}) AS hourly,
-                item.seal AS seal))))
+    of the wrong type, so the few other bodies are read again as JSON texts, level by level. Their strings are
+    emptied first, so that none passes for what it spells. Either way the last of repeated keys counts.
     """
+    sealed = F.expr("""concat('{"items": [', body, ', {"seal": ', xxhash64(body), '}]}')""")
+    typed = F.from_json(sealed, f"items array<struct<{RESPONSE_FIELDS}, seal: bigint>>, misfit string", _STRICT)
+    emptied = F.regexp_replace(sealed, rf'("{_STRING}"\s*+:)|("){_STRING}"', "$1$2$2")
+    loose = F.when(F.isnotnull("typed.misfit"), F.from_json(emptied, "items array<string>, misfit string", _STRICT))
+    items = f"""CASE WHEN typed.misfit IS NULL THEN typed.items
+                     WHEN loose.misfit IS NULL THEN transform(loose.items, item -> {_item("item")}) END"""
     return (
         responses.withColumn("typed", evaluated_once(typed))
+        .withColumn("loose", evaluated_once(loose))
         .withColumn("items", evaluated_once(F.expr(items)))
         .selectExpr(*responses.columns, "if(get(items, 1).seal = xxhash64(body), get(items, 0), NULL) AS document")
     )
 
 
+def claimed_issue_time() -> Column:
+    """The `issued` of a usable response, without decoding its points. It means nothing for other responses."""
+    return F.expr("try_cast(from_json(from_json(body, 'current string').current, 'dt string').dt AS bigint)")
+
+
 _POINTS = """
     transform(
         concat(array(document.current), slice(document.hourly, 2, array_size(document.hourly))),
