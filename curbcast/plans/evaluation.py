@@ -19,6 +19,7 @@ from curbcast.plans.forecast import (
     area_coverage,
     candidates,
     distinct_limits,
+    match_archive,
     match_areas,
     match_city,
     with_area_ids,
@@ -144,7 +145,7 @@ def area_backtest(
 ) -> DataFrame:
     """Per area: the error of its forecasts from `cutoff` on, over the hours in which it had a ride."""
     points, history, actual = _split_at(points, area_hours, reports, cutoff)
-    forecasts = match_areas(points, history).where("rides IS NOT NULL")
+    forecasts = match_archive(points, history).where("rides IS NOT NULL")
     return forecasts.join(actual, ["target_hour", "comm_pick"]).groupBy("comm_pick").agg(*_errors())
 
 

@@ -10,6 +10,8 @@ Points and history are each read more than once, so both should be stored.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,13 +47,13 @@ def distinct_limits(points: DataFrame) -> DataFrame:
     return points.select(*LIMITS).distinct()
 
 
-def alike_points(points: DataFrame) -> DataFrame:
-    """One stored row for each set of points with equal `LIKENESS`, with the number of its `points`.
+def alike_points(points: DataFrame, likeness: Sequence[str] = LIKENESS) -> DataFrame:
+    """One stored row for each set of points with equal `likeness`, with the number of its `points`.
 
     Such points take the same buckets, and the sets are bounded by the bins. Matching these in place of the
     points keeps work that is multiplied by the areas from growing with the archive.
     """
-    return materialize(points.groupBy(*LIKENESS).agg(F.count("*").alias("points")), "alike-points")
+    return materialize(points.groupBy(*likeness).agg(F.count("*").alias("points")), "alike-points")
 
 
 def candidates(limits: DataFrame, history: DataFrame) -> DataFrame:
@@ -88,11 +90,11 @@ def match_city(points: DataFrame, city_history: DataFrame) -> DataFrame:
 
 
 def match_areas(points: DataFrame, area_history: DataFrame) -> DataFrame:
-    """Each point beside each area's own nearest bucket.
+    """Each point of one response, or each of the `alike_points`, beside each area's own nearest bucket.
 
     Every id from the least to the greatest among the candidates gets a row, with nulls if it has none.
-    Where two spellings of an id share a bucket, the shorter one counts. For an archive, the history is
-    partitioned by area before it is repeated for each of the limits, so the repeats are never shuffled.
+    Where two spellings of an id share a bucket, the shorter one counts. For many limits, the history is
+    partitioned by area before it is repeated for each, so the repeats stay in place if the points can be broadcast.
     """
     limits = distinct_limits(points)
     history = with_area_ids(area_history)
@@ -110,7 +112,18 @@ def match_areas(points: DataFrame, area_history: DataFrame) -> DataFrame:
     ).drop("spelling")
 
 
+def match_archive(points: DataFrame, area_history: DataFrame) -> DataFrame:
+    """Any number of points, each beside every area's measures as `match_areas` finds them.
+
+    Only the `alike_points` are matched. The archive meets the result in a merge join on its own fine keys, so it
+    is never broadcast, and adaptive execution splits a response that landed very often.
+    """
+    keys = ["crit", *LIMITS]
+    matches = match_areas(alike_points(points, keys), area_history).select(*keys, *AREA.keys, *MEASURES)
+    return points.join(matches.hint("merge"), keys)
+
+
 def score(points: DataFrame, history: DataFrame, grain: Grain) -> DataFrame:
     """A forecast table for the points of any number of responses, each scored on its own."""
-    matched = match_areas(points, history) if grain == AREA else match_city(points, history)
-    return matched.select(*POINT_COLUMNS, *grain.keys, *MEASURES)
+    match = match_city if grain != AREA else match_areas if points.isLocal() else match_archive
+    return match(points, history).select(*POINT_COLUMNS, *grain.keys, *MEASURES)
