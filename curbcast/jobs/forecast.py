@@ -7,17 +7,26 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from curbcast.jobs.history import ensure_history
-from curbcast.model import DEFAULT_RULES, GRAINS, MEASURES, Grain, Rules
+from curbcast.model import CITY, DEFAULT_RULES, GRAINS, MEASURES, Grain, Rules
 from curbcast.plans.forecast import POINT_COLUMNS, score, within_range
 from curbcast.plans.points import DEFAULT_POINTS, LIMITS, PointRules, newest_points
 from curbcast.sources.csv_files import CsvFolder
 from curbcast.sources.database import Database
-from curbcast.sources.table_set import TableSet
+from curbcast.sources.table_set import Snapshot, TableSet
 
 # The columns of a forecast table that aren't doubles.
 _TYPES = {"payload_id": "bigint", "step": "int", "time": "timestamp_ntz", "comm_pick": "int", "avged_over": "bigint"}
 
 
+def forecast_tables(points: DataFrame, history: Snapshot, grains: Sequence[Grain] = GRAINS) -> dict[str, DataFrame]:
+    """The forecast tables by name, for the points of one response. Only the history within its limits is read."""
+    limits = points.select(*LIMITS).first()
+    return {
+        grain.forecast_table: score(points, within_range(history.read(grain.history_table), *limits), grain)
+        for grain in grains
+    }
+
+
 def publish_points(
     points: DataFrame,
     history: TableSet,
@@ -37,14 +46,8 @@ def publish_points(
     if only_if_newer and edition <= published.snapshot().notes.get("edition", []):
         return False
 
-    stored = history.snapshot()
-    limits = [response[name] for name in LIMITS]
-    forecasts = {
-        grain.forecast_table: score(points, within_range(stored.read(grain.history_table), *limits), grain)
-        for grain in grains
-    }
     with published.update() as update:
-        update.replace(forecasts)
+        update.replace(forecast_tables(points, history.snapshot(), grains))
         update.notes["edition"] = edition
     return True
 
@@ -88,6 +91,14 @@ def read_forecasts(published: TableSet, grains: Sequence[Grain] = GRAINS) -> dic
 
 
 def export_forecasts(published: TableSet, database: Database) -> None:
-    """Replace the rows of the database's forecast tables with one publication, one table after the other."""
-    for grain, rows in read_forecasts(published).items():
-        database.replace_rows(grain.forecast_table, rows)
+    """Replace the rows of both forecast tables of the database in one commit. Before any publication they stay."""
+    tables = {grain.forecast_table: rows for grain, rows in read_forecasts(published).items()}
+    if tables[CITY.forecast_table].isEmpty():
+        database.create_missing(tables)
+    else:
+        database.replace_together(tables)
+
+
+def read_exported_forecasts(database: Database) -> dict[Grain, DataFrame]:
+    """Both forecast tables from the database. Each holds one response, and one statement reads it as of one commit."""
+    return {grain: database.read(grain.forecast_table) for grain in GRAINS}

@@ -42,8 +42,10 @@ AREA = Grain("area", ("comm_pick",), "areahistory", "area_forecast")
 CITY = Grain("city", (), "cityhistory", "city_forecast")
 GRAINS = (AREA, CITY)
 
-# The table of hourly area metrics, for jobs that keep them.
+# For jobs that keep them: the tables of hourly metrics, and of the tallies per hour, area and cab behind those.
 AREA_HOURS = "area_hours"
+CITY_HOURS = "city_hours"
+CAB_HOURS = "cab_hours"
 
 # A bucket of similar hours: temperature bin, rain class, weekday and hour of day.
 BUCKET = ("trnd", "prnd", "day", "hour")

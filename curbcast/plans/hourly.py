@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbcast.functions.aggregates import sums
-from curbcast.model import BUCKET, Grain
+from curbcast.model import AREA, BUCKET, CITY, Grain
 from curbcast.plans.weather import count_reports
 
 # Sums that can be added up further, and what a single ride contributes to each.
@@ -56,23 +56,29 @@ def metrics_from_cab_hours(per_cab: DataFrame, grain: Grain) -> DataFrame:
     return metrics_from_totals(totals, grain)
 
 
+def metrics_by_grain(per_area_and_cab: DataFrame) -> dict[Grain, DataFrame]:
+    """The hourly metrics of the areas and of the city, from `cab_hours` with the area as its only key."""
+    return {
+        AREA: metrics_from_cab_hours(per_area_and_cab, AREA),
+        CITY: metrics_from_cab_hours(merge_cab_hours(per_area_and_cab, CITY.keys), CITY),
+    }
+
+
 def hourly_metrics(rides: DataFrame, grain: Grain) -> DataFrame:
     """One row per hour with rides, at the given grain. A null hour or area is a group of its own."""
     return metrics_from_cab_hours(cab_hours(rides, grain.keys), grain)
 
 
 def hourly_metrics_by_grain(rides: DataFrame, grains: Sequence[Grain]) -> dict[Grain, DataFrame]:
-    """`hourly_metrics` for several grains, sharing one scan and one shuffle of the rides.
+    """`hourly_metrics` for several grains, sharing one scan of the rides.
 
-    Coarser figures come from the finest grain's cab hours and not from its metrics, because a cab that works
-    in several areas is still one cab in the city.
+    The city's figures come from the areas' cab hours and not from their metrics, because a cab that works in
+    several areas is still one cab in the city. That takes a second shuffle, of the cab hours.
     """
-    finest = max(grains, key=lambda grain: len(grain.keys))
-    shared = cab_hours(rides, finest.keys)
-    return {
-        grain: metrics_from_cab_hours(shared if grain == finest else merge_cab_hours(shared, grain.keys), grain)
-        for grain in grains
-    }
+    if AREA not in grains:
+        return {grain: hourly_metrics(rides, grain) for grain in grains}
+    both = metrics_by_grain(cab_hours(rides, AREA.keys))
+    return {grain: both[grain] for grain in grains}
 
 
 def with_weather(hourly: DataFrame, reports: DataFrame, readings: Sequence[str] = BUCKET) -> DataFrame:

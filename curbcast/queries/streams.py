@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from curbcast.jobs.forecast import read_forecasts
 from curbcast.model import AREA, AREA_HOURS, CITY, GRAINS
-from curbcast.queries.workspace import Workspace, by_grain
+from curbcast.queries.workspace import Workspace, by_dataset, by_grain
+from curbcast.session import stateful_session
 from curbcast.sources.scratch import scratch_folder
-from curbcast.streaming import forecasts, trips
+from curbcast.streaming import forecasts, service, trips
 from curbcast.streaming.sinks import appended_rows_path
 
 
@@ -21,7 +22,7 @@ def stream_trip_file_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_trip_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Keep one copy of each trip row as overlapping downloads stream in."""
-    work, root = Workspace(spark, folder), scratch_folder(spark, "distinct-trips")
+    work, root = Workspace(stateful_session(spark), folder), scratch_folder(spark, "distinct-trips")
     trips.drop_copies(work.stream("trips").unionByName(work.stream("trip_reload")), root).awaitTermination()
     return spark.read.parquet(appended_rows_path(root))
 
@@ -58,6 +59,14 @@ def forecast_refresh_stream(spark: SparkSession, folder: str) -> DataFrame:
     return by_grain(read_forecasts(published))
 
 
+def stream_history_to_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep both histories and both forecasts current as trips, weather reports and weather responses arrive."""
+    work = Workspace(spark, folder)
+    store = work.new_store("service")
+    service.serve(*map(work.stream, ("trips", "weather_obs", "forecast_payloads")), store, None).awaitTermination()
+    return by_dataset(store, store)
+
+
 def stream_latest_forecast_per_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the most recent city prediction for every hour, past ones included."""
     work = Workspace(spark, folder)
@@ -68,7 +77,7 @@ def stream_latest_forecast_per_hour(spark: SparkSession, folder: str) -> DataFra
 
 def stream_forecast_vs_observed(spark: SparkSession, folder: str) -> DataFrame:
     """Match each forecast point with the weather report of its hour as both arrive."""
-    work, root = Workspace(spark, folder), scratch_folder(spark, "pairs")
+    work, root = Workspace(stateful_session(spark), folder), scratch_folder(spark, "pairs")
     responses, observations = work.stream("forecast_payloads"), work.stream("weather_obs")
     forecasts.pair_with_observations(responses, observations, root).awaitTermination()
     return spark.read.parquet(appended_rows_path(root))

@@ -12,7 +12,18 @@ from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+# Rows count however late they come, so stream state never expires. RocksDB keeps it on disk, off the heap, and
+# each batch uploads only what it changed.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 DEFAULT_SETTINGS = {
+    **STATE_SETTINGS,
     # Recording the Python line behind every column expression costs more than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The jobs share many stages, and streams repeat theirs. These two let compiled stages be reused.
@@ -41,6 +52,16 @@ def fixed_task_count(spark: SparkSession) -> int:
     return cores if runs_in_one_process(spark) else max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))
 
 
+def stateful_session(spark: SparkSession) -> SparkSession:
+    """A session of its own for a stream with state: the settings of `spark`, and suitable ones where it has none."""
+    own = spark.newSession()
+    suitable = {**STATE_SETTINGS, SHUFFLE_PARTITIONS: str(fixed_task_count(spark))}
+    for key, value in (suitable | spark.conf.getAll).items():
+        if key in suitable or own.conf.isModifiable(key):
+            own.conf.set(key, value)
+    return own
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps at once, so that a small Spark job fills the cores that a large one leaves idle."""
     with ThreadPoolExecutor() as pool:

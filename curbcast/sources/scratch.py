@@ -38,14 +38,14 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return _scratch_root(spark).create_temporary(f"curbcast-{label}")
 
 
-def _store(rows: DataFrame, path: str) -> DataFrame:
+def _store(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute `rows` once for several uses. This cuts their lineage and tells the planner their size."""
-    return _store(rows, f"{scratch_folder(rows.sparkSession, label)}/rows")
+    return _store(rows.sparkSession, rows, f"{scratch_folder(rows.sparkSession, label)}/rows")
 
 
 @contextmanager
@@ -53,7 +53,7 @@ def short_lived_tables(spark: SparkSession, label: str) -> Iterator[Callable[[Da
     """A `materialize` for the steps of a loop or a stream batch, whose tables are freed when the block ends."""
     numbers = count()
     with _scratch_root(spark).temporary(f"curbcast-{label}") as folder:
-        yield lambda rows: _store(rows, f"{folder}/{next(numbers)}")
+        yield lambda rows: _store(spark, rows, f"{folder}/{next(numbers)}")
 
 
 def _extra_bytes(stored: DataFrame, field: StructField) -> Column | None:

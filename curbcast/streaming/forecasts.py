@@ -35,7 +35,7 @@ def refresh_forecasts(
     def refresh(batch: DataFrame, _batch_id: int) -> None:
         publish_points(newest_points(batch, point_rules), history, published, only_if_newer=True)
 
-    return start(responses, responses.writeStream.foreachBatch(refresh), published.root, interval)
+    return start(responses.writeStream.foreachBatch(refresh), published.root, interval)
 
 
 def maintain_latest_predictions(
@@ -54,13 +54,13 @@ def maintain_latest_predictions(
 
     def merge(update: Update, points: DataFrame) -> None:
         month = month_start("target_hour")
-        predictions = match_city(newest(points), city_history).select("target_hour", *details)
+        predictions = match_city(points, city_history).select("target_hour", *details)
         if LATEST_PREDICTIONS in update:
             stored = update.read(LATEST_PREDICTIONS, partition_names(points, month))
             predictions = newest(stored.unionByName(predictions))
         update.replace_partitions(LATEST_PREDICTIONS, predictions, month, compact=True)
 
-    return merge_batches(forecast_points(responses, point_rules), store, merge, interval)
+    return merge_batches(forecast_points(responses, point_rules), store, newest, merge, interval)
 
 
 def pair_with_observations(

@@ -6,39 +6,19 @@ stops. Its checkpoint lies beside its table, so starting it again on the same fo
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from curbcast.operators.combine import join_null_safe
-from curbcast.session import SHUFFLE_PARTITIONS, fixed_task_count
-from curbcast.sources.table_set import TableSet, Update, partition_names
+from curbcast.sources.scratch import short_lived_tables
+from curbcast.sources.table_set import TableSet, Update
 
-# Rows count however late they come, so state never expires. RocksDB keeps it on disk, off the heap, and
-# each batch uploads only what it changed. Settings that the session already has are left alone.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
 
-
-def start(stream: DataFrame, writer: DataStreamWriter, root: str, interval: str | None) -> StreamingQuery:
+def start(writer: DataStreamWriter, root: str, interval: str | None) -> StreamingQuery:
     """Start a stream's writer with its checkpoint under `root`."""
-    settings = stream.sparkSession.conf
-    wanted = {**_STATE_SETTINGS, SHUFFLE_PARTITIONS: str(fixed_task_count(stream.sparkSession))}
-    borrowed = [key for key in wanted if settings.get(key, None) is None]
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    try:
-        for key in borrowed:
-            settings.set(key, wanted[key])
-        return writer.trigger(**trigger).option("checkpointLocation", f"{root}/checkpoint").start()
-    finally:
-        for key in borrowed:
-            settings.unset(key)
+    return writer.trigger(**trigger).option("checkpointLocation", f"{root}/checkpoint").start()
 
 
 def appended_rows_path(root: str) -> str:
@@ -49,16 +29,20 @@ def appended_rows_path(root: str) -> str:
 def append_rows(stream: DataFrame, root: str, interval: str | None) -> StreamingQuery:
     """Append a stream to a Parquet table, each batch once."""
     writer = stream.writeStream.format("parquet").option("path", appended_rows_path(root))
-    return start(stream, writer, root, interval)
+    return start(writer, root, interval)
 
 
 def merge_batches(
-    stream: DataFrame, store: TableSet, merge: Callable[[Update, DataFrame], None], interval: str | None
+    stream: DataFrame,
+    store: TableSet,
+    reduce: Callable[[DataFrame], DataFrame],
+    merge: Callable[[Update, DataFrame], None],
+    interval: str | None,
 ) -> StreamingQuery:
-    """Let `merge` work each batch of new or updated rows into the stored tables, as one version.
+    """Read each batch once to `reduce` it, and let `merge` work the result into the stored tables, as one version.
 
-    The batch's number is stored in that version, so a batch that Spark replays after a stop is skipped.
-    Numbers mean nothing without the checkpoint that gave them, so tables refuse any other.
+    The tables are all the state there is. The batch's number is stored with them, so a batch that Spark replays
+    after a stop is skipped. Numbers mean nothing without the checkpoint that gave them, so tables refuse any other.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -66,26 +50,9 @@ def merge_batches(
         stored = store.snapshot().notes
         if stored.get("stream_id", stream_id) != stream_id:
             raise RuntimeError(f"the tables in {store.root} were built under another checkpoint")
-        batch.persist()
-        try:
-            # Spark saves a batch's state only when all of it is computed, and a replayed one needs that too.
-            batch.count()
-            if batch_id > stored.get("batch_id", -1):
-                with store.update() as update:
-                    merge(update, batch)
-                    update.notes.update(stream_id=stream_id, batch_id=batch_id)
-        finally:
-            batch.unpersist()
-
-    return start(stream, stream.writeStream.outputMode("update").foreachBatch(handle), store.root, interval)
-
+        if batch_id > stored.get("batch_id", -1):
+            with short_lived_tables(store.spark, "batch") as keep, store.update() as update:
+                merge(update, keep(reduce(batch)))
+                update.notes.update(stream_id=stream_id, batch_id=batch_id)
 
-def upsert(update: Update, table: str, changes: DataFrame, keys: Sequence[str], partition: Column) -> None:
-    """Insert or replace rows by key, rewriting only their partitions. `partition` must follow from the key.
-
-    Each partition becomes one file, so this is for tables of aggregates whose size the calendar bounds.
-    """
-    if table in update:
-        stored = update.read(table, partition_names(changes, partition))
-        changes = join_null_safe(stored, changes.select(*keys), keys, "anti").unionByName(changes)
-    update.replace_partitions(table, changes.repartition(partition), partition)
+    return start(stream.writeStream.foreachBatch(handle), store.root, interval)

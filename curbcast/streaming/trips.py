@@ -2,26 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from bisect import bisect_left, bisect_right
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from curbcast.functions.aggregates import sums
-from curbcast.functions.clock import from_epoch_seconds, iso_weekday, month_start
-from curbcast.model import AREA, AREA_HOURS, DEFAULT_RULES, Rules
-from curbcast.operators.combine import join_null_safe
+from curbcast.functions.clock import FIRST_SECOND, LAST_SECOND, epoch_seconds, from_epoch_seconds
+from curbcast.model import AREA, BUCKET, DEFAULT_RULES, Rules
 from curbcast.plans.fleet import SHIFT_BREAK, describe_shifts, merge_into_shifts, ride_intervals, shift_intervals
-from curbcast.plans.history import AREA_BUCKET, bucket_means
-from curbcast.plans.hourly import TALLIES, metrics_from_totals, with_weather
+from curbcast.plans.hourly import cab_hours
 from curbcast.plans.trips import RIDE_COLUMNS, clean_rides
-from curbcast.plans.weather import binned_reports
+from curbcast.plans.weather import binned_reports, count_reports
+from curbcast.sources.scratch import short_lived_tables
 from curbcast.sources.table_set import TableSet, Update, partition_names
 from curbcast.streaming.distinct import first_copies
-from curbcast.streaming.sinks import append_rows, merge_batches, upsert
+from curbcast.streaming.sinks import append_rows, merge_batches
+from curbcast.streaming.totals import REPORT_COUNTS, add_to_area_hours, add_to_history
 
 SHIFTS = "shifts"
-
-_AREA_HOUR = ("startrnd", *AREA.keys)
+CAB_BUCKETS = 2
 
 
 def rides_by_file(trips: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -41,28 +41,20 @@ def drop_copies(trips: DataFrame, root: str, interval: str | None = None) -> Str
     return append_rows(first_copies(trips), root, interval)
 
 
-def _changed_area_hours(trips: DataFrame, rules: Rules) -> DataFrame:
-    """The current metrics of each area hour that a batch touches.
+def timed_rides(trips: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """What hourly metrics need of the rides with a readable start. A batch is read with all columns of its stream."""
+    return clean_rides(trips, rules).where("startrnd IS NOT NULL").select(*RIDE_COLUMNS).drop("id")
 
-    A streaming aggregate can't count distinct values. So each cab's first ride in an area hour is sent a
-    second time, as a row that adds 1 to `taxis` and nothing else.
-    """
-    rides = clean_rides(trips, rules).where("startrnd IS NOT NULL")
-    tallies = rides.selectExpr(*_AREA_HOUR, "0L AS taxis", *[f"{value} AS {name}" for name, value in TALLIES.items()])
-    new_cabs = first_copies(rides.where("taxi IS NOT NULL").select(*_AREA_HOUR, "taxi"))
-    increments = tallies.unionByName(new_cabs.selectExpr(*_AREA_HOUR, "1L AS taxis"), allowMissingColumns=True)
-    return metrics_from_totals(increments.groupBy(*_AREA_HOUR).agg(*sums(["taxis", *TALLIES])), AREA)
+
+def _tallies(rides: DataFrame) -> DataFrame:
+    return cab_hours(rides, AREA.keys)
 
 
 def maintain_area_hours(
     trips: DataFrame, store: TableSet, interval: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> StreamingQuery:
-    """Keep the hourly area metrics in `area_hours` current. A batch rewrites only the months it touches."""
-
-    def merge(update: Update, changed: DataFrame) -> None:
-        upsert(update, AREA_HOURS, changed, _AREA_HOUR, month_start("startrnd"))
-
-    return merge_batches(_changed_area_hours(trips, rules), store, merge, interval)
+    """Keep the hourly area metrics in `area_hours` current. A batch rewrites only the dates it touches."""
+    return merge_batches(timed_rides(trips, rules), store, _tallies, add_to_area_hours, interval)
 
 
 def maintain_area_history(
@@ -72,36 +64,41 @@ def maintain_area_history(
     interval: str | None = None,
     rules: Rules = DEFAULT_RULES,
 ) -> StreamingQuery:
-    """Keep `areahistory` equal to a full build over the trips so far.
+    """Keep `areahistory`, and `cityhistory` with it, equal to a full build over the trips so far.
 
-    A changed hour replaces its row in `area_hours`, and the buckets of its area, weekday and hour are
-    averaged again from there, so a late ride never counts its hour twice.
+    `observations` is a fixed table, and is stored with the first batch. `service.serve` follows new reports too.
     """
-    reports = binned_reports(observations, rules)
+    reports = count_reports(binned_reports(observations, rules), BUCKET).withColumnRenamed("timernd", "startrnd")
+
+    def merge(update: Update, tallies: DataFrame) -> None:
+        add_to_history(update, tallies, reports.limit(0) if REPORT_COUNTS in update else reports)
 
-    def merge(update: Update, changed: DataFrame) -> None:
-        slot = {"weekday": iso_weekday("startrnd"), "clock": F.hour("startrnd"), "comm_pick": F.col("comm_pick")}
-        upsert(update, AREA_HOURS, changed, _AREA_HOUR, slot["weekday"])
-        hours = update.read(AREA_HOURS, partition_names(changed, slot["weekday"])).withColumns(slot)
-        affected = join_null_safe(hours, changed.withColumns(slot).select(*slot).distinct(), list(slot), "semi")
-        buckets = bucket_means(with_weather(affected, reports), AREA)
-        upsert(update, AREA.history_table, buckets, AREA_BUCKET, F.col("day"))
+    return merge_batches(timed_rides(trips, rules), store, _tallies, merge, interval)
 
-    return merge_batches(_changed_area_hours(trips, rules), store, merge, interval)
 
+def _shift_partition(second: Column, cab_buckets: int) -> Column:
+    """The partition of a row's cab at an epoch second. The names of one cab bucket sort by date."""
+    date = F.to_date(from_epoch_seconds(F.least(F.greatest(second, F.lit(FIRST_SECOND)), F.lit(LAST_SECOND))))
+    return F.concat_ws("_", F.pmod(F.xxhash64("taxi"), F.lit(cab_buckets)), date)
 
-def _starts_within_reach(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The `shift_start` of each new ride, and of each stored shift that its cab's new rides could join."""
-    (horizon,) = arrived.agg(F.min("begins") - SHIFT_BREAK).first()
-    recent = stored.where(F.col("shift_end") >= from_epoch_seconds(F.lit(horizon).cast("long")))
+
+def _shifts_within_reach(update: Update, arrived: DataFrame) -> DataFrame:
+    """The stored shifts that their cab's new rides could join. Only the partitions that may hold them are opened."""
+    buckets, stored = update.notes["cab_buckets"], update.partitions(SHIFTS)
+    reaches = arrived.groupBy(_shift_partition(F.col("begins"), buckets)).agg(
+        F.min(_shift_partition(F.col("begins") - SHIFT_BREAK - update.notes["longest_shift"], buckets)),
+        F.max(_shift_partition(F.col("ends") + SHIFT_BREAK, buckets)),
+    )
+    reached: set[str] = set()
+    for _, first, last in reaches.collect():
+        reached.update(stored[bisect_left(stored, first) : bisect_right(stored, last)])
     spans = arrived.groupBy("taxi").agg(F.min("begins").alias("earliest"), F.max("ends").alias("latest"))
-    near = (
-        shift_intervals(recent)
+    return (
+        shift_intervals(update.read(SHIFTS, reached))
         .join(spans, "taxi")
         .where(f"ends + {SHIFT_BREAK} >= earliest AND begins <= latest + {SHIFT_BREAK}")
+        .drop("earliest", "latest")
     )
-    starts = near.select("begins").union(arrived.select("begins"))
-    return starts.select(from_epoch_seconds("begins").alias("shift_start"))
 
 
 def maintain_shifts(
@@ -109,22 +106,29 @@ def maintain_shifts(
     store: TableSet,
     interval: str | None = None,
     rules: Rules = DEFAULT_RULES,
-    daily: bool = False,
+    cab_buckets: int = CAB_BUCKETS,
 ) -> StreamingQuery:
     """Keep the table `shifts` current. A late ride can extend a stored shift, or join two into one.
 
-    Shifts merge just as rides do, so the table is all the state there is. It is partitioned by the month a
-    shift starts in, and a batch rewrites only the partitions within its reach. For a fleet whose months are
-    too large for that, create the table with `daily`; an existing one stays as it was created.
+    Shifts merge just as rides do, so the table is all the state there is. It is partitioned by a bucket of cabs
+    and the date a shift starts on. A batch merges only its own cabs' nearby shifts, and rewrites only their
+    partitions. Give a large fleet more `cab_buckets`; an existing table keeps the number it was created with.
     """
 
     def merge(update: Update, arrived: DataFrame) -> None:
-        partition = F.to_date("shift_start") if update.notes.setdefault("daily", daily) else month_start("shift_start")
-        touched: list[str] = []
-        if SHIFTS in update:
-            touched = partition_names(_starts_within_reach(update.read(SHIFTS), arrived), partition)
-            arrived = shift_intervals(update.read(SHIFTS, touched)).unionByName(arrived)
-        shifts = describe_shifts(merge_into_shifts(arrived))
-        update.replace_partitions(SHIFTS, shifts, partition, covering=touched, compact=True)
-
-    return merge_batches(ride_intervals(clean_rides(trips, rules)), store, merge, interval)
+        buckets = update.notes.setdefault("cab_buckets", cab_buckets)
+        with short_lived_tables(update.spark, "shifts") as keep:
+            merged = rewritten = arrived
+            touched: list[str] = []
+            if SHIFTS in update:
+                near = keep(_shifts_within_reach(update, arrived))
+                merged = keep(merge_into_shifts(near.unionByName(arrived)))
+                touched = partition_names(near.unionByName(merged), _shift_partition(F.col("begins"), buckets))
+                others = shift_intervals(update.read(SHIFTS, touched)).join(near, ["taxi", "begins"], "anti")
+                rewritten = others.unionByName(merged)
+            (longest,) = merged.selectExpr("max(ends - begins)").first()
+            update.notes["longest_shift"] = max(update.notes.get("longest_shift", 0), longest or 0)
+            partition = _shift_partition(epoch_seconds("shift_start"), buckets)
+            update.replace_partitions(SHIFTS, describe_shifts(rewritten), partition, covering=touched, compact=True)
+
+    return merge_batches(ride_intervals(clean_rides(trips, rules)), store, merge_into_shifts, merge, interval)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections.abc import Callable
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -12,13 +13,14 @@ from pyspark.sql.streaming import StreamingQuery
 from curbcast.jobs.forecast import read_forecasts
 from curbcast.jobs.history import build_history
 from curbcast.model import AREA, AREA_HOURS, CITY, GRAINS
-from curbcast.queries.workspace import Workspace, by_grain
+from curbcast.queries.workspace import Workspace, by_dataset, by_grain
+from curbcast.session import stateful_session
 from curbcast.sources.csv_files import CsvFolder
-from curbcast.streaming import forecasts, trips
+from curbcast.streaming import forecasts, service, trips
 from curbcast.streaming.sinks import appended_rows_path
 from tests import awkward
 from tests.compare import assert_same_rows, run_sql
-from tests.samples import land, trip, tuples
+from tests.samples import land, report, trip, tuples
 from tests.stops import stopped_before_commit
 
 BATCHES = 3
@@ -73,11 +75,59 @@ def test_area_hours(feed, landing, store, awkward_folder):
 def test_area_history(feed, landing, store, work, awkward_folder):
     feed(lambda: trips.maintain_area_history(landing.stream("trips"), work.read("weather_obs"), store), "trips")
     assert_same_rows(store.read(AREA.history_table), run_sql("area_history", awkward_folder))
+    assert_same_rows(store.read(CITY.history_table), run_sql("city_history", awkward_folder))
 
 
-@pytest.mark.parametrize("daily", [False, True])
-def test_shifts(feed, landing, store, awkward_folder, daily):
-    feed(lambda: trips.maintain_shifts(landing.stream("trips"), store, daily=daily), "trips")
+def test_the_service_takes_its_three_streams_in_any_order(landing, store, awkward_folder):
+    names = ("trips", "weather_obs", "forecast_payloads")
+    rides, reports, responses = (awkward.tables()[name] for name in names)
+
+    def arrive(*parts: list) -> None:
+        for name, rows in zip(names, parts):
+            land(Path(landing.folder), name, rows)
+        service.serve(*map(landing.stream, names), store, interval=None).awaitTermination()
+
+    arrive(rides[::2], [], responses[11:])
+    assert by_dataset(store, store).isEmpty()
+    with stopped_before_commit():
+        arrive([], reports[::2], responses[1:2])
+    arrive()
+    forget_last_batch(store.root)
+    arrive(rides[1::2], reports[1::2], responses[:1] + responses[2:11])
+    assert_same_rows(by_dataset(store, store), run_sql("stream_history_to_forecast", awkward_folder))
+
+
+@pytest.mark.parametrize("kept", ["hours", "history", "shifts"])
+def test_a_late_trip_is_read_once_and_rewrites_only_its_own_date(landing, store, kept):
+    days = [datetime(2020, 1, day, 8) for day in (6, 7, 13)]
+    land(Path(landing.folder), "weather_obs", [report(day) for day in days])
+    maintain = {
+        "hours": trips.maintain_area_hours,
+        "history": lambda rows, into: trips.maintain_area_history(rows, landing.read("weather_obs"), into),
+        "shifts": trips.maintain_shifts,
+    }[kept]
+
+    def files_after(starts: list[datetime]) -> set[str]:
+        land(Path(landing.folder), "trips", [trip(start) for start in starts])
+        query = maintain(landing.stream("trips"), store)
+        query.awaitTermination()
+        assert (query.lastProgress.numInputRows, query.lastProgress.stateOperators) == (len(starts), [])
+        return {path for table in store.snapshot().tables for path in store.read(table).inputFiles()}
+
+    changed = files_after(days) ^ files_after(days[:1])
+    assert changed and all(Path(path).parent.name.endswith(("2020-01-06", "part=1")) for path in changed)
+
+
+def test_a_late_ride_finds_a_shift_that_began_days_before(landing, store):
+    for ride in (trip(datetime(2020, 1, 6, 8), dur=4 * 86400), trip(datetime(2020, 1, 10, 9))):
+        land(Path(landing.folder), "trips", [ride])
+        trips.maintain_shifts(landing.stream("trips"), store).awaitTermination()
+    assert tuples(store.read(trips.SHIFTS), "rides") == [(2,)]
+
+
+@pytest.mark.parametrize("cab_buckets", [1, 3])
+def test_shifts(feed, landing, store, awkward_folder, cab_buckets):
+    feed(lambda: trips.maintain_shifts(landing.stream("trips"), store, cab_buckets=cab_buckets), "trips")
     assert_same_rows(store.read(trips.SHIFTS), run_sql("cab_shifts", awkward_folder))
 
 
@@ -87,7 +137,7 @@ def test_a_late_ride_joins_two_shifts_across_a_month_and_leaves_other_months_alo
         trips.maintain_shifts(landing.stream("trips"), store).awaitTermination()
 
     arrive("06/01/2019 08:00:00 AM", "01/31/2020 10:00:00 PM", "02/01/2020 02:00:00 AM")
-    june = store.snapshot().read(trips.SHIFTS, ["2019-06-01"]).inputFiles()
+    june = [path for path in store.read(trips.SHIFTS).inputFiles() if "2019-06-01" in path]
     arrive("02/01/2020 12:00:00 AM")
     assert tuples(store.read(trips.SHIFTS), "rides") == [(1,), (3,)]
     assert june and set(june) < set(store.read(trips.SHIFTS).inputFiles())
@@ -199,3 +249,13 @@ def test_starting_a_stream_leaves_the_session_settings_as_they_were(spark, landi
     before = spark.conf.getAll
     trips.drop_copies(landing.stream("trips"), store.root).awaitTermination()
     assert spark.conf.getAll == before
+
+
+def test_a_stateful_session_inherits_settings_and_fills_in_its_own(spark, with_setting):
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    with_setting("spark.sql.shuffle.partitions", "5")
+    with_setting(provider, "")
+    spark.conf.unset(provider)
+    own = stateful_session(spark)
+    assert own.conf.get("spark.sql.shuffle.partitions") == "5" and "RocksDB" in own.conf.get(provider)
+    assert spark.conf.get(provider, None) is None
