@@ -42,7 +42,7 @@ def build_history_from_files(
 def ensure_history(
     trip_files: CsvFolder, weather_files: CsvFolder, history: TableSet, rules: Rules = DEFAULT_RULES
 ) -> None:
-    """Build the history from the files, unless it is already stored from these very files and rules."""
+    """Build the history from the files, unless it is already stored from these very files, schemas and rules."""
     source = f"{trip_files.fingerprint()} {weather_files.fingerprint()} {rules}"
     if history.snapshot().notes.get("source") != source:
         build_history(trip_files.read(), weather_files.read(), history, rules=rules, source=source)
@@ -68,14 +68,13 @@ def read_history(history: TableSet) -> dict[Grain, DataFrame]:
 
 
 def export_history(tables: Mapping[Grain, DataFrame], database: Database) -> None:
-    """Replace the rows of the database's history tables with those of stored ones."""
-    for grain, rows in tables.items():
-        database.replace_rows(grain.history_table, rows)
+    """Replace the rows of the database's history tables with those of stored ones, in one commit."""
+    database.replace_together({grain.history_table: rows for grain, rows in tables.items()})
 
 
 def read_exported_history(
     database: Database, day_min: int = 1, day_max: int = 7, trnd_min: float = -100.0, trnd_max: float = 200.0
 ) -> dict[Grain, DataFrame]:
-    """Both history tables from the database, which sends only the rows within the inclusive limits."""
-    limits = (day_min, day_max, trnd_min, trnd_max)
-    return {grain: within_range(database.read(grain.history_table), *limits) for grain in GRAINS}
+    """Both history tables from the database, a weekday per task. It sends only the rows within the limits."""
+    limits, weekdays = (day_min, day_max, trnd_min, trnd_max), ("day", range(1, 8))
+    return {grain: within_range(database.read(grain.history_table, weekdays), *limits) for grain in GRAINS}

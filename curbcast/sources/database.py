@@ -3,20 +3,30 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from contextlib import closing
 from dataclasses import dataclass, field
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from curbcast.session import runs_in_one_process
 from curbcast.sources.scratch import scratch_folder
 
 SETTINGS_PREFIX = "spark.curbcast.jdbc."
 
+_READ_DEFAULTS = {"fetchsize": "10000", "preferTimestampNTZ": "true"}
 _WRITE_DEFAULTS = {"numPartitions": "8", "batchsize": "10000"}
 _WRITE_ATTEMPTS = 3
 
+# JDBC shifts times by the zone of the JVM that handles them, so wall-clock times travel as text.
+_TIME_TEXT = "VARCHAR(32)"
+
+
+def _time_columns(rows: DataFrame) -> list[str]:
+    return [name for name, kind in rows.dtypes if kind == "timestamp_ntz"]
+
 
 @dataclass(frozen=True)
 class Database:
@@ -44,12 +54,28 @@ class Database:
         spark._jvm.java.lang.System.getProperties().putIfAbsent("derby.stream.error.file", log)
         return cls(spark, {"url": f"jdbc:derby:memory:curbcast{uuid.uuid4().hex};create=true"})
 
-    def read(self, table: str) -> DataFrame:
-        """A table with the columns that the database reports. Filters on it are run by the database."""
-        options = {"preferTimestampNTZ": "true", **self.options, "dbtable": table}
-        return self.spark.read.format("jdbc").options(**options).load()
+    def read(self, table: str, split: tuple[str, range] | None = None) -> DataFrame:
+        """A table with the columns that the database reports. Filters on it are run by the database.
 
-    def replace_rows(self, table: str, rows: DataFrame) -> None:
+        `split` names an integer column and its usual values, each of which gets a task. No other row is lost.
+        """
+        options = {}
+        if split:
+            column, values = split
+            bounds = {"lowerBound": values.start, "upperBound": values.stop, "numPartitions": len(values)}
+            options = {"partitionColumn": column, **bounds}
+        rows = self._scan(table, options)
+        if times := _time_columns(rows):
+            as_text = self._scan(f"(SELECT {self._select_list(rows, _TIME_TEXT)} FROM {table}) as_text", options)
+            rows = as_text.withColumns({name: F.col(name).cast("timestamp_ntz") for name in times})
+        return rows
+
+    def create_missing(self, tables: Mapping[str, DataFrame]) -> None:
+        """Create each table that doesn't exist, empty and with the columns of its rows."""
+        for table, rows in tables.items():
+            self._write(table, rows.limit(0), "ignore")
+
+    def replace_rows(self, table: str, rows: DataFrame, **options: str) -> None:
         """Empty and refill a table, keeping its definition, grants and indexes. A missing one is created.
 
         `rows` should be stored already, so that the table is incomplete only while they load.
@@ -57,9 +83,62 @@ class Database:
         and the load is repeated.
         """
         expected = rows.count()
-        options = {**_WRITE_DEFAULTS, **self.options, "dbtable": table, "truncate": "true"}
         for _ in range(_WRITE_ATTEMPTS):
-            rows.write.format("jdbc").options(**options).mode("overwrite").save()
+            self._write(table, rows, "overwrite", truncate="true", **options)
             if self.read(f"(SELECT COUNT(*) AS n FROM {table}) counted").first()[0] == expected:
                 return
         raise RuntimeError(f"table {table} does not hold the {expected} rows that were written to it")
+
+    def replace_together(self, tables: Mapping[str, DataFrame]) -> None:
+        """Replace the rows of several tables in one commit, keeping their definitions. Missing ones are created.
+
+        Tasks can't share a transaction. So they load new side tables, and the database moves the rows over.
+        """
+        self.create_missing(tables)
+        statements, loaded = [], []
+        try:
+            for table, rows in tables.items():
+                side, times = f"{table}_{uuid.uuid4().hex[:12]}", _time_columns(rows)
+                types = {"createTableColumnTypes": ", ".join(f"{name} {_TIME_TEXT}" for name in times)} if times else {}
+                self.replace_rows(side, rows.withColumns({name: F.col(name).cast("string") for name in times}), **types)
+                loaded.append(side)
+                spelling = {name.lower(): name for name in self._scan(table, {}).columns}
+                targets = ", ".join(self._quoted(spelling.get(name.lower(), name)) for name in rows.columns)
+                values = self._select_list(rows, "TIMESTAMP")
+                statements += [f"DELETE FROM {table}", f"INSERT INTO {table} ({targets}) SELECT {values} FROM {side}"]
+            self._commit(statements)
+        finally:
+            self._commit([f"DROP TABLE {side}" for side in loaded])
+
+    def _scan(self, source: str, options: Mapping[str, object]) -> DataFrame:
+        options = {**_READ_DEFAULTS, **self.options, **options, "dbtable": source}
+        return self.spark.read.format("jdbc").options(**options).load()
+
+    def _write(self, table: str, rows: DataFrame, mode: str, **options: str) -> None:
+        options = {**_WRITE_DEFAULTS, **self.options, **options, "dbtable": table}
+        rows.write.format("jdbc").options(**options).mode(mode).save()
+
+    def _quoted(self, column: str) -> str:
+        return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.options["url"]).quoteIdentifier(column)
+
+    def _select_list(self, rows: DataFrame, time_type: str) -> str:
+        """The columns of `rows` in SQL, with the times cast."""
+        names, times = map(self._quoted, rows.columns), list(map(self._quoted, _time_columns(rows)))
+        return ", ".join(f"CAST({name} AS {time_type}) AS {name}" if name in times else name for name in names)
+
+    def _commit(self, statements: Sequence[str]) -> None:
+        """Run statements in one transaction."""
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        for key, value in self.options.items():
+            properties.setProperty(key, value)
+        connection = java.sql.DriverManager.getConnection(self.options["url"], properties)
+        with closing(connection):
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().executeUpdate(statement)
+                connection.commit()
+            except BaseException:
+                connection.rollback()
+                raise
