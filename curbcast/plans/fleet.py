@@ -19,7 +19,7 @@ from curbcast.sources.scratch import materialize
 SHIFT_BREAK = 2 * SECONDS_PER_HOUR
 
 
-def ride_intervals(rides: DataFrame) -> DataFrame:
+def ride_intervals(rides: DataFrame, *extra: str) -> DataFrame:
     """When each ride with a cab and a start `begins` and `ends`, in seconds. The reported end is ignored."""
     begins = epoch_seconds("start_time")
     return rides.where("taxi IS NOT NULL AND start_time IS NOT NULL").select(
@@ -28,6 +28,7 @@ def ride_intervals(rides: DataFrame) -> DataFrame:
         (begins + F.least(F.expr("greatest(floor(dur), 0)"), LAST_SECOND - begins)).alias("ends"),
         F.expr("1L AS rides"),
         F.col("total").alias("revenue"),
+        *extra,
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from curbcast.model import AREA
-from curbcast.plans import estimates, fleet, models
+from curbcast.plans import estimates, fleet, models, waits
 from curbcast.queries.workspace import Workspace
 
 
@@ -15,6 +15,12 @@ def cab_shifts(spark: SparkSession, folder: str) -> DataFrame:
     return fleet.describe_shifts(fleet.merge_into_shifts(intervals))
 
 
+def cab_wait_times(spark: SparkSession, folder: str) -> DataFrame:
+    """How long a cab waits for its next fare, and whether it finds it where it is, by area, time and rain."""
+    work = Workspace(spark, folder)
+    return waits.wait_times(work.rides(), work.reports())
+
+
 def cab_income_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """How income per active hour varies between cabs in each month."""
     return fleet.income_distribution(Workspace(spark, folder).rides())

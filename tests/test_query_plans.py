@@ -56,7 +56,8 @@ def test_both_passes_of_exact_quantiles_read_the_stored_counts_and_not_the_trips
 
 def test_responses_are_parsed_once_and_never_shuffled(work):
     text = plan(work.points().where("crit > 0 AND lead_hours < 5"))
-    assert text.count("from_json") == 1 and "Exchange" not in text
+    assert text.count("from_json(StructField(items,ArrayType(StructType") == 1 and "Exchange" not in text
+    assert text.count("from_json") == plan(work.points()).count("from_json")
 
 
 def test_a_forecast_range_reaches_the_stored_history(work):
@@ -70,6 +71,13 @@ def test_rides_meet_their_nearest_report_without_a_shuffle_while_the_keys_are_fe
     assert "Broadcast" not in plan(QUERIES["trip_nearest_weather"](spark, work.folder))
 
 
+@pytest.mark.parametrize("name", ["area_forecast_archive", "metric_value_ranges", "area_forecast_backtest"])
+def test_the_archive_meets_the_matches_of_its_distinct_points_in_a_merge_join(spark, work, name):
+    result = QUERIES[name](spark, work.folder)
+    assert any("alike-points" in path for path in result.inputFiles())
+    assert re.search(r"SortMergeJoin \[[^]]*crit", plan(result))
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -80,6 +88,7 @@ def test_rides_meet_their_nearest_report_without_a_shuffle_while_the_keys_are_fe
         "forecast_revisions",
         "learned_income_model",
         "cab_shifts",
+        "cab_wait_times",
     ],
 )
 def test_grids_and_matches_are_equi_joins_that_stay_in_the_jvm(spark, work, name):
