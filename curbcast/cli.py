@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from curbcast.functions.bins import FORECAST_BINS, HISTORY_BINS
-from curbcast.jobs import dashboard, forecast, history, incremental, ingest, reloads
+from curbcast.jobs import dashboard, forecast, history, incremental, ingest, monthly, reloads
 from curbcast.model import CITY, DEFAULT_RULES, Rules
 from curbcast.plans.audits import check_lines
 from curbcast.plans.points import PointRules
@@ -22,11 +22,15 @@ from curbcast.sources.line_archive import archive_lines
 from curbcast.sources.responses import read_response_files, stream_response_files
 from curbcast.sources.table_set import TableSet
 from curbcast.streaming import forecasts as forecast_streams
+from curbcast.streaming import service
 from curbcast.streaming import trips as trip_streams
 
 _OPTIONS = {
     "tables": {"required": True, "help": "folder of input tables, each called <table>.parquet"},
     "files": {"required": True, "help": "folder whose subfolders taxi/ and weather/ hold the CSV files"},
+    "year": {"required": True, "type": int, "help": "the year that the download replaces"},
+    "trip-files": {"required": True, "help": "the downloaded CSV file of trips, or a folder of them"},
+    "weather-files": {"required": True, "help": "the downloaded CSV file of weather reports, or a folder of them"},
     "schemas": {"required": True, "help": "folder with the descriptors taxi_schema.csv and weather_schema.csv"},
     "responses": {"required": True, "help": "folder with one .json file per weather response"},
     "inputs": {"required": True, "help": "folder of the stored trips and weather"},
@@ -37,12 +41,13 @@ _OPTIONS = {
     "name": {"required": True, "choices": sorted(QUERIES), "metavar": "NAME", "help": "one of: %(choices)s"},
     "interval": {"default": forecast_streams.REFRESH_INTERVAL, "help": "time between batches (%(default)s)"},
     "once": {"action": "store_true", "help": "work off what has landed, then stop"},
-    "daily": {"action": "store_true", "help": "partition a new table by day instead of by month"},
+    "cab-buckets": {"type": int, "default": trip_streams.CAB_BUCKETS, "help": "partitions per date (%(default)s)"},
     "station": {"default": DEFAULT_RULES.station, "help": "the city's weather station (%(default)s)"},
     "max-total": {"type": float, "default": DEFAULT_RULES.max_total, "help": "outlier limit (%(default)s)"},
     "history-bins": {"action": "store_true", "help": "bin forecast weather by the rules of the history"},
     "precip-scale": {"type": float, "default": 1.0, "help": "turns the responses' rain into inches (%(default)s)"},
 }
+_DOWNLOAD = ("year", "trip-files", "weather-files", "schemas")
 _POINT_RULES = ("history-bins", "precip-scale")
 _RULES = ("station", "max-total")
 _TRIGGER = ("interval", "once")
@@ -81,9 +86,9 @@ class Run:
     def store(self, option: str) -> TableSet:
         return TableSet(self.spark, getattr(self.options, option))
 
-    def files(self, delivery: str) -> CsvFolder:
+    def files(self, delivery: str, path: str | None = None) -> CsvFolder:
         schema = CsvSchema.from_file(self.spark, f"{self.options.schemas}/{delivery}_schema.csv")
-        return CsvFolder(self.spark, f"{self.options.files}/{delivery}", schema)
+        return CsvFolder(self.spark, path or f"{self.options.files}/{delivery}", schema)
 
     def responses(self) -> DataFrame:
         return read_response_files(self.spark, self.options.responses)
@@ -152,18 +157,27 @@ def refresh_history(run: Run) -> None:
 
 @_command("tables", "history", *_RULES)
 def start_area_history(run: Run) -> None:
-    """Store an area history from trips and weather_obs that can be updated year by year."""
+    """Store the area and city history of trips and weather_obs so that they can be updated year by year."""
     first = run.tables.read("trips"), run.tables.read("weather_obs")
     incremental.start_history(*first, run.store("history"), run.rules)
 
 
 @_command("tables", "history", *_RULES)
 def update_area_history(run: Run) -> None:
-    """Update that area history from trip_reload and weather_reload alone."""
+    """Update that area and city history from trip_reload and weather_reload alone."""
     downloads = run.tables.read("trip_reload"), run.tables.read("weather_reload")
     incremental.update_history(*downloads, run.store("history"), run.rules).groupBy("action").count().show()
 
 
+@_command(*_DOWNLOAD, "responses", "inputs", "history", "published", *_RULES, *_POINT_RULES)
+def take_download(run: Run) -> None:
+    """Replace a year of the stored inputs from CSV files, update that history, and publish the forecast."""
+    files = run.files("taxi", run.options.trip_files), run.files("weather", run.options.weather_files)
+    stores = map(run.store, ("inputs", "history", "published"))
+    published = monthly.take_download(run.options.year, *files, run.responses(), *stores, run.rules, run.point_rules)
+    _require_publication(published)
+
+
 @_command("tables", "inputs")
 def merge_trips(run: Run) -> None:
     """Merge trip_reload by id into the stored unique trips, which start as the table trips."""
@@ -216,6 +230,13 @@ def stream_forecasts(run: Run) -> None:
     ).awaitTermination()
 
 
+@_command("tables", "responses", "out", *_TRIGGER, *_RULES, *_POINT_RULES)
+def stream_service(run: Run) -> None:
+    """Keep both histories and both forecasts current as trips, weather_obs and weather responses land."""
+    sources = run.tables.stream("trips"), run.tables.stream("weather_obs"), run.response_stream()
+    service.serve(*sources, run.store("out"), run.interval, run.rules, run.point_rules).awaitTermination()
+
+
 @_command("responses", "history", "out", *_TRIGGER, *_POINT_RULES)
 def stream_latest_predictions(run: Run) -> None:
     """Keep the most recent city prediction for every hour."""
@@ -256,16 +277,16 @@ def stream_area_hours(run: Run) -> None:
 
 @_command("tables", "out", *_TRIGGER, *_RULES)
 def stream_area_history(run: Run) -> None:
-    """Keep the area history current as trips land."""
+    """Keep the area and city history current as trips land."""
     sources = run.tables.stream("trips"), run.tables.read("weather_obs")
     trip_streams.maintain_area_history(*sources, run.store("out"), run.interval, run.rules).awaitTermination()
 
 
-@_command("tables", "out", "daily", *_TRIGGER, *_RULES)
+@_command("tables", "out", "cab-buckets", *_TRIGGER, *_RULES)
 def stream_shifts(run: Run) -> None:
     """Keep the cabs' shifts current as trips land."""
     trip_streams.maintain_shifts(
-        run.tables.stream("trips"), run.store("out"), run.interval, run.rules, run.options.daily
+        run.tables.stream("trips"), run.store("out"), run.interval, run.rules, run.options.cab_buckets
     ).awaitTermination()
 
 

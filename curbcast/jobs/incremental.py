@@ -1,10 +1,10 @@
-"""Keep the area history up to date after a reload, without reading the other years' trips again.
+"""Keep both history tables up to date after a reload, without reading the other years' trips again.
 
 Distinct cabs can't be added up across files, and one hour's trips can come in several yearly files. So
-three tables are stored beside the history, and all four change in one version:
+further tables are stored beside the history, and all change in one version:
 
 * `cab_hours`: the tallies per file year, hour, area and cab, from which any hour can be recomputed;
-* `area_hours`: the hourly metrics, so that only the hours a reload touches need recomputing;
+* `area_hours`, `city_hours`: the hourly metrics, so that only the hours a reload touches need recomputing;
 * `weather`: the reports per file year, since revised weather moves whole hours between buckets.
 """
 
@@ -16,16 +16,15 @@ from pyspark.sql import functions as F
 from curbcast.functions.clock import month_start
 from curbcast.jobs.ingest import WEATHER_FIELDS
 from curbcast.jobs.reloads import WEATHER
-from curbcast.model import AREA, AREA_HOURS, DEFAULT_RULES, Rules
+from curbcast.model import AREA, AREA_HOURS, CAB_HOURS, CITY, CITY_HOURS, DEFAULT_RULES, Rules
 from curbcast.plans.history import bucket_means, history_changes
-from curbcast.plans.hourly import cab_hours, merge_cab_hours, metrics_from_cab_hours, with_weather
+from curbcast.plans.hourly import cab_hours, merge_cab_hours, metrics_by_grain, with_weather
 from curbcast.plans.trips import clean_rides
 from curbcast.plans.weather import binned_reports
 from curbcast.sources.scratch import lookup_table
 from curbcast.sources.table_set import Snapshot, TableSet, Update, partition_names
 
-CAB_HOURS = "cab_hours"
-LAST_CHANGES = "areahistory_changes"
+_HOURS = {AREA: AREA_HOURS, CITY: CITY_HOURS}
 
 
 def _store_years(update: Update, trips: DataFrame, observations: DataFrame, rules: Rules) -> list[str]:
@@ -39,28 +38,33 @@ def _store_years(update: Update, trips: DataFrame, observations: DataFrame, rule
     return years
 
 
-def _area_hours(tallies: DataFrame) -> DataFrame:
-    return metrics_from_cab_hours(merge_cab_hours(tallies, AREA.keys), AREA)
+def _hours(tallies: DataFrame) -> dict[str, DataFrame]:
+    return {_HOURS[grain]: rows for grain, rows in metrics_by_grain(merge_cab_hours(tallies, AREA.keys)).items()}
 
 
-def _history(stored: Snapshot, rules: Rules) -> DataFrame:
-    return bucket_means(with_weather(stored.read(AREA_HOURS), binned_reports(stored.read(WEATHER), rules)), AREA)
+def _histories(stored: Snapshot, rules: Rules) -> dict[str, DataFrame]:
+    reports = binned_reports(stored.read(WEATHER), rules)
+    return {
+        grain.history_table: bucket_means(with_weather(stored.read(hours), reports), grain)
+        for grain, hours in _HOURS.items()
+    }
 
 
 def start_history(trips: DataFrame, observations: DataFrame, store: TableSet, rules: Rules = DEFAULT_RULES) -> None:
-    """Store the first area history with the tables that updates need, in place of any earlier ones."""
+    """Store the first history with the tables that updates need, in place of any earlier ones."""
     with store.update() as update:
         update.drop(CAB_HOURS)
         update.drop(WEATHER)
         _store_years(update, trips, observations, rules)
-        update.replace({AREA_HOURS: _area_hours(update.read(CAB_HOURS))})
-        update.replace({AREA.history_table: _history(update, rules)})
+        update.replace(_hours(update.read(CAB_HOURS)))
+        update.replace(_histories(update, rules))
+        update.notes.pop("source", None)
 
 
 def update_history(
     trip_download: DataFrame, weather_download: DataFrame, store: TableSet, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Apply a reload of whole file years to the stored history, and return what became of each bucket.
+    """Apply a reload of whole file years to the stored history, and return what became of each area bucket.
 
     The cab hours of other years are read only for the months that the reload has or had rides in.
     """
@@ -72,10 +76,8 @@ def update_history(
         months = [F.lit(month).cast("date") for month in partition_names(touched, F.col("month"))]
 
         tallies = update.read(CAB_HOURS).where(F.col("month").isin(months)).join(touched, "startrnd", "semi")
-        untouched = before.read(AREA_HOURS).join(touched, "startrnd", "anti")
-        update.replace({AREA_HOURS: untouched.unionByName(_area_hours(tallies))})
-
-        update.replace({LAST_CHANGES: history_changes(before.read(AREA.history_table), _history(update, rules))})
-        merged = update.read(LAST_CHANGES).where("action != 'deleted'").drop("action", "old_avged_over")
-        update.replace({AREA.history_table: merged})
-    return update.read(LAST_CHANGES)
+        untouched = {table: before.read(table).join(touched, "startrnd", "anti") for table in _HOURS.values()}
+        update.replace({table: untouched[table].unionByName(rows) for table, rows in _hours(tallies).items()})
+        update.replace(_histories(update, rules))
+        update.notes.pop("source", None)
+    return history_changes(before.read(AREA.history_table), update.read(AREA.history_table))

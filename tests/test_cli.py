@@ -83,7 +83,7 @@ def test_publishing_without_a_usable_response_fails(run, tmp_path):
         run("publish-forecast", "responses history published")
 
 
-def test_the_two_ways_to_take_in_a_download_agree(run, stored):
+def test_the_ways_to_take_in_a_download(run, stored, tmp_path):
     run("store-inputs", "tables inputs")
     run("refresh-history", "tables inputs history")
     rebuilt = tuples(stored("history", AREA.history_table), "comm_pick", "avged_over")
@@ -94,6 +94,13 @@ def test_the_two_ways_to_take_in_a_download_agree(run, stored):
     run("stream-latest-predictions", "responses history out", "--once")
     assert stored("out", "latest_predictions").count() == 3
 
+    reports = stored("inputs", "weather").count()
+    (tmp_path / "no_reports.csv").write_text("header\n")
+    files = f"--trip-files={tmp_path}/files/taxi/2020/a.csv", f"--weather-files={tmp_path}/no_reports.csv"
+    run("take-download", "schemas responses inputs history published", "--year=2020", *files)
+    assert tuples(stored("inputs", "trips").where("file_year = 2020"), "id", "trip_tot") == [("t", 12)]
+    assert (stored("inputs", "weather").count(), stored("published", CITY.forecast_table).count()) == (reports, 3)
+
 
 @pytest.mark.parametrize(
     ("command", "folders", "table"),
@@ -105,6 +112,7 @@ def test_the_two_ways_to_take_in_a_download_agree(run, stored):
         ("stream-area-hours", "tables out", "area_hours"),
         ("stream-area-history", "tables out", "areahistory"),
         ("stream-shifts", "tables out", "shifts"),
+        ("stream-service", "tables responses out", "area_forecast"),
     ],
 )
 def test_a_command_stores_its_table(run, stored, command, folders, table):

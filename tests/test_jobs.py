@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
+from pathlib import Path
 from unittest import mock
+from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
-from curbcast.jobs import forecast, history, incremental, ingest, reloads
+from curbcast.jobs import forecast, history, incremental, ingest, monthly, reloads
 from curbcast.model import AREA, CITY, GRAINS
 from curbcast.plans.audits import check_lines
-from curbcast.queries.workspace import Workspace, by_grain
+from curbcast.queries.workspace import Workspace, by_dataset, by_grain
 from curbcast.sources.csv_files import CsvSchema
 from curbcast.sources.database import SETTINGS_PREFIX, Database
 from tests.compare import assert_same_rows, run_sql
@@ -69,6 +73,29 @@ def test_an_installation_resumes_at_the_forecast(work, new_store, awkward_folder
     assert stores[0].snapshot().version == 2
 
 
+def test_a_corrected_descriptor_alone_rebuilds_the_history(work, new_store, awkward_folder):
+    store, (trip_files, weather_files) = new_store(), work.trip_and_weather_files()
+    swapped = tuple({"dur": "dist", "dist": "dur"}.get(name, name) for name in trip_files.schema.names)
+    history.ensure_history(replace(trip_files, schema=replace(trip_files.schema, names=swapped)), weather_files, store)
+    history.ensure_history(trip_files, weather_files, store)
+    assert_same_rows(by_grain(history.read_history(store)), run_sql("history_build", awkward_folder))
+
+
+def test_a_download_that_stopped_half_way_ends_equal_to_a_rebuild(work, new_store, awkward_folder):
+    inputs, stored, published = new_store(), new_store(), new_store()
+    monthly.store_first_input(work.read("trips"), work.read("weather_obs"), inputs, stored)
+    # The files of earlier years are spoiled on purpose, so that reading them again would fail.
+    for path in inputs.snapshot().read(reloads.TRIPS, ["2018", "2019"]).inputFiles():
+        Path(urlparse(path).path).write_text("spoiled")
+    trip_files = work.csv_files("taxi", F.col("file_path").startswith("taxi/2020/"))
+    weather_files = work.csv_files("weather", F.col("file_path") == "weather/hourly_2020.csv")
+    arguments = (2020, trip_files, weather_files, work.read("forecast_payloads"), inputs, stored, published)
+    with stopped_before_commit(2):
+        monthly.take_download(*arguments)
+    assert monthly.take_download(*arguments)
+    assert_same_rows(by_dataset(stored, published), run_sql("download_to_forecast", awkward_folder))
+
+
 def test_a_refresh_that_stopped_between_its_stages_can_be_run_again(work, new_store, awkward_folder):
     inputs, stored = new_store(), work.history_store(*GRAINS)
     reloads.replace_years({reloads.TRIPS: work.read("trips"), reloads.WEATHER: work.read("weather_obs")}, inputs)
@@ -110,8 +137,7 @@ def test_an_incremental_update_equals_a_rebuild_however_often_it_runs(work, new_
     downloads = work.read("trip_reload"), work.read("weather_reload")
     incremental.update_history(*downloads, store)
     assert set(tuples(incremental.update_history(*downloads, store), "action")) == {("matched",)}
-    rebuilt = work.spark.createDataFrame(run_sql("history_refresh", awkward_folder))
-    assert_same_rows(store.read(AREA.history_table), rebuilt.where("grain = 'area'").drop("grain"))
+    assert_same_rows(by_grain(history.read_history(store)), run_sql("history_refresh", awkward_folder))
 
 
 def test_a_reloaded_year_without_usable_rides_still_replaces_the_old_one(spark, new_store):
@@ -143,7 +169,29 @@ class TestDatabaseExport:
         fetched = history.read_exported_history(database, day_min=7, trnd_min=30, trnd_max=40)[CITY]
         assert_same_rows(fetched, tables[CITY].where("day = 7 AND trnd IN (30, 40)"))
         fetched.explain("formatted")
-        assert "*GreaterThanOrEqual(day,7)" in capsys.readouterr().out
+        plan = capsys.readouterr().out
+        assert "*GreaterThanOrEqual(day,7)" in plan and "numPartitions=7" in plan
+
+    def test_both_forecast_tables_change_in_one_commit(self, spark, database, stored_history, new_store):
+        def export(payload_id: int, text: str) -> None:
+            landed, published = frame(spark, "forecast_payloads", responses(text, first_id=payload_id)), new_store()
+            forecast.publish_forecast(landed, stored_history, published)
+            forecast.export_forecasts(published, database)
+
+        def editions() -> set[tuple]:
+            return set(tuples(by_grain(forecast.read_exported_forecasts(database)), "grain", "payload_id", "step"))
+
+        now, later = point(datetime(2020, 3, 8, 1)), point(datetime(2020, 3, 8, 2))
+        export(1, "{}")
+        assert editions() == set()
+        export(2, body(now, later))
+        database._commit([f'ALTER TABLE {CITY.forecast_table} ADD CONSTRAINT refused CHECK ("payload_id" <> 3)'])
+        with pytest.raises(Exception, match="REFUSED"):
+            export(3, body(now))
+        export(4, "{}")
+        assert editions() == {(grain, 2, step) for grain in ("area", "city") for step in (0, 1)}
+        export(5, body(now))
+        assert editions() == {("area", 5, 0), ("city", 5, 0)}
 
     def test_rows_that_were_loaded_twice_are_loaded_again(self, spark, database):
         rows = frame(spark, "number int", [(1,), (2,)])
