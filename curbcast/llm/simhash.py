@@ -5,12 +5,13 @@ emits all variants within half the radius, and equal variants reveal the links:
 
 Variants are shuffled by a hash that is linear under XOR. The thousands of variants of one fingerprint then fall
 into a few dozen cells, and all those for one cell travel as a single row, which the receiving task spells out.
+Only the variants of a crowded cell travel one by one, so that it can be split evenly.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable
 from functools import reduce
 from itertools import combinations, repeat
 from math import comb
@@ -31,9 +32,9 @@ from curbcast.sources.scratch import broadcast_if_small, lookup_table, materiali
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 SEED = 42
+VARIANTS_AT_ONCE = 2_000_000
 
 _BITS = 64
-_VARIANTS_PER_CELL = 1_000_000
 _MIN_CELL_BITS, _MAX_CELL_BITS = 9, 32
 
 
@@ -64,6 +65,10 @@ def simhash(shingle_words: int = SHINGLE_WORDS) -> Column:
     return simhash_fingerprint(whole_text())
 
 
+def _longs(values: Iterable[int]) -> Column:
+    return F.expr(f"array({', '.join(f'{value}L' for value in values)})")
+
+
 def _cell_of(value: Column, cell_bits: int) -> Column:
     """The XOR of a value's chunks of `cell_bits`. Flipping bit i of the value flips bit i mod `cell_bits` of this."""
     chunks = (F.shiftrightunsigned(value, shift) for shift in range(0, _BITS, cell_bits))
@@ -101,29 +106,47 @@ def _collisions(owners: np.ndarray, variants: np.ndarray, max_distance: int) ->
     return spanning_stars(owners[verified], nearest[verified])
 
 
-def ball_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
+def _with_cells(rows: DataFrame, steps: list[int]) -> DataFrame:
+    """Each row once for every `cell` that variants reach from its `home`, with the number of that step."""
+    stepped = rows.select("*", F.posexplode(_longs(steps)).alias("step_no", "step"))
+    return stepped.withColumn("cell", F.col("home").bitwiseXOR(F.col("step"))).drop("home", "step")
+
+
+def ball_links(
+    fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, variants_at_once: int = VARIANTS_AT_ONCE
+) -> DataFrame:
     """Links (node, other) that connect stored, distinct values of `fingerprint` as all pairs within the distance do.
 
-    The number of cells grows with the input, so that each holds about a million variants. Near copies spread
-    over many cells, since every bit in which they differ moves them.
+    The number of cells grows with the input. A large group of near copies can still crowd some, so each cell's
+    variants are counted beforehand, and a cell with more than `variants_at_once` is split by their ordinary hash.
     """
     radius = (max_distance + 1) // 2
     n_variants = fingerprints.count() * sum(comb(_BITS, n_flips) for n_flips in range(radius + 1))
-    cell_bits = min(max((n_variants // _VARIANTS_PER_CELL).bit_length(), _MIN_CELL_BITS), _MAX_CELL_BITS)
+    cell_bits = min(max((2 * n_variants // variants_at_once).bit_length(), _MIN_CELL_BITS), _MAX_CELL_BITS)
     steps, masks = _ball(radius, cell_bits)
+    first_mask, end_mask = (_longs(bounds)[F.col("step_no")] for bounds in (masks.offsets[:-1], masks.offsets[1:]))
+
+    homes = fingerprints.select("fingerprint", _cell_of(F.col("fingerprint"), cell_bits).alias("home"))
+    parts = F.ceil(F.sum(F.col("count") * (end_mask - first_mask)) / variants_at_once).alias("parts")
+    crowded = _with_cells(homes.groupBy("home").count(), steps).groupBy("cell").agg(parts).where("parts > 1")
+    crowded, bundles = lookup_table(crowded, "crowded-cells"), _with_cells(homes, steps)
+    variant = F.col("fingerprint").bitwiseXOR(_longs(masks.values)[F.col("mask_no")])
+    singles = (
+        bundles.join(crowded, "cell")
+        .withColumn("mask_no", F.explode(F.sequence(first_mask, end_mask - 1).cast("array<int>")))
+        .withColumns({"step_no": F.col("mask_no") + len(steps), "part": F.pmod(F.xxhash64(variant), "parts")})
+        .drop("mask_no", "parts")
+    )
+    # After the masks of each step, every mask is listed once more as a step of its own.
+    listed = Ragged(np.tile(masks.values, 2), offsets_of([*np.diff(masks.offsets), *[1] * len(masks.values)]))
 
     def meet(cell: pa.Table) -> pa.Table:
-        flips = masks.take(cell["step_no"].to_numpy())
+        flips = listed.take(cell["step_no"].to_numpy())
         owners = np.repeat(cell["fingerprint"].to_numpy(), np.diff(flips.offsets))
         return pa.table(_collisions(owners, owners ^ flips.values, max_distance))
 
-    return (
-        fingerprints.select("fingerprint", _cell_of(F.col("fingerprint"), cell_bits).alias("home"))
-        .select("*", F.posexplode(F.lit(steps).cast("array<long>")).alias("step_no", "step"))
-        .select("fingerprint", "step_no", F.col("home").bitwiseXOR(F.col("step")).alias("cell"))
-        .groupBy("cell")
-        .applyInArrow(meet, LINKS)
-    )
+    emitted = bundles.join(crowded, "cell", "left_anti").unionByName(singles, allowMissingColumns=True)
+    return emitted.groupBy("cell", "part").applyInArrow(meet, LINKS)
 
 
 def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:

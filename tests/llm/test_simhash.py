@@ -10,7 +10,7 @@ from itertools import combinations
 import pytest
 import xxhash
 
-from curbcast.llm import queries
+from curbcast.llm import queries, simhash
 from curbcast.llm.components import LINKS, component_labels
 from curbcast.llm.simhash import ball_links, drop_near_duplicates, near_duplicate_groups
 from tests.llm.corpora import ODD_ROWS, bag, documents, keeps_other_columns, prose, smallest_reachable
@@ -46,10 +46,11 @@ def test_the_query_equals_comparing_all_pairs(spark, corpus, texts):
 
 
 def test_odd_rows_and_near_copies(spark):
-    rows = ODD_ROWS + [(100 + n, f"{prose(9, 400)} {n}".upper() if n % 2 else f"{n} {prose(9, 400)}") for n in range(40)]
-    expected = plain_groups(rows)
+    text = prose(9, 400)
+    rows = ODD_ROWS + [(100 + n, f"{text} {n}".upper() if n % 2 else f"{n} {text}") for n in range(40)]
+    expected = Counter((doc_id, signed(value), first) for doc_id, value, first in plain_groups(rows))
     docs = documents(spark, rows)
-    assert bag(near_duplicate_groups(docs), "*") == Counter((doc_id, signed(fp), first) for doc_id, fp, first in expected)
+    assert bag(near_duplicate_groups(docs), "*") == expected
 
     kept = drop_near_duplicates(docs).collect()
     assert Counter(row.doc_id for row in kept) == Counter([1, 4, 5, 6, 6, None, -7, 2**62, 100, 101])
@@ -60,8 +61,16 @@ def test_an_empty_table(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
 
 
-@pytest.mark.parametrize("distance", [0, 1, 3, 4])
-def test_ball_hashing_connects_what_all_pairs_connect(spark, distance):
+@pytest.mark.parametrize(("distance", "at_once"), [(0, 10**6), (1, 10**6), (3, 10**6), (4, 10**6), (4, 2000)])
+def test_ball_hashing_connects_what_all_pairs_connect_in_bounded_groups(spark, monkeypatch, distance, at_once):
+    collisions = simhash._collisions
+
+    def bounded(owners, variants, max_distance):
+        if len(variants) > 1.25 * at_once:
+            raise MemoryError(f"{len(variants)} variants met in one group")
+        return collisions(owners, variants, max_distance)
+
+    monkeypatch.setattr(simhash, "_collisions", bounded)
     draw, values = random.Random(distance), {0, 2**63, 2**64 - 1}
     for _ in range(60):
         value = draw.getrandbits(64)
@@ -70,7 +79,8 @@ def test_ball_hashing_connects_what_all_pairs_connect(spark, distance):
             values.add(value)
     values = sorted(map(signed, values | {sum(1 << bit for bit in draw.sample(range(64), 3)) for _ in range(300)}))
     table = spark.createDataFrame([(value,) for value in values], "fingerprint long")
-    assert smallest_reachable(values, ball_links(table, distance).collect()) == plain_components(values, distance)
+    links = ball_links(table, distance, at_once).collect()
+    assert smallest_reachable(values, links) == plain_components(values, distance)
 
 
 def test_components_of_a_long_chain_and_a_hub_spread_over_tasks(spark, with_setting):
