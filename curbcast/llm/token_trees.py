@@ -15,14 +15,14 @@ from operator import add
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from curbcast.llm.batches import Ragged, text_slices
 from curbcast.llm.byte_bpe import ByteBpe, read_definition
 from curbcast.llm.documents import document_id, whole_text
-from curbcast.sources.scratch import lookup_table
+from curbcast.sources.scratch import lookup_table, materialize, short_lived_tables
 
 LEAF_LENGTH = 96
 
@@ -30,6 +30,7 @@ LEAF_LENGTH = 96
 _MAX_STRETCH = 4
 _SLICE_BYTES = 6 * 1024**2
 
+_EDIT_ORDER = ("edit_no", "start", "length", "replacement")
 _EDITS = "array<struct<start: long, length: long, replacement: string>>"
 _TREES = pa.schema(
     {
@@ -158,6 +159,9 @@ def _edited_trees(rows: DataFrame, tokenizer_path: str | None) -> DataFrame:
                     if change and change["start"] is not None:
                         tree.replace(change["start"], change["length"] or 0, change["replacement"] or "")
             columns = {name: [getattr(tree, name) for tree in trees] for name in _TREES.names[1:]}
+            if is_stored:
+                columns["n_tokens_before"] = batch["n_tokens_before"]
+                columns["n_chars_reencoded"] = batch["n_chars_reencoded"].to_numpy() + columns["n_chars_reencoded"]
             yield pa.record_batch({"doc_id": batch["doc_id"], **columns}, schema=_TREES)
 
     return rows.mapInArrow(edit, from_arrow_schema(_TREES))
@@ -177,17 +181,30 @@ def count_tokens(docs: DataFrame, edits: Column | None = None, tokenizer_path: s
     return _edited_trees(docs.select(document_id(), whole_text(), edits.cast(_EDITS).alias("edits")), tokenizer_path)
 
 
-def apply_edits(trees: DataFrame, edit_log: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
+def _apply_some(trees: DataFrame, edit_log: DataFrame, tokenizer_path: str | None) -> DataFrame:
+    in_order = F.array_sort(F.collect_list(F.struct(*_EDIT_ORDER)))
+    edits = F.transform(in_order, lambda change: change.dropFields("edit_no")).cast(_EDITS).alias("edits")
+    by_document = lookup_table(edit_log.groupBy("doc_id").agg(edits), "edits")
+    edited = _edited_trees(trees.join(by_document, "doc_id"), tokenizer_path)
+    return edited.unionByName(trees.join(by_document, "doc_id", "left_anti"))
+
+
+def apply_edits(
+    trees: DataFrame, edit_log: DataFrame, tokenizer_path: str | None = None, edits_at_once: int = 100_000
+) -> DataFrame:
     """Bring a stored result of `count_tokens` up to date. Documents without edits never reach Python.
 
     `edit_log` has `doc_id`, `edit_no`, `start`, `length` and `replacement`. A document's edits apply in the order
     of those columns, repeated ones each time, and to every row with its id. Edits of null or unknown ids do nothing.
+    A document with more than `edits_at_once` takes several passes, so that no row grows with the log.
     """
-    in_order = F.array_sort(F.collect_list(F.struct("edit_no", "start", "length", "replacement")))
-    edits = F.transform(in_order, lambda change: change.dropFields("edit_no")).cast(_EDITS).alias("edits")
-    by_document = edit_log.where(F.col("doc_id").isNotNull()).groupBy(document_id()).agg(edits)
-    by_document, trees = lookup_table(by_document, "edits"), trees.select(*_TREES.names)
-    untouched = trees.join(by_document, "doc_id", "left_anti").withColumns(
-        {"n_tokens_before": F.col("n_tokens"), "n_chars_reencoded": F.lit(0)}
-    )
-    return _edited_trees(trees.join(by_document, "doc_id"), tokenizer_path).unionByName(untouched)
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(*_EDIT_ORDER)) - 1
+    edit_log = edit_log.select(document_id(), *_EDIT_ORDER).where(F.col("doc_id").isNotNull())
+    unedited = {"n_tokens_before": F.col("n_tokens"), "n_chars_reencoded": F.lit(0)}
+    trees = trees.withColumns(unedited).select(*_TREES.names)
+    with short_lived_tables(trees.sparkSession, "edit-log") as store:
+        edit_log = store(edit_log.withColumn("turn", F.floor(place / edits_at_once)))
+        for turn in range((edit_log.agg(F.max("turn")).first()[0] or 0) + 1):
+            trees = materialize(trees, "token-trees") if turn else trees
+            trees = _apply_some(trees, edit_log.where(F.col("turn") == turn), tokenizer_path)
+    return trees

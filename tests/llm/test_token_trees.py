@@ -57,16 +57,19 @@ def test_stored_trees_follow_two_edit_logs_and_encode_little(spark, corpus, text
             log.append((doc_id, edit_no, start, length, replacement))
         trees = materialize(apply_edits(trees, spark.createDataFrame(log[::-1], EDIT_LOG)), "trees")
     rows = trees.collect()
-    assert {row.doc_id: (row.text, row.n_tokens) for row in rows} == {n: (t, len(token_ids(t))) for n, t in texts.items()}
+    assert {row.doc_id: row.text for row in rows} == texts
+    assert all(row.n_tokens == len(token_ids(row.text)) for row in rows)
     assert 0 < sum(row.n_chars_reencoded for row in rows) < 600 * 2 * token_trees.LEAF_LENGTH
 
 
-def test_odd_rows_and_odd_edits(spark, token_ids):
-    log = [(1, 0, 5, 5, "was null"), (4, 0, None, 1, "x"), (4, 1, -3, 4, None), (None, 0, 0, 1, "x"), (99, 0, 0, 1, "x")]
-    log += [(4, 2, 50, None, "!")] * 2
-    trees = apply_edits(materialize(count_tokens(documents(spark, ODD_ROWS)), "trees"), spark.createDataFrame(log, EDIT_LOG))
-    edited = [(doc_id, {1: "was null", 4: "ne!!"}.get(doc_id, text or "")) for doc_id, text in ODD_ROWS]
-    assert bag(trees, "doc_id", "text", "n_tokens") == Counter((*row, len(token_ids(row[1]))) for row in edited)
+def test_odd_rows_and_odd_edits_in_several_passes(spark, token_ids):
+    log = [(1, 0, 5, 5, "was null"), (None, 0, 0, 1, "x"), (99, 0, 0, 1, "x")]
+    log += [(4, 0, None, 1, "x"), (4, 1, -3, 4, None), (4, 2, 50, None, " !"), (4, 2, 50, None, " !")]
+    stored = materialize(count_tokens(documents(spark, ODD_ROWS)), "trees")
+    trees = apply_edits(stored, spark.createDataFrame(log, EDIT_LOG), edits_at_once=3)
+    edited = [(doc_id, {1: "was null", 4: "ne ! !"}.get(doc_id, text or ""), text) for doc_id, text in ODD_ROWS]
+    expected = Counter((doc_id, new, len(token_ids(new)), len(token_ids(old))) for doc_id, new, old in edited)
+    assert bag(trees, "doc_id", "text", "n_tokens", "n_tokens_before") == expected
 
 
 def test_empty_tables(spark, tokenizer_folder):
