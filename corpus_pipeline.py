@@ -6,15 +6,19 @@ last return the columns that they were given. An empty table passes through ever
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbcast.llm.documents import WHITE_SPACE, unused_name
 from curbcast.llm.line_dedup import delete_repeated_runs
-from curbcast.llm.packing import cut_documents, pack_pieces
+from curbcast.llm.packing import assemble_sequences, cut_documents, pack_pieces
 from curbcast.llm.quality import drop_low_quality
 from curbcast.llm.queries import quality_model, read_table
 from curbcast.llm.simhash import drop_near_duplicates
+from curbcast.session import create_session
 from curbcast.sources.scratch import materialize, short_lived_tables
 
 
@@ -62,3 +66,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in cleaning:
             docs = store(stage(spark, docs, sf_dir))
         return materialize(last_stage(spark, docs, sf_dir), last_name)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Clean and pack a folder's documents, and write one row per training sequence."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--tables", required=True, help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("--out", required=True, help="new folder for the sequences")
+    options = parser.parse_args(arguments)
+    assemble_sequences(run(create_session("corpus pipeline"), options.tables)).write.parquet(options.out)
+
+
+if __name__ == "__main__":
+    main()

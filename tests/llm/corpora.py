@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 CLASHING = ("key", "fingerprint", "row", "place", "repeated", "deleted", "verdict", "count", "numbers", "score", "a.b")
 
 # Fragments whose neighbours decide where a tokenizer cuts.
-_FRAGMENTS = (" ", " ", "  ", "\n", "\t", "\xa0", "\u2003", "a", "the", "'s", "'", "l", "é", "語", "😀", "7", ".", ",", "<")
+_FRAGMENTS = (*"  \n\t\xa0\u2003a'lé語😀7.,<", "  ", "the", "'s")
 TRICKY_TEXT = st.lists(st.sampled_from((*_FRAGMENTS, "<|endoftext|>", "▁", "\0")) | st.text(max_size=2)).map("".join)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -38,3 +39,12 @@ def test_stages_keep_their_columns(spark, tokenizer_folder, tmp_path, rows):
     assert keeps_other_columns(kept) and all(row.text is None or row.n_chars == len(row.text) for row in kept)
     pieces = corpus_pipeline.pack_sequences(spark, docs, str(tmp_path))
     assert bag(pieces.where("piece = 0"), "doc_id") == bag(docs, "doc_id")
+
+
+def test_the_command_writes_whole_sequences(spark, token_ids, tmp_path):
+    spark.createDataFrame([(1, 1)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    documents(spark, [(1, "One two"), (2, "ONE TWO"), (3, "Three")]).write.parquet(f"{tmp_path}/documents.parquet")
+    corpus_pipeline.main([f"--tables={tmp_path}", f"--out={tmp_path}/sequences"])
+    (sequence,) = spark.read.parquet(f"{tmp_path}/sequences").collect()
+    assert sequence.doc_ids == [1, 3]
+    assert np.frombuffer(sequence.ids, "<u4").tolist() == [*token_ids("One two"), 2, *token_ids("Three"), 2]

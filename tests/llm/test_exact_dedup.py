@@ -15,7 +15,8 @@ from tests.llm.corpora import ODD_ROWS, bag, documents, prose
 def plainly_grouped(rows: list[tuple]) -> Counter:
     groups, expected = defaultdict(list), Counter()
     for doc_id, text in rows:
-        groups[re.sub("[\x20\x09-\x0d]", "", text or "")].append((-len(text or ""), doc_id is None, doc_id or 0, doc_id))
+        content = re.sub("[\x20\x09-\x0d]", "", text or "")
+        groups[content].append((-len(text or ""), doc_id is None, doc_id or 0, doc_id))
     for content, members in groups.items():
         ids = [member[-1] for member in sorted(members, key=lambda member: member[:3])]
         digest = hashlib.sha256(content.encode()).digest()

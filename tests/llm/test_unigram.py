@@ -35,7 +35,8 @@ def unigram_file(scores: dict[str, float]) -> bytes:
     pieces += [(piece, score, normal) for piece, score in scores.items()]
     listed = (nested(10, piece.encode()) + struct.pack("<BfBB", 21, score, 24, kind) for piece, score, kind in pieces)
     byte_fallback_on, keep_extra_spaces = b"\x98\x02\x01", b"\x20\x00"
-    return b"".join(nested(10, entry) for entry in listed) + nested(18, byte_fallback_on) + nested(26, keep_extra_spaces)
+    settings = nested(18, byte_fallback_on) + nested(26, keep_extra_spaces)
+    return b"".join(nested(10, entry) for entry in listed) + settings
 
 
 @given(st.dictionaries(st.binary(min_size=1, max_size=4), st.integers(0, 99)), st.binary(max_size=3))
@@ -99,8 +100,9 @@ def test_odd_rows_and_a_very_long_word_survive_the_round_trip(spark, model):
 
 
 def test_odd_ids_decode_to_nothing_or_a_replacement(spark):
-    ids = spark.createDataFrame([(None, "old"), ([], "old"), ([None, -5, 999, 65], "old"), ([255], "old")], "ids array<int>, text string")
-    assert [row.text for row in decode_documents(ids, UnigramModel({}, range(256))).collect()] == ["", "", "A", "\ufffd"]
+    rows = [(ids, "old") for ids in (None, [], [None, -5, 999, 65], [255])]
+    decoded = decode_documents(spark.createDataFrame(rows, "ids array<int>, text string"), UnigramModel({}, range(256)))
+    assert [row.text for row in decoded.collect()] == ["", "", "A", "\ufffd"]
 
 
 def test_an_empty_table(spark, model):

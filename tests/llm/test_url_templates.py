@@ -16,7 +16,8 @@ def plain_reading(url: str | None) -> tuple:
     rest = re.split("[?#]", (url or "").partition("://")[2])[0]
     host, slash, path = rest.partition("/")
     host, path = re.sub("[A-Z]", lambda letter: letter[0].lower(), host), slash + path
-    fitting = [rule for rule in queries.URL_RULES if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)]
+    of_host = [rule for rule in queries.URL_RULES if f".{host}".endswith(f".{rule.host}")]
+    fitting = [rule for rule in of_host if path.startswith(rule.path)]
     rule = max(fitting, key=lambda rule: len(rule.host + rule.path), default=None)
     return host, path, rule and rule.host + rule.path, rule and rule.verdict
 
