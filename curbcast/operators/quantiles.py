@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbcast.operators.combine import join_null_safe
-from curbcast.sources.scratch import materialize
+from curbcast.sources.scratch import lookup_table, materialize
 
 # The logarithm of the smallest positive 64-bit float is just above -745.
 _LOG_OFFSET = 745
@@ -38,30 +38,32 @@ def exact_quantiles(
 
     Spark's `percentile` holds a group's distinct values in the memory of one task. This counts the values
     in narrow stretches of the number line instead, finds from the running counts which stretches hold the
-    wanted positions, and sorts only those. Groups can be of any size, and the input is read once.
+    wanted positions, and shuffles only those. Groups can be of any size, and the input is read once.
     """
-    counts = materialize(
+    values = materialize(
         rows.where(F.col(value).isNotNull())
-        .groupBy(*by, F.col(value).cast("double").alias("_value"))
-        .agg(F.count("*").alias("_copies"))
+        .select(*by, F.col(value).cast("double").alias("_value"))
         .withColumn("_cell", magnitude_cell(F.col("_value"), _CELLS_PER_E_FOLD)),
-        "value-counts",
+        "quantile-values",
     )
     positions = {name: f"({share}D * (n - 1))" for name, share in quantiles.items()}
 
     group = Window.partitionBy(*by)
     holds_a_position = [f"(_start <= ceil({at}) AND floor({at}) < _start + _size)" for at in positions.values()]
     wanted_cells = (
-        counts.groupBy(*by, "_cell")
-        .agg(F.sum("_copies").alias("_size"))
+        values.groupBy(*by, "_cell")
+        .agg(F.count("*").alias("_size"))
         .withColumn("_start", F.sum("_size").over(group.orderBy("_cell")) - F.col("_size"))
         .withColumn("n", F.sum("_size").over(group))
         .where(" OR ".join(holds_a_position))
     )
 
     in_cell = Window.partitionBy(*by, "_cell").orderBy("_value")
-    ranked = join_null_safe(counts, wanted_cells, [*by, "_cell"]).withColumn(
-        "_end", F.col("_start") + F.sum("_copies").over(in_cell)
+    ranked = (
+        join_null_safe(values, lookup_table(wanted_cells, "quantile-cells"), [*by, "_cell"])
+        .groupBy(*by, "n", "_cell", "_start", "_value")
+        .agg(F.count("*").alias("_copies"))
+        .withColumn("_end", F.col("_start") + F.sum("_copies").over(in_cell))
     )
 
     def value_at(at: str) -> Column:

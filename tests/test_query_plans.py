@@ -49,9 +49,10 @@ def test_both_histories_share_one_scan_of_the_trips(work):
     assert text.count("RLIKE(start_str") == 1
 
 
-def test_both_passes_of_exact_quantiles_read_the_stored_counts_and_not_the_trips(spark, work):
-    files = QUERIES["trip_cap_quantiles"](spark, work.folder).inputFiles()
-    assert files and all("value-counts" in path for path in files)
+def test_exact_quantiles_do_not_read_the_trips_again_and_shuffle_only_the_wanted_cells(spark, work):
+    result = QUERIES["trip_cap_quantiles"](spark, work.folder)
+    assert result.inputFiles() and all("quantile-" in path for path in result.inputFiles())
+    assert "Exchange hashpartitioning" not in plan(result).split("BroadcastHashJoin")[1]
 
 
 def test_responses_are_parsed_once_and_never_shuffled(work):
