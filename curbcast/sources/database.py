@@ -95,20 +95,22 @@ class Database:
         Tasks can't share a transaction. So they load new side tables, and the database moves the rows over.
         """
         self.create_missing(tables)
-        statements, loaded = [], []
+        statements, created = [], []
         try:
             for table, rows in tables.items():
                 side, times = f"{table}_{uuid.uuid4().hex[:12]}", _time_columns(rows)
                 types = {"createTableColumnTypes": ", ".join(f"{name} {_TIME_TEXT}" for name in times)} if times else {}
-                self.replace_rows(side, rows.withColumns({name: F.col(name).cast("string") for name in times}), **types)
-                loaded.append(side)
+                as_text = rows.withColumns({name: F.col(name).cast("string") for name in times})
+                self._write(side, as_text.limit(0), "error", **types)
+                created.append(side)
+                self.replace_rows(side, as_text, **types)
                 spelling = {name.lower(): name for name in self._scan(table, {}).columns}
                 targets = ", ".join(self._quoted(spelling.get(name.lower(), name)) for name in rows.columns)
                 values = self._select_list(rows, "TIMESTAMP")
                 statements += [f"DELETE FROM {table}", f"INSERT INTO {table} ({targets}) SELECT {values} FROM {side}"]
             self._commit(statements)
         finally:
-            self._commit([f"DROP TABLE {side}" for side in loaded])
+            self._commit([f"DROP TABLE {side}" for side in created])
 
     def _scan(self, source: str, options: Mapping[str, object]) -> DataFrame:
         options = {**_READ_DEFAULTS, **self.options, **options, "dbtable": source}
