@@ -11,6 +11,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+BLOCK_BYTES = 1024**2
+
 _WHITE_SPACE = re.compile(rb"\s")
 
 
@@ -20,11 +22,11 @@ def each_value(texts: pa.Array) -> Iterator[bytes]:
     return (values[start:stop].tobytes() for start, stop in pairwise(offsets.tolist()))
 
 
-def word_blocks(text: bytes, block_bytes: int = 1024**2) -> Iterator[list[bytes]]:
+def word_blocks(text: bytes) -> Iterator[list[bytes]]:
     """All words between ASCII white space, in blocks, so that a very long text takes little more memory than itself."""
     start = 0
     while start < len(text):
-        gap = _WHITE_SPACE.search(text, start + block_bytes)
+        gap = _WHITE_SPACE.search(text, start + BLOCK_BYTES)
         stop = gap.end() if gap else len(text)
         yield text[start:stop].split()
         start = stop

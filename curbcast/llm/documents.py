@@ -15,8 +15,8 @@ def document_id() -> Column:
 
 
 def whole_text() -> Column:
-    """The text, with null as the empty text."""
-    return F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
+    """The text, with null as the empty text and U+FFFD for bytes that aren't UTF-8."""
+    return F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit("")).alias("text")
 
 
 def document_key() -> Column:
@@ -24,7 +24,7 @@ def document_key() -> Column:
 
     It depends on the row's values alone, so a result can be joined back to a second scan of the documents.
     """
-    return F.struct(F.isnull("doc_id").alias("no_id"), document_id(), F.xxhash64(whole_text()).alias("text_hash"))
+    return F.struct(F.isnull("doc_id").alias("no_id"), document_id(), F.xxhash64("text").alias("text_hash"))
 
 
 def unused_name(rows: DataFrame, name: str) -> str:

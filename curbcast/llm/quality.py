@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbcast.llm.batches import each_value, word_blocks
+from curbcast.llm.batches import BLOCK_BYTES, each_value, word_blocks
 from curbcast.llm.documents import WHITE_SPACE, document_id, whole_text
 from curbcast.sources.scratch import broadcast_if_small, short_lived_tables
 
@@ -55,7 +55,8 @@ def _statistics(text: bytes) -> list[float]:
         n_words += len(words)
         n_spelled += len(b" ".join(words).translate(None, _PUNCTUATION).split())
         n_different += sum(len(set(words[at : at + _STRETCH_WORDS])) for at in range(0, len(words), _STRETCH_WORDS))
-    kinds = np.bincount(np.frombuffer(text, np.uint8), minlength=256) @ _KIND_OF_BYTE
+    blocks = (np.frombuffer(text, np.uint8)[at : at + BLOCK_BYTES] for at in range(0, len(text) + 1, BLOCK_BYTES))
+    kinds = sum(np.bincount(block, minlength=256) for block in blocks) @ _KIND_OF_BYTE
     return [
         *kinds / max(len(text), 1),
         (n_words - n_different) / max(n_words, 1),
