@@ -28,7 +28,7 @@ URL_RULES = (
 )
 
 # Words that label a URL as spam.
-SPAM_WORDS = ("bets", "betting", "casino", "jackpot", "lottery", "payday", "pills", "poker", "porn", "viagra", "xxx")
+SPAM_WORDS = tuple("ads adult bets betting casino jackpot lottery payday pills poker porn spam viagra xxx".split())
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
