@@ -49,8 +49,8 @@ def _hashed_lines() -> Column:
 
 
 def _counts(run: Column, min_lines: int, min_chars: int) -> Column:
-    chars = F.aggregate(run["chars"], F.lit(0).cast("long"), lambda total, more: total + more)
-    return (F.size(run) >= min_lines) | (chars >= min_chars)
+    lengths = [F.coalesce(F.get(run, place)["chars"], F.lit(0)) for place in range(min_lines - 1)]
+    return (F.size(run) >= min_lines) | (sum(lengths, F.lit(0)) >= min_chars)
 
 
 def _longest_extension(min_lines: int) -> int:
@@ -85,24 +85,30 @@ def _fingerprints(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
 
 
 def _extensions(matches: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
-    """Every extension of a match that counts as a run: its 128-bit hash, and where it is."""
+    """Every extension of a match that counts as a run: its 128-bit hash, and where it is.
+
+    A run is left out if two overlapping shorter ones that count cover it: those without its first and last line.
+    """
     shapes = [
         F.struct(F.lit(back).alias("back"), F.lit(size).alias("size"))
         for size in range(1, _longest_extension(min_lines) + 1)
         for back in range(size)
     ]
-    first, run = F.col("place") - F.col("back"), F.col("run")
+    first, run, size = F.col("place") - F.col("back"), F.col("run"), F.col("size")
+    first_line, last_line = F.array_min(run["number"]), F.array_max(run["number"])
+    head_counts, tail_counts = (_counts(F.slice(run, start, size - 1), min_lines, min_chars) for start in (1, 2))
+    is_covered = (size > 2) & head_counts & tail_counts
     return (
         matches.select("*", F.inline(F.array(*shapes)))
-        .where((first >= 1) & (first + F.col("size") <= F.size("around") + 1))
+        .where((first >= 1) & (first + size <= F.size("around") + 1))
         .select("key", F.slice("around", F.greatest(first, F.lit(1)), "size").alias("run"))
-        .where(_counts(run, min_lines, min_chars))
+        .where(_counts(run, min_lines, min_chars) & ~is_covered)
         .select(
             F.xxhash64(run["hash"]).alias("hash"),
             F.xxhash64(run["check"]).alias("check"),
             "key",
-            F.array_min(run["number"]).alias("first_line"),
-            F.array_max(run["number"]).alias("last_line"),
+            first_line.alias("first_line"),
+            last_line.alias("last_line"),
         )
     )
 
