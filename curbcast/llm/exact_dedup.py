@@ -133,7 +133,11 @@ def _fold_groups(spill: DataFrame, *keys: str) -> DataFrame:
         rows = zip(*(group[name].to_pylist() for name in (*fields, "record")))
         return pa.Table.from_batches(_fold((Record(*values, [number]) for *values, number in rows), inf))
 
-    return spill.select(*keys, *fields, "record").groupBy(*keys).applyInArrow(fold_group, from_arrow_schema(_RECORDS))
+    # Groups are few and of like size, so they are dealt to the tasks in turn; hashing would pile some up.
+    n_tasks = fixed_task_count(spill.sparkSession)
+    task = F.pmod(sum(F.col(key) % n_tasks for key in keys), F.lit(n_tasks)).cast("int").alias("task")
+    dealt = spill.select(task, *keys, *fields, "record").repartitionById(n_tasks, "task")
+    return dealt.groupBy("task", *keys).applyInArrow(fold_group, from_arrow_schema(_RECORDS))
 
 
 def _bucket(bits: int) -> Column:
