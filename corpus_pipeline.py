@@ -21,9 +21,22 @@ from curbcast.llm.simhash import drop_near_duplicates
 from curbcast.session import create_session
 from curbcast.sources.scratch import materialize, short_lived_tables
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "2m"
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python two megabytes at a time, unless the session sets a size of its own.
+
+    Arrow buffers and Python workers lie outside the heap. They keep their peak size from stage to stage, while
+    the stages between them fill the heap, so small executors have no room for Spark's 64 MB batches.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn quality from the folder's labels and drop what the model rejects. A null text is judged as empty."""
+    _use_small_batches(spark)
     return drop_low_quality(docs, quality_model(docs, sf_dir))
 
 
@@ -42,11 +55,13 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, with the smallest id, of each SimHash group. Null and blank texts are one group."""
+    _use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each piece of each row with its token `ids`, their checksum, and its place. A null text is an empty one."""
+    _use_small_batches(spark)
     return pack_pieces(cut_documents(docs).withColumn("ids_crc32", F.crc32("ids")))
 
 

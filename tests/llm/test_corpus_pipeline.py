@@ -18,6 +18,20 @@ from tests.llm.test_packing import plain_pieces
 from tests.llm.test_simhash import plain_groups
 
 
+@pytest.fixture(autouse=True)
+def restore_batch_size(spark):
+    yield
+    spark.conf.unset(corpus_pipeline._BATCH_SETTING)
+
+
+def test_a_batch_size_of_the_session_is_left_alone(spark):
+    corpus_pipeline._use_small_batches(spark)
+    assert spark.conf.get(corpus_pipeline._BATCH_SETTING) == corpus_pipeline._BATCH_BYTES
+    spark.conf.set(corpus_pipeline._BATCH_SETTING, "9m")
+    corpus_pipeline._use_small_batches(spark)
+    assert spark.conf.get(corpus_pipeline._BATCH_SETTING) == "9m"
+
+
 def test_the_pipeline_equals_its_stages_done_plainly(spark, corpus, texts, token_ids):
     good = {row.doc_id: texts[row.doc_id] for row in queries.quality_scores(spark, corpus).collect() if row.predicted}
     cleaned = {n: text for n, (text, _) in without_repeats(good, MIN_LINES, MIN_CHARS).items() if text.strip()}
