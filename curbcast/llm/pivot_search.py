@@ -235,7 +235,7 @@ def _promising_shards(index: PivotIndex) -> Column:
 
 
 def _visit(index: PivotIndex, visits: DataFrame, k: int, block_values: int) -> DataFrame:
-    """The k best of each stored visit. A shard is copied once for each block of queries that it draws."""
+    """The k best of each query in each `shard` it visits. A shard is copied once per block of queries it draws."""
     pivots = index.pivots
     blocks = visits.groupBy("shard").agg(F.ceil(F.count("*") * pivots.shape[1] / block_values).alias("blocks"))
     blocks = lookup_table(blocks, "query-blocks")
@@ -276,8 +276,8 @@ def top_k(index: PivotIndex, queries: DataFrame, k: int, block_values: int = 2_0
         at_home = store(_visit(index, queries, k, block_values))
         floors = at_home.groupBy("query").agg(F.when(F.count("*") == k, F.min("score")).alias("floor"))
         floored = queries.drop("floor").join(floors, "query", "left").withColumn("floor", F.coalesce("floor", no_floor))
-        others = F.array_remove(_promising_shards(index), F.col("shard"))
-        elsewhere = _visit(index, store(floored.withColumn("shard", F.explode(others))), k, block_values)
+        routed = store(floored.withColumn("others", F.array_remove(_promising_shards(index), F.col("shard"))))
+        elsewhere = _visit(index, routed.withColumn("shard", F.explode("others")).drop("others"), k, block_values)
         rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
         ranked = at_home.union(elsewhere).select("query_id", rank.alias("rank"), "vec_id", "score")
         return materialize(ranked.where(F.col("rank") <= k), "top-k")
