@@ -70,15 +70,24 @@ def hourly_metrics(rides: DataFrame, grain: Grain) -> DataFrame:
 
 
 def hourly_metrics_by_grain(rides: DataFrame, grains: Sequence[Grain]) -> dict[Grain, DataFrame]:
-    """`hourly_metrics` for several grains, sharing one scan of the rides.
+    """`hourly_metrics` for several grains, sharing one scan and one shuffle of the rides.
 
-    The city's figures come from the areas' cab hours and not from their metrics, because a cab that works in
-    several areas is still one cab in the city. That takes a second shuffle, of the cab hours.
+    For both, each ride is counted under two keys: its tallies under its area, and its area under its cab. A cab's
+    row then adds one cab to the city, and one to each area that it worked in that hour.
     """
-    if AREA not in grains:
+    if len(grains) == 1:
         return {grain: hourly_metrics(rides, grain) for grain in grains}
-    both = metrics_by_grain(cab_hours(rides, AREA.keys))
-    return {grain: both[grain] for grain in grains}
+    under_area, under_cab = ["false", "comm_pick", *TALLIES.values()], ["true", "taxi", *["NULL"] * len(TALLIES)]
+    keyed = f"stack(2, {', '.join(under_area + under_cab)}) AS (is_cab, key, {', '.join(TALLIES)})"
+    totals = (
+        rides.selectExpr("startrnd", "struct(comm_pick) AS area", keyed)
+        .groupBy("startrnd", "is_cab", "key")
+        .agg(*sums(TALLIES), F.collect_set("area").alias("areas"))
+        .selectExpr("*", "explode(array_prepend(areas, NULL)) AS area")
+        .groupBy("startrnd", F.isnull("area").alias("is_city"), F.col("area.comm_pick").alias("comm_pick"))
+        .agg(F.expr("count_if(is_cab AND key IS NOT NULL) AS taxis"), *sums(TALLIES))
+    )
+    return {grain: metrics_from_totals(totals.where(F.col("is_city") == (grain == CITY)), grain) for grain in grains}
 
 
 def with_weather(hourly: DataFrame, reports: DataFrame, readings: Sequence[str] = BUCKET) -> DataFrame:

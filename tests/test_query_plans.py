@@ -43,10 +43,11 @@ def test_the_history_reads_only_the_columns_and_rows_it_needs(work):
     assert "LessThan(trip_tot,500.0)" in text and "EqualTo(report,FM-15)" in text
 
 
-def test_both_histories_share_one_scan_of_the_trips(work):
+def test_both_histories_share_one_scan_and_one_shuffle_of_the_trips(work):
     text = executed_plan(by_grain(histories(work.rides(), work.reports(), GRAINS)))
     assert text.count("FileScan parquet [taxi") == 1
     assert text.count("RLIKE(start_str") == 1
+    assert len(re.findall(r"- Exchange hashpartitioning\([^)]*\b(taxi|key)#", text)) == 1
 
 
 def test_exact_quantiles_do_not_read_the_trips_again_and_shuffle_only_the_wanted_cells(spark, work):
