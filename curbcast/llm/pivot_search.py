@@ -4,8 +4,9 @@ Each vector is keyed by its nearest pivot and its distance from it (Jagadish et
 neighbouring vectors form an annulus around a pivot, and many annuli form a shard. By the triangle inequality
 nothing in an annulus is nearer to a query than the annulus itself, which bounds all its scores.
 
-A query first searches the shard of its own key. The k-th score found there is a floor, and the query visits only
-those other shards whose bound reaches it. In a shard, annuli are expanded best bound first until none can reach
+Neighbouring shards form a section, and a directory of fixed size says which annuli each section spans. A query
+first searches a shard in the section of its own key. The k-th score found there is a floor, and the query visits
+only the sections whose bound reaches it. In a shard, annuli are expanded best bound first until none can reach
 the k-th score. Queries meet shards in blocks, so neither side is collected or broadcast.
 """
 
@@ -147,13 +148,19 @@ class Shard:
 
 @dataclass(frozen=True)
 class PivotIndex:
-    """The stored `rows`, the `pivots`, and a directory: the `annuli` that each of the `shards` spans per pivot."""
+    """The stored `rows`, the `pivots`, and a directory: the `annuli` that each of the `sections` spans per pivot."""
 
     rows: DataFrame
     pivots: np.ndarray
-    shards: np.ndarray
+    shards_per_section: int
+    sections: np.ndarray
     annuli: Annuli
 
+    def shards_of(self, section: Column) -> Column:
+        """The numbers of a section's shards. The last section's may run past the last shard."""
+        first = section * self.shards_per_section
+        return F.sequence(first, first + (self.shards_per_section - 1))
+
 
 def _fit_pivots(sample: np.ndarray, n_pivots: int) -> np.ndarray:
     pivots = np.unique(sample[:n_pivots], axis=0).astype(np.float64) if len(sample) else np.zeros((1, sample.shape[1]))
@@ -165,12 +172,18 @@ def _fit_pivots(sample: np.ndarray, n_pivots: int) -> np.ndarray:
 
 
 def build_index(
-    vectors: DataFrame, n_pivots: int = 64, sample_size: int = 8192, shard_values: int = 2_000_000
+    vectors: DataFrame,
+    n_pivots: int = 64,
+    sample_size: int = 8192,
+    shard_values: int = 2_000_000,
+    max_sections: int = 2048,
 ) -> PivotIndex:
     """Index every row of `vectors` (`vec_id`, integer `vector`) in shards of about `shard_values` components.
 
     The pivots are k-means centres of at most `sample_size` vectors; they affect only speed. Shards are ranges of
-    (pivot, distance, id), so a crowded pivot or a much repeated vector is split like any other stretch.
+    (pivot, distance, id), so a crowded pivot or a much repeated vector is split like any other stretch. The directory,
+    which every task gets, has fewer than `max_sections + n_pivots` entries however many shards there are. Its size
+    too affects only speed.
 
     Rows take no part if the id, the vector or a component is null, or if the squared length overflows a long.
     Shorter vectors are filled up with zeros, repeated rows are indexed again, and other columns are ignored.
@@ -193,18 +206,21 @@ def build_index(
         n_shards = max(ceil(n_rows * width / shard_values), spark.sparkContext.defaultParallelism)
         ranges = keyed.repartitionByRange(n_shards, "pivot", "distance", "vec_id")
         rows = materialize(ranges.withColumn("shard", F.spark_partition_id()), "pivot-index")
-    spans = rows.groupBy("shard", "pivot").agg(F.min("distance"), F.max("distance"), F.max("square"))
-    shard, pivot, *extent = np.array(sorted(spans.collect())).reshape(-1, 5).T
-    return PivotIndex(rows, pivots, shard.astype(np.int32), Annuli(pivot.astype(np.intp), *extent))
+    shards_per_section = ceil(n_shards / max_sections)
+    by_section = rows.groupBy(F.floor(F.col("shard") / shards_per_section), "pivot")
+    spans = by_section.agg(F.min("distance"), F.max("distance"), F.max("square"))
+    section, pivot, *extent = np.array(sorted(spans.collect())).reshape(-1, 5).T
+    annuli = Annuli(pivot.astype(np.intp), *extent)
+    return PivotIndex(rows, pivots, shards_per_section, section.astype(np.int32), annuli)
 
 
-def _shards_of(index: PivotIndex, choose: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> Column:
-    """The shards to which each query goes. From vectors and floors, `choose` flags the directory's annuli."""
-    width, (names, firsts) = index.pivots.shape[1], np.unique(index.shards, return_index=True)
-    at_once = max(_BOUNDS_AT_ONCE // len(index.shards), 1)
+def _sections_of(index: PivotIndex, choose: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> Column:
+    """The sections to which each query goes. From vectors and floors, `choose` flags the directory's annuli."""
+    width, (names, firsts) = index.pivots.shape[1], np.unique(index.sections, return_index=True)
+    at_once = max(_BOUNDS_AT_ONCE // len(index.sections), 1)
 
     @F.arrow_udf("array<int>")
-    def shards_to_visit(vectors: pa.Array, floors: pa.Array) -> pa.Array:
+    def sections_to_visit(vectors: pa.Array, floors: pa.Array) -> pa.Array:
         lists = []
         for at in range(0, len(vectors), at_once):
             chosen = choose(_matrix(vectors.slice(at, at_once), width), floors.slice(at, at_once).to_numpy())
@@ -212,11 +228,11 @@ def _shards_of(index: PivotIndex, choose: Callable[[np.ndarray, np.ndarray], np.
             lists.append(Ragged(names[np.nonzero(visits)[1]], offsets_of(visits.sum(axis=1))).to_lists())
         return pa.concat_arrays(lists)
 
-    return shards_to_visit("vector", "floor")
+    return sections_to_visit("vector", "floor")
 
 
 def _home_shard(index: PivotIndex) -> Column:
-    """The shard in which a query's own key would lie."""
+    """The first shard of the section in which a query's own key would lie."""
     pivots, annuli = index.pivots, index.annuli
 
     def own_annulus(vectors: np.ndarray, _: np.ndarray) -> np.ndarray:
@@ -225,13 +241,13 @@ def _home_shard(index: PivotIndex) -> Column:
         gaps = np.where(own == own.min(axis=1, keepdims=True), annuli.gaps(distances), np.inf)
         return np.arange(gaps.shape[1]) == gaps.argmin(axis=1, keepdims=True)
 
-    return _shards_of(index, own_annulus)[0]
+    return _sections_of(index, own_annulus)[0] * index.shards_per_section
 
 
-def _promising_shards(index: PivotIndex) -> Column:
-    """The shards whose bound reaches a query's floor."""
+def _promising_sections(index: PivotIndex) -> Column:
+    """The sections whose bound reaches a query's floor."""
     pivots, annuli = index.pivots, index.annuli
-    return _shards_of(index, lambda vectors, floors: annuli.bounds(vectors, pivots) >= floors[:, None])
+    return _sections_of(index, lambda vectors, floors: annuli.bounds(vectors, pivots) >= floors[:, None])
 
 
 def _visit(index: PivotIndex, visits: DataFrame, k: int, block_values: int) -> DataFrame:
@@ -241,6 +257,8 @@ def _visit(index: PivotIndex, visits: DataFrame, k: int, block_values: int) -> D
     blocks = lookup_table(blocks, "query-blocks")
 
     def search_block(queries: pa.Table, rows: pa.Table) -> pa.Table:
+        if not len(rows):
+            return _FOUND.empty_table()
         shard, vectors, found = Shard(rows, pivots), _matrix(queries["vector"], pivots.shape[1]), [_FOUND.empty_table()]
         own_ids, floors = queries["query_id"].to_numpy(), queries["floor"].to_numpy()
         # Queries near the same pivot want the annuli in much the same order.
@@ -267,7 +285,7 @@ def top_k(index: PivotIndex, queries: DataFrame, k: int, block_values: int = 2_0
     spark = queries.sparkSession
     if k < 1:
         raise ValueError("k must be at least 1")
-    if not len(index.shards):
+    if not len(index.sections):
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
     no_floor = F.lit(_NO_SCORE)
     with short_lived_tables(spark, "search") as store:
@@ -276,8 +294,10 @@ def top_k(index: PivotIndex, queries: DataFrame, k: int, block_values: int = 2_0
         at_home = store(_visit(index, queries, k, block_values))
         floors = at_home.groupBy("query").agg(F.when(F.count("*") == k, F.min("score")).alias("floor"))
         floored = queries.drop("floor").join(floors, "query", "left").withColumn("floor", F.coalesce("floor", no_floor))
-        routed = store(floored.withColumn("others", F.array_remove(_promising_shards(index), F.col("shard"))))
-        elsewhere = _visit(index, routed.withColumn("shard", F.explode("others")).drop("others"), k, block_values)
+        routed = store(floored.withColumn("sections", _promising_sections(index)))
+        others = F.array_remove(index.shards_of(F.col("section")), F.col("shard"))
+        visits = routed.withColumn("section", F.explode("sections")).withColumn("shard", F.explode(others))
+        elsewhere = _visit(index, visits.drop("sections", "section"), k, block_values)
         rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
         ranked = at_home.union(elsewhere).select("query_id", rank.alias("rank"), "vec_id", "score")
         return materialize(ranked.where(F.col("rank") <= k), "top-k")

@@ -53,6 +53,14 @@ def test_many_shards_and_blocks_give_the_exact_result(spark, shape):
     assert search(spark, rows, rows[::7], 5, values=400) == brute_force(rows, rows[::7], 5)
 
 
+def test_the_directory_does_not_grow_with_the_shards(spark):
+    rows = list(enumerate(clustered(1000).tolist()))
+    index = build_index(vectors_of(spark, rows), n_pivots=8, shard_values=200, max_sections=6)
+    assert len(index.sections) < 6 + 8 < index.rows.select("shard").distinct().count()
+    asking = vectors_of(spark, rows[::7]).withColumnRenamed("vec_id", "query_id")
+    assert bag(top_k(index, asking, 5), "*") == brute_force(rows, rows[::7], 5)
+
+
 def test_odd_vectors(spark):
     usable = [(1, [3, -1]), (1, [3, -1]), (2, []), (3, [0, 0, 7]), (4, [-5]), (5, [2**31 + 1, 1]), (6, [2**31 + 3, 2])]
     unusable = [(None, [1, 1]), (7, None), (8, [1, None]), (9, [2**62, 0])]
