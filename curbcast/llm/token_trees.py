@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from curbcast.llm.batches import Ragged, text_slices
 from curbcast.llm.byte_bpe import ByteBpe, read_definition
 from curbcast.llm.documents import document_id, whole_text
-from curbcast.sources.scratch import lookup_table, materialize, short_lived_tables
+from curbcast.sources.scratch import broadcast_if_small, lookup_table, materialize, short_lived_tables
 
 LEAF_LENGTH = 96
 
@@ -189,6 +189,19 @@ def _apply_some(trees: DataFrame, edit_log: DataFrame, tokenizer_path: str | Non
     return edited.unionByName(trees.join(by_document, "doc_id", "left_anti"))
 
 
+def _apply_in_turns(trees: DataFrame, edit_log: DataFrame, n_ranges: int, tokenizer_path: str | None) -> DataFrame:
+    """Cut the log into even ranges of its order, and give each document the edits of one range at a time."""
+    with short_lived_tables(trees.sparkSession, "edit-turns") as store:
+        ranges = edit_log.repartitionByRange(n_ranges, "doc_id", *_EDIT_ORDER, "row")
+        ranges = store(ranges.withColumn("range", F.spark_partition_id()))
+        spans = store(ranges.groupBy("doc_id").agg(F.min("range").alias("first"), F.max("range").alias("last")))
+        n_turns = spans.agg(F.max(F.col("last") - F.col("first") + 1)).first()[0]
+        ranges = ranges.join(broadcast_if_small(spans), "doc_id")
+        for turn in range(n_turns):
+            trees = _apply_some(store(trees), ranges.where(F.col("range") == F.col("first") + turn), tokenizer_path)
+        return materialize(trees, "token-trees")
+
+
 def apply_edits(
     trees: DataFrame, edit_log: DataFrame, tokenizer_path: str | None = None, edits_at_once: int = 100_000
 ) -> DataFrame:
@@ -196,15 +209,20 @@ def apply_edits(
 
     `edit_log` has `doc_id`, `edit_no`, `start`, `length` and `replacement`. A document's edits apply in the order
     of those columns, repeated ones each time, and to every row with its id. Edits of null or unknown ids do nothing.
-    A document with more than `edits_at_once` takes several passes, so that no row grows with the log.
+    Documents with more than `edits_at_once` are set apart and get about that many per pass. So no task sorts or
+    holds a busy document's whole log, and the other documents aren't rewritten for its sake.
     """
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(*_EDIT_ORDER)) - 1
     edit_log = edit_log.select(document_id(), *_EDIT_ORDER).where(F.col("doc_id").isNotNull())
     unedited = {"n_tokens_before": F.col("n_tokens"), "n_chars_reencoded": F.lit(0)}
     trees = trees.withColumns(unedited).select(*_TREES.names)
     with short_lived_tables(trees.sparkSession, "edit-log") as store:
-        edit_log = store(edit_log.withColumn("turn", F.floor(place / edits_at_once)))
-        for turn in range((edit_log.agg(F.max("turn")).first()[0] or 0) + 1):
-            trees = materialize(trees, "token-trees") if turn else trees
-            trees = _apply_some(trees, edit_log.where(F.col("turn") == turn), tokenizer_path)
-    return trees
+        # Row numbers let the copies of one edit fall into several ranges.
+        edit_log = store(edit_log.withColumn("row", F.monotonically_increasing_id()))
+        busy = lookup_table(edit_log.groupBy("doc_id").count().where(F.col("count") > edits_at_once), "busy-documents")
+        n_busy_edits = busy.agg(F.sum("count")).first()[0]
+        if not n_busy_edits:
+            return _apply_some(trees, edit_log, tokenizer_path)
+        calm_trees, calm_log = (rows.join(busy, "doc_id", "left_anti") for rows in (trees, edit_log))
+        busy_trees, busy_log = (rows.join(busy, "doc_id", "left_semi") for rows in (trees, edit_log))
+        busy_trees = _apply_in_turns(busy_trees, busy_log, ceil(n_busy_edits / edits_at_once), tokenizer_path)
+        return _apply_some(calm_trees, calm_log, tokenizer_path).unionByName(busy_trees)

@@ -15,7 +15,7 @@ from curbcast.llm.byte_bpe import ByteBpe, read_definition
 from curbcast.llm.queries import read_table
 from curbcast.llm.token_trees import TokenTree, apply_edits, count_tokens
 from curbcast.sources.scratch import materialize
-from tests.llm.corpora import ODD_ROWS, TRICKY_TEXT, bag, documents
+from tests.llm.corpora import ODD_ROWS, TRICKY_TEXT, bag, documents, prose
 
 EDIT_LOG = "doc_id long, edit_no int, start long, length long, replacement string"
 
@@ -72,6 +72,26 @@ def test_odd_rows_and_odd_edits_in_several_passes(spark, token_ids):
     assert bag(trees, "doc_id", "text", "n_tokens", "n_tokens_before") == expected
 
 
+def test_busy_documents_take_short_turns_apart_from_the_others(spark, token_ids, monkeypatch):
+    texts = {doc_id: prose(doc_id, 80) for doc_id in range(30)}
+    log = [(doc_id, 0, 3, 2, " new ") for doc_id in range(10, 30)]
+    log += [(1, edit_no, 7 * edit_no % 300, 2, f" {edit_no}") for edit_no in range(110)] + [(2, 0, 0, 0, "a ")] * 90
+    stored, passes = materialize(count_tokens(documents(spark, list(texts.items()))), "trees"), []
+    apply_some = token_trees._apply_some
+
+    def measured(trees, edit_log, tokenizer_path):
+        passes.append((trees.count(), edit_log.count()))
+        return apply_some(trees, edit_log, tokenizer_path)
+
+    monkeypatch.setattr(token_trees, "_apply_some", measured)
+    trees = apply_edits(stored, spark.createDataFrame(log[::-1], EDIT_LOG), edits_at_once=50)
+    for doc_id, _, start, length, replacement in log:
+        texts[doc_id] = texts[doc_id][:start] + replacement + texts[doc_id][start + length :]
+    assert bag(trees, "doc_id", "text", "n_tokens") == Counter((n, t, len(token_ids(t))) for n, t in texts.items())
+    *turns, others = passes
+    assert others == (28, 20) and all(n_trees == 2 and n_edits < 110 for n_trees, n_edits in turns)
+
+
 def test_empty_tables(spark, tokenizer_folder):
     assert apply_edits(count_tokens(documents(spark, [])), spark.createDataFrame([], EDIT_LOG)).collect() == []
     assert bag(count_tokens(documents(spark, [(1, None)])), "n_tokens") == Counter([(0,)])
