@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import argparse
 from collections.abc import Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from curbcast.llm.quality import drop_low_quality
 from curbcast.llm.queries import quality_model, read_table
 from curbcast.llm.simhash import drop_near_duplicates
 from curbcast.session import create_session
-from curbcast.sources.scratch import materialize, short_lived_tables
+from curbcast.sources.scratch import short_lived_tables
 
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "2m"
 
@@ -74,13 +75,19 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is written to shared scratch space and read back."""
+    """Apply all stages to the folder's documents, and leave the session's settings as they were.
+
+    Each stage reads its input from Parquet in shared scratch space. Packing stores its own pieces and places, so
+    the token ids are written only once.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    *cleaning, (last_name, last_stage) = STAGES
-    with short_lived_tables(spark, "corpus") as store:
+    *cleaning, (_, packing) = STAGES
+    with ExitStack() as cleanup, short_lived_tables(spark, "corpus") as store:
+        if spark.conf.get(_BATCH_SETTING, None) is None:
+            cleanup.callback(spark.conf.unset, _BATCH_SETTING)
         for _, stage in cleaning:
             docs = store(stage(spark, docs, sf_dir))
-        return materialize(last_stage(spark, docs, sf_dir), last_name)
+        return packing(spark, docs, sf_dir)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

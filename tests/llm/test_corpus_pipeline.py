@@ -39,6 +39,7 @@ def test_the_pipeline_equals_its_stages_done_plainly(spark, corpus, texts, token
     assert len(texts) > len(good) > len(cleaned) >= len(distinct) > len(texts) / 2
     packed = bag(corpus_pipeline.run(spark, corpus), "doc_id", "piece", "start", "length", "ids")
     assert packed == Counter(plain_pieces(distinct, token_ids, 1024))
+    assert spark.conf.get(corpus_pipeline._BATCH_SETTING, None) is None
 
 
 @pytest.mark.parametrize("rows", [[], [*ODD_ROWS, (40, "ONE"), (41, "a\nb\nc\nd\na\nb\nc")]], ids=["empty", "odd"])
