@@ -18,7 +18,7 @@ from curbcast.jobs.ingest import WEATHER_FIELDS
 from curbcast.jobs.reloads import WEATHER
 from curbcast.model import AREA, AREA_HOURS, CAB_HOURS, CITY, CITY_HOURS, DEFAULT_RULES, Rules
 from curbcast.plans.history import bucket_means, history_changes
-from curbcast.plans.hourly import cab_hours, merge_cab_hours, metrics_by_grain, with_weather
+from curbcast.plans.hourly import cab_hours, metrics_by_grain, with_weather
 from curbcast.plans.trips import clean_rides
 from curbcast.plans.weather import binned_reports
 from curbcast.sources.scratch import lookup_table
@@ -39,7 +39,7 @@ def _store_years(update: Update, trips: DataFrame, observations: DataFrame, rule
 
 
 def _hours(tallies: DataFrame) -> dict[str, DataFrame]:
-    return {_HOURS[grain]: rows for grain, rows in metrics_by_grain(merge_cab_hours(tallies, AREA.keys)).items()}
+    return {_HOURS[grain]: rows for grain, rows in metrics_by_grain(tallies).items()}
 
 
 def _histories(stored: Snapshot, rules: Rules) -> dict[str, DataFrame]:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbcast.functions.aggregates import sums
-from curbcast.model import AREA, BUCKET, CITY, Grain
+from curbcast.model import BUCKET, CITY, GRAINS, Grain
 from curbcast.plans.weather import count_reports
 
 # Sums that can be added up further, and what a single ride contributes to each.
@@ -30,11 +30,6 @@ def cab_hours(rides: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rides.groupBy("startrnd", *keys, "taxi").agg(*ride_tallies())
 
 
-def merge_cab_hours(finer: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """`cab_hours` for fewer keys, from `cab_hours` for more."""
-    return finer.groupBy("startrnd", *keys, "taxi").agg(*sums(TALLIES))
-
-
 def metrics_from_totals(totals: DataFrame, grain: Grain) -> DataFrame:
     """The hourly metrics, from each hour's tallies and its number of `taxis`."""
     return totals.selectExpr(
@@ -56,38 +51,36 @@ def metrics_from_cab_hours(per_cab: DataFrame, grain: Grain) -> DataFrame:
     return metrics_from_totals(totals, grain)
 
 
-def metrics_by_grain(per_area_and_cab: DataFrame) -> dict[Grain, DataFrame]:
-    """The hourly metrics of the areas and of the city, from `cab_hours` with the area as its only key."""
-    return {
-        AREA: metrics_from_cab_hours(per_area_and_cab, AREA),
-        CITY: metrics_from_cab_hours(merge_cab_hours(per_area_and_cab, CITY.keys), CITY),
-    }
-
+def metrics_by_grain(tallies: DataFrame) -> dict[Grain, DataFrame]:
+    """The hourly metrics of the areas and of the city, sharing one scan and one shuffle of `tallies`.
 
-def hourly_metrics(rides: DataFrame, grain: Grain) -> DataFrame:
-    """One row per hour with rides, at the given grain. A null hour or area is a group of its own."""
-    return metrics_from_cab_hours(cab_hours(rides, grain.keys), grain)
-
-
-def hourly_metrics_by_grain(rides: DataFrame, grains: Sequence[Grain]) -> dict[Grain, DataFrame]:
-    """`hourly_metrics` for several grains, sharing one scan and one shuffle of the rides.
-
-    For both, each ride is counted under two keys: its tallies under its area, and its area under its cab. A cab's
-    row then adds one cab to the city, and one to each area that it worked in that hour.
+    These have an hour, an area and a cab, which may repeat. Each row is counted under two keys: its `TALLIES` under
+    its area, and its area under its cab. A cab's row then adds one cab to the city, and one to each area that it
+    worked in that hour.
     """
-    if len(grains) == 1:
-        return {grain: hourly_metrics(rides, grain) for grain in grains}
-    under_area, under_cab = ["false", "comm_pick", *TALLIES.values()], ["true", "taxi", *["NULL"] * len(TALLIES)]
+    under_area, under_cab = ["false", "comm_pick", *TALLIES], ["true", "taxi", *["NULL"] * len(TALLIES)]
     keyed = f"stack(2, {', '.join(under_area + under_cab)}) AS (is_cab, key, {', '.join(TALLIES)})"
     totals = (
-        rides.selectExpr("startrnd", "struct(comm_pick) AS area", keyed)
+        tallies.selectExpr("startrnd", "struct(comm_pick) AS area", keyed)
         .groupBy("startrnd", "is_cab", "key")
         .agg(*sums(TALLIES), F.collect_set("area").alias("areas"))
         .selectExpr("*", "explode(array_prepend(areas, NULL)) AS area")
         .groupBy("startrnd", F.isnull("area").alias("is_city"), F.col("area.comm_pick").alias("comm_pick"))
         .agg(F.expr("count_if(is_cab AND key IS NOT NULL) AS taxis"), *sums(TALLIES))
     )
-    return {grain: metrics_from_totals(totals.where(F.col("is_city") == (grain == CITY)), grain) for grain in grains}
+    return {grain: metrics_from_totals(totals.where(F.col("is_city") == (grain == CITY)), grain) for grain in GRAINS}
+
+
+def hourly_metrics(rides: DataFrame, grain: Grain) -> DataFrame:
+    """One row per hour with rides, at the given grain. A null hour or area is a group of its own."""
+    return metrics_from_cab_hours(cab_hours(rides, grain.keys), grain)
+
+
+def hourly_metrics_by_grain(rides: DataFrame, grains: Sequence[Grain]) -> dict[Grain, DataFrame]:
+    """`hourly_metrics` for one grain or both, with one scan and one shuffle of the rides."""
+    if len(grains) == 1:
+        return {grain: hourly_metrics(rides, grain) for grain in grains}
+    return metrics_by_grain(rides.withColumns({name: F.expr(value) for name, value in TALLIES.items()}))
 
 
 def with_weather(hourly: DataFrame, reports: DataFrame, readings: Sequence[str] = BUCKET) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from curbcast.model import AREA, GRAINS
 from curbcast.plans.forecast import within_range
 from curbcast.plans.history import histories
+from curbcast.plans.hourly import cab_hours, metrics_by_grain
 from curbcast.queries.catalog import QUERIES
 from curbcast.queries.workspace import Workspace, by_grain
 from curbcast.sources import scratch
@@ -50,6 +51,13 @@ def test_both_histories_share_one_scan_and_one_shuffle_of_the_trips(work):
     assert len(re.findall(r"- Exchange hashpartitioning\([^)]*\b(taxi|key)#", text)) == 1
 
 
+def test_both_grains_share_one_scan_and_one_shuffle_of_the_stored_cab_hours(work):
+    stored = scratch.materialize(cab_hours(work.rides(), ["file_year", *AREA.keys]), "cab-hours")
+    text = executed_plan(by_grain(metrics_by_grain(stored)))
+    assert text.count("FileScan parquet") == 1
+    assert len(re.findall(r"- Exchange hashpartitioning\([^)]*\b(taxi|key)#", text)) == 1
+
+
 def test_exact_quantiles_do_not_read_the_trips_again_and_shuffle_only_the_wanted_cells(spark, work):
     result = QUERIES["trip_cap_quantiles"](spark, work.folder)
     assert result.inputFiles() and all("quantile-" in path for path in result.inputFiles())
