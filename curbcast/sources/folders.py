@@ -9,6 +9,13 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 
+def files_fingerprint(spark: SparkSession, roots: list[str], suffix: str = "") -> str:
+    """A text that changes when a file with `suffix` under `roots` is added, removed or rewritten. None is opened."""
+    files = spark.read.format("binaryFile").load(roots, recursiveFileLookup=True, pathGlobFilter=f"*{suffix}")
+    count, digest = files.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first()
+    return f"{count}:{digest}"
+
+
 class Folder:
     """A folder on local disk, HDFS or an object store. All names are relative to it."""
 

@@ -88,6 +88,12 @@ class Update(Snapshot):
         for table, rows in tables.items():
             self._record(table, rows, {_WHOLE: written[table]} if table in written else {})
 
+    def replace_table(self, table: str, rows: DataFrame) -> None:
+        """Replace one whole table. Its columns may have any names."""
+        folder = f"data/{uuid.uuid4().hex}/{_PART}=all"
+        rows.write.parquet(f"{self.root}/{folder}")
+        self._record(table, rows, {_WHOLE: folder})
+
     def replace_partitions(
         self,
         table: str,
