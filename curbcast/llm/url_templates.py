@@ -4,6 +4,8 @@ The paths of each host form a tree. Ids, numbers and rare segments become wildca
 labels don't differ significantly are merged, and a template is rejected if its smoothed share of blocked
 labels is high. All levels of all trees are handled at once, so paths may have any depth. Pages collapse to
 counts per path first, and nothing is grouped by host alone.
+
+A few rules are tested in one expression. A table of rules, such as a blocklist of millions, is joined instead.
 """
 
 from __future__ import annotations
@@ -62,17 +64,55 @@ def url_path(url: Column) -> Column:
 
 
 def fitting_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
-    """The `name` and `verdict` of the longest rule that fits, or null. Of equally long rules, a block wins."""
+    """The `name` and `verdict` of the longest rule that fits, or null. Ties go to a block, then to the longer host."""
     choices = [
         F.when(
             ((host == rule.host) | host.endswith(f".{rule.host}")) & path.startswith(rule.path),
             F.struct(F.lit(rule.host + rule.path).alias("name"), F.lit(rule.verdict).alias("verdict")),
         )
-        for rule in sorted(rules, key=lambda rule: (-len(rule.host + rule.path), rule.verdict != BLOCK))
+        for rule in sorted(rules, key=lambda rule: (-len(rule.host + rule.path), rule.verdict != BLOCK, len(rule.path)))
     ]
     return F.coalesce(*choices, F.lit(None).cast("struct<name: string, verdict: string>"))
 
 
+def _look_up_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """A stored table of each `host` and `path` that a table of rules covers, with its `fitting_rule` as `rule`.
+
+    A URL is cut into its parent domains, and its path to the lengths that a domain's rules have. The rule is then
+    found by equality, so a URL never meets all the rules of its host.
+    """
+    domain, prefix = F.col("host").alias("domain"), F.coalesce("path", F.lit("")).alias("prefix")
+    usable = rules.where(F.col("host").isNotNull() & F.col("verdict").isin(ALLOW, BLOCK))
+    with short_lived_tables(urls.sparkSession, "url-rules") as store:
+        verdicts = store(usable.groupBy(domain, prefix).agg(F.bool_or(F.col("verdict") == BLOCK).alias("blocks")))
+        lengths = store(verdicts.groupBy("domain").agg(F.collect_set(F.length("prefix")).alias("lengths")))
+        most_parts = lengths.agg(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
+        parts = F.split("host", r"\.")
+        counts = F.sequence(F.lit(1), F.least(F.size(parts), F.lit(most_parts)))
+        domains = F.transform(counts, lambda count: F.array_join(F.slice(parts, -count, count), "."))
+        fitting = (
+            urls.select("host", "path", F.explode(domains).alias("domain"))
+            .join(broadcast_if_small(lengths), "domain")
+            .select("host", "path", "domain", F.explode("lengths").alias("length"))
+            .where(F.col("length") <= F.length("path"))
+            .withColumn("prefix", F.left("path", "length"))
+            .join(broadcast_if_small(verdicts), ["domain", "prefix"])
+        )
+        name, verdict = F.concat("domain", "prefix"), F.when(F.col("blocks"), BLOCK).otherwise(ALLOW)
+        precedence = F.struct(F.length(name), "blocks", F.length("domain"))
+        best = F.max_by(F.struct(name.alias("name"), verdict.alias("verdict")), precedence)
+        return lookup_table(fitting.groupBy("host", "path").agg(best.alias("rule")), "fitting-rules")
+
+
+def _with_rule(urls: DataFrame, rules: Sequence[Rule] | DataFrame, name: str) -> DataFrame:
+    """`urls` with the `fitting_rule` of each `host` and `path` in the new column `name`."""
+    host, path, found = F.col("host"), F.col("path"), F.col(name)
+    if not isinstance(rules, DataFrame):
+        return urls.withColumn(name, fitting_rule(host, path, rules))
+    covered = _look_up_rules(urls, rules).select(F.struct("*").alias(name))
+    return urls.join(covered, (host == found["host"]) & (path == found["path"]), "left").withColumn(name, found["rule"])
+
+
 def _shape(path: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(path, _HEX_ID, "{id}"), "[0-9]+", "{n}")
 
@@ -125,36 +165,42 @@ class _Tree:
 
 
 def judge_urls(
-    pages: DataFrame, rules: Sequence[Rule], is_spam: Column | None = None, settings: TreeSettings = TreeSettings()
+    pages: DataFrame,
+    rules: Sequence[Rule] | DataFrame,
+    is_spam: Column | None = None,
+    settings: TreeSettings = TreeSettings(),
 ) -> DataFrame:
     """`pages` with the `host`, `path`, `rule`, `verdict`, `template` and `purity` of each `url`.
 
     The verdict is that of the `fitting_rule`, or else the template's. A page's label is its rule's verdict, or else
     `is_spam`, which is null where nothing is known. A template without labels is allowed.
 
+    `rules` may be a table of any size with the columns of `Rule`. There a null path fits every path, and rows without
+    a host or with an unknown verdict are ignored.
+
     A null URL, or one without `://`, has an empty host and path and is judged like any other. Every row is returned,
     and repeated rows count again. All columns are kept, except that the new ones replace any of the same name.
     """
-    host, path = url_host(F.col("url").cast("string")), url_path(F.col("url").cast("string"))
-    rule = fitting_rule(F.col("host"), F.col("path"), rules)
-    path_id = F.unhex(F.md5(F.concat("host", _shape(F.col("path"))))).alias("path_id")
+    known_name, rule_name, learned_name = (unused_name(pages, name) for name in ("known", "fitting", "learned"))
+    url, rule, learned = F.col("url").cast("string"), F.col(rule_name), F.col(learned_name)
     known = F.lit(None).cast("boolean") if is_spam is None else is_spam
-    label = F.coalesce(rule["verdict"] == BLOCK, F.col("is_spam"))
+    parsed = pages.withColumns({"host": url_host(url), "path": url_path(url), known_name: known})
+    ruled = _with_rule(parsed, rules, rule_name)
+
+    path_id = F.unhex(F.md5(F.concat("host", _shape(F.col("path"))))).alias("path_id")
+    label = F.coalesce(rule["verdict"] == BLOCK, F.col(known_name)).alias("label")
     paths = (
-        pages.select(host.alias("host"), path.alias("path"), known.alias("is_spam"))
+        ruled.select("host", "path", label)
         .groupBy(path_id, F.xxhash64("host").alias("host_id"), _shape(F.col("path")).alias("shape"))
-        .agg(F.count("*").alias("pages"), F.count(label).alias("labelled"), F.count_if(label).alias("blocked"))
+        .agg(F.count("*").alias("pages"), F.count("label").alias("labelled"), F.count_if("label").alias("blocked"))
     )
     with short_lived_tables(pages.sparkSession, "path-tree") as store:
         templates = lookup_table(_Tree(store, settings).templates(store(paths)), "path-templates")
 
-    name = unused_name(pages, "learned")
-    learned = F.col(name)
     verdict = F.when(learned["purity"] >= settings.min_purity, BLOCK).otherwise(ALLOW)
     return (
-        pages.withColumns({"host": host, "path": path})
-        .join(templates.select(F.struct("*").alias(name)), path_id == learned["path_id"], "left")
+        ruled.join(templates.select(F.struct("*").alias(learned_name)), path_id == learned["path_id"], "left")
         .withColumns({"rule": rule["name"], "verdict": F.coalesce(rule["verdict"], verdict)})
         .withColumns({"template": learned["template"], "purity": learned["purity"]})
-        .drop(name)
+        .drop(known_name, rule_name, learned_name)
     )

@@ -2,23 +2,29 @@
 
 from __future__ import annotations
 
+import random
 import re
+from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from curbcast.llm import queries
 from curbcast.llm.url_templates import ALLOW, BLOCK, Rule, judge_urls
+from curbcast.sources import scratch
+from tests.llm.corpora import bag
 
 PAGES = "url string, spam boolean"
+RULES = "verdict string, host string, path string"
 
 
-def plain_reading(url: str | None) -> tuple:
+def plain_reading(url: str | None, rules=queries.URL_RULES) -> tuple:
     rest = re.split("[?#]", (url or "").partition("://")[2])[0]
     host, slash, path = rest.partition("/")
     host, path = re.sub("[A-Z]", lambda letter: letter[0].lower(), host), slash + path
-    of_host = [rule for rule in queries.URL_RULES if f".{host}".endswith(f".{rule.host}")]
+    of_host = [rule for rule in rules if f".{host}".endswith(f".{rule.host}")]
     fitting = [rule for rule in of_host if path.startswith(rule.path)]
-    rule = max(fitting, key=lambda rule: len(rule.host + rule.path), default=None)
+    rule = max(fitting, key=lambda rule: (len(rule.host + rule.path), rule.verdict, len(rule.host)), default=None)
     return host, path, rule and rule.host + rule.path, rule and rule.verdict
 
 
@@ -70,5 +76,39 @@ def test_repeated_rows_and_clashing_columns_are_kept(spark):
     assert list(map(tuple, rows)) == [("own", "own", "own", "a.test", BLOCK)] * 3
 
 
+@pytest.mark.parametrize("form", ["list", "table", "table too large to broadcast"])
+def test_overlapping_and_conflicting_rules(spark, monkeypatch, form):
+    draw = random.Random(0)
+
+    def place(most: int) -> tuple[str, str]:
+        host = ".".join(draw.choices(["a", "b", "ab", ""], k=draw.randint(1, most)))
+        return host, "".join(draw.choices(["/", "/x", "/😀"], k=draw.randint(0, most)))
+
+    rules = [Rule(draw.choice([ALLOW, BLOCK]), *place(2)) for _ in range(40)]
+    urls = [None, "", "x://" + "a." * 20_000 + "b/x", *("x://" + "".join(place(4)) for _ in range(400))]
+    if form == "table too large to broadcast":
+        monkeypatch.setattr(scratch, "MAX_BROADCAST_BYTES", -1)
+    pages = spark.createDataFrame([(url, "own", "own") for url in urls], "url string, domain string, fitting string")
+    found = judge_urls(pages, rules if form == "list" else spark.createDataFrame(rules * 2, RULES))
+    expected = Counter((url, "own", "own", *plain_reading(url, rules)) for url in urls)
+    by_rule = F.when(F.col("rule").isNotNull(), F.col("verdict"))
+    assert bag(found, *pages.columns, "host", "path", "rule", by_rule) == expected
+
+
+def test_a_long_blocklist_for_one_host_with_odd_rows(spark):
+    listed = spark.range(0, 200_000, 2).selectExpr(f"'{BLOCK}'", "'hot.test'", "concat('/user/', id, '/')")
+    odd = [(BLOCK, "whole.test", None), (BLOCK, None, "/"), (None, "test", "/"), ("maybe", "test", "/")]
+    pages = spark.range(20_000).selectExpr("concat('http://www.hot.test/user/', id, '/post') AS url")
+    pages = pages.union(spark.sql("SELECT 'http://whole.test'"))
+    found = judge_urls(pages, spark.createDataFrame(odd, RULES).union(listed))
+    expected = {(f"hot.test/user/{number}/",): 1 for number in range(0, 20_000, 2)}
+    assert bag(found, "rule") == {**expected, ("whole.test",): 1, (None,): 10_000}
+
+
+def test_an_empty_table_of_rules(spark):
+    (row,) = judged(spark, [("http://a.test/x", None)], spark.createDataFrame([], RULES)).values()
+    assert (row.rule, row.verdict) == (None, ALLOW)
+
+
 def test_an_empty_table(spark):
     assert judged(spark, []) == {}
