@@ -12,6 +12,7 @@ pairs, so a passage in a third of all documents costs no more per copy than a ra
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,18 +25,30 @@ MIN_LINES = 3
 MIN_CHARS = 99
 
 
+class LineBreaks(NamedTuple):
+    """The regular expression at which a text is cut into lines, and what joins the lines that stay."""
+
+    pattern: str
+    joiner: str
+
+    def all_lines(self) -> Column:
+        """The lines of each row's whole `text`, blank ones too."""
+        return F.split(whole_text(), self.pattern)
+
+
+LINE_FEEDS = LineBreaks("\n", "\n")
+# Each sentence is a line, with the space after it. A line feed is a blank one, so paragraphs keep their breaks.
+SENTENCE_ENDS = LineBreaks(r"(?=\n)|(?<=[\n。！？]|[.!?] )", "")
+
+
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     """`use(value)`, with `value` computed once per row even if `use` mentions it inside a loop over an array."""
     return F.transform(F.array(value), use)[0]
 
 
-def _all_lines() -> Column:
-    return F.split(whole_text(), "\n")
-
-
-def _hashed_lines() -> Column:
+def _hashed_lines(breaks: LineBreaks) -> Column:
     """The lines that aren't blank: number, length and two independent hashes, all without surrounding blanks."""
-    trimmed = F.transform(_all_lines(), lambda line: F.btrim(line, F.lit(WHITE_SPACE)))
+    trimmed = F.transform(breaks.all_lines(), lambda line: F.btrim(line, F.lit(WHITE_SPACE)))
     hashed = F.transform(
         trimmed,
         lambda line, number: F.struct(
@@ -58,7 +71,7 @@ def _longest_extension(min_lines: int) -> int:
     return max(min_lines, 2)
 
 
-def _fingerprints(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
+def _fingerprints(docs: DataFrame, min_lines: int, min_chars: int, breaks: LineBreaks) -> DataFrame:
     """One row per winnowed line: its hash, the lines `around` it, and its `place` among those, from 1."""
     reach = _longest_extension(min_lines) - 1
 
@@ -79,7 +92,7 @@ def _fingerprints(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
         positions = F.array_distinct(F.array_compact(F.transform(lines, least_of_window)).cast("array<int>"))
         return F.transform(positions, with_context)
 
-    keyed = docs.select(document_key().alias("key"), _once(_hashed_lines(), winnow).alias("winnowed"))
+    keyed = docs.select(document_key().alias("key"), _once(_hashed_lines(breaks), winnow).alias("winnowed"))
     # Only the outer form keeps Spark from computing the array a second time, to see whether it is empty.
     return keyed.select("key", F.inline_outer("winnowed")).where(F.col("fingerprint").isNotNull())
 
@@ -113,12 +126,12 @@ def _extensions(matches: DataFrame, min_lines: int, min_chars: int) -> DataFrame
     )
 
 
-def _repeated_lines(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
+def _repeated_lines(docs: DataFrame, min_lines: int, min_chars: int, breaks: LineBreaks) -> DataFrame:
     """A stored table of the documents that have later copies of runs, with the `numbers` of those lines."""
     if min_lines < 1:
         raise ValueError("min_lines must be at least 1")
     with short_lived_tables(docs.sparkSession, "winnowing") as store:
-        fingerprints = store(_fingerprints(docs, min_lines, min_chars))
+        fingerprints = store(_fingerprints(docs, min_lines, min_chars, breaks))
         shared = store(fingerprints.groupBy("fingerprint").count().where("count > 1").select("fingerprint"))
         matches = fingerprints.join(broadcast_if_small(shared), "fingerprint", "left_semi")
         runs, position = store(_extensions(matches, min_lines, min_chars)), F.struct("key", "first_line")
@@ -130,7 +143,11 @@ def _repeated_lines(docs: DataFrame, min_lines: int, min_chars: int) -> DataFram
 
 
 def delete_repeated_runs(
-    docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int = MIN_CHARS, deleted_column: str | None = None
+    docs: DataFrame,
+    min_lines: int = MIN_LINES,
+    min_chars: int = MIN_CHARS,
+    deleted_column: str | None = None,
+    breaks: LineBreaks = LINE_FEEDS,
 ) -> DataFrame:
     """`docs` without the lines that lie in a run which counts and also starts earlier, by `doc_id` and then line.
 
@@ -138,19 +155,22 @@ def delete_repeated_runs(
     if they are inside a deleted run. Repeats within a document count too, and the first copy of a line always
     stays. With `deleted_column`, that column lists the numbers of the deleted lines, from 0.
 
+    With `SENTENCE_ENDS` as `breaks`, sentences take the place of lines. That also finds a passage that was pasted
+    into a longer line, except for a first or last sentence that runs on into the text around it.
+
     Every row and column is returned. A text that loses nothing is unchanged, also a null one, and one that loses
     all lines is empty. Null ids come last. Rows with the same id and text are one document and get the same
     result; different texts under one id are ordered by their hash.
     """
     found = unused_name(docs, "repeated")
-    repeated = _repeated_lines(docs, min_lines, min_chars).select(F.struct("*").alias(found))
+    repeated = _repeated_lines(docs, min_lines, min_chars, breaks).select(F.struct("*").alias(found))
     numbers = F.col(found)["numbers"]
 
     def remaining(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
-        return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
+        return F.array_join(F.transform(kept, lambda number: lines[number]), breaks.joiner)
 
-    changes = {"text": F.when(numbers.isNull(), F.col("text")).otherwise(_once(_all_lines(), remaining))}
+    changes = {"text": F.when(numbers.isNull(), F.col("text")).otherwise(_once(breaks.all_lines(), remaining))}
     if deleted_column:
         changes[deleted_column] = F.coalesce(F.sort_array(numbers), F.array().cast("array<int>"))
     return docs.join(repeated, document_key() == F.col(found)["key"], "left").withColumns(changes).drop(found)

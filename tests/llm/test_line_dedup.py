@@ -3,19 +3,26 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
 
 from curbcast.llm import line_dedup, queries
 from curbcast.llm.documents import WHITE_SPACE
-from curbcast.llm.line_dedup import MIN_CHARS, MIN_LINES, delete_repeated_runs
+from curbcast.llm.line_dedup import LINE_FEEDS, MIN_CHARS, MIN_LINES, SENTENCE_ENDS, delete_repeated_runs
 from tests.llm.corpora import ODD_ROWS, documents, keeps_other_columns, prose
 
 
-def without_repeats(texts: dict[int, str], min_lines: int, min_chars: int) -> dict[int, tuple[str, list[int]]]:
-    seen, results = set(), {}
+def sentences(text: str) -> list[str]:
+    return re.findall(r"\n|[^\n]*?(?:[.!?] |[。！？])|[^\n]+", text)
+
+
+def without_repeats(
+    texts: dict[int, str], min_lines: int, min_chars: int, by_sentence: bool = False
+) -> dict[int, tuple[str, list[int]]]:
+    seen, results, joiner = set(), {}, "" if by_sentence else "\n"
     for doc_id, text in sorted(texts.items()):
-        lines, deleted = text.split("\n"), set()
+        lines, deleted = sentences(text) if by_sentence else text.split("\n"), set()
         filled = [(number, line.strip(WHITE_SPACE)) for number, line in enumerate(lines) if line.strip(WHITE_SPACE)]
         for start in range(len(filled)):
             for stop in range(start + 1, len(filled) + 1):
@@ -23,7 +30,7 @@ def without_repeats(texts: dict[int, str], min_lines: int, min_chars: int) -> di
                 if run in seen and (len(run) >= min_lines or sum(map(len, run)) >= min_chars):
                     deleted.update(range(numbers[0], numbers[-1] + 1))
                 seen.add(run)
-        results[doc_id] = "\n".join(line for n, line in enumerate(lines) if n not in deleted), sorted(deleted)
+        results[doc_id] = joiner.join(line for n, line in enumerate(lines) if n not in deleted), sorted(deleted)
     return results
 
 
@@ -52,6 +59,24 @@ def test_the_shortest_passage_of_over_fifty_words_is_caught(spark):
     assert {row.text for row in cleaned.collect()} == {f"head 1\n{passage}\ntail 1", "head 2\ntail 2"}
 
 
+def test_a_passage_inside_a_line_is_found_by_its_sentences(spark):
+    passage = "".join(f"{prose(seed, 12)}. " for seed in range(5))
+    docs = documents(spark, [(n, f"Title {n}\nOwn start {n}. {passage}Own end {n}.\nFoot {n}") for n in (1, 2)])
+    texts = dict(docs.select("doc_id", "text").collect())
+    assert dict(delete_repeated_runs(docs).select("doc_id", "text").collect()) == texts
+    cleaned = delete_repeated_runs(docs, breaks=SENTENCE_ENDS).select("doc_id", "text")
+    assert dict(cleaned.collect()) == {1: texts[1], 2: "Title 2\nOwn start 2. Own end 2.\nFoot 2"}
+
+
+def test_random_sentences_with_many_partial_matches(spark):
+    draw = random.Random(0)
+    stock = ["\n", " ", "a. ", "b! ", "c?", "3.5", "語。", "😀. ", "g" * 25 + ". "]
+    texts = {doc_id: "".join(draw.choices(stock, k=draw.randint(0, 25))) for doc_id in range(120)}
+    docs = documents(spark, [*texts.items(), (120, None)])
+    cleaned = delete_repeated_runs(docs, 3, 20, "deleted_lines", SENTENCE_ENDS)
+    assert by_id(cleaned) == {**without_repeats(texts, 3, 20, by_sentence=True), 120: (None, [])}
+
+
 def test_odd_rows_and_a_document_of_very_many_lines(spark):
     many = "\n".join(map(str, range(60_000)))
     cleaned = delete_repeated_runs(documents(spark, [*ODD_ROWS, (30, f"{many}\nend\n{many}")])).collect()
@@ -67,6 +92,7 @@ def test_an_empty_table(spark):
 
 
 def test_winnowing_splits_each_text_once_and_runs_no_python(spark, corpus):
-    fingerprints = line_dedup._fingerprints(queries.read_table(spark, corpus, "documents"), MIN_LINES, MIN_CHARS)
+    docs = queries.read_table(spark, corpus, "documents")
+    fingerprints = line_dedup._fingerprints(docs, MIN_LINES, MIN_CHARS, LINE_FEEDS)
     plan = fingerprints._jdf.queryExecution().executedPlan().toString()
     assert plan.count("split(") == 1 and "Python" not in plan and "Exchange" not in plan
