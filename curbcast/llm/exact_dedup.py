@@ -13,10 +13,10 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from math import inf
+from math import ceil, inf
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -27,6 +27,8 @@ from curbcast.sources.scratch import broadcast_if_small, materialize, short_live
 
 BUCKET_BYTES = 32 * 1024**2
 
+# A task sorts about this much of a spill into its buckets at most, so a larger spill gets more tasks.
+_TASK_BYTES = 256 * 1024**2
 _HASH_BITS = 60
 # What a record takes in a table beside its content, and what each of its members does.
 _RECORD_BYTES, _MEMBER_BYTES = 400, 40
@@ -125,7 +127,7 @@ def _from_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[Record]:
             yield Record(hashlib.sha256(content).digest(), content, doc_id, length, 1, [doc_id])
 
 
-def _fold_groups(spill: DataFrame, *keys: str) -> DataFrame:
+def _fold_groups(spill: DataFrame, n_tasks: int, *keys: str) -> DataFrame:
     """One record per distinct content of each group, with the numbers of the spilled records as its members."""
     fields = _RECORDS.names[:-1]
 
@@ -134,7 +136,6 @@ def _fold_groups(spill: DataFrame, *keys: str) -> DataFrame:
         return pa.Table.from_batches(_fold((Record(*values, [number]) for *values, number in rows), inf))
 
     # Groups are few and of like size, so they are dealt to the tasks in turn; hashing would pile some up.
-    n_tasks = fixed_task_count(spill.sparkSession)
     task = F.pmod(sum(F.col(key) % n_tasks for key in keys), F.lit(n_tasks)).cast("int").alias("task")
     dealt = spill.select(task, *keys, *fields, "record").repartitionById(n_tasks, "task")
     return dealt.groupBy("task", *keys).applyInArrow(fold_group, from_arrow_schema(_RECORDS))
@@ -164,8 +165,9 @@ class _GraceHashing:
         """Spill records that `used_bits` did not divide enough, and return the outcome of each of their members."""
         size = F.octet_length("content").cast("long") + _RECORD_BYTES
         spill = self.store(records.withColumns({"record": F.monotonically_increasing_id(), "size": size}))
-        to_divide = largest_bucket or spill.agg(F.sum("size")).first()[0] or 0
-        least_bits = (4 * fixed_task_count(spill.sparkSession)).bit_length()
+        spilled = spill.agg(F.sum("size")).first()[0] or 0
+        n_tasks = max(fixed_task_count(spill.sparkSession), ceil(spilled / _TASK_BYTES))
+        to_divide, least_bits = largest_bucket or spilled, (4 * n_tasks).bit_length()
         bits = max(used_bits + (2 * to_divide // self.bucket_bytes).bit_length(), least_bits)
 
         placed = spill.withColumn("bucket", _bucket(bits))
@@ -176,12 +178,12 @@ class _GraceHashing:
         largest = overfull.agg(F.max("total")).first()[0]
         overfull = broadcast_if_small(overfull)
 
-        fitting = _fold_groups(placed.join(overfull, "bucket", "left_anti"), "bucket")
+        fitting = _fold_groups(placed.join(overfull, "bucket", "left_anti"), n_tasks, "bucket")
         outcomes = _to_members(fitting.withColumn("kept", F.lit(True)))
         if largest:
             part = F.pmod(F.xxhash64("record", F.lit(bits)), "parts")
             salted = placed.join(overfull, "bucket").withColumn("part", part)
-            outcomes = outcomes.union(self.resolve(_fold_groups(salted, "bucket", "part"), bits, largest))
+            outcomes = outcomes.union(self.resolve(_fold_groups(salted, n_tasks, "bucket", "part"), bits, largest))
         outcomes = self.store(outcomes.drop("digest").withColumnRenamed("member", "record"))
         return _to_members(spill.select("record", "members", "digest").join(outcomes, "record"))
 

@@ -46,6 +46,15 @@ def test_overfull_buckets_are_divided_until_they_fit(spark, monkeypatch):
     assert len(levels) > 1 and levels == sorted(set(levels))
 
 
+def test_a_larger_spill_gets_more_tasks(spark, monkeypatch):
+    tasks, fold = [], exact_dedup._fold_groups
+    monkeypatch.setattr(exact_dedup, "_fold_groups", lambda spill, n, *keys: tasks.append(n) or fold(spill, n, *keys))
+    monkeypatch.setattr(exact_dedup, "_TASK_BYTES", 10_000)
+    rows = [(n, f"{n % 200:0600}") for n in range(250)]
+    assert bag(exact_duplicates(documents(spark, rows, partitions=1)), "*") == plainly_grouped(rows)
+    assert tasks == [20]
+
+
 def test_equal_hashes_do_not_merge_different_contents():
     table = ContentTable()
     for number in range(100):
