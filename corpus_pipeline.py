@@ -7,8 +7,8 @@ last return the columns that they were given. An empty table passes through ever
 from __future__ import annotations
 
 import argparse
-from collections.abc import Sequence
-from contextlib import ExitStack
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,10 +17,12 @@ from curbcast.llm.documents import WHITE_SPACE, unused_name
 from curbcast.llm.line_dedup import delete_repeated_runs
 from curbcast.llm.packing import assemble_sequences, cut_documents, pack_pieces
 from curbcast.llm.quality import drop_low_quality
-from curbcast.llm.queries import quality_model, read_table
+from curbcast.llm.queries import quality_model, read_table, table_path
 from curbcast.llm.simhash import drop_near_duplicates
 from curbcast.session import create_session
+from curbcast.sources.folders import files_fingerprint
 from curbcast.sources.scratch import short_lived_tables
+from curbcast.sources.table_set import TableSet
 
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "2m"
 
@@ -35,6 +37,14 @@ def _use_small_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
 
 
+@contextmanager
+def _batch_size_restored(spark: SparkSession) -> Iterator[None]:
+    with ExitStack() as cleanup:
+        if spark.conf.get(_BATCH_SETTING, None) is None:
+            cleanup.callback(spark.conf.unset, _BATCH_SETTING)
+        yield
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn quality from the folder's labels and drop what the model rejects. A null text is judged as empty."""
     _use_small_batches(spark)
@@ -77,16 +87,36 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents, and leave the session's settings as they were.
 
-    Each stage reads its input from Parquet in shared scratch space. Packing stores its own pieces and places, so
-    the token ids are written only once.
+    Each stage reads its input from Parquet in shared scratch space, which is freed as soon as the stage's own result
+    is written. So scratch holds two copies of the corpus at most. Packing stores its own pieces and places, so the
+    token ids are written only once.
     """
     docs = read_table(spark, sf_dir, "documents")
     *cleaning, (_, packing) = STAGES
-    with ExitStack() as cleanup, short_lived_tables(spark, "corpus") as store:
-        if spark.conf.get(_BATCH_SETTING, None) is None:
-            cleanup.callback(spark.conf.unset, _BATCH_SETTING)
-        for _, stage in cleaning:
-            docs = store(stage(spark, docs, sf_dir))
+    with _batch_size_restored(spark), ExitStack() as newest:
+        for name, stage in cleaning:
+            with newest.pop_all():
+                store = newest.enter_context(short_lived_tables(spark, name))
+                docs = store(stage(spark, docs, sf_dir))
+        return packing(spark, docs, sf_dir)
+
+
+def resume(spark: SparkSession, sf_dir: str, work: TableSet) -> DataFrame:
+    """Like `run`, but keep what each cleaning stage returns in `work`, as a table with the stage's name.
+
+    Stages that are already stored from these very files of documents and labels are skipped, so a stopped job goes
+    on where it was. Changes to the stages' code aren't noticed; they need a new `work`.
+    """
+    source = files_fingerprint(spark, [table_path(sf_dir, table) for table in ("documents", "labels")])
+    docs = read_table(spark, sf_dir, "documents")
+    *cleaning, (_, packing) = STAGES
+    with _batch_size_restored(spark):
+        for name, stage in cleaning:
+            if work.snapshot().notes.get(name) != source:
+                with work.update() as update:
+                    update.replace_table(name, stage(spark, docs, sf_dir))
+                    update.notes[name] = source
+            docs = work.read(name)
         return packing(spark, docs, sf_dir)
 
 
@@ -95,8 +125,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=main.__doc__)
     parser.add_argument("--tables", required=True, help="folder with documents.parquet and labels.parquet")
     parser.add_argument("--out", required=True, help="new folder for the sequences")
+    parser.add_argument("--work", help="folder that keeps each stage's documents, so that a stopped job can resume")
     options = parser.parse_args(arguments)
-    assemble_sequences(run(create_session("corpus pipeline"), options.tables)).write.parquet(options.out)
+    spark, tables = create_session("corpus pipeline"), options.tables
+    packed = resume(spark, tables, TableSet(spark, options.work)) if options.work else run(spark, tables)
+    assemble_sequences(packed).write.parquet(options.out)
 
 
 if __name__ == "__main__":

@@ -31,9 +31,14 @@ URL_RULES = (
 SPAM_WORDS = tuple("ads adult bets betting casino jackpot lottery payday pills poker porn spam viagra xxx".split())
 
 
+def table_path(folder: str, table: str) -> str:
+    """Where one of the corpus tables lies."""
+    return f"{folder}/{table}.parquet"
+
+
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """One of the corpus tables."""
-    return spark.read.parquet(f"{folder}/{table}.parquet")
+    return spark.read.parquet(table_path(folder, table))
 
 
 def is_held_out() -> Column:

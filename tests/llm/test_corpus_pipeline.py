@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from curbcast.llm import queries
 from curbcast.llm.line_dedup import MIN_CHARS, MIN_LINES
+from curbcast.sources import scratch
+from curbcast.sources.folders import Folder
 from curbcast.sources.scratch import materialize
 from tests.llm.corpora import ODD_ROWS, bag, documents, keeps_other_columns
 from tests.llm.test_line_dedup import without_repeats
@@ -56,10 +58,65 @@ def test_stages_keep_their_columns(spark, tokenizer_folder, tmp_path, rows):
     assert bag(pieces.where("piece = 0"), "doc_id") == bag(docs, "doc_id")
 
 
-def test_the_command_writes_whole_sequences(spark, token_ids, tmp_path):
+def use_stand_in_stages(monkeypatch, on_start) -> None:
+    """Stages `a` to `d`, each of which adds its name to every text."""
+
+    def stage(name: str):
+        def add_name(spark, docs, _):
+            on_start(name)
+            named = docs.withColumn("text", F.concat("text", F.lit(name)))
+            return materialize(named, "result") if name == "d" else named
+
+        return name, add_name
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", list(map(stage, "abcd")))
+
+
+@pytest.fixture
+def tiny_corpus(spark, tmp_path) -> str:
+    spark.createDataFrame([(1, 1)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    documents(spark, [(1, "x")]).withColumn("part", F.lit("own")).write.parquet(f"{tmp_path}/documents.parquet")
+    return str(tmp_path)
+
+
+def test_the_input_of_a_stage_is_freed_once_its_result_is_written(spark, tiny_corpus, tmp_path, monkeypatch):
+    def stored() -> list[str]:
+        return sorted(path.name.split("-")[1] for path in tmp_path.glob("curbcast-*") if any(path.iterdir()))
+
+    at_start = []
+    monkeypatch.setattr(scratch, "_scratch_root", lambda session: Folder(session, str(tmp_path)))
+    use_stand_in_stages(monkeypatch, lambda _: at_start.append(stored()))
+    assert corpus_pipeline.run(spark, tiny_corpus).first().text == "xabcd"
+    assert [*at_start, stored()] == [[], ["a"], ["b"], ["c"], ["result"]]
+
+
+def test_a_stopped_job_resumes_unless_its_input_has_changed(spark, tiny_corpus, new_store, monkeypatch):
+    started, work = [], new_store()
+
+    def stop_once(name: str) -> None:
+        started.append(name)
+        if started == ["a", "b", "c"]:
+            raise InterruptedError
+
+    use_stand_in_stages(monkeypatch, stop_once)
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.resume(spark, tiny_corpus, work)
+    (row,) = corpus_pipeline.resume(spark, tiny_corpus, work).collect()
+    assert (row.text, row.part, "".join(started)) == ("xabcd", "own", "abccd") and keeps_other_columns([row])
+    for table in ("labels", "documents"):
+        queries.read_table(spark, tiny_corpus, table).write.parquet(queries.table_path(tiny_corpus, table), "append")
+        started[:] = [table]
+        result = corpus_pipeline.resume(spark, tiny_corpus, work)
+        assert started == [table, *"abcd"]
+    assert bag(result, "text") == {("xabcd",): 2}
+
+
+@pytest.mark.parametrize("resumable", [False, True])
+def test_the_command_writes_whole_sequences(spark, token_ids, tmp_path, resumable):
     spark.createDataFrame([(1, 1)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
     documents(spark, [(1, "One two"), (2, "ONE TWO"), (3, "Three")]).write.parquet(f"{tmp_path}/documents.parquet")
-    corpus_pipeline.main([f"--tables={tmp_path}", f"--out={tmp_path}/sequences"])
+    work = [f"--work={tmp_path}/work"] if resumable else []
+    corpus_pipeline.main([f"--tables={tmp_path}", f"--out={tmp_path}/sequences", *work])
     (sequence,) = spark.read.parquet(f"{tmp_path}/sequences").collect()
     assert sequence.doc_ids == [1, 3]
     assert np.frombuffer(sequence.ids, "<u4").tolist() == [*token_ids("One two"), 2, *token_ids("Three"), 2]
