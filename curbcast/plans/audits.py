@@ -17,7 +17,7 @@ from curbcast.operators.nearest import with_neighbours
 from curbcast.operators.quantiles import exact_quantiles
 from curbcast.plans.trips import with_rates, with_start_time
 from curbcast.plans.weather import count_reports
-from curbcast.sources.csv_files import SUFFIX, CsvSchema, split_cells, unquoted
+from curbcast.sources.csv_files import SUFFIX, CsvSchema, split_cells
 from curbcast.sources.scratch import lookup_table, materialize
 
 # A rate counts as capped only if it is above its cap by more than float noise.
@@ -40,8 +40,8 @@ def check_lines(lines: DataFrame, folder: str, schema: CsvSchema) -> DataFrame:
         evaluated_once(F.when(is_read, split_cells(text))).alias("cells"),
     ).selectExpr("*", "size(cells) AS cell_count", f"struct({', '.join(schema.cell_texts('cells'))}) AS texts")
 
-    header_ok = F.expr(f"transform(cells, cell -> {unquoted('cell')})") == F.lit(schema.columns)
-    lost = [F.col("texts")[name].isNotNull() & value.isNull() for name, value in schema.typed_cells("texts.").items()]
+    header_ok = F.col("cells") == F.lit(schema.columns)
+    lost = [(F.col("texts")[name] != "") & value.isNull() for name, value in schema.typed_cells("texts.").items()]
     faults = {
         "short": F.col("cell_count") < len(schema.columns),
         "long": F.col("cell_count") > len(schema.names),

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbcast.functions.parsing import evaluated_once, parse_iso_time, parse_number
-from curbcast.sources.folders import Folder
+from curbcast.sources.folders import Folder, files_fingerprint
 from curbcast.sources.inputs import MAX_BATCH_BYTES
 
 SUFFIX = ".csv"
@@ -27,16 +27,19 @@ _FIND_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": f"*{SUFFIX}"}
 _PARSERS = {"float": lambda column: parse_number(column, "float"), "timestamp": parse_iso_time}
 
 
-def split_cells(line: Column) -> Column:
-    """A line's cells as written, split at the commas outside double quotes. An open quote runs to the line's end."""
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CELL))
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
+def _unquoted(cell: Column) -> Column:
+    inside = F.substring(cell, 2, F.length(cell) - 2)
+    return F.when(cell.like('"%"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(cell)
 
 
-def unquoted(cell: str) -> str:
-    """The SQL for a cell's text: without enclosing quotes, inside which a quote is doubled, and null if empty."""
-    inside = f"""replace(substr({cell}, 2, length({cell}) - 2), '""', '"')"""
-    return f"""CASE WHEN {cell} IN ('', '""') THEN NULL WHEN {cell} LIKE '"%"' THEN {inside} ELSE {cell} END"""
+def split_cells(line: Column) -> Column:
+    """The texts of a line's cells, split at the commas outside double quotes. An open quote runs to the line's end.
+
+    A cell loses its enclosing quotes, inside which a quote is doubled. That is done here, in one loop and only for
+    lines with quotes: spelled out per column, it makes the generated code too long for the JVM to compile.
+    """
+    quoted = F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CELL)), _unquoted)
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
 
 
 def search_roots(spark: SparkSession, folder: str) -> list[str]:
@@ -96,8 +99,16 @@ class CsvSchema:
         return [name for name in self.names if name]
 
     def cell_texts(self, cells: str) -> list[str]:
-        """The SQL for the text of each named cell, under its name, from a column of `split_cells`."""
-        return [f"{unquoted(f'get({cells}, {place})')} AS `{name}`" for place, name in enumerate(self.names) if name]
+        """The SQL for the text of each named cell, under its name, from a column of `split_cells`.
+
+        A missing cell is null, and so is an empty one of type `string`. The other types become null when parsed.
+        """
+
+        def text(place: int) -> str:
+            cell = f"get({cells}, {place})"
+            return cell if self.types[place] in _PARSERS else f"nullif({cell}, '')"
+
+        return [f"{text(place)} AS `{name}`" for place, name in enumerate(self.names) if name]
 
     def typed_cells(self, prefix: str = "") -> dict[str, Column]:
         """The value of each cell that isn't text, from the text in the column `prefix` + its name."""
@@ -126,9 +137,7 @@ class CsvFolder:
 
     def fingerprint(self) -> str:
         """A text that changes with the schema, and when a file is added, removed or rewritten. No file is opened."""
-        files = self.spark.read.format("binaryFile").options(**_FIND_FILES).load(self.roots())
-        count, digest = files.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first()
-        return f"{count}:{digest}:{self.schema}"
+        return f"{files_fingerprint(self.spark, self.roots(), SUFFIX)}:{self.schema}"
 
     def roots(self) -> list[str]:
         """The folder's `search_roots`."""

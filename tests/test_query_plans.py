@@ -104,3 +104,8 @@ def test_the_archive_meets_the_matches_of_its_distinct_points_in_a_merge_join(sp
 def test_grids_and_matches_are_equi_joins_that_stay_in_the_jvm(spark, work, name):
     text = plan(QUERIES[name](spark, work.folder))
     assert not re.search("CartesianProduct|NestedLoop|SinglePartition|Python|Pandas", text)
+
+
+def test_typing_every_cell_of_a_trip_is_short_enough_for_the_jvm_to_compile(work):
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan(work.csv_files("taxi").read(), "codegen"))
+    assert 0 < max(map(int, sizes)) < 8000
