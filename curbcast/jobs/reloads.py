@@ -12,8 +12,8 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from curbcast.session import side_by_side
-from curbcast.sources.scratch import materialize
+from curbcast.session import TRIP_FILE_SETTINGS, fallback_settings, side_by_side
+from curbcast.sources.scratch import broadcast_if_small, is_small, lookup_table, materialize
 from curbcast.sources.table_set import TableSet, partition_names
 
 TRIPS = "trips"
@@ -31,14 +31,37 @@ def replace_years(downloads: Mapping[str, DataFrame], store: TableSet) -> None:
         side_by_side(store.spark, *writes)
 
 
+def _winners(trips: DataFrame) -> DataFrame:
+    """Spark keeps only each task's winner before the shuffle, so an id with very many rows stays cheap."""
+    others = [column for column in trips.columns if column not in ("id", *_PRECEDENCE)]
+    ranking = Window.partitionBy("id").orderBy(*[F.desc(column) for column in (*_PRECEDENCE, *others)])
+    return trips.withColumn("_place", F.row_number().over(ranking)).where("_place = 1").drop("_place")
+
+
 def one_row_per_id(trips: DataFrame) -> DataFrame:
     """The winning row of each trip id. Remaining ties go by the other columns, so reruns agree.
 
-    Spark keeps only each task's winner before the shuffle, so an id with very many rows stays cheap.
+    A row that shares its id's hash with no other has no rival, and is not shuffled. The rest are ranked by
+    their exact ids; so are all rows, if the shared hashes are too many to broadcast.
     """
-    others = [column for column in trips.columns if column not in ("id", *_PRECEDENCE)]
-    ranking = Window.partitionBy("id").orderBy(*[F.desc(column) for column in (*_PRECEDENCE, *others)])
-    return trips.withColumn("_place", F.row_number().over(ranking)).where("_place = 1").drop("_place")
+    hashed = trips.withColumn("_hash", F.xxhash64("id"))
+    shared = materialize(hashed.groupBy("_hash").count().where("count > 1").select("_hash"), "shared-ids")
+    if not is_small(shared):
+        return _winners(trips)
+    alone, rivals = (hashed.join(F.broadcast(shared), "_hash", how).drop("_hash") for how in ("anti", "semi"))
+    return alone.unionByName(_winners(rivals))
+
+
+def without_ids(stored: DataFrame, ids: DataFrame) -> DataFrame:
+    """The stored trips whose id is not among the stored `ids`.
+
+    Few ids go with a short download, and few stay with a complete one. Whole rows are joined to the side that
+    is likely the smaller, and shuffled only if even that is too large to broadcast.
+    """
+    if 2 * ids.count() < stored.count():
+        return stored.join(broadcast_if_small(ids), "id", "anti")
+    staying = stored.select("id").join(ids.hint("merge"), "id", "anti").toDF("_staying")
+    return stored.join(lookup_table(staying, "staying-ids"), F.expr("id <=> _staying"), "semi")
 
 
 def merge_trips(download: DataFrame, store: TableSet) -> DataFrame:
@@ -46,18 +69,26 @@ def merge_trips(download: DataFrame, store: TableSet) -> DataFrame:
 
     The `action` is `inserted`, `replaced` or `kept`. No trip is lost, and only the years that gain or lose
     a row are rewritten. The first download creates the table.
+
+    What changes is worked out on ids alone. The download is read several times for that, so it should be stored.
     """
     year = F.col("file_year")
-    if UNIQUE_TRIPS not in store.snapshot():
-        replace_years({UNIQUE_TRIPS: one_row_per_id(download)}, store)
-        return store.read(UNIQUE_TRIPS).withColumn("action", F.lit("inserted"))
-
-    with store.update() as update:
-        homes = update.read(UNIQUE_TRIPS).selectExpr("id", "file_year AS old_year")
-        incoming = materialize(one_row_per_id(download).join(homes, "id", "left"), "download")
-        years = partition_names(incoming.selectExpr("explode(array(file_year, old_year)) AS file_year"), year)
-        kept = update.read(UNIQUE_TRIPS, years).join(incoming, "id", "anti")
-        update.replace_partitions(UNIQUE_TRIPS, kept.unionByName(incoming.drop("old_year")), year, covering=years)
-
-    actions = incoming.selectExpr("id", "if(old_year IS NULL, 'inserted', 'replaced') AS action")
-    return store.read(UNIQUE_TRIPS).join(actions, "id", "left").fillna({"action": "kept"})
+    with fallback_settings(store.spark, TRIP_FILE_SETTINGS):
+        incoming = one_row_per_id(download)
+        if UNIQUE_TRIPS not in store.snapshot():
+            replace_years({UNIQUE_TRIPS: incoming}, store)
+            return store.read(UNIQUE_TRIPS).withColumn("action", F.lit("inserted"))
+
+        with store.update() as update:
+            # Ids are half of a trip file, far more than Spark reckons for one column when it plans a broadcast.
+            homes = update.read(UNIQUE_TRIPS).selectExpr("id", "file_year AS old_year").hint("merge")
+            moves = materialize(incoming.select("id", year).join(homes, "id", "left"), "download")
+            years = partition_names(moves.selectExpr("explode(array(file_year, old_year)) AS file_year"), year)
+            kept = without_ids(update.read(UNIQUE_TRIPS, years), moves.select("id"))
+            update.replace_partitions(UNIQUE_TRIPS, kept.unionByName(incoming), year, covering=years)
+
+    merged = store.snapshot()
+    actions = moves.selectExpr("id", "if(old_year IS NULL, 'inserted', 'replaced') AS action").hint("merge")
+    rewritten = merged.read(UNIQUE_TRIPS, years).join(actions, "id", "left")
+    untouched = merged.read(UNIQUE_TRIPS, set(merged.partitions(UNIQUE_TRIPS)) - set(years))
+    return rewritten.unionByName(untouched, allowMissingColumns=True).fillna({"action": "kept"})

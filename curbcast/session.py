@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -22,15 +23,25 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A task that writes trips to a few years keeps a file open for each, instead of sorting its rows first.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
+
+# Most of a trip is hexadecimal ids, which Snappy can't shorten. Parquet's usual dictionary of 1 MB is full at
+# 8,000 cabs, and from there on every row would spell out its cab.
+TRIP_FILE_SETTINGS = {
+    **_OPEN_FILES,
+    "spark.sql.parquet.compression.codec": "zstd",
+    "parquet.dictionary.page.size": str(32 * 1024**2),
+}
+
 DEFAULT_SETTINGS = {
     **STATE_SETTINGS,
+    **_OPEN_FILES,
     # Recording the Python line behind every column expression costs more than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The jobs share many stages, and streams repeat theirs. These two let compiled stages be reused.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
-    # A task that writes trips to a few years keeps a file open for each, instead of sorting its rows first.
-    "spark.sql.maxConcurrentOutputFileWriters": "4",
 }
 
 
@@ -62,6 +73,19 @@ def stateful_session(spark: SparkSession) -> SparkSession:
     return own
 
 
+@contextmanager
+def fallback_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, use each of `settings` for which the session has no value of its own."""
+    missing = [key for key in settings if spark.conf.get(key, None) is None]
+    try:
+        for key in missing:
+            spark.conf.set(key, settings[key])
+        yield
+    finally:
+        for key in missing:
+            spark.conf.unset(key)
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps at once, so that a small Spark job fills the cores that a large one leaves idle."""
     with ThreadPoolExecutor() as pool:

@@ -65,18 +65,22 @@ def _extra_bytes(stored: DataFrame, field: StructField) -> Column | None:
     return None
 
 
+def is_small(stored: DataFrame) -> bool:
+    """Measure whether a stored table is small enough to broadcast."""
+    if stored.isLocal():
+        return True
+    extras = [F.sum(size) for field in stored.schema if (size := _extra_bytes(stored, field)) is not None]
+    rows, *sizes = stored.agg(F.count("*"), *extras).first()
+    return rows * len(stored.columns) * _CELL_BYTES + sum(size or 0 for size in sizes) <= MAX_BROADCAST_BYTES
+
+
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
     """Measure a stored table, and mark it for the join that its size allows.
 
     A small one is broadcast, so the other side is never shuffled. A large one is merged, however well its
     files compress, and adaptive execution splits the hot keys.
     """
-    if stored.isLocal():
-        return F.broadcast(stored)
-    extras = [F.sum(size) for field in stored.schema if (size := _extra_bytes(stored, field)) is not None]
-    rows, *sizes = stored.agg(F.count("*"), *extras).first()
-    total = rows * len(stored.columns) * _CELL_BYTES + sum(size or 0 for size in sizes)
-    return F.broadcast(stored) if total <= MAX_BROADCAST_BYTES else stored.hint("merge")
+    return F.broadcast(stored) if is_small(stored) else stored.hint("merge")
 
 
 def lookup_table(rows: DataFrame, label: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime, timedelta
@@ -69,6 +70,12 @@ def trip(start: datetime | str | None = datetime(2020, 1, 6, 8), **values) -> di
     return {**usual, "start_str": start, "file_year": 2020, **values}
 
 
+def wide_trips(count: int, **values) -> list[dict]:
+    """Trips with ids of their own, from 1,000 cabs that are named by 128 hexadecimal digits."""
+    cabs = [hashlib.sha512(str(number).encode()).hexdigest() for number in range(1000)]
+    return [trip(id=str(number), taxi=cabs[number % len(cabs)], **values) for number in range(count)]
+
+
 def report(date: datetime | None, tdry: float | None = 30, precip: float | None = 0, **values) -> dict:
     """An hourly report of the city's station, unless `values` say otherwise."""
     source = {"station": DEFAULT_RULES.station, "report": DEFAULT_RULES.report}
