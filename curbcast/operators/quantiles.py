@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,6 +35,44 @@ def sorted_list_quantile(values: str, share: float) -> str:
     return _interpolated(f"get({values}, int(floor({at})))", f"get({values}, int(ceil({at})))", at)
 
 
+def pooled_quantiles(
+    lists: DataFrame, batch: str, owners: str, shares: Mapping[str, Sequence[float | None]]
+) -> DataFrame:
+    """Quantiles of groups that are put together from shared lists, without shuffling a list for each group.
+
+    A row of `lists` has a list of values in each column that `shares` names. Its list `owners` says which groups
+    they count for, once per mention. All rows of a group must have the same `batch`, and a batch must fit in a task.
+
+    The result has one row per `owner` and `name` of a column: the count `n`, and the `quantiles` at that column's
+    shares. A quantile is null if its share is None or there are no values.
+    """
+
+    def quantile(values: np.ndarray, share: float | None) -> float | None:
+        if share is None or not len(values):
+            return None
+        at = share * (len(values) - 1)
+        lower, upper = values.item(math.floor(at)), values.item(math.ceil(at))
+        return lower + (upper - lower) * (at - math.floor(at))
+
+    def summarize(rows: pa.Table) -> pa.Table:
+        taken, found = defaultdict(list), []
+        for row, groups in enumerate(rows[owners].to_pylist()):
+            for owner in groups:
+                taken[owner].append(row)
+        for name, wanted in shares.items():
+            parts = [part.values.drop_null().to_numpy() for part in rows[name]]
+            for owner, own_rows in taken.items():
+                values = np.sort(np.concatenate([parts[row] for row in own_rows]))
+                quantiles = [quantile(values, share) for share in wanted]
+                found.append({"owner": owner, "name": name, "n": len(values), "quantiles": quantiles})
+        types = {"name": pa.string(), "n": pa.int64(), "quantiles": pa.list_(pa.float64())}
+        return pa.Table.from_pylist(found, pa.schema({"owner": rows[owners].type.value_type, **types}))
+
+    owner_type = lists.schema[owners].dataType.elementType.simpleString()
+    batches = lists.select(batch, owners, *shares).groupBy(batch)
+    return batches.applyInArrow(summarize, f"owner {owner_type}, name string, n bigint, quantiles array<double>")
+
+
 def exact_quantiles(
     rows: DataFrame, by: Sequence[str], value: str, quantiles: Mapping[str, float]
 ) -> DataFrame:

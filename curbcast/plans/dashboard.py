@@ -16,13 +16,19 @@ from curbcast.functions.labels import (
     map_caption,
     short_time_label,
 )
-from curbcast.operators.quantiles import sorted_list_quantile
-from curbcast.plans.forecast import alike_points, match_areas
+from curbcast.operators.combine import join_null_safe, spread
+from curbcast.operators.quantiles import pooled_quantiles, sorted_list_quantile
+from curbcast.plans.forecast import MATCH_KEYS, alike_points, archive_matches, match_areas
+from curbcast.plans.points import LIMITS
+from curbcast.sources.scratch import lookup_table
 
 # The quantiles at which each metric's colour scale ends. The scale for rides has a fixed lower end.
 COLOUR_QUANTILES = {"d_mile": (0.05, 0.95), "d_min": (0.05, 0.95), "d_ride": (0.05, 0.95), "rides": (None, 0.99)}
 RIDES_SCALE_START = 20
 
+# About this many forecasts have their values in the memory of one task at a time.
+FORECASTS_PER_BATCH = 1000
+
 
 def city_series(city_forecast: DataFrame) -> DataFrame:
     """The city overview in time order. Rain is also given times ten, to share the temperature's axis."""
@@ -62,8 +68,8 @@ def _with_scale(quantiles: DataFrame, low: str, high: str) -> DataFrame:
 def value_ranges(area_forecast: DataFrame) -> DataFrame:
     """Each forecast's colour range per metric, from exact quantiles over all its areas and times.
 
-    A group is one forecast, a few thousand values whatever the size of the archive, so it is sorted as a
-    list. Quantiles are cut to four decimals first, so that float noise can't move the scale.
+    A group is one forecast, a few thousand values, so it is sorted as a list. Quantiles are cut to four decimals
+    first, so that float noise can't move the scale. For a whole archive, see `value_ranges_per_response`.
     """
     low, high = (_colour_quantile(end, partial(sorted_list_quantile, "sorted")) for end in (0, 1))
     quantiles = (
@@ -75,6 +81,36 @@ def value_ranges(area_forecast: DataFrame) -> DataFrame:
     return _with_scale(quantiles, "round(q_low, 4)", "round(q_high, 4)")
 
 
+def _in_batches(points: DataFrame, size: int) -> DataFrame:
+    """The points with a `batch`, which holds up to about `size` whole responses with the same limits."""
+    responses = points.groupBy("payload_id").agg(F.min(F.xxhash64(*LIMITS)).alias("kin"))
+    counts = lookup_table(responses.groupBy("kin").count(), "responses-per-limits")
+    batch = f"xxhash64(kin, pmod(xxhash64(payload_id), ceil(count / {size}))) AS batch"
+    return join_null_safe(points, responses.join(counts, "kin").selectExpr("payload_id", batch), ["payload_id"])
+
+
+def value_ranges_per_response(
+    points: DataFrame, area_history: DataFrame, batch_size: int = FORECASTS_PER_BATCH
+) -> DataFrame:
+    """The `value_ranges` of the area forecasts of any number of responses. Both tables should be stored.
+
+    Responses with equal limits have most of their matches in common. So they are taken in batches, and the
+    areas' values travel once per batch and match instead of once per point.
+    """
+    keys = list(MATCH_KEYS)
+    takers = _in_batches(points, batch_size).groupBy("batch", *keys).agg(F.collect_list("payload_id").alias("takers"))
+    values = (
+        spread(archive_matches(points, area_history), *keys)
+        .groupBy(*keys)
+        .agg(*[F.collect_list(metric).alias(metric) for metric in COLOUR_QUANTILES])
+    )
+    pooled = pooled_quantiles(takers.join(values.hint("merge"), keys), "batch", "takers", COLOUR_QUANTILES)
+    quantiles = pooled.selectExpr(
+        "owner AS payload_id", "name AS metric", "n", "quantiles[0] AS q_low", "quantiles[1] AS q_high"
+    )
+    return _with_scale(quantiles, "round(q_low, 4)", "round(q_high, 4)")
+
+
 def archive_value_ranges(points: DataFrame, area_history: DataFrame) -> DataFrame:
     """One colour range per metric for the area forecasts of all points together, by the nearest rank.
 

@@ -24,7 +24,8 @@ from curbcast.plans.points import LIMITS
 from curbcast.sources.scratch import broadcast_if_small, materialize
 
 POINT_COLUMNS = ("payload_id", "step", "time", "tdry", "precip", "crit")
-LIKENESS = ("crit", *LIMITS, *BUCKET)
+MATCH_KEYS = ("crit", *LIMITS)
+LIKENESS = (*MATCH_KEYS, *BUCKET)
 
 # One cell per hour of the day, wet hours below zero and dry hours above.
 KEY_GRID = KeyGrid(width=KEY_PER_HOUR, first=-24, last=23)
@@ -112,15 +113,18 @@ def match_areas(points: DataFrame, area_history: DataFrame) -> DataFrame:
     ).drop("spelling")
 
 
+def archive_matches(points: DataFrame, area_history: DataFrame) -> DataFrame:
+    """Every area's measures, once for all the points that have equal `MATCH_KEYS`."""
+    return match_areas(alike_points(points, MATCH_KEYS), area_history).select(*MATCH_KEYS, *AREA.keys, *MEASURES)
+
+
 def match_archive(points: DataFrame, area_history: DataFrame) -> DataFrame:
     """Any number of points, each beside every area's measures as `match_areas` finds them.
 
     Only the `alike_points` are matched. The archive meets the result in a merge join on its own fine keys, so it
     is never broadcast, and adaptive execution splits a response that landed very often.
     """
-    keys = ["crit", *LIMITS]
-    matches = match_areas(alike_points(points, keys), area_history).select(*keys, *AREA.keys, *MEASURES)
-    return points.join(matches.hint("merge"), keys)
+    return points.join(archive_matches(points, area_history).hint("merge"), list(MATCH_KEYS))
 
 
 def score(points: DataFrame, history: DataFrame, grain: Grain) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from curbcast.model import AREA, CITY
 from curbcast.plans import advice, dashboard, fleet
-from curbcast.queries.forecasts import area_forecast_archive
 from curbcast.queries.workspace import Workspace
 
 
@@ -33,7 +32,7 @@ def area_map_layer(spark: SparkSession, folder: str, step: int = 0, metric: str
 
 def metric_value_ranges(spark: SparkSession, folder: str) -> DataFrame:
     """Outlier-proof colour ranges of the map metrics, for every archived forecast."""
-    return dashboard.value_ranges(area_forecast_archive(spark, folder))
+    return dashboard.value_ranges_per_response(*Workspace(spark, folder).points_and_history(AREA))
 
 
 def approx_value_ranges(spark: SparkSession, folder: str) -> DataFrame:
