@@ -2,24 +2,64 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import hashlib
+from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from curbcast.functions.digests import row_digest
 
+# A task packs about this many uncompressed bytes at a time. Larger blocks compress better, and take more memory.
+BLOCK_BYTES = 48 * 1024**2
 
-def first_copies(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, however long after it a copy comes. The state holds 32 bytes per row.
+_PACKED = "_digest binary, _block binary, _place int, _rows binary"
+
+
+def first_copies(stream: DataFrame, order_by: Sequence[str] = (), block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """Each distinct row once, however long after it a copy comes. The state holds 32 bytes per row and per block.
+
+    Shuffled one by one, wide rows take many times their size in a file. So each task packs its rows into
+    compressed blocks, and `dropDuplicates` judges a ticket for each: its digest, its block and its place there.
+    The tickets that pass then meet their block and take their rows out. Sorting each block by `order_by` brings
+    equal values of those columns together, which also keeps the files small that are written from the result.
 
     Unlike its batch form, `dropDuplicates` on a stream shuffles every copy to the one task that holds its
-    state. So each task first drops the copies within each batch of rows that it reads.
+    state. So the copies within a block get one ticket. A block's own digest is that of its tickets' digests:
+    it is dropped only if the same rows are in the same places of another.
     """
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+    def packed(batches: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches)
+        places = pa.table({"digest": rows["_digest"], "place": np.arange(len(rows))})
+        rows = rows.take(places.group_by("digest", use_threads=False).aggregate([("place", "min")])["place_min"].sort())
+        if order_by:
+            rows = rows.sort_by([(column, "ascending") for column in order_by])
+        digests, count, body = rows["_digest"].combine_chunks(), len(rows), pa.BufferOutputStream()
+        pq.write_table(rows.drop_columns("_digest"), body, compression="zstd")
+        kind, names = digests.type, ["_digest", "_block", "_place", "_rows"]
+        block = pa.array([hashlib.sha256(b"".join(digests.to_numpy(zero_copy_only=False))).digest()], kind)
+        tickets = [digests, pa.repeat(block[0], count), np.arange(count, dtype=np.int32), pa.nulls(count, kind)]
+        contents = [block, block, pa.nulls(1, pa.int32()), pa.array([body.getvalue().to_pybytes()], kind)]
+        yield from (pa.record_batch(columns, names) for columns in (tickets, contents))
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, size = [], 0
+        for batch in filter(len, batches):
+            waiting.append(batch)
+            size += batch.nbytes
+            if size >= block_bytes:
+                yield from packed(waiting)
+                waiting, size = [], 0
+        if waiting:
+            yield from packed(waiting)
+
+    def unpack(block: pa.Table) -> pa.Table:
+        (body,) = block["_rows"].drop_null()
+        rows = pq.ParquetFile(pa.BufferReader(body.as_buffer())).read(use_threads=False)
+        return rows.take(block["_place"].drop_null().sort())
 
-    thinned = stream.mapInArrow(thin_out, stream.schema)
-    return thinned.withColumn("_digest", row_digest(stream)).dropDuplicates(["_digest"]).drop("_digest")
+    blocks = stream.withColumn("_digest", row_digest(stream)).mapInArrow(pack, _PACKED)
+    return blocks.dropDuplicates(["_digest"]).drop("_digest").groupBy("_block").applyInArrow(unpack, stream.schema)

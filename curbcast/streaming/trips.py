@@ -14,6 +14,7 @@ from curbcast.plans.fleet import SHIFT_BREAK, describe_shifts, merge_into_shifts
 from curbcast.plans.hourly import cab_hours
 from curbcast.plans.trips import RIDE_COLUMNS, clean_rides
 from curbcast.plans.weather import binned_reports, count_reports
+from curbcast.session import TRIP_FILE_SETTINGS, fallback_settings
 from curbcast.sources.scratch import short_lived_tables
 from curbcast.sources.table_set import TableSet, Update, partition_names
 from curbcast.streaming.distinct import first_copies
@@ -38,7 +39,8 @@ def ingest_rides(
 
 def drop_copies(trips: DataFrame, root: str, interval: str | None = None) -> StreamingQuery:
     """Append each distinct trip row to a table once."""
-    return append_rows(first_copies(trips), root, interval)
+    with fallback_settings(trips.sparkSession, TRIP_FILE_SETTINGS):
+        return append_rows(first_copies(trips, order_by=["taxi"]), root, interval)
 
 
 def timed_rides(trips: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
