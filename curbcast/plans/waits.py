@@ -1,54 +1,56 @@
 """How long cabs wait for their next fare.
 
-Finding each ride's successor would sort all rides of a cab in one task. Instead rides are chained in ever wider
-cells. Each cell settles all its rides but the last, and goes on as one *stretch*: the pickup of its first ride,
-the drop-off of its last, and the latest end of any.
+Finding each ride's successor would sort all rides of a cab in one task. Instead rides are first chained within slots
+too short for a break. Each slot settles all its rides but the last, and goes on as one *stretch*: the pickup of its
+first ride, the drop-off of its last, and the latest end of any. Trip ids only order a slot, so they are shuffled once.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbcast.functions.aggregates import weighted_mean
 from curbcast.functions.clock import floor_hour, from_epoch_seconds, iso_weekday
+from curbcast.operators.combine import spread
 from curbcast.plans.fleet import SHIFT_BREAK, ride_intervals
 from curbcast.sources.scratch import lookup_table
 
-# Rides that are next to each other in a cab's order: those with the same times and start of the id, those that
-# begin in one slot too short for a break, and all. So only the last cell can hold the end of a shift.
-_CELLS = (
-    ("first.begins", "first.ends", "left(first.id, 2)"),
-    (f"floor(first.begins / {SHIFT_BREAK})",),
-    (),
-)
+# The order of a cab's rides. Those that are equal in all of it count once.
+_ORDER = ("begins", "ends", "id", "comm_pick", "comm_drop")
+_PICKUP = ("begins", "comm_pick")
 
 
-def next_fares(rides: DataFrame) -> DataFrame:
-    """Each distinct ride's `ends` and `comm_drop`, with the `next` ride of its shift, or null."""
-    order = F.struct("begins", "ends", "id", "comm_pick", "comm_drop").alias("ride")
-    distinct = ride_intervals(rides, "id", "comm_pick", "comm_drop").drop("rides", "revenue")
-    distinct = distinct.withColumn("taxi", F.unhex(F.sha2("taxi", 256))).distinct().select("taxi", order)
-    stretches = distinct.selectExpr("taxi", "ride AS first", "ride AS last", "ride.ends AS latest")
-    settled = []
-    for cell in _CELLS:
-        in_order = Window.partitionBy("taxi", *map(F.expr, cell)).orderBy("first")
-        so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        chained = stretches.select(
-            "taxi",
-            "last",
-            F.lead("first").over(in_order).alias("next"),
-            F.first("first").over(so_far).alias("opener"),
-            F.max("latest").over(so_far).alias("busy_until"),
+def _chain_within_slots(rides: DataFrame) -> DataFrame:
+    """Each distinct ride with the `first_*` and `next_*` ride of its slot, and the slot's latest end so far."""
+    slot = F.floor(F.col("begins") / SHIFT_BREAK).alias("slot")
+    in_order = Window.partitionBy("taxi", "slot").orderBy(*_ORDER)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        ride_intervals(rides, "id", "comm_pick", "comm_drop")
+        .select(F.unhex(F.sha2("taxi", 256)).alias("taxi"), slot, *_ORDER)
+        .select(
+            "*",
+            *[F.lead(column).over(in_order).alias(f"next_{column}") for column in _ORDER],
+            *[F.first(column).over(so_far).alias(f"first_{column}") for column in _PICKUP],
+            F.max("ends").over(so_far).alias("busy_until"),
         )
-        settled.append(chained)
-        stretches = chained.where("next IS NULL").selectExpr("taxi", "opener AS first", "last", "busy_until AS latest")
-    *inner, outer = settled
-    same_shift = F.expr(f"if(next.begins <= busy_until + {SHIFT_BREAK}, next, NULL)")
-    parts = [*(chained.where("next IS NOT NULL") for chained in inner), outer.withColumn("next", same_shift)]
-    return reduce(DataFrame.unionByName, parts).select("last.ends", "last.comm_drop", "next")
+        .where(" OR ".join(f"{column} IS DISTINCT FROM next_{column}" for column in _ORDER))
+    )
+
+
+def next_fares(rides: DataFrame) -> DataFrame:
+    """Each distinct ride's `ends` and `comm_drop`, with the pickup of the `next` ride of its shift, or null."""
+    chained = _chain_within_slots(rides)
+    in_order = Window.partitionBy("taxi").orderBy("first_begins")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    following = {f"next_{column}": F.lead(f"first_{column}").over(in_order) for column in _PICKUP}
+    stretches = spread(chained.where("next_begins IS NULL"), "taxi").withColumns(
+        {**following, "busy_until": F.max("busy_until").over(so_far)}
+    )
+    pickup = "struct(next_begins AS begins, next_comm_pick AS comm_pick)"
+    same_shift = f"if(next_begins <= busy_until + {SHIFT_BREAK}, {pickup}, NULL) AS next"
+    return chained.where("next_begins IS NOT NULL").unionByName(stretches).selectExpr("ends", "comm_drop", same_shift)
 
 
 def wait_times(rides: DataFrame, reports: DataFrame) -> DataFrame:
