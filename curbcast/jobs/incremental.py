@@ -4,12 +4,16 @@ Distinct cabs can't be added up across files, and one hour's trips can come in s
 further tables are stored beside the history, and all change in one version:
 
 * `cab_hours`: the tallies per file year, hour, area and cab, from which any hour can be recomputed;
-* `area_hours`, `city_hours`: the hourly metrics, so that only the hours a reload touches need recomputing;
+* `area_hours`, `city_hours`: the hourly metrics by calendar year, so that only the hours a reload touches need
+  recomputing, and only their years rewriting;
 * `weather`: the reports per file year, since revised weather moves whole hours between buckets.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,20 +26,20 @@ from curbcast.plans.hourly import cab_hours, metrics_by_grain, with_weather
 from curbcast.plans.trips import clean_rides
 from curbcast.plans.weather import binned_reports
 from curbcast.sources.scratch import lookup_table
-from curbcast.sources.table_set import Snapshot, TableSet, Update, partition_names
+from curbcast.sources.table_set import WHOLE, Snapshot, TableSet, Update, partition_names
 
 _HOURS = {AREA: AREA_HOURS, CITY: CITY_HOURS}
 
 
-def _store_years(update: Update, trips: DataFrame, observations: DataFrame, rules: Rules) -> list[str]:
-    """Replace the cab hours and reports of the delivered years, and return the years of the trips."""
+def _store_years(
+    update: Update, trips: DataFrame, observations: DataFrame, rules: Rules, years: Sequence[str] = ()
+) -> None:
+    """Replace the cab hours and reports of the delivered years. The cab hours of `years` go even if no ride comes."""
     year = F.col("file_year")
-    years = partition_names(trips, year)
     rides = clean_rides(trips, rules).where("startrnd IS NOT NULL")
     tallies = cab_hours(rides, ["file_year", *AREA.keys]).withColumn("month", month_start("startrnd"))
     update.replace_partitions(CAB_HOURS, tallies, year, covering=years, order_by=["month"])
     update.replace_partitions(WEATHER, observations.select("file_year", *WEATHER_FIELDS), year)
-    return years
 
 
 def _hours(tallies: DataFrame) -> dict[str, DataFrame]:
@@ -53,10 +57,10 @@ def _histories(stored: Snapshot, rules: Rules) -> dict[str, DataFrame]:
 def start_history(trips: DataFrame, observations: DataFrame, store: TableSet, rules: Rules = DEFAULT_RULES) -> None:
     """Store the first history with the tables that updates need, in place of any earlier ones."""
     with store.update() as update:
-        update.drop(CAB_HOURS)
-        update.drop(WEATHER)
+        for table in (CAB_HOURS, WEATHER, *_HOURS.values()):
+            update.drop(table)
         _store_years(update, trips, observations, rules)
-        update.replace(_hours(update.read(CAB_HOURS)))
+        update.replace_partitions_together(_hours(update.read(CAB_HOURS)), F.year("startrnd"))
         update.replace(_histories(update, rules))
         update.notes.pop("source", None)
 
@@ -70,14 +74,21 @@ def update_history(
     """
     before = store.snapshot()
     with store.update() as update:
-        years = _store_years(update, trip_download, weather_download, rules)
+        years = partition_names(trip_download, F.col("file_year"))
+        _store_years(update, trip_download, weather_download, rules, years)
         old_and_new = before.read(CAB_HOURS, years).unionByName(update.read(CAB_HOURS, years))
         touched = lookup_table(old_and_new.select("month", "startrnd").distinct(), "touched-hours")
-        months = [F.lit(month).cast("date") for month in partition_names(touched, F.col("month"))]
-
-        tallies = update.read(CAB_HOURS).where(F.col("month").isin(months)).join(touched, "startrnd", "semi")
-        untouched = {table: before.read(table).join(touched, "startrnd", "anti") for table in _HOURS.values()}
-        update.replace({table: untouched[table].unionByName(rows) for table, rows in _hours(tallies).items()})
+        months = partition_names(touched, F.col("month"))
+        in_months = F.col("month").isin([F.lit(month).cast("date") for month in months])
+        # Hours that were stored whole are split into years by their first update.
+        rewritten = [WHOLE, *{str(date.fromisoformat(month).year) for month in months}]
+
+        tallies = update.read(CAB_HOURS).where(in_months).join(touched, "startrnd", "semi")
+        hours = {
+            table: before.read(table, rewritten).join(touched, "startrnd", "anti").unionByName(rows)
+            for table, rows in _hours(tallies).items()
+        }
+        update.replace_partitions_together(hours, F.year("startrnd"), covering=rewritten)
         update.replace(_histories(update, rules))
         update.notes.pop("source", None)
     return history_changes(before.read(AREA.history_table), update.read(AREA.history_table))

@@ -57,6 +57,9 @@ def metrics_by_grain(tallies: DataFrame) -> dict[Grain, DataFrame]:
     These have an hour, an area and a cab, which may repeat. Each row is counted under two keys: its `TALLIES` under
     its area, and its area under its cab. A cab's row then adds one cab to the city, and one to each area that it
     worked in that hour.
+
+    The grains are told apart only after the last sum. Told apart by a grouping key, each would read and add up the
+    shuffled cabs for itself.
     """
     under_area, under_cab = ["false", "comm_pick", *TALLIES], ["true", "taxi", *["NULL"] * len(TALLIES)]
     keyed = f"stack(2, {', '.join(under_area + under_cab)}) AS (is_cab, key, {', '.join(TALLIES)})"
@@ -65,8 +68,12 @@ def metrics_by_grain(tallies: DataFrame) -> dict[Grain, DataFrame]:
         .groupBy("startrnd", "is_cab", "key")
         .agg(*sums(TALLIES), F.collect_set("area").alias("areas"))
         .selectExpr("*", "explode(array_prepend(areas, NULL)) AS area")
-        .groupBy("startrnd", F.isnull("area").alias("is_city"), F.col("area.comm_pick").alias("comm_pick"))
-        .agg(F.expr("count_if(is_cab AND key IS NOT NULL) AS taxis"), *sums(TALLIES))
+        .groupBy("startrnd", F.isnull("area"), F.col("area.comm_pick").alias("comm_pick"))
+        .agg(
+            F.expr("count(area) = 0 AS is_city"),
+            F.expr("count_if(is_cab AND key IS NOT NULL) AS taxis"),
+            *sums(TALLIES),
+        )
     )
     return {grain: metrics_from_totals(totals.where(F.col("is_city") == (grain == CITY)), grain) for grain in GRAINS}
 

@@ -30,7 +30,9 @@ from curbcast.operators.combine import stack_tables
 from curbcast.sources.folders import Folder
 
 _PART = "part"
-_WHOLE = "*"
+
+# The only partition of a table that is stored whole.
+WHOLE = "*"
 
 
 def _index_name(version: int) -> str:
@@ -46,6 +48,13 @@ def partition_names(rows: DataFrame, partition: Column) -> list[str]:
     return [name for (name,) in rows.select(_partition_name(partition)).distinct().collect()]
 
 
+def _stacked(tables: Mapping[str, DataFrame]) -> DataFrame:
+    typed_columns = {column for rows in tables.values() for column in rows.dtypes}
+    if len(typed_columns) != len(dict(typed_columns)):
+        raise ValueError(f"tables {', '.join(tables)} disagree on the type of a column")
+    return stack_tables(tables, _PART)
+
+
 @dataclass
 class Snapshot:
     """The tables as of one version. `notes` holds small facts that were stored along with them."""
@@ -81,18 +90,15 @@ class Update(Snapshot):
 
         Columns of the same name must have the same type in all of them.
         """
-        typed_columns = {column for rows in tables.values() for column in rows.dtypes}
-        if len(typed_columns) != len(dict(typed_columns)):
-            raise ValueError(f"tables {', '.join(tables)} disagree on the type of a column")
-        written = self._write(stack_tables(tables, _PART))
+        written = self._write(_stacked(tables))
         for table, rows in tables.items():
-            self._record(table, rows, {_WHOLE: written[table]} if table in written else {})
+            self._record(table, rows, {WHOLE: written[table]} if table in written else {})
 
     def replace_table(self, table: str, rows: DataFrame) -> None:
         """Replace one whole table. Its columns may have any names."""
         folder = f"data/{uuid.uuid4().hex}/{_PART}=all"
         rows.write.parquet(f"{self.root}/{folder}")
-        self._record(table, rows, {_WHOLE: folder})
+        self._record(table, rows, {WHOLE: folder})
 
     def replace_partitions(
         self,
@@ -110,7 +116,7 @@ class Update(Snapshot):
         shuffle to write few files of even size, where every task would otherwise write to every partition.
         """
         folders = self.tables[table]["folders"] if table in self else {}
-        if _WHOLE in folders:
+        if WHOLE in folders:
             raise ValueError(f"table {table} in {self.root} is not partitioned")
         named = rows.withColumn(_PART, _partition_name(partition))
         if compact:
@@ -121,6 +127,23 @@ class Update(Snapshot):
         untouched = {name: folders[name] for name in folders.keys() - set(covering)}
         self._record(table, rows, untouched | written)
 
+    def replace_partitions_together(
+        self, tables: Mapping[str, DataFrame], partition: Column, covering: Sequence[str] = ()
+    ) -> None:
+        """`replace_partitions` for several tables in one Spark job, with their columns typed as for `replace`.
+
+        Covering `WHOLE` turns a table that was stored whole into a partitioned one.
+        """
+        folders = {table: self.tables[table]["folders"] if table in self else {} for table in tables}
+        if WHOLE not in covering and (whole := [table for table in tables if WHOLE in folders[table]]):
+            raise ValueError(f"table {whole[0]} in {self.root} is not partitioned")
+        written = self._write(_stacked(tables).withColumn(_PART, F.concat_ws("@", _PART, _partition_name(partition))))
+        for table, rows in tables.items():
+            prefix = f"{table}@"
+            own = {name.removeprefix(prefix): folder for name, folder in written.items() if name.startswith(prefix)}
+            untouched = {name: folder for name, folder in folders[table].items() if name not in covering}
+            self._record(table, rows, untouched | own)
+
     def drop(self, table: str) -> None:
         """Leave a table out of this version, if it is there."""
         self.tables.pop(table, None)

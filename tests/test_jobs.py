@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from curbcast.jobs import forecast, history, incremental, ingest, monthly, reloads
-from curbcast.model import AREA, CITY, GRAINS
+from curbcast.model import AREA, AREA_HOURS, CITY, CITY_HOURS, GRAINS
 from curbcast.plans.audits import check_lines
 from curbcast.queries.workspace import Workspace, by_dataset, by_grain
 from curbcast.sources.csv_files import CsvSchema
@@ -149,6 +149,36 @@ def test_a_reloaded_year_without_usable_rides_still_replaces_the_old_one(spark,
     assert store.read(AREA.history_table).isEmpty()
 
 
+def test_the_first_history_reads_each_trip_once(spark, new_store):
+    reads = spark.sparkContext.accumulator(0)
+    trips = frame(spark, "trips", [trip(), trip(datetime(2019, 1, 7, 8))])
+    counted = trips.rdd.map(lambda row: reads.add(1) or row).toDF(trips.schema)
+    incremental.start_history(counted, frame(spark, "weather_obs", []), new_store())
+    assert reads.value == 2
+
+
+@pytest.mark.parametrize("stored_whole", [False, True])
+def test_an_update_rewrites_only_the_calendar_years_that_it_touches(spark, new_store, stored_whole):
+    untouched, emptied, shared, current = times = [datetime(year, 1, 6, 8) for year in (2017, 2018, 2019, 2020)]
+    kept = [trip(untouched), trip(shared), trip(shared.replace(hour=9))]
+    replaced = [trip(emptied, file_year=2020), trip("01/06/0099 08:00:00 AM"), trip(current)]
+    download = [trip(shared, file_year=2020), trip(current, taxi=None, comm_pick=None), trip(None)] * 2
+    observations = frame(spark, "weather_obs", [report(time.replace(hour=hour)) for time in times for hour in (8, 9)])
+    store, rebuilt = new_store(), new_store()
+    incremental.start_history(frame(spark, "trips", kept + replaced), observations, store)
+    if stored_whole:
+        store.replace({table: store.read(table) for table in (AREA_HOURS, CITY_HOURS)})
+    before = store.snapshot()
+    incremental.update_history(frame(spark, "trips", download), observations.limit(0), store)
+
+    history.build_history(frame(spark, "trips", kept + download), observations, rebuilt)
+    assert_same_rows(by_grain(history.read_history(store)), by_grain(history.read_history(rebuilt)))
+    for table in (AREA_HOURS, CITY_HOURS):
+        assert store.snapshot().partitions(table) == ["2017", "2019", "2020"]
+        staying = set(before.read(table).inputFiles()) & set(store.read(table).inputFiles())
+        assert staying == set(before.read(table, ["2017"]).inputFiles())
+
+
 class TestDatabaseExport:
     @pytest.fixture
     def database(self, spark, with_setting) -> Database:

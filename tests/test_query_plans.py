@@ -58,6 +58,11 @@ def test_both_grains_share_one_scan_and_one_shuffle_of_the_stored_cab_hours(work
     assert len(re.findall(r"- Exchange hashpartitioning\([^)]*\b(taxi|key)#", text)) == 1
 
 
+def test_the_shuffled_cabs_are_added_up_once_for_both_grains(work):
+    stored = scratch.materialize(cab_hours(work.rides(), ["file_year", *AREA.keys]), "cab-hours")
+    assert executed_plan(by_grain(metrics_by_grain(stored))).count("Generate explode(") == 1
+
+
 def test_exact_quantiles_do_not_read_the_trips_again_and_shuffle_only_the_wanted_cells(spark, work):
     result = QUERIES["trip_cap_quantiles"](spark, work.folder)
     assert result.inputFiles() and all("quantile-" in path for path in result.inputFiles())
