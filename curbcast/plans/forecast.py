area_forecast_archive: shuffle shared measures once and cabs as digests

Symptom: Scoring the archive shuffled 344 MB for 68 MB of trips and weather responses.
Evidence: Counting cabs moved their 128-character ids in a 149 MB shuffle. The matches took 123 MB in 3.04 million rows, repeating a bucket's measures for every set of response limits that chose it.
Fix: Count cabs by their SHA-256 digest. Group equal matches where they are made and shuffle them once, with the numbers of their limits; only the list of limits, which the bins bound, is newly broadcast. Both neighbour windows now share one sort, which makes room for the grouping.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 726 -> 642 s, shuffle 2.65 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 32 -> 20 s, peak JVM execution memory of a task 268 -> 252 MB; at 6 GB of input CPU 2102 -> 2052 s, shuffle 14.19 -> 6.87 GB, spill 0.00 -> 0.00 GB, read 1.34 -> 1.34 GB, longest task 84 -> 107 s, peak JVM execution memory of a task 436 -> 302 MB; with hot keys, at 1 GB of input CPU 697 -> 618 s, shuffle 2.65 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 32 -> 21 s, peak JVM execution memory of a task 268 -> 252 MB.

@@ -21,7 +21,7 @@ from curbcast.model import AREA, BUCKET, MEASURES, Grain
 from curbcast.operators.combine import spread
 from curbcast.operators.nearest import KeyGrid, nearest_per_group
 from curbcast.plans.points import LIMITS
-from curbcast.sources.scratch import broadcast_if_small, materialize
+from curbcast.sources.scratch import broadcast_if_small, lookup_table, materialize
 
 POINT_COLUMNS = ("payload_id", "step", "time", "tdry", "precip", "crit")
 MATCH_KEYS = ("crit", *LIMITS)
@@ -96,21 +96,24 @@ def match_areas(points: DataFrame, area_history: DataFrame) -> DataFrame:
     Every id from the least to the greatest among the candidates gets a row, with nulls if it has none.
     Where two spellings of an id share a bucket, the shorter one counts. For many limits, the history is
     partitioned by area before it is repeated for each, so the repeats stay in place if the points can be broadcast.
+    The result can then be grouped by area without a shuffle.
     """
     limits = distinct_limits(points)
     history = with_area_ids(area_history)
-    by_area = history if points.isLocal() else spread(history, "comm_pick")
+    blanks = area_coverage(limits, history).selectExpr(*LIMITS, "explode(blank) AS comm_pick")
+    if not points.isLocal():
+        history, blanks = spread(history, "comm_pick"), spread(blanks, "comm_pick")
     return nearest_per_group(
         broadcast_if_small(points),
-        _keyed(candidates(limits, by_area)),
+        _keyed(candidates(limits, history)).withColumn("digits", F.length("spelling")),
         "crit",
         "matched_crit",
         KEY_GRID,
         by=LIMITS,
         per=AREA.keys,
-        prefer=[F.length("spelling"), "matched_trnd"],
-        empty_groups=area_coverage(limits, history).selectExpr(*LIMITS, "explode(blank) AS comm_pick"),
-    ).drop("spelling")
+        prefer=["digits", "matched_trnd"],
+        empty_groups=blanks,
+    ).drop("spelling", "digits")
 
 
 def archive_matches(points: DataFrame, area_history: DataFrame) -> DataFrame:
@@ -121,10 +124,25 @@ def archive_matches(points: DataFrame, area_history: DataFrame) -> DataFrame:
 def match_archive(points: DataFrame, area_history: DataFrame) -> DataFrame:
     """Any number of points, each beside every area's measures as `match_areas` finds them.
 
-    Only the `alike_points` are matched. The archive meets the result in a merge join on its own fine keys, so it
-    is never broadcast, and adaptive execution splits a response that landed very often.
+    Only the `alike_points` are matched. A similarity key takes the same bucket under most limits, so those measures
+    are shuffled once, with a list of the limits that they hold for. The bins bound how many limits there are.
+
+    The archive meets the result in a merge join on the similarity key, so it is never broadcast, and adaptive
+    execution splits a response that landed very often.
     """
-    return points.join(archive_matches(points, area_history).hint("merge"), list(MATCH_KEYS))
+    numbered = lookup_table(distinct_limits(points).withColumn("limits_id", F.monotonically_increasing_id()), "limits")
+    matches = (
+        archive_matches(points, area_history)
+        .join(numbered, list(LIMITS))
+        .groupBy("crit", *AREA.keys, *MEASURES)
+        .agg(F.collect_list("limits_id").alias("holds_for"))
+    )
+    return (
+        points.join(numbered, list(LIMITS))
+        .join(matches.hint("merge"), "crit")
+        .where("array_contains(holds_for, limits_id)")
+        .drop("holds_for", "limits_id")
+    )
 
 
 def score(points: DataFrame, history: DataFrame, grain: Grain) -> DataFrame:

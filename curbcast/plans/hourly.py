@@ -86,7 +86,9 @@ def hourly_metrics(rides: DataFrame, grain: Grain) -> DataFrame:
 def hourly_metrics_by_grain(rides: DataFrame, grains: Sequence[Grain]) -> dict[Grain, DataFrame]:
     """`hourly_metrics` for one grain or both, with one scan and one shuffle of the rides."""
     if len(grains) == 1:
-        return {grain: hourly_metrics(rides, grain) for grain in grains}
+        # Cabs are only counted, so a digest of 32 bytes can cross the shuffle in place of a long id.
+        digested = rides.withColumn("taxi", F.unhex(F.sha2("taxi", 256)))
+        return {grain: hourly_metrics(digested, grain) for grain in grains}
     return metrics_by_grain(rides.withColumns({name: F.expr(value) for name, value in TALLIES.items()}))
 
 
